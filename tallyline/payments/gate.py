@@ -1,0 +1,74 @@
+"""The business-day gate: when the backlog of accepted files is released."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime, time
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyline.functions import calendar
+from tallyline.payments.feed import TIME_ZONE
+
+
+@dataclass(frozen=True)
+class Gate:
+    """Open on the ISO ``weekdays``, Monday being 1, of the time ``zone``.
+
+    Each release policy takes accepted files and returns those that it lets through, with ``loaded_at``.
+    """
+
+    weekdays: tuple[int, ...] = (1, 2, 3, 4, 5)
+    zone: str = TIME_ZONE
+
+    def __post_init__(self) -> None:
+        if not self.weekdays or not set(self.weekdays) <= set(range(1, 8)):
+            raise ValueError(f"Load weekdays must be some of 1 to 7, not {self.weekdays}.")
+
+    def is_open(self, instant: Column) -> Column:
+        """Whether a UTC instant falls on a load day."""
+        return calendar.local_iso_weekday(instant, self.zone).isin(*self.weekdays)
+
+    def release_on_arrival(self, files: DataFrame) -> DataFrame:
+        """A file that arrives on a load day releases itself and everything that arrived before it."""
+        arrival = F.col("arrived_at")
+        dated = files.withColumns(
+            {"_day": calendar.local_date(arrival, self.zone), "_release": F.when(self.is_open(arrival), arrival)}
+        )
+        # The window and the broadcast see one row per calendar day.
+        days = dated.groupBy("_day").agg(F.min("_release").alias("_first"))
+        next_release = days.select("_day", F.min("_first").over(Window.orderBy(F.desc("_day"))).alias("_next"))
+        return (
+            dated.join(F.broadcast(next_release), "_day")
+            .select(*files.columns, F.coalesce("_release", "_next").alias("loaded_at"))
+            .where("loaded_at IS NOT NULL")
+        )
+
+    def release_at(self, files: DataFrame, clock: datetime | None = None) -> DataFrame:
+        """If the ``clock``, by default the present, shows a load day, everything that has arrived is released."""
+        now = calendar.utc_instant(clock)
+        return files.where(self.is_open(now) & (F.col("arrived_at") <= now)).withColumn("loaded_at", now)
+
+    def release_on_schedule(self, files: DataFrame, at: time, until: datetime | None = None) -> DataFrame:
+        """Each file is released by the next flush at local time ``at`` on a load day, optionally up to ``until``."""
+        flush = calendar.next_scheduled_run(F.col("arrived_at"), self.weekdays, at, self.zone)
+        released = files.withColumn("loaded_at", flush)
+        return released if until is None else released.where(F.col("loaded_at") <= calendar.utc_instant(until))
+
+    def ledger(self, judged_files: DataFrame, loaded_files: DataFrame | None = None) -> DataFrame:
+        """Add each file's ``iso_weekday``, ``loaded_at`` and ``file_status``.
+
+        An accepted file is ``archived`` if it is among the ``loaded_files`` and ``pending`` if not. By default
+        those are the files that arrivals release.
+        """
+        if loaded_files is None:
+            loaded_files = self.release_on_arrival(judged_files.where("intake = 'accepted'"))
+        status = (
+            F.when(F.col("intake") != "accepted", F.col("intake"))
+            .when(F.isnull("loaded_at"), "pending")
+            .otherwise("archived")
+        )
+        return judged_files.join(loaded_files.select("file_id", "loaded_at"), "file_id", "left").withColumns(
+            {"iso_weekday": calendar.local_iso_weekday(F.col("arrived_at"), self.zone), "file_status": status}
+        )

@@ -1,0 +1,80 @@
+"""The inbox in which payment files arrive as CSV.
+
+Deliveries share one file name, and a file stream never reads a path twice, so each needs a folder of its own:
+
+* ``<any folder>/<file name>``: it arrived when it was last modified, and its id is a hash of its path;
+* ``delivery=<UTC time>_<id>/<file name>``: the sender states both, the time as ``20250106T114322.000000``;
+* ``delivery=<UTC time>_<id>_<file name>/<any parts>``: likewise, for a delivery that is written in parts.
+
+Write a delivery elsewhere and then move it in, so that it appears whole. A file of zero bytes is not seen; an
+empty delivery consists of the header.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyline.functions.calendar import as_utc
+from tallyline.sources import storage
+
+FIELDS = {"line_id": "bigint", "payment_id": "bigint", "customer_id": "bigint", "amount": "string", "paid_at": "string"}
+
+_STATED = r"/delivery=([0-9]{8}T[0-9]{6}\.[0-9]{6})_(-?[0-9]+)[_/]([^/]*)"
+
+
+def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the inbox's lines, for :func:`split_deliveries`.
+
+    It sets no limit per batch, which could tear a delivery's parts from each other.
+    """
+    storage.make_folder(spark, inbox)
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**FIELDS, "unreadable_text": "string"}.items())
+    records = spark.readStream.schema(schema).csv(
+        inbox,
+        escape='"',
+        # With a null marker that no field holds, only an unquoted empty field is null, and "" is empty text.
+        nullValue="\0",
+        columnNameOfCorruptRecord="unreadable_text",
+        recursiveFileLookup=True,
+    )
+    return records.select("*", "_metadata.file_path", "_metadata.file_modification_time")
+
+
+def split_deliveries(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a batch of :func:`watch_inbox` into its files and their lines.
+
+    Files have ``file_id``, ``file_name`` and ``arrived_at``. Lines have ``file_id``, the fields, and their
+    ``unreadable_text`` if they do not fit the declared schema. Headers are read as lines and dropped only
+    here, because that is how an empty delivery becomes visible.
+    """
+    path = F.col("file_path")
+    stated_time, stated_id, stated_name = (F.regexp_extract(path, _STATED, group) for group in (1, 2, 3))
+    file_id = F.coalesce(stated_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id")
+    name = F.when(stated_id != "", stated_name).otherwise(F.substring_index(path, "/", -1))
+    iso_time = F.regexp_replace(stated_time, r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    arrived_at = F.coalesce(iso_time.try_cast("timestamp_ntz"), as_utc(F.col("file_modification_time")))
+
+    parts = records.select("file_path", "file_modification_time").distinct()
+    files = parts.select(file_id, _unescape(name).alias("file_name"), arrived_at.alias("arrived_at")).distinct()
+    is_header = F.lower(F.replace("unreadable_text", F.lit('"'))).eqNullSafe(",".join(FIELDS))
+    return files, records.where(~is_header).select(file_id, *FIELDS, "unreadable_text")
+
+
+def deliver(files: DataFrame, lines: DataFrame, inbox: str) -> None:
+    """Replay archived files, each with its lines, into an inbox that is not being watched at the moment."""
+    arrived_at = F.translate(F.col("arrived_at").cast("string"), " -:", "T")
+    stamp = F.rpad(F.when(arrived_at.contains("."), arrived_at).otherwise(F.concat(arrived_at, F.lit("."))), 22, "0")
+    folders = files.select("file_id", F.concat_ws("_", stamp, "file_id", "file_name").alias("delivery"))
+
+    headers = folders.select("delivery", *[F.lit(name).alias(name) for name in FIELDS])
+    content = lines.join(folders, "file_id").select("delivery", *[F.col(name).cast("string") for name in FIELDS])
+    # Rebalancing gathers each small delivery in one part and splits a large one into several.
+    parts = headers.unionByName(content).hint("rebalance", "delivery")
+    parts.sortWithinPartitions("delivery", F.col("line_id") != "line_id").write.partitionBy("delivery").csv(
+        inbox, mode="append", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
+def _unescape(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
