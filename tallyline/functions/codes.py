@@ -37,7 +37,7 @@ def one_else_false(number: Column) -> Column:
 
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities."""
-    return F.abs(number) < float("inf")
+    return F.abs(number.cast("double")) < float("inf")
 
 
 def to_double(value: Column, data_type: T.DataType) -> Column:

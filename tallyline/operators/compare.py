@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tallyline.functions.calendar import utc_instant
 from tallyline.functions.text import canonical_text, comparable, quoted
-from tallyline.operators.frames import named, total
+from tallyline.operators.frames import named
 from tallyline.operators.pairing import CROWDED_ABOVE, Outcome, Pairing
 from tallyline.operators.profile import column_counts
 from tallyline.sources.tables import literal_table, open_table
@@ -103,8 +103,10 @@ def key_divergence(source: KeyedTable, target: KeyedTable, crowded_above: int =
     source_fields, target_fields = _fields(source.rows), _fields(target.rows)
     shared = [name for name in source_fields if name in target_fields]
     keys = (_key_field(source), _key_field(target))
+    zeros = [(name, 0) for name in shared]
+    listed = literal_table(source.rows.sparkSession, zeros, "column_name string, divergent bigint")
     if not shared:
-        return literal_table(source.rows.sparkSession, [], "column_name string, divergent bigint")
+        return listed
 
     aligned = [_align(*keys), *(_align(source_fields[name], target_fields[name]) for name in shared)]
     positions = [str(position) for position in range(len(shared))]
@@ -114,7 +116,8 @@ def key_divergence(source: KeyedTable, target: KeyedTable, crowded_above: int =
     counts = Pairing(left, right, "key", positions, crowded_above=crowded_above).outcome_counts(unmatched=True)
     differs = ~F.col("outcome").isin(Outcome.EQUAL.value, Outcome.BOTH_NULL.value)
     name = F.get(F.lit(shared), F.col("column_name").cast("int"))
-    return counts.groupBy(name.alias("column_name")).agg(total(F.when(differs, F.col("n_pairs"))).alias("divergent"))
+    divergent = listed.union(counts.where(differs).select(name, "n_pairs"))
+    return divergent.groupBy("column_name").agg(F.sum("divergent").alias("divergent"))
 
 
 def _fields(rows: DataFrame) -> dict[str, T.StructField]:
