@@ -13,6 +13,8 @@ from tallyline.functions.codes import is_finite
 from tallyline.models import learners
 from tallyline.operators.contents import content_hash
 
+# These attributes say more about an occupation in combination than one by one.
+_CAREER = ("code_gender", "name_income_type", "name_education_type")
 # The natural logarithms between which a double is positive and finite.
 _LOG_RANGE = (-744.0, 709.0)
 
@@ -40,7 +42,8 @@ def occupation_estimates(copy: DataFrame) -> DataFrame:
     """
     known = F.min(F.when(F.trim("occupation_type") != "", F.col("occupation_type"))).alias("label")
     per_id = copy.where(F.isnotnull(KEY)).groupBy(KEY).agg(known, _one_row(_others("occupation_type")))
-    rows = learners.with_features(per_id.select(KEY, "label", "row.*"), _others("occupation_type"), CONTINUOUS)
+    applicants = per_id.select(KEY, "label", "row.*").withColumn("career", F.concat_ws("|", *_CAREER))
+    rows = learners.with_features(applicants, [*_others("occupation_type"), "career"], CONTINUOUS)
     return learners.predict_out_of_fold(rows, learners.learn_class, fold_by=KEY).selectExpr(
         KEY, "label AS known_occupation", "predicted AS predicted_occupation", "confidence"
     )
@@ -62,8 +65,8 @@ def income_outliers(copy: DataFrame, factor: float = 10.0) -> DataFrame:
     )
     rows = learners.with_features(incomes, others, CONTINUOUS)
     learn = partial(learners.learn_typical_value, outlier_distance=math.log(factor))
-    # Only where all applicants are alike is there no other fold to learn from; their median then stands in.
-    typical = F.coalesce("typical", rows.agg(F.percentile_approx("label", 0.5)).scalar())
+    # Only where all applicants are alike is there no other fold to learn from; their mean then stands in.
+    typical = F.coalesce("typical", rows.agg(F.avg("label")).scalar())
     expected = F.exp(F.greatest(F.lit(_LOG_RANGE[0]), F.least(F.lit(_LOG_RANGE[1]), typical)))
     is_suspect = (income < F.col("expected_income") / factor) | (income > F.col("expected_income") * factor)
     return (

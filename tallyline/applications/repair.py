@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.applications.copies import ATTRIBUTES, GCP_RULES, KEY, LOCAL_RULES, Copies
+from tallyline.operators.frames import repeat_rows
+from tallyline.operators.joins import lookup
 from tallyline.operators.normalize import normalize
 from tallyline.sources.scratch import materialize
 
@@ -40,9 +42,15 @@ def dropped_rows(copies: Copies) -> DataFrame:
     rows = _stamped_rows(copies)
     keyed = rows.where(F.isnotnull(KEY))
     repeated_keys = materialize(keyed.groupBy("side", KEY).count().where("count > 1"))
-    repeats = keyed.join(repeated_keys, ["side", KEY], "left_semi").select(*rows.columns)
-    chosen = repeats.groupBy("side", KEY).agg(F.min_by(F.struct(*rows.columns), _preference()).alias("row"))
-    superseded = repeats.exceptAll(chosen.select("row.*")).withColumn("reason", F.lit("superseded"))
+    variants = materialize(lookup(keyed, repeated_keys, ["side", KEY], "left_semi").groupBy(*rows.columns).count())
+    chosen = variants.groupBy("side", KEY).agg(F.min_by(F.struct(*rows.columns), _preference()).alias("row"))
+    left_over = (
+        variants.unionByName(chosen.selectExpr("row.*", "-1L AS count"))
+        .groupBy(*rows.columns)
+        .agg(F.sum("count").alias("count"))
+        .where("count > 0")
+    )
+    superseded = repeat_rows(left_over, "count").withColumn("reason", F.lit("superseded"))
     return superseded.unionByName(rows.where(F.isnull(KEY)).withColumn("reason", F.lit("null_id")))
 
 

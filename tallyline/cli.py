@@ -1,0 +1,346 @@
+"""The command line: one subcommand per job. Scheduling and retries are left to whatever calls it."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, time, timezone
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyline.applications import jobs as applications
+from tallyline.applications.copies import ATTRIBUTES, EXPORT_SEPARATORS, KEY, SIDES, Copies
+from tallyline.errors import DataQualityError
+from tallyline.operators.compare import KeyedTable, compare
+from tallyline.operators.summaries import verdict_counts
+from tallyline.payments.feed import FILE_NAME
+from tallyline.payments.gate import Gate
+from tallyline.payments.store import InsertedPayments, MergedPayments, PaymentsTable, PaymentStore
+from tallyline.plans.catalog import QUERIES
+from tallyline.session import build_session
+from tallyline.sources.responses import read_bodies, read_responses
+from tallyline.sources.tables import Layer, open_table, replace_table
+from tallyline.streaming.payments import DailyPaymentTotals, DistinctPayments, start_gated_load, start_staging
+from tallyline.streaming.reconciliation import LiveReconciliation
+from tallyline.streaming.runner import POLL_INTERVAL, stream_table
+from tallyline.streaming.users import FeedQualityMonitor, LiveIndicators, LiveTrustedLayer
+from tallyline.users.history import compact_log
+from tallyline.users.ingestion import LOG_SCHEMA, read_log
+from tallyline.users.records import TRUSTED_TABLES
+from tallyline.users.warehouse import MergedTrustedLayer, UserWarehouse
+
+logger = logging.getLogger(__name__)
+
+Job = Callable[[SparkSession, Namespace], None]
+Option = tuple[str, dict[str, Any]]
+
+_COMMANDS: list[tuple[Job, Sequence[Option]]] = []
+_SHOWN_ROWS = 200
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if the job stopped because of its data."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    try:
+        args.job(SparkSession.getActiveSession() or build_session(f"tallyline {args.command}"), args)
+    except DataQualityError as error:
+        logger.error("%s", error)
+        return 1
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands, each named after its function and described by its docstring."""
+    parser = argparse.ArgumentParser(prog="tallyline", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for job, options in _COMMANDS:
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for name, settings in options:
+            command.add_argument(name, **settings)
+    return parser
+
+
+def _command(*options: Option) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _COMMANDS.append((job, options))
+        return job
+
+    return register
+
+
+def _required(name: str, meaning: str, **settings: Any) -> Option:
+    return name, {"help": meaning, "required": True, **settings}
+
+
+def _optional(name: str, meaning: str, **settings: Any) -> Option:
+    return name, {"help": f"{meaning} (default: %(default)s)" if "default" in settings else meaning, **settings}
+
+
+def _switch(name: str, meaning: str) -> Option:
+    return name, {"help": meaning, "action": "store_true"}
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _deliver(rows: DataFrame, location: str | None) -> None:
+    if location:
+        replace_table(rows, location)
+    else:
+        _show(rows)
+
+
+_OUTPUT = _required("--output", "folder for the tables that the job writes")
+_RESULT = _optional("--output", "Parquet path or catalog table to replace with the result, instead of printing it")
+_STREAM = (
+    _optional("--interval", "how often to look for new files", default=POLL_INTERVAL),
+    _optional("--once", "take up what has arrived, then stop", dest="interval", action="store_const", const=None),
+)
+
+# Users
+
+_WAREHOUSE = (
+    _required("--warehouse", "folder of the layers raw, trusted, quality and mart"),
+    _optional("--earlier-log", "Parquet path of an existing raw log that the warehouse continues"),
+)
+_RESPONSES = (
+    _required("--responses", "JSON-lines files with one answer of the users service per line"),
+    _switch("--bare-bodies", "each file is instead the body of one answer, numbered in its name"),
+)
+_STRICT_RECORDS = _switch("--strict", "stop and keep the old tables if a user's newest record is broken")
+_LOG = _required("--log", "Parquet path of the raw log")
+_LIVE_USER_TABLES = {"trusted": LiveTrustedLayer, "indicators": LiveIndicators, "feed-quality": FeedQualityMonitor}
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> UserWarehouse:
+    return UserWarehouse(spark, args.warehouse, args.earlier_log)
+
+
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    return (read_bodies if args.bare_bodies else read_responses)(spark, args.responses)
+
+
+@_command(*_RESPONSES, *_WAREHOUSE, _STRICT_RECORDS)
+def users_run(spark: SparkSession, args: Namespace) -> None:
+    """Ingest answers, rebuild the trusted layer, check it and refresh the indicators."""
+    _show(_warehouse(spark, args).run(_responses(spark, args), args.strict))
+
+
+@_command(*_RESPONSES, *_WAREHOUSE)
+def users_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Append the records of landed answers to the raw log."""
+    _warehouse(spark, args).raw.append(_responses(spark, args))
+
+
+@_command(*_WAREHOUSE, _STRICT_RECORDS)
+def users_rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replace the four trusted tables from the raw log."""
+    _warehouse(spark, args).rebuild_trusted(args.strict)
+
+
+@_command(*_WAREHOUSE)
+def users_check(spark: SparkSession, args: Namespace) -> None:
+    """Run, write and print the seven quality checks."""
+    for name, result in _warehouse(spark, args).check_quality().items():
+        print(name)
+        _show(result.orderBy(result["qtd"].desc(), result.columns[0]))
+
+
+@_command(*_WAREHOUSE)
+def users_indicators(spark: SparkSession, args: Namespace) -> None:
+    """Replace the indicator table from the trusted layer."""
+    _show(_warehouse(spark, args).refresh_indicators())
+
+
+@_command(_LOG, _required("--trusted", "folder of the four tables that the first merge starts from"), _OUTPUT)
+def users_merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the log rows that are not merged yet into a standing trusted layer."""
+    initial = {name: Layer(spark, args.trusted).read(name) for name in TRUSTED_TABLES}
+    merged = MergedTrustedLayer(spark, args.output).merge(read_log(spark, args.log), initial)
+    _show(merged["users"].groupBy("change_type").count())
+
+
+@_command(_LOG, _required("--output", "Parquet path, which must not exist yet, for the smaller log"))
+def users_compact(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of the raw log without its unchanged repeats."""
+    compact_log(read_log(spark, args.log)).write.parquet(args.output)
+
+
+@_command(_required("--table", "what to keep current", choices=_LIVE_USER_TABLES), _LOG, _OUTPUT, *_STREAM)
+def users_follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep the trusted tables, the indicators or the daily feed quality current as the raw log grows."""
+    live = _LIVE_USER_TABLES[args.table](spark, args.output)
+    live.start(stream_table(spark, args.log, LOG_SCHEMA), args.interval).awaitTermination()
+
+
+# Applications
+
+_COPIES = (
+    _required("--gcp", "Parquet path or catalog table of the cloud copy"),
+    _required("--local", "Parquet path or catalog table of the local copy"),
+)
+
+
+def _copies(spark: SparkSession, args: Namespace) -> Copies:
+    return Copies(open_table(spark, args.gcp), open_table(spark, args.local))
+
+
+@_command(
+    _required("--gcp", "CSV files of the cloud copy"),
+    _required("--local", "CSV files of the local copy"),
+    _optional("--gcp-separator", "field separator of the cloud copy", default=EXPORT_SEPARATORS["gcp"]),
+    _optional("--local-separator", "field separator of the local copy", default=EXPORT_SEPARATORS["lcl"]),
+    _switch("--reconcile", "also reconcile the loaded copies and print their error scenarios"),
+    _OUTPUT,
+)
+def applications_load(spark: SparkSession, args: Namespace) -> None:
+    """Load both copies' CSV exports into typed tables, setting malformed lines aside."""
+    lines = applications.read_exports(spark, {"gcp": args.gcp, "lcl": args.local})
+    separators = {"gcp": args.gcp_separator, "lcl": args.local_separator}
+    if args.reconcile:
+        _show(applications.reconcile_exports(lines, Layer(spark, args.output), separators))
+    else:
+        applications.load_exports(lines, Layer(spark, args.output), separators)
+
+
+@_command(*_COPIES, _OUTPUT, _switch("--strict", "fail on a number that cannot be converted"))
+def applications_reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Write the row-by-row reconciliation of the copies and its table of errors."""
+    validation = applications.write_reconciliation(_copies(spark, args), Layer(spark, args.output), args.strict)
+    _show(verdict_counts(validation))
+
+
+@_command(*_COPIES, _OUTPUT)
+def applications_repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a cloud copy with one row per id and its gaps filled from the local copy."""
+    _show(applications.write_repaired_copy(_copies(spark, args), Layer(spark, args.output)).groupBy("repair").count())
+
+
+@_command(
+    _required("--gcp", "Parquet path into which the cloud copy is being loaded"),
+    _required("--local", "Parquet path into which the local copy is being loaded"),
+    _OUTPUT,
+    *_STREAM,
+)
+def applications_follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep each id's reconciliation status current while both copies are being loaded."""
+    streams = Copies(stream_table(spark, args.gcp), stream_table(spark, args.local)).normalized()
+    LiveReconciliation(*streams, KEY, ATTRIBUTES, SIDES, args.output).start(args.interval).awaitTermination()
+
+
+@_command(
+    _required("--source", "Parquet path or catalog table, such as catalog.database.name"),
+    _required("--source-key", "key column of the source"),
+    _required("--target", "Parquet path or catalog table"),
+    _required("--target-key", "key column of the target"),
+    _RESULT,
+)
+def compare_tables(spark: SparkSession, args: Namespace) -> None:
+    """Report the parity of any two tables, column by column."""
+    source = KeyedTable.open(spark, args.source, args.source_key)
+    target = KeyedTable.open(spark, args.target, args.target_key)
+    _deliver(compare(source, target), args.output)
+
+
+# Payments
+
+_STORE = (
+    _required("--store", "folder of the feed's backlog, quarantine, archive and payments"),
+    _optional("--weekdays", "ISO weekdays on which to load", type=int, nargs="+", default=Gate().weekdays),
+    _optional("--zone", "time zone of the business days", default=Gate().zone),
+    _optional("--file-name", "the name that a delivery must have", default=FILE_NAME),
+)
+_INBOX = _required("--inbox", "folder in which deliveries arrive")
+_TARGET = (
+    _switch("--upsert", "merge by payment id instead of inserting every line"),
+    _optional("--booked", "Parquet path or catalog table of the payments that an upsert starts from"),
+)
+
+
+def _store(spark: SparkSession, args: Namespace) -> PaymentStore:
+    return PaymentStore(spark, args.store, Gate(tuple(args.weekdays), args.zone), args.file_name)
+
+
+def _payments(spark: SparkSession, args: Namespace) -> PaymentsTable:
+    if not args.upsert:
+        return InsertedPayments(spark, args.store)
+    payments = MergedPayments(spark, args.store)
+    if args.booked:
+        payments.start_from(open_table(spark, args.booked))
+    return payments
+
+
+def _await_all(*streams: StreamingQuery) -> None:
+    """Wait until all streams have stopped, raising the failure of any of them without delay."""
+    while not all([stream.awaitTermination(timeout=1) for stream in streams]):
+        continue
+
+
+@_command(_INBOX, *_STORE, *_TARGET, *_STREAM)
+def payments_load(spark: SparkSession, args: Namespace) -> None:
+    """Watch the inbox, and load the backlog whenever a sound file arrives on a load day."""
+    start_gated_load(args.inbox, _store(spark, args), _payments(spark, args), args.interval).awaitTermination()
+
+
+@_command(_INBOX, *_STORE, *_STREAM)
+def payments_stage(spark: SparkSession, args: Namespace) -> None:
+    """Watch the inbox and fill the backlog, without loading anything."""
+    start_staging(args.inbox, _store(spark, args), args.interval).awaitTermination()
+
+
+@_command(
+    *_STORE,
+    *_TARGET,
+    _optional("--clock", "ISO time to act as of, UTC unless it has an offset", type=datetime.fromisoformat),
+    _optional("--scheduled-at", "catch up on the flushes due at this local time of day", type=time.fromisoformat),
+)
+def payments_flush(spark: SparkSession, args: Namespace) -> None:
+    """Load the backlog without waiting for an arrival, if it is a load day."""
+    store, payments, clock = _store(spark, args), _payments(spark, args), args.clock or datetime.now(timezone.utc)
+    if args.scheduled_at is None:
+        n_files = store.flush(payments, clock)
+    else:
+        n_files = store.catch_up(payments, args.scheduled_at, until=clock)
+    print(f"Files loaded: {n_files}")
+
+
+@_command(*_STORE, _RESULT)
+def payments_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Say of every file received whether it is ignored, quarantined, pending or archived."""
+    _deliver(_store(spark, args).ledger().orderBy("arrived_at", "file_id", ascending=False), args.output)
+
+
+@_command(_INBOX, *_STORE, *_STREAM)
+def payments_dedup(spark: SparkSession, args: Namespace) -> None:
+    """Watch the inbox, and pass each distinct payment record on once."""
+    store = _store(spark, args)
+    staging = start_staging(args.inbox, store, args.interval)
+    if args.interval is None:
+        staging.awaitTermination()
+    _await_all(staging, DistinctPayments(store).start(args.interval))
+
+
+@_command(_INBOX, *_STORE, *_STREAM)
+def payments_totals(spark: SparkSession, args: Namespace) -> None:
+    """Watch the inbox, and keep the totals per day of payment current."""
+    DailyPaymentTotals(_store(spark, args)).start(args.inbox, args.interval).awaitTermination()
+
+
+# Named queries
+
+
+@_command(
+    ("name", {"help": "one of %(choices)s", "choices": QUERIES, "metavar": "name"}),
+    _required("--data", "folder that holds each table as <name>.parquet"),
+    _RESULT,
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a data folder."""
+    _deliver(QUERIES[args.name](spark, args.data), args.output)

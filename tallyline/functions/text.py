@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +70,11 @@ def canonical_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
+def column_text(rows: DataFrame, column: str) -> Column:
+    """The :func:`canonical_text` of one of a table's columns."""
+    return canonical_text(F.expr(quoted(column)), rows.schema[column].dataType)
+
+
 def comparable(value: Column, data_type: T.DataType) -> Column:
     """The value in a form that Spark can compare and group: maps as sorted entries, variants as JSON."""
     if is_comparable(data_type):

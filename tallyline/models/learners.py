@@ -16,16 +16,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.frames import union_all
+from tallyline.operators.frames import compute_once, union_all
 from tallyline.session import run_together
-from tallyline.sources.scratch import materialize
+from tallyline.sources.scratch import checkpoint, materialize
 from tallyline.sources.tables import spread_if_small
 
 Predictor = Callable[[DataFrame], DataFrame]
 Learner = Callable[[DataFrame], Predictor]
 
 # These bound the size of a model, not the rows that it learns from or predicts.
-MAX_FEATURES = 1_000
+MAX_CATEGORIES = 1_000
 MAX_CLASSES = 200
 _STEPS_PER_MEASURE = 8
 
@@ -40,21 +40,19 @@ def with_features(rows: DataFrame, columns: Sequence[str], continuous: Sequence[
     rows = materialize(rows)
     measures = [column for column in columns if column in continuous]
     fractions = [step / _STEPS_PER_MEASURE for step in range(1, _STEPS_PER_MEASURE)]
-    steps = dict(zip(measures, rows.approxQuantile(measures, fractions, 0.001))) if measures else {}
-
-    tokens = []
-    for column in columns:
-        if column in steps:
-            tokens.append(F.when(F.isnull(column), column))
-            tokens += [F.when(F.col(column) > step, f"{column}>{step}") for step in sorted(set(steps[column]))]
-        else:
-            tokens.append(F.concat_ws("=", F.lit(column), column))
-    tokenized = spread_if_small(rows).withColumn("tokens", F.array_compact(F.array(*tokens))).drop(*columns)
-
-    counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row.token for row in counts.orderBy(F.desc("count"), "token").limit(MAX_FEATURES).collect()]
+    conditions = {column: F.isnull(column) for column in measures}
+    for column, steps in zip(measures, rows.approxQuantile(measures, fractions, 0.001) if measures else []):
+        conditions |= {f"{column}>{step}": F.col(column) > step for step in steps}
+
+    categories = [F.concat_ws("=", F.lit(column), column) for column in columns if column not in measures]
+    counts = rows.select(F.explode(F.array(*categories)).alias("token")).groupBy("token").count()
+    frequent = counts.orderBy(F.desc("count"), "token").limit(MAX_CATEGORIES).collect()
+    vocabulary = [*conditions, *(row.token for row in frequent)]
+
+    tokens = [*categories, *(F.when(holds, token).otherwise("") for token, holds in conditions.items())]
+    tokenized = compute_once(spread_if_small(rows), "tokens", F.array(*tokens)).drop(*columns)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features", binary=True)
-    return materialize(vectorizer.transform(tokenized).drop("tokens"))
+    return checkpoint(vectorizer.transform(tokenized).drop("tokens"))
 
 
 def predict_out_of_fold(rows: DataFrame, learn: Learner, fold_by: str, n_folds: int = 3) -> DataFrame:
@@ -94,7 +92,7 @@ def learn_class(training: DataFrame, prior_rows: float = 50.0) -> Predictor:
 
     numbered = training.withColumn("class_no", F.array_position(F.lit(classes), F.col("label")) - 1)
     penalty = prior_rows / sum(count for _, count in counts)
-    regression = LogisticRegression(labelCol="class_no", family="multinomial", regParam=penalty, maxIter=20, tol=1e-3)
+    regression = LogisticRegression(labelCol="class_no", family="multinomial", regParam=penalty, maxIter=10)
     model = regression.fit(numbered.where("class_no >= 0"))
     return lambda rows: model.transform(rows).select(
         *rows.columns,

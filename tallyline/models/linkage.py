@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.frames import unpivot_cells
 from tallyline.operators.ordered import scan_groups
 from tallyline.sources.scratch import materialize
+from tallyline.sources.tables import spread_if_small
 
 DIFFERENT, CLOSE, SAME, UNKNOWN = range(4)
 MAX_FIELDS = 10
@@ -61,8 +62,9 @@ def score_candidates(records: DataFrame, fields: Closeness, blocks: Column) -> D
     """
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"At most {MAX_FIELDS} fields can be compared.")
-    members = records.select(F.explode(F.array_distinct(blocks)).alias("block"), "id", _sort_key(fields))
-    candidates = materialize(_compare(records, fields, _neighbours(members.dropna(subset="block"), ["block"])))
+    keyed = spread_if_small(records).select(F.array_distinct(blocks).alias("blocks"), _place(_sort_key(fields)))
+    members = keyed.select(F.explode_outer("blocks").alias("block"), "place").dropna(subset="block")
+    candidates = materialize(_compare(records, fields, _neighbours(materialize(members), ["block"])))
 
     n_records = records.count()
     patterns = candidates.groupBy("levels").count().collect()
@@ -100,13 +102,20 @@ def fit(patterns: np.ndarray, counts: np.ndarray, by_chance: np.ndarray, n_pairs
 
 
 def _sort_key(fields: Closeness) -> Column:
-    """Orders records so that those which agree on the leading fields are adjacent, in a few bytes per field."""
-    return F.array(*[F.hash(name) for name in fields]).alias("sort_key")
+    """A few bits of each field's hash, so that records which agree on the leading fields sort side by side."""
+    bits = 63 // len(fields)
+    key = F.lit(0).cast("bigint")
+    for name in fields:
+        key = F.shiftleft(key, bits) + F.shiftrightunsigned(F.xxhash64(name), 64 - bits)
+    return key
+
+
+def _place(sort_key: Column) -> Column:
+    return F.struct(sort_key.alias("sort_key"), "id").alias("place")
 
 
 def _neighbours(members: DataFrame, keys: list[str]) -> DataFrame:
-    placed = members.select(*keys, F.struct("sort_key", "id").alias("place"))
-    linked = scan_groups(placed, keys, "place", previous={"neighbour": F.col("place.id")}).dropna(subset="neighbour")
+    linked = scan_groups(members, keys, "place", previous={"neighbour": F.col("place.id")}).dropna(subset="neighbour")
     ends = ("place.id", "neighbour")
     return linked.select(F.least(*ends).alias("id_a"), F.greatest(*ends).alias("id_b")).distinct()
 
@@ -133,7 +142,7 @@ def _chance_levels(records: DataFrame, fields: Closeness) -> np.ndarray:
     per_field = cells.groupBy("column_name", "value").count().groupBy("column_name")
     same = dict(per_field.agg((F.sum(size * (size - 1)) + 1) / (F.sum(size) ** 2 + 2)).collect())
 
-    shuffled = records.select("id", F.xxhash64("id").alias("sort_key"))
+    shuffled = records.select(_place(F.xxhash64("id")))
     strangers = _compare(records, fields, _neighbours(shuffled, [])).select(F.posexplode("levels"))
     known = strangers.where(F.col("col") != UNKNOWN).groupBy("pos")
     close = dict(known.agg((F.count_if(F.col("col") == CLOSE) + 1) / (F.count("*") + 2)).collect())

@@ -1,212 +1,119 @@
-"""Learn validation rules from a table that is trusted, and check another table against them.
+"""Validation rules as data, and checking a table against them.
 
-Summaries of bounded size suggest many rules. Each is then tried on every row of the trusted table and kept
-only if nearly all of them obey it, so that table's own stray values do not become part of a rule.
+Values are compared as canonical text. The table is first condensed to the distinct values, or pairs of values,
+that the rules look at, so a rule costs one evaluation per distinct value and not one per row.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import permutations
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyline.functions.codes import is_finite
-from tallyline.functions.text import canonical_text
-from tallyline.operators.frames import named, total, union_all, unpivot_cells
-from tallyline.sources.scratch import materialize
-from tallyline.sources.tables import literal_table, spread_if_small
+from tallyline.functions.text import column_text
+from tallyline.operators.frames import total, unpivot_cells
+from tallyline.sources.tables import literal_table
 
-# A value or format is usual from this share of a column's rows on, so a column has 500 of each at most.
-_USUAL_FROM = 0.002
-# A value is common from this share on, so a column has 50 at most. Only common values enter dependencies.
-_COMMON_FROM = 0.02
-# In a column of measurements, a value with this share is taken for a placeholder.
-_PLACEHOLDER_FROM = 0.05
-_MAX_CODES = 30
-# A rule needs at least this many rows behind it.
-_MIN_EVIDENCE = 30
+_DESCRIPTIONS = {
+    "required": "{column} is not null",
+    "unique": "{column} does not repeat",
+    "code_list": "{column} is one of {allowed}",
+    "format": "the format of {column} is one of {allowed}",
+    "range": "{column} is between {low:.15g} and {high:.15g}{or_allowed}",
+    "order": "{column} is at most {other}",
+    "dependency": "where {other} is {other_value!r}, {column} is {allowed}",
+}
 
-Shares = dict[str, dict[str, float]]
 
-
-@dataclass(frozen=True)
-class Rule:
-    """A condition on a column. ``holds`` is null where it does not apply, and None for the kind ``unique``."""
+class Rule(NamedTuple):
+    """A condition on a ``column``; ``str(rule)`` spells it out. Only ``required`` rules apply to nulls."""
 
     kind: str
     column: str
-    description: str
-    holds: Column | None
-
-
-def learn_and_check(
-    trusted: DataFrame, suspect: DataFrame, key: str, columns: Sequence[str], tolerance: float = 0.02
-) -> DataFrame:
-    """One row per rule that all but a share ``tolerance`` of the ``trusted`` rows obey.
-
-    The kinds are ``required``, ``unique``, ``code_list``, ``format``, ``range``, ``order`` and ``dependency``.
-    Each row shows the rule's ``confidence`` in the trusted table and, for the ``suspect`` one, the rows checked
-    and violating, the most frequent offending value, and the least ``key`` that has it.
-    """
-    trusted, suspect = (materialize(_with_texts(spread_if_small(rows), key, columns)) for rows in (trusted, suspect))
-    suggested = list(_suggest(trusted, columns, tolerance))
-    evidence = {row.rule_no: row for row in _check(trusted, suggested).collect()}
-    kept = [
-        (suggested[no], 1 - row.n_violations / row.n_checked)
-        for no, row in sorted(evidence.items())
-        if row.n_checked >= _MIN_EVIDENCE and row.n_violations <= tolerance * row.n_checked
-    ]
-    listed = literal_table(
-        trusted.sparkSession,
-        [(no, rule.kind, rule.column, rule.description, confidence) for no, (rule, confidence) in enumerate(kept)],
-        "rule_no int, rule_type string, column_name string, rule string, confidence double",
-    )
-    one_per_rule = _check(suspect, [rule for rule, _ in kept])
-    report = listed.join(F.broadcast(one_per_rule), "rule_no", "left").fillna(0, ["n_checked", "n_violations"])
-    return report.withColumn("violation_rate", F.try_divide("n_violations", "n_checked"))
-
-
-def _with_texts(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    texts = {column: canonical_text(F.col(column), rows.schema[column].dataType) for column in columns}
-    return rows.select(F.col(key).alias("key"), F.struct(*columns).alias("value"), F.struct(*named(texts)).alias("text"))
-
+    allowed: tuple[str, ...] = ()
+    low: float | None = None
+    high: float | None = None
+    other: str | None = None
+    other_value: str | None = None
 
-def _value(column: str) -> Column:
-    return F.col("value")[column]
+    def __str__(self) -> str:
+        allowed = ", ".join(map(repr, self.allowed))
+        terms = self._asdict() | {"allowed": allowed, "or_allowed": f", or {allowed}" if allowed else ""}
+        return _DESCRIPTIONS[self.kind].format_map(terms)
 
 
-def _text(column: str) -> Column:
-    return F.col("text")[column]
+_RULE_SCHEMA = (
+    "rule_type string, column_name string, allowed array<string>, low double, high double, other string, "
+    "other_value string"
+)
 
 
-def _format_of(text: Column) -> Column:
+def format_of(text: Column) -> Column:
     """The text with each run of capitals as ``A``, of other letters as ``a`` and of digits as ``9``."""
     for run, mark in ((r"[\p{L}&&\P{Lu}]+", "a"), (r"\p{Lu}+", "A"), ("[0-9]+", "9")):
         text = F.regexp_replace(text, run, mark)
     return text
 
 
-def _suggest(rows: DataFrame, columns: Sequence[str], tolerance: float) -> Iterator[Rule]:
-    cells = unpivot_cells(rows, [], {column: _text(column) for column in columns}).dropna()
-    counts = materialize(cells.groupBy("column_name", "value").agg(F.count("*").alias("n")))
-    sizes = counts.groupBy("column_name").agg(F.sum("n"), F.count("*")).collect()
-    n_values = {column: n for column, n, _ in sizes}
-    usual = _usual(counts, F.col("value"), n_values)
-    formats = _usual(counts, _format_of(F.col("value")), n_values)
-
-    measures = []
-    for column, n, n_distinct in sorted(sizes, key=lambda size: columns.index(size[0])):
-        yield Rule("required", column, f"{column} is not null", _value(column).isNotNull())
-        yield _one_of("format", column, f"the format of {column}", _format_of(_text(column)), formats[column])
-        data_type = rows.schema["value"].dataType[column].dataType
-        if len(usual[column]) <= _MAX_CODES and sum(usual[column].values()) >= 1 - tolerance:
-            yield _one_of("code_list", column, column, _text(column), usual[column])
-        elif n_distinct >= (1 - tolerance) * n and not isinstance(data_type, T.FractionalType):
-            yield Rule("unique", column, f"{column} does not repeat", None)
-            continue
-        if isinstance(data_type, T.NumericType):
-            measures.append(column)
-    yield from _numeric_rules(rows, measures, usual, tolerance)
-    yield from _dependencies(rows, columns, usual, tolerance)
-
-
-def _usual(counts: DataFrame, item: Column, n_values: dict[str, int]) -> Shares:
-    """Per column, the share of its non-null rows that each usual item has, most frequent first."""
-    size = F.map_from_arrays(F.lit(list(n_values)).cast("array<string>"), F.lit(list(n_values.values())))
-    shares = counts.groupBy("column_name", item.alias("item")).agg((F.sum("n") / size[F.col("column_name")]).alias("share"))
-    usual: Shares = defaultdict(dict)
-    for column, text, share in sorted(shares.where(F.col("share") >= _USUAL_FROM).collect(), key=lambda row: (-row[2], row[1])):
-        usual[column][text] = share
-    return usual
-
-
-def _one_of(kind: str, column: str, subject: str, item: Column, allowed: Sequence[str]) -> Rule:
-    return Rule(kind, column, f"{subject} is one of {', '.join(map(repr, allowed))}", item.isin(list(allowed)))
-
-
-def _numeric_rules(rows: DataFrame, measures: Sequence[str], usual: Shares, tolerance: float) -> Iterator[Rule]:
-    """Ranges, which leave placeholders out and never cross zero, and orders between overlapping columns."""
-    placeholders = {
-        column: [text for text, share in usual[column].items() if share >= _PLACEHOLDER_FROM]
-        if sum(usual[column].values()) < 0.5
-        else []
-        for column in measures
+def check_rules(rows: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:
+    """One row per rule, numbered from 1, with the rows that it applies to and those that violate it.
+
+    ``top_offender`` is the most frequent violating value, and ``example_key`` the least ``key`` that has it.
+    """
+    subjects = {subject: str(no) for no, subject in enumerate({(rule.column, rule.other) for rule in rules})}
+    listed = literal_table(
+        rows.sparkSession,
+        [(no, subjects[rule.column, rule.other], str(rule), *rule) for no, rule in enumerate(rules, start=1)],
+        f"rule_no int, subject string, rule string, {_RULE_SCHEMA}",
+    )
+    judged = (
+        _distinct_values(rows, subjects or {(key, None): ""}, key)
+        .join(F.broadcast(listed), "subject")
+        .withColumn("n_violations", _violations())
+        .where("n_violations IS NOT NULL")
+    )
+    worst = F.min(F.when(F.col("n_violations") > 0, F.struct(-F.col("n_violations"), "text", "key")))
+    return (
+        judged.unionByName(listed, allowMissingColumns=True)
+        .groupBy("rule_no", "rule_type", "column_name", "rule")
+        .agg(
+            total("n").alias("n_checked"),
+            total("n_violations").alias("n_violations"),
+            F.try_divide(total("n_violations"), total("n")).alias("violation_rate"),
+            worst["text"].alias("top_offender"),
+            worst["key"].alias("example_key"),
+        )
+    )
+
+
+def _distinct_values(rows: DataFrame, subjects: dict[tuple[str, str | None], str], key: str) -> DataFrame:
+    """Per ``subject``, ``text`` and ``other_text``: the number of rows, ``n``, and their least ``key``."""
+    cells = {
+        name: F.struct(
+            column_text(rows, column).alias("text"),
+            (column_text(rows, other) if other else F.lit(None).cast("string")).alias("other_text"),
+        )
+        for (column, other), name in subjects.items()
     }
-    is_placeholder = {column: _text(column).isin(placeholders[column]) for column in measures}
-    measured = [F.when(is_finite(_value(column)) & ~is_placeholder[column], _value(column).cast("double")) for column in measures]
-    tails = [tolerance / 10, 1 - tolerance / 10]
-    extremes = rows.agg(F.array(*[F.percentile_approx(value, tails) for value in measured])).first()[0] if measures else []
-    spans = {column: span for column, span in zip(measures, extremes) if span}
-
-    for column, (low, high) in spans.items():
-        margin = (high - low) / 4
-        low = float(f"{max(low - margin, low / 2) if low >= 0 else low - margin:.6g}")
-        high = float(f"{min(high + margin, high / 2) if high <= 0 else high + margin:.6g}")
-        description = " or ".join([f"{column} is between {low:.15g} and {high:.15g}", *placeholders[column]])
-        if len(usual[column]) > 2 or placeholders[column] or not usual[column]:
-            yield Rule("range", column, description, _value(column).between(low, high) | is_placeholder[column])
-    for lesser, greater in permutations(spans, 2):
-        (low, high), (other_low, other_high) = spans[lesser], spans[greater]
-        if min(high, other_high) - max(low, other_low) > (max(high, other_high) - min(low, other_low)) / 2:
-            yield Rule("order", lesser, f"{lesser} is at most {greater}", _value(lesser) <= _value(greater))
-
-
-def _dependencies(rows: DataFrame, columns: Sequence[str], usual: Shares, tolerance: float) -> Iterator[Rule]:
-    """Rules of the form "a is x implies b is y", unless b is nearly always y anyway."""
-    common = {column: [text for text, share in usual[column].items() if share >= _COMMON_FROM] for column in columns}
-    coded = [column for column in columns if common[column]]
-    if len(coded) < 2:
-        return
-    # A code is a common value's position from 1, 0 for any other value, and null for null.
-    codes = F.array(*[F.array_position(F.lit(common[column]), _text(column)) for column in coded]).alias("codes")
-    together = (
-        rows.groupBy(codes)
-        .count()
-        .select("*", F.posexplode("codes").alias("a", "x"))
-        .where("x > 0")
-        .select("a", "x", F.posexplode("codes").alias("b", "y"), "count")
-        .where("a <> b AND y IS NOT NULL")
-        .groupBy("a", "x", "b", "y")
-        .agg(F.sum("count").alias("n"))
+    return (
+        unpivot_cells(rows, [key], cells)
+        .groupBy(F.col("column_name").alias("subject"), "value.text", "value.other_text")
+        .agg(F.count("*").alias("n"), F.min(key).alias("key"))
     )
-    leading = together.groupBy("a", "x", "b").agg(F.max_by("y", "n").alias("y"), (F.max("n") / F.sum("n")).alias("share"))
-    for a, x, b, y, _ in sorted(leading.where((F.col("y") > 0) & (F.col("share") >= 1 - tolerance)).collect()):
-        given, implied = coded[a], coded[b]
-        condition, consequence = common[given][x - 1], common[implied][y - 1]
-        if usual[implied][consequence] <= 1 - 5 * tolerance:
-            description = f"where {given} is {condition!r}, {implied} is {consequence!r}"
-            yield Rule("dependency", implied, description, F.when(_text(given) == condition, _text(implied) == consequence))
-
-
-def _check(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per ``rule_no``: ``n_checked``, ``n_violations``, the ``top_offender`` and an ``example_key`` with it."""
-    no_result = "CAST(NULL AS struct<holds:boolean,offender:string>)"
-    results = [
-        F.expr(no_result) if rule.holds is None else F.struct(rule.holds.alias("holds"), _text(rule.column).alias("offender"))
-        for rule in rules
-    ]
-    parts = [
-        rows.select("key", F.posexplode(F.array(*results, F.expr(no_result))).alias("rule_no", "result"))
-        .where("result.holds IS NOT NULL")
-        .groupBy("rule_no", "result.holds", F.when(~F.col("result.holds"), F.col("result.offender")).alias("offender"))
-        .agg(F.count("*").alias("n_checked"), F.min("key").alias("key"))
-        .withColumn("n_violations", F.expr("if(holds, 0, n_checked)"))
-        .drop("holds")
-    ]
-    for no, rule in enumerate(rules):
-        if rule.holds is None:
-            per_value = rows.groupBy(F.lit(no).alias("rule_no"), _text(rule.column).alias("offender"))
-            counted = per_value.agg(F.count("*").alias("n_checked"), F.min("key").alias("key"))
-            parts.append(counted.dropna(subset="offender").withColumn("n_violations", F.col("n_checked") - 1))
-    worst = F.min(F.when(F.col("n_violations") > 0, F.struct(-F.col("n_violations"), "offender", "key")))
-    return union_all(parts).groupBy("rule_no").agg(
-        total("n_checked").alias("n_checked"),
-        total("n_violations").alias("n_violations"),
-        worst["offender"].alias("top_offender"),
-        worst["key"].alias("example_key"),
+
+
+def _violations() -> Column:
+    """How many of the ``n`` rows with a value violate a rule; null where the rule does not apply."""
+    kind, text, n = F.col("rule_type"), F.col("text"), F.col("n")
+    number, is_allowed = text.try_cast("double"), F.array_contains("allowed", text)
+    holds = (
+        F.when(kind == "required", text.isNotNull())
+        .when(kind == "code_list", is_allowed)
+        .when(kind == "format", F.array_contains("allowed", format_of(text)))
+        .when(kind == "range", is_allowed | number.between(F.col("low"), F.col("high")).eqNullSafe(True))
+        .when(kind == "order", number <= F.col("other_text").try_cast("double"))
+        .when((kind == "dependency") & (F.col("other_text") == F.col("other_value")), is_allowed)
     )
+    return F.when((kind == "unique") & text.isNotNull(), n - 1).otherwise(n * (~holds).cast("int"))

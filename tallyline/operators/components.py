@@ -1,19 +1,19 @@
 """Connected components by repeated contraction.
 
-In each pass every node moves to the neighbour with the least hash, and on to where that neighbour moves;
-links inside the resulting groups vanish. A fresh hash per pass shrinks any graph by a constant factor, so a
-chain of n nodes takes about log n passes (Boegeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+In each pass every node picks the neighbour with the least hash, and joins either that neighbour or the one
+which that neighbour picked. Links inside the resulting groups vanish. A star collapses at once, and a fresh
+hash per pass shrinks any graph by a constant factor, so a chain of n nodes takes about log n passes. This
+follows Boegeholz, Brand and Todor, "In-database connected component analysis", 2020.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import salted_join
+from tallyline.operators.joins import lookup
 from tallyline.sources.scratch import materialize
 
 
@@ -22,11 +22,9 @@ def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> D
 
     Each node is linked to the least node of its value, so n nodes give n - 1 links and not n * n.
     """
-    # Stored, the shared values are broadcast if they are few, and otherwise joined with skew splitting.
-    shared = materialize(
-        rows.groupBy(*value).agg(F.min(node).alias("a"), F.max(node).alias("last")).where("a < last").drop("last")
-    )
-    return rows.join(shared, list(value)).select("a", F.col(node).alias("b")).where("a <> b")
+    per_value = rows.groupBy(*value).agg(F.min(node).alias("a"), F.max(node).alias("last"))
+    shared = materialize(per_value.where("a < last").drop("last"))
+    return lookup(rows, shared, value).select("a", F.col(node).alias("b")).where("a <> b")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -35,47 +33,47 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``links`` has the columns ``a`` and ``b``, both of which must be among the nodes.
     """
     roots = _roots(links)
-    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    linked = salted_join(roots, components, ["root"], spread_by=["node"])
-    return nodes.toDF("node").join(linked, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
-    )
+    components = materialize(roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size")))
+    labelled = nodes.toDF("node").join(lookup(roots, components, ["root"]), "node", "left")
+    return labelled.selectExpr("node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size")
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with a ``root`` that its whole component shares.
-
-    Every join here reads stored tables, so adaptive execution can split the rows of a large hub.
-    """
-    links = materialize(_distinct_links(links))
-    passes = [materialize(_moves(links, seed=0))]
-    while not (links := materialize(_contract(links, passes[-1]))).isEmpty():
-        passes.append(materialize(_moves(links, seed=len(passes))))
+    """A stored table of each linked ``node`` with a ``root`` that its whole component shares."""
+    links = _distinct_links(links)
+    passes = [_moves(links, seed=0)]
+    while not (links := _contract(links, passes[-1])).isEmpty():
+        passes.append(_moves(links, seed=len(passes)))
 
     roots = passes.pop()
     for moves in reversed(passes):
-        roots = _follow(moves, roots)
-    return materialize(roots)
+        roots = materialize(_chain(moves, roots).selectExpr("node", "coalesce(root, via) AS root"))
+    return roots
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.distinct())
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
-    """Where each linked node goes in this pass."""
-    lesser_end = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("root"))
-    one_step = offers.groupBy("node").agg(F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("root"))
-    return _follow(one_step, one_step)
+    """The ``root`` under which each linked ``node`` goes on after this pass."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    picks = materialize(both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("root")))
+    lesser = F.when(rank("via") < rank("root"), F.col("via")).otherwise(F.col("root"))
+    return materialize(_chain(picks, picks).select("node", lesser.alias("root")))
 
 
-def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Compose two tables of moves; a node that the second does not move stays where the first put it."""
-    moved = first.toDF("node", "via").join(then.toDF("via", "root"), "via", "left")
-    return moved.select("node", F.coalesce("root", "via").alias("root"))
+def _chain(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Each ``node``, where the first table sends it (``via``), and where the second sends that (``root``)."""
+    return lookup(first.toDF("node", "via"), then.toDF("via", "root"), ["via"], "left")
 
 
 def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+    # Both joins read plain shuffles and feed another, so adaptive execution splits the links of a large hub.
     moved = links.join(moves.toDF("a", "root_a"), "a").join(moves.toDF("b", "root_b"), "b")
     return _distinct_links(moved.selectExpr("root_a AS a", "root_b AS b"))

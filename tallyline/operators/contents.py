@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import salted_join
+from tallyline.operators.joins import lookup
 from tallyline.operators.keys import add_up_sides, stack_sides
 from tallyline.sources.scratch import materialize
 
@@ -28,16 +28,16 @@ def keys_sharing_content(rows: DataFrame, key: str, columns: Sequence[str]) -> D
     Returns the key, its group's least key as ``first_key``, and the group's number of keys as ``n_keys``.
     """
     records = rows.where(F.isnotnull(key)).select(key, F.struct(*columns).alias("content"))
-    # Stored, the groups keep their numbers and their join below is one that adaptive execution can split.
+    # The group numbers are stored before they are used, so a recomputed task cannot change them.
     groups = materialize(
         records.groupBy("content")
         .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
         .where("first_key < last_key")
         .withColumn("group_no", F.monotonically_increasing_id())
     )
-    members = materialize(records.join(groups, "content").select("group_no", key, "first_key").distinct())
-    sizes = members.groupBy("group_no").agg(F.count("*").alias("n_keys"))
-    return salted_join(members, sizes, ["group_no"], spread_by=[key]).drop("group_no")
+    members = materialize(lookup(records, groups, ["content"]).select("group_no", key, "first_key").distinct())
+    sizes = materialize(members.groupBy("group_no").agg(F.count("*").alias("n_keys")))
+    return lookup(members, sizes, ["group_no"]).drop("group_no")
 
 
 def rekeyed_matches(left: DataFrame, right: DataFrame, key: str, anchor: str, columns: Sequence[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def rekeyed_matches(left: DataFrame, right: DataFrame, key: str, anchor: str, co
     )
 
     def signed(rows: DataFrame, side: str) -> DataFrame:
-        lost = rows.where(F.isnotnull(anchor)).join(one_sided, key, "left_semi").select(key, anchor, *columns)
+        lost = lookup(rows.where(F.isnotnull(anchor)).select(key, anchor, *columns), one_sided, [key], "left_semi")
         hashed = lost.distinct().withColumn("hashes", F.array(*[content_hash([column]) for column in columns]))
         return hashed.select(
             F.explode(signatures).alias("signature"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.functions.codes import EXACT_NUMBER, to_exact
-from tallyline.operators.frames import named, total, union_all
+from tallyline.operators.frames import any_of, named, total, union_all
 from tallyline.operators.keys import add_up_sides, stack_sides
 from tallyline.operators.ordered import scan_groups
 from tallyline.operators.profile import typed_cells, value_columns
@@ -54,7 +54,7 @@ def distribution_distances(
     cells = typed_cells(stack_sides(left, right, columns), columns, keep=["n_left", "n_right"])
     values = value_columns(cells)
     is_continuous = F.col("column_name").isin(list(continuous))
-    has_value = F.greatest(F.lit(False), *[F.isnotnull(value) for value in values])
+    has_value = any_of(map(F.isnotnull, values))
     counts = materialize(
         add_up_sides(cells, "column_name", *values)
         .where(has_value | ~is_continuous)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyline.session import task_count
 
+MAX_SAMPLE_ROWS = 100_000
+_SAMPLE_ROWS_PER_TASK = 16
 _COPIES_PER_TASK = 100_000
 
 
@@ -23,6 +25,16 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where no condition is false, and so also where there are none."""
+    return F.least(F.lit(True), F.lit(True), *conditions)
+
+
+def any_of(conditions: Iterable[Column | str]) -> Column:
+    """True where some condition is true, and otherwise false."""
+    return F.greatest(F.lit(False), F.lit(False), *conditions)
+
+
 def total(amount: Column | str) -> Column:
     """A sum that is 0 rather than null where there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0))
@@ -48,6 +60,12 @@ def unpivot_cells(rows: DataFrame, keep: Sequence[str], cells: Mapping[str, Colu
     return long.select(*keep, name.alias("column_name"), "value")
 
 
+def skew_sample(rows: DataFrame) -> DataFrame:
+    """A uniform sample that shows which keys would overload a task: a few rows per task, and never too many."""
+    size = min(_SAMPLE_ROWS_PER_TASK * task_count(rows.sparkSession), MAX_SAMPLE_ROWS // 2)
+    return rows.sample(size / max(rows.count(), size), seed=0).limit(MAX_SAMPLE_ROWS)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its positive ``copies`` column says, sharing large counts among tasks."""
     count = F.col(copies)

@@ -1,4 +1,4 @@
-"""Equi-joins in which null is a value, and in which one key may hold a large share of the rows."""
+"""Equi-joins in which one key may hold a large share of the rows, or in which null is a value."""
 
 from __future__ import annotations
 
@@ -7,7 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.session import task_count
+from tallyline.operators.frames import skew_sample
+from tallyline.sources import storage
+
+BROADCAST_BYTES = 16 * 1024 * 1024
+# A key that fills this many places of the skew sample has about half of one task's fair share of the rows.
+_HOT_FROM = 8
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, in which a key may be hot, with one row per key.
+
+    ``table`` must be a stored table, or some rows and columns of one. It is broadcast if its files are within
+    ``BROADCAST_BYTES``. Otherwise only its rows for the keys that are hot in a sample of ``rows`` are, which
+    the sample's size bounds. Rows with those keys stay where they are, and the rest take a shuffled join.
+    """
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        joined = null_safe_join(left, right, keys, how) if nulls_match else left.join(right, list(keys), how)
+        return joined.select(*rows.columns, *[column for column in joined.columns if column not in rows.columns])
+
+    if storage.is_stored_within(table, BROADCAST_BYTES):
+        return join(rows, F.broadcast(table))
+
+    key_hash = F.xxhash64(*keys)
+    counts = skew_sample(rows.select(key_hash.alias("key_hash"))).groupBy("key_hash").count()
+    hot = [row.key_hash for row in counts.where(F.col("count") >= _HOT_FROM).collect()]
+    if not hot:
+        return join(rows, table)
+    is_hot = key_hash.isin(hot)
+    return join(rows.where(~is_hot), table).unionByName(join(rows.where(is_hot), F.broadcast(table.where(is_hot))))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,18 +46,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Attach to each row its key's row in ``summary``, splitting every large key over many tasks.
-
-    Adaptive execution cannot split a skewed join that reads straight from an aggregation, which is what
-    attaching a group's summary to its members does. Here the members are salted by ``spread_by``, which
-    must vary within a group, and a summary row is copied only to the salts that its group uses.
-    """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(4 * task_count(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    copies = null_safe_join(salted.select(*keys, "_salt").distinct(), summary, keys)
-    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.frames import total
+from tallyline.operators.frames import all_of, total
 from tallyline.operators.ordered import collapse_runs
 from tallyline.operators.reconcile import CONSISTENT, INCONSISTENT, OK, OVERALL, VERDICT_OF, Sides
 
@@ -53,7 +53,7 @@ def repeated_keys(left: DataFrame, right: DataFrame, key: str, columns: Sequence
 
 def content_counts(stacked: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each side's rows per key and ``content``. Rows with a null agree with none, and share a null content."""
-    is_complete = F.least(F.lit(True), *[F.isnotnull(column) for column in columns])
+    is_complete = all_of(map(F.isnotnull, columns))
     return add_up_sides(stacked, key, F.when(is_complete, F.struct(*columns)).alias("content"))
 
 

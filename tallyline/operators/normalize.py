@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyline.errors import DataQualityError
 from tallyline.functions import codes
 from tallyline.functions.text import quoted
+from tallyline.operators.frames import named
 
 
 @dataclass(frozen=True)
@@ -41,21 +43,25 @@ def normalize(
 ) -> DataFrame:
     """The columns of ``rules``, normalized, followed by the ``keep`` columns. No row is dropped.
 
-    A number that cannot be converted becomes null. With ``strict`` it fails the job instead, with a message
-    that names the column and the value.
+    A number that cannot be converted becomes null. With ``strict`` the table is scanned for such a number
+    right away, so that a :class:`DataQualityError` stops the job before it replaces anything.
     """
     types = {field.name.lower(): field.dataType for field in rows.schema}
     if missing := [name for name in rules if name.lower() not in types]:
         raise ValueError(f"The table lacks the columns {', '.join(missing)}.")
-    columns = [_apply(rule, name, types[name.lower()], strict).alias(name) for name, rule in rules.items()]
-    return rows.select(*columns, *keep)
-
-
-def _apply(rule: Rule, name: str, data_type: T.DataType, strict: bool) -> Column:
-    stored = value = F.expr(quoted(name))
-    if rule.convert:
-        value = rule.convert(stored, data_type)
-        if strict:
-            failure = F.raise_error(F.concat(F.lit(f"Cannot convert {name}: "), stored.cast("string")))
-            value = F.coalesce(value, F.when(stored.isNotNull(), failure))
-    return rule.decode(value) if rule.decode else value
+    stored = {name: F.expr(quoted(name)) for name in rules}
+    numbers = {name: rule.convert(stored[name], types[name.lower()]) for name, rule in rules.items() if rule.convert}
+    if strict and numbers:
+        _require_converted(rows, stored, numbers)
+    values = stored | numbers
+    decoded = {name: rule.decode(values[name]) for name, rule in rules.items() if rule.decode}
+    return rows.select(*named(values | decoded), *keep)
+
+
+def _require_converted(rows: DataFrame, stored: Mapping[str, Column], numbers: Mapping[str, Column]) -> None:
+    failures = [
+        F.when(number.isNull(), F.concat(F.lit(f"Cannot convert {name}: "), stored[name].cast("string")))
+        for name, number in numbers.items()
+    ]
+    if failure := rows.select(F.coalesce(*failures).alias("message")).dropna().first():
+        raise DataQualityError(failure.message)

@@ -1,48 +1,44 @@
 """Order-dependent work within groups of any size.
 
-A window sends a whole group to one task. These operators instead cut the table, ordered by group and
-position, into pieces of similar size at sampled points. Windows run inside the pieces, and a second step
-stitches each large group together from the few rows at the edges of its pieces.
+A window sends a whole group to one task. These operators first draw a sample of bounded size, and cut each
+group that shows up in it repeatedly into pieces at the sampled positions. Windows run inside the pieces, and a
+second step stitches a cut group together from the few rows at the edges of its pieces. The sample decides only
+how the work is shared, never the result.
 
 The ``order`` column must be unique within a group. Without ``keys`` the whole table is one group.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.operators.frames import named
+from tallyline.operators.frames import all_of, named, skew_sample
 from tallyline.operators.joins import null_safe_join
-from tallyline.session import task_count
-
-_PIECES_PER_TASK = 8
-_MAX_PIECES = 100_000
 
 
 def collapse_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    values: Sequence[str],
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Collapse each group's consecutive rows with equal ``values`` into the first of them.
 
     Adds ``run_length`` and ``run_end``, the ``order`` of the run's last row. If ``rows`` are costly to
     compute, ``sample_from`` may name a cheaper table with about the same keys and order to cut by.
     """
-    single = _cut(rows, keys, order, sample_from).withColumns(
-        {"run_length": F.lit(1).cast("bigint"), "run_end": F.col(order)}
-    )
-    within_pieces = _merge_neighbours(single, keys, order, values)
+    is_cut, piece = _plan_pieces(rows if sample_from is None else sample_from, keys, order)
+    single = rows.withColumns({"_piece": piece, "run_length": F.lit(1).cast("bigint"), "run_end": F.col(order)})
+    uncut = _merge_neighbours(single.where(~is_cut), keys, order, values)
+
+    within_pieces = _merge_neighbours(single.where(is_cut), keys, order, values)
     # Only the first and last run of a piece can continue in another piece, so only those are brought together.
     regrouped = within_pieces.withColumn("_piece", F.when(~F.col("_at_edge"), F.col("_piece")))
-    stitched = _merge_neighbours(regrouped, keys, order, values, may_continue=F.col("_opens_piece"))
-    return stitched.select(*rows.columns, "run_length", "run_end")
+    stitched = _merge_neighbours(regrouped, keys, order, values, only_if=[F.col("_opens_piece")])
+    return uncut.unionByName(stitched).select(*rows.columns, "run_length", "run_end")
 
 
 def scan_groups(
@@ -55,93 +51,78 @@ def scan_groups(
 ) -> DataFrame:
     """Add running sums and values of the previous and following row of the group, each under its name.
 
-    ``rows`` are read three times, so they should be stored or cheap to compute.
+    A sum takes null as 0. ``rows`` are read three times, so they should be stored or cheap to compute.
     """
-    running, previous, following = running or {}, previous or {}, following or {}
-    pieces = _cut(rows, keys, order)
-
-    summaries = (
-        pieces.where("_is_split")
-        .groupBy(*keys, "_piece")
-        .agg(
-            *named({name: F.sum(amount) for name, amount in running.items()}),
-            *named({name: F.max_by(value, order) for name, value in previous.items()}),
-            *named({name: F.min_by(value, order) for name, value in following.items()}),
-        )
-    )
+    running = {name: F.zeroifnull(amount) for name, amount in (running or {}).items()}
+    previous, following = previous or {}, following or {}
+    is_cut, piece = _plan_pieces(rows, keys, order)
+    pieces = rows.withColumn("_piece", piece)
+
     across = Window.partitionBy(*keys).orderBy("_piece")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = {
-        **{name: F.sum(name).over(earlier) for name in running},
-        **{name: F.lag(name).over(across) for name in previous},
-        **{name: F.lead(name).over(across) for name in following},
+        **{name: F.sum(F.sum(amount)).over(earlier) for name, amount in running.items()},
+        **{name: F.lag(F.max_by(value, order)).over(across) for name, value in previous.items()},
+        **{name: F.lead(F.min_by(value, order)).over(across) for name, value in following.items()},
     }
-    # A piece has at most two split groups, its first and last, which bounds this table by 2 * _MAX_PIECES.
-    carries = F.broadcast(summaries.select(*keys, "_piece", F.struct(*named(carried)).alias("_carry")))
+    # One row per piece of a cut group, of which there are fewer than twice the rows of the sample.
+    carries = pieces.where(is_cut).groupBy(*keys, "_piece").agg(F.struct(*named(carried)).alias("_carry"))
+    with_carries = null_safe_join(pieces, F.broadcast(carries), [*keys, "_piece"], "left")
 
     inside = Window.partitionBy(*keys, "_piece").orderBy(order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carry = F.col("_carry")
-    is_first, is_last = (F.lag(F.lit(False), step, True).over(inside) for step in (1, -1))
+
+    def neighbour(name: str, value: Column, rows_back: int) -> Column:
+        is_at_edge = F.lag(F.lit(False), rows_back, True).over(inside)
+        return F.when(is_at_edge, carry[name]).otherwise(F.lag(value, rows_back).over(inside))
+
     results = {
         **{name: F.sum(amount).over(so_far) + F.zeroifnull(carry[name]) for name, amount in running.items()},
-        **{
-            name: F.when(is_first, carry[name]).otherwise(F.lag(value).over(inside))
-            for name, value in previous.items()
-        },
-        **{
-            name: F.when(is_last, carry[name]).otherwise(F.lead(value).over(inside))
-            for name, value in following.items()
-        },
+        **{name: neighbour(name, value, 1) for name, value in previous.items()},
+        **{name: neighbour(name, value, -1) for name, value in following.items()},
     }
-    return null_safe_join(pieces, carries, [*keys, "_piece"], "left").select(*rows.columns, *named(results))
+    return with_carries.select(*rows.columns, *named(results))
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: str, sample_from: DataFrame | None = None) -> DataFrame:
-    """Add ``_piece``, which never falls within a group, and ``_is_split`` for groups that hold a cut."""
+def _plan_pieces(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[Column, Column]:
+    """Whether a row's group is cut, and the number of the row's piece, which never falls within a group."""
     group = F.xxhash64(F.lit(0), *keys)
     position = F.struct(group.alias("group"), F.col(order).alias("order"))
-    n_cuts = min(_PIECES_PER_TASK * task_count(rows.sparkSession), _MAX_PIECES) - 1
+    positions = rows.select(position.alias("position"))
+    sampled = skew_sample(positions).agg(F.to_json(F.array_sort(F.collect_list("position")))).first()[0]
 
-    positions = (rows if sample_from is None else sample_from).select(position.alias("position"))
-    sample = positions.orderBy(F.xxhash64("position")).limit(n_cuts)
-    sampled = sample.agg(F.to_json(F.array_sort(F.collect_list("position")))).first()[0]
+    cuts_per_group = Counter(cut["group"] for cut in json.loads(sampled))
+    is_cut = group.isin([hashed for hashed, n in cuts_per_group.items() if n > 1])
     cuts = F.from_json(F.lit(sampled), T.ArrayType(positions.schema["position"].dataType))
 
-    # Binary search for the number of cuts that lie before the row.
-    steps = [2**power for power in reversed(range(n_cuts.bit_length()))]
-    piece = F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed),
-    )
-    starts_in_group, ends_in_group = (
-        F.get(cuts, F.col("_piece") + offset)["group"].eqNullSafe(group) for offset in (-1, 0)
-    )
-    return rows.withColumn("_piece", piece).withColumn("_is_split", starts_in_group | ends_in_group)
+    def skip_if_before(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
+
+    # A binary search for the number of cuts that lie before the row.
+    halving_steps = [2**power for power in reversed(range(max(cuts_per_group.total(), 1).bit_length()))]
+    return is_cut, F.when(is_cut, F.aggregate(F.lit(halving_steps), F.lit(0), skip_if_before)).otherwise(0)
 
 
 def _merge_neighbours(
-    runs: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], may_continue: Column | None = None
+    runs: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], only_if: Sequence[Column] = ()
 ) -> DataFrame:
-    """Merge adjacent runs with equal values inside each piece of a group."""
+    """Inside each piece of a group, merge a run into the one before if their values are equal."""
     inside = Window.partitionBy(*keys, "_piece").orderBy(order)
     earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    continues = F.equal_null("_value", F.lag("_value").over(inside))
-    marked = runs.withColumn("_value", F.struct(*values)).withColumns(
+    marked = runs.withColumns(
         {
-            "_continues": continues if may_continue is None else continues & may_continue,
+            "_is_alike": all_of([*only_if, *(F.equal_null(value, F.lag(value).over(inside)) for value in values)]),
             "_rows_before": F.zeroifnull(F.sum("run_length").over(earlier)),
             "_end_before": F.lag("run_end").over(inside),
             "_piece_rows": F.sum("run_length").over(whole),
-            "_piece_end": F.max("run_end").over(whole),
+            "_piece_end": F.last("run_end").over(whole),
         }
     )
     next_start = F.lead("_rows_before").over(inside)
     opens_piece = F.col("_rows_before") == 0
-    return marked.where(~F.col("_continues")).withColumns(
+    return marked.where(opens_piece | ~F.col("_is_alike")).withColumns(
         {
             "run_length": F.coalesce(next_start, "_piece_rows") - F.col("_rows_before"),
             "run_end": F.coalesce(F.lead("_end_before").over(inside), "_piece_end"),

@@ -146,17 +146,14 @@ class Pairing:
         ``render`` brings all values to one type. Cells with an outcome in ``skip`` are left out. Equal rows
         are not yet added up. A crowded key costs its distinct values per column, not its distinct rows.
         """
-        cells = {}
+        cells = []
         for column in self.columns:
             left, right = (self._rendered(side, column, render) for side in (self._left, self._right))
-            values = F.struct(left.alias("left_value"), right.alias("right_value"))
-            cells[column] = F.when(_is_none_of(self.outcome(column), skip), values)
-        plain = unpivot_cells(self._plain_pairs(unmatched=False), ["left_key"], cells)
-        parts = [
-            plain.where("value IS NOT NULL").selectExpr(
-                "left_key AS key", "column_name", "value.*", "1L AS n_pairs"
-            )
-        ]
+            cell = F.struct(F.lit(column).alias("column_name"), left.alias("left_value"), right.alias("right_value"))
+            cells.append(F.when(_is_none_of(self.outcome(column), skip), cell))
+        plain = self._plain_pairs(unmatched=False).withColumn("cells", F.array_compact(F.array(*cells)))
+        listed = plain.selectExpr("left_key AS key", "inline_outer(cells)", "1L AS n_pairs")
+        parts = [listed.where("column_name IS NOT NULL")]
         if self._crowds.matched is not None:
             left, right = (self._crowded_cells(side, render) for side in (self._left, self._right))
             crowded = self._tiled_join(left, right, also_on=["column_name"])

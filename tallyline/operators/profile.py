@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.text import canonical_text, comparable, quoted
-from tallyline.operators.frames import total, union_all, unpivot_cells
+from tallyline.functions.text import column_text, comparable, quoted
+from tallyline.operators.frames import any_of, total, union_all, unpivot_cells
 from tallyline.sources.tables import literal_table
 
 _VALUE_PREFIX = "value_"
@@ -46,7 +46,7 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         fill_missing=True,
     )
     values = value_columns(cells)
-    has_value = F.greatest(F.lit(False), *[F.isnotnull(column) for column in values])
+    has_value = any_of(map(F.isnotnull, values))
     return _value_counts(tables, cells, values).groupBy("table_name", "column_name").agg(
         total(F.when(~has_value, F.col("n"))).alias("n_nulls"),
         F.count_if(has_value).alias("n_distinct"),
@@ -61,7 +61,7 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def as_text(name: str, rows: DataFrame) -> DataFrame:
-        texts = {field.name: canonical_text(F.expr(quoted(field.name)), field.dataType) for field in rows.schema}
+        texts = {column: column_text(rows, column) for column in rows.columns}
         return unpivot_cells(rows, [], texts).withColumn("table_name", F.lit(name))
 
     cells = union_all(as_text(name, rows) for name, rows in tables.items())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import quoted
+from tallyline.operators.frames import any_of, compute_once
 from tallyline.operators.pairing import CROWDED_ABOVE, Outcome, Pairing
 
 # The verdicts and result columns of a reconciliation, in the Portuguese that its readers' reports use.
@@ -133,7 +134,7 @@ class Reconciliation:
             .groupBy(F.col("left_key").alias(self.key))
             .agg(
                 F.sum("n_pairs").alias("n_pairs"),
-                F.sum(F.when(F.greatest(F.lit(False), *flags), F.col("n_pairs"))).alias("n_differing"),
+                F.sum(F.when(any_of(flags), F.col("n_pairs"))).alias("n_differing"),
                 F.concat_ws(",", *differing).alias("differing_columns"),
             )
             .where("n_differing > 0")
@@ -167,7 +168,7 @@ class Reconciliation:
         )
         errors = F.when(key_verdict != OK, key_error).otherwise(F.array_compact(cell_errors))
         has_errors = F.array_size(ERROR_LIST) > 0
-        return rows.withColumn(ERROR_LIST, errors).withColumns(
+        return compute_once(rows, ERROR_LIST, errors).withColumns(
             {
                 OVERALL: F.when(has_errors, INCONSISTENT).otherwise(CONSISTENT),
                 ITEMIZED: F.when(has_errors, F.array_join(ERROR_LIST, ", ")).otherwise(OK),

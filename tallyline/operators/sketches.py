@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,55 +13,53 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import comparable, quoted
 from tallyline.operators.frames import named, union_all
 from tallyline.operators.keys import stack_sides
+from tallyline.session import run_together
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _HLL_BITS = 14
 # 2^19 hashes, 4 MB, estimate any part of two key sets with a standard error below 0.14% of their union.
 _THETA_BITS = 19
-# The sketches of all tasks are first merged in this many groups, so that no task has to read them all.
+# A KLL sketch of this size places a value within about 0.04% of the wanted rank.
+_KLL_SIZE = 8192
 _MERGE_GROUPS = 256
 _SAMPLE_RESOLUTION = 2**32
 
 
 def estimated_column_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per shared column, each table's exact non-null count and estimated distinct count, in one scan."""
-    target_names = {name.lower() for name in target.columns}
-    shared = {name.lower() for name in source.columns} & target_names
+    shared = {name.lower() for name in source.columns} & {name.lower() for name in target.columns}
 
-    def summarize(rows: DataFrame, side: str) -> DataFrame:
-        summaries = []
+    def sketch_columns(rows: DataFrame, side: str) -> DataFrame:
+        sketches = {}
         for field in (field for field in rows.schema if field.name.lower() in shared):
             value = comparable(F.expr(quoted(field.name)), field.dataType)
-            sketch = F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _HLL_BITS)
-            summary = {"column_name": F.lit(field.name.lower()), "n": F.count(value), "sketch": sketch}
-            summaries.append(F.struct(*named(summary)))
-        return rows.agg(F.array(*summaries).alias("all")).select(F.lit(side).alias("side"), F.inline("all"))
-
-    figures = {"count": F.col("n"), "distinct": F.least(F.hll_sketch_estimate("sketch"), "n")}
-    side_by_side = {
-        f"{side}_{name}": F.max(F.when(F.col("side") == side, figure))
-        for name, figure in figures.items()
-        for side in ("src", "tgt")
-    }
-    summaries = summarize(source, "src").unionByName(summarize(target, "tgt"))
-    return summaries.groupBy("column_name").agg(*named(side_by_side))
+            hashed = F.when(F.isnotnull(value), F.xxhash64(value))
+            sketches[field.name.lower()] = (value, F.hll_sketch_agg(hashed, _HLL_BITS))
+        return _sketch(rows, sketches, F.hll_union_agg).select(
+            "column_name",
+            F.col("n").alias(f"{side}_count"),
+            F.least(F.hll_sketch_estimate("sketch"), "n").alias(f"{side}_distinct"),
+        )
 
+    both = sketch_columns(source, "src").join(sketch_columns(target, "tgt"), "column_name")
+    return both.select("column_name", "src_count", "tgt_count", "src_distinct", "tgt_distinct")
 
-def estimated_percentiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], value_type: str, rank_error: float = 0.0005
-) -> DataFrame:
+
+def estimated_percentiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int], value_type: str) -> DataFrame:
     """Per ``column_name`` and ``pct``: the exact non-null count ``n`` and a ``value`` of about that rank.
 
     The sketch works on doubles, which cannot hold every decimal or bigint. A second scan, without a
     shuffle, therefore looks up the stored value behind each estimate.
     """
-    fractions, accuracy = [percent / 100 for percent in percents], math.ceil(1 / rank_error)
-    doubles = [F.col(column).cast("double") for column in columns]
-    estimates = rows.agg(*[F.percentile_approx(double, fractions, accuracy) for double in doubles]).first()
+    doubles = {column: F.col(column).cast("double") for column in columns}
+    sketches = {column: (double, F.kll_sketch_agg_double(double, _KLL_SIZE)) for column, double in doubles.items()}
+    fractions = F.lit([percent / 100 for percent in percents])
+    merged = _sketch(rows, sketches, partial(F.kll_merge_agg_double, k=_KLL_SIZE)).where("n > 0")
+    estimates = dict(merged.select("column_name", F.kll_sketch_get_quantile_double("sketch", fractions)).collect())
 
     lookups = []
-    for column, double, column_estimates in zip(columns, doubles, estimates):
-        for percent, estimate in zip(percents, column_estimates or [None] * len(percents)):
+    for column, double in doubles.items():
+        for percent, estimate in zip_longest(percents, estimates.get(column, [])):
             stored = F.min(F.when(F.equal_null(double, F.lit(estimate)), F.col(column))).cast(value_type)
             lookups.append(F.struct(F.lit(column), F.lit(percent), F.count(column), stored))
     found = rows.agg(F.array(*lookups).alias("all")).select(F.inline("all"))
@@ -70,23 +70,21 @@ def percentile_parity(
     left: DataFrame, right: DataFrame, columns: Sequence[str], percents: Sequence[int], value_type: str
 ) -> DataFrame:
     """:func:`estimated_percentiles` of two copies, side by side."""
-    left_values, right_values = (
-        estimated_percentiles(rows, columns, percents, value_type).toDF("column_name", "pct", f"n_{side}", f"{side}_value")
-        for rows, side in ((left, "left"), (right, "right"))
-    )
-    return left_values.join(right_values, ["column_name", "pct"]).select(
-        "column_name", "pct", "n_left", "n_right", "left_value", "right_value"
-    )
+
+    def estimate(rows: DataFrame, side: str) -> DataFrame:
+        found = estimated_percentiles(rows, columns, percents, value_type)
+        return found.withColumnsRenamed({"n": f"n_{side}", "value": f"{side}_value"})
+
+    jobs = {"left": partial(estimate, left, "left"), "right": partial(estimate, right, "right")}
+    sides = run_together(left.sparkSession, jobs)
+    both = sides["left"].join(sides["right"], ["column_name", "pct"])
+    return both.select("column_name", "pct", "n_left", "n_right", "left_value", "right_value")
 
 
-def key_sketch(rows: DataFrame, key: str, bits: int = _THETA_BITS) -> DataFrame:
+def key_sketch(rows: DataFrame, key: str) -> DataFrame:
     """One row with a Theta ``sketch`` of a table's non-null keys, which can be stored and carried elsewhere."""
-    partial = (
-        rows.select(key, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.theta_sketch_agg(key, bits).alias("sketch"))
-    )
-    return partial.agg(F.theta_union_agg("sketch", bits).alias("sketch"))
+    sketches = {key: (F.col(key), F.theta_sketch_agg(key, _THETA_BITS))}
+    return _sketch(rows, sketches, lambda sketch: F.theta_union_agg(sketch, _THETA_BITS)).select("sketch")
 
 
 def key_overlap(left_sketch: DataFrame, right_sketch: DataFrame) -> DataFrame:
@@ -112,10 +110,14 @@ def hot_keys(keys: Mapping[str, DataFrame], min_share: float) -> DataFrame:
     n_listed, n_tracked = math.ceil(2 / min_share), math.ceil(32 / min_share)
 
     def summarize(name: str, column: DataFrame) -> DataFrame:
-        top = F.call_function("approx_top_k", F.col("key"), F.lit(n_listed), F.lit(n_tracked))
-        summary = column.toDF("key").dropna().agg(top.alias("top"), F.count("*").alias("table_rows"))
-        return summary.select(
-            F.lit(name).alias("table_name"), F.inline("top").alias("key_value", "estimated_rows"), "table_rows"
+        key, tracked = F.col("key"), F.lit(n_tracked)
+        sketches = {name: (key, F.call_function("approx_top_k_accumulate", key, tracked))}
+        merged = _sketch(
+            column.toDF("key").dropna(), sketches, lambda sketch: F.call_function("approx_top_k_combine", sketch, tracked)
+        )
+        top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n_listed))
+        return merged.select("column_name", F.inline(top), "n").toDF(
+            "table_name", "key_value", "estimated_rows", "table_rows"
         )
 
     listed = union_all(summarize(name, column) for name, column in keys.items())
@@ -145,3 +147,21 @@ def sampled_error_rates(
     return counts.unpivot("n_sampled", list(columns), "column_name", "n_failing").select(
         "column_name", "n_sampled", "n_failing", F.try_divide("n_failing", "n_sampled").alias("error_rate")
     )
+
+
+def _sketch(
+    rows: DataFrame, sketches: Mapping[str, tuple[Column, Column]], merge: Callable[[Column], Column]
+) -> DataFrame:
+    """Per ``column_name``, given its value and its sketching aggregate: the non-null count ``n`` and the ``sketch``.
+
+    The sketches of all scan tasks are merged in groups first, so that no task has to read them all.
+    """
+    entries = [
+        F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n"), sketch.alias("sketch"))
+        for name, (value, sketch) in sketches.items()
+    ]
+    summary = F.array(*entries).alias("summary")
+    grouped = rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge_group")
+    # The sketches of no rows keep every column listed when the table is empty.
+    parts = grouped.agg(summary).select("summary").union(rows.limit(0).agg(summary)).select(F.inline("summary"))
+    return parts.groupBy("column_name").agg(F.sum("n").alias("n"), merge(F.col("sketch")).alias("sketch"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import lookup
+
 
 def upsert(standing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The standing table with all rows of each incoming key replaced by that key's one incoming row.
 
     ``change_type`` is ``inserted``, ``updated``, ``unchanged`` if the key had just that very row, or ``kept``
-    for the rows of other keys. ``incoming`` is read twice and should be a stored table: then Spark can
-    broadcast its keys if they are few, and split a hot standing key if they are not.
+    for the rows of other keys. ``incoming`` must be a stored table.
     """
     values = F.struct(*[column for column in incoming.columns if column != key])
     before = standing.groupBy(key).agg(F.count("*").alias("_rows"), F.any_value(values).alias("_values"))
@@ -21,5 +22,5 @@ def upsert(standing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
         .otherwise("updated")
     )
     replaced = incoming.join(before, key, "left").select(*incoming.columns, change_type.alias("change_type"))
-    kept = standing.join(incoming.select(key), key, "left_anti").withColumn("change_type", F.lit("kept"))
+    kept = lookup(standing, incoming.select(key), [key], "left_anti").withColumn("change_type", F.lit("kept"))
     return replaced.unionByName(kept)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.calendar import local_date
 from tallyline.operators.contents import content_hash
 from tallyline.operators.frames import named, total, union_all
-from tallyline.operators.joins import salted_join
+from tallyline.operators.joins import lookup
 from tallyline.payments.feed import PAYMENT_FIELDS, TIME_ZONE, money_total
 from tallyline.sources.scratch import materialize
 
@@ -73,10 +73,10 @@ def redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     originals = printed.groupBy(*fingerprint).agg(
         F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("original_file_id"), F.count("*").alias("n_files")
     )
-    alike = materialize(salted_join(printed, originals.where("n_files > 1"), fingerprint, spread_by=["file_id"]))
+    alike = materialize(lookup(printed, materialize(originals.where("n_files > 1")), fingerprint))
 
     counted = materialize(
-        lines.join(alike, "file_id")
+        lookup(lines, alike, ["file_id"])
         .groupBy("file_id", "original_file_id", "n_lines", F.struct(*PAYMENT_FIELDS).alias("content"))
         .agg(F.count("*").alias("n_copies"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.frames import total
+from tallyline.operators.joins import lookup
 from tallyline.sources.scratch import materialize
 
 # The feed delivers the previous day's payments under this name, and its business days are those of this zone.
@@ -81,13 +82,9 @@ def judge_files(files: DataFrame, lines: DataFrame, file_name: str = FILE_NAME)
 
 
 def lines_of(judged_files: DataFrame, lines: DataFrame, *intakes: str) -> DataFrame:
-    """The lines of the files with one of the given intakes, each with its file's intake and arrival.
-
-    ``judged_files`` should be a stored table. Spark then broadcasts it if its size allows, and otherwise
-    splits the lines of a large file over several tasks.
-    """
+    """The lines of the stored ``judged_files`` with one of the intakes, each with its file's intake and arrival."""
     wanted = judged_files.where(F.col("intake").isin(*intakes)).select("file_id", "intake", "arrived_at")
-    return lines.join(wanted, "file_id")
+    return lookup(lines, wanted, ["file_id"])
 
 
 class Feed:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import local_date
+from tallyline.operators.joins import lookup
 from tallyline.operators.latest import latest_per_key
 from tallyline.payments import feed
 from tallyline.payments.feed import FILE_NAME, LINE_ORDER, PAYMENT_FIELDS, PAYMENT_SCHEMA
@@ -25,6 +26,7 @@ from tallyline.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+_MAX_ALERTS = 100
 _FILE = "file_id bigint, file_name string, arrived_at timestamp_ntz, n_lines bigint, total_amount decimal(38,2)"
 _LINE = f"line_id bigint, file_id bigint, {PAYMENT_SCHEMA}"
 _QUARANTINED_LINE = (
@@ -51,14 +53,17 @@ class InsertedPayments:
 class MergedPayments:
     """A payments table with one row per payment, in which a later line corrects an earlier one.
 
-    It starts as a copy of ``booked``, if that is given. Lines without a payment id go to ``keyless_lines``.
+    Lines without a payment id go to ``keyless_lines``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, booked: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{_LINE}, arrived_at timestamp_ntz"
         self._table = UpsertTable(spark, storage.join(folder, "merged_payments"), schema, ["payment_id"], LINE_ORDER)
         self.keyless_lines = BatchTable(spark, storage.join(folder, "keyless_lines"), schema)
-        if booked is not None and self._table.is_new():
+
+    def start_from(self, booked: DataFrame) -> None:
+        """Copy in the payments that were booked before the feed began, unless the table exists already."""
+        if self._table.is_new():
             self._table.merge(0, self._table.read().unionByName(booked, allowMissingColumns=True))
 
     def load(self, load_no: int, lines: DataFrame) -> None:
@@ -98,9 +103,7 @@ class PaymentStore:
         """
         if all(batch in table.batches() for table in (self.received, self.quarantine, self.backlog)):
             return
-        judged = feed.judge_files(files, lines, self._file_name).withColumn("staged_in", F.lit(batch).cast("bigint"))
-        judged = self.received.write(batch, judged)
-
+        judged = self.receive(batch, files, lines)
         accepted = feed.typed(feed.lines_of(judged, lines, "accepted"))
         arrival_date = local_date(F.col("arrived_at"), self.gate.zone)
         writes = {
@@ -109,17 +112,20 @@ class PaymentStore:
         }
         run_together(self.spark, writes)
 
-    def set_aside(self, batch: int, judged: DataFrame, lines: DataFrame) -> DataFrame:
-        """Report each quarantined one of the ``judged`` files, and write and return all its lines."""
-        for file in judged.where("intake = 'quarantined'").toLocalIterator():
-            logger.error(
-                "Quarantined file %s of %s: %s of %s lines are malformed.",
-                file.file_id,
-                file.arrived_at,
-                file.n_malformed,
-                file.n_lines,
-            )
-        return self.quarantine.write(batch, feed.with_problems(feed.lines_of(judged, lines, "quarantined")))
+    def receive(self, batch: int, files: DataFrame, lines: DataFrame) -> DataFrame:
+        """Judge each file, and record and return its intake with its numbers of lines and malformed lines."""
+        judged = feed.judge_files(files, lines, self._file_name)
+        return self.received.write(batch, judged.withColumn("staged_in", F.lit(batch).cast("bigint")))
+
+    def set_aside(self, batch: int, received: DataFrame, lines: DataFrame) -> DataFrame:
+        """Raise an alert for the quarantined ones of the ``received`` files, and write and return all their lines."""
+        failed = received.where("intake = 'quarantined'").select("file_id", "arrived_at", "n_malformed", "n_lines")
+        alerts = failed.orderBy("arrived_at", "file_id").head(_MAX_ALERTS + 1)
+        for file in alerts[:_MAX_ALERTS]:
+            logger.error("Quarantined file %s of %s: %s of %s lines are malformed.", *file)
+        if len(alerts) > _MAX_ALERTS:
+            logger.error("More files were quarantined; %s lists them all.", self.received.folder)
+        return self.quarantine.write(batch, feed.with_problems(feed.lines_of(received, lines, "quarantined")))
 
     def pending_files(self) -> DataFrame:
         """The accepted files that are in the backlog and not loaded yet."""
@@ -153,7 +159,7 @@ class PaymentStore:
         if not files_per_batch:
             return 0
         load_no = self.archive.next_batch()
-        lines = self.backlog.read(files_per_batch).join(released.select("file_id", "loaded_at"), "file_id")
+        lines = lookup(self.backlog.read(files_per_batch), released.select("file_id", "loaded_at"), ["file_id"])
         payments.load(load_no, lines)
         self.archive.write(load_no, released)
         return sum(files_per_batch.values())

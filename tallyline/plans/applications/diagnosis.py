@@ -15,7 +15,8 @@ from tallyline.applications.copies import (
     SIDES,
     TEXT_ATTRIBUTES,
 )
-from tallyline.models.rules import learn_and_check
+from tallyline.models.rule_mining import learn_rules
+from tallyline.models.rules import check_rules
 from tallyline.operators import contents, encodings, keys, root_causes
 from tallyline.operators.pairing import Pairing
 from tallyline.plans.inputs import GCP_TABLE, LOCAL_TABLE, load_copies
@@ -120,4 +121,4 @@ def implausible_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn validation rules from the local copy, and report how the cloud copy, as stored, breaks each."""
     gcp, local = load_copies(spark, data_dir)
-    return learn_and_check(local, gcp, KEY, [KEY, *ATTRIBUTES])
+    return check_rules(gcp, learn_rules(local, [KEY, *ATTRIBUTES]), KEY).orderBy("rule_no")

@@ -30,7 +30,8 @@ def payments_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_gated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the files through the gate into a copy of the booked payments, and return the merged table."""
     store = _store(spark)
-    payments = MergedPayments(spark, store.folder, booked=load_table(spark, data_dir, "booked_payments"))
+    payments = MergedPayments(spark, store.folder)
+    payments.start_from(load_table(spark, data_dir, "booked_payments"))
     start_gated_load(_inbox(spark, data_dir), store, payments, interval=None).awaitTermination()
     return payments.read()
 
@@ -47,8 +48,8 @@ def payments_scheduled_flush(
 
 def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every file with a malformed line, and return those files' lines with their problems."""
-    feed = load_feed(spark, data_dir)
-    return _store(spark).set_aside(0, feed.judged_files, feed.lines).drop("unreadable_text")
+    feed, store = load_feed(spark, data_dir), _store(spark)
+    return store.set_aside(0, store.receive(0, feed.files, feed.lines), feed.lines).drop("unreadable_text")
 
 
 def stream_pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.sources.scratch import scratch_folder
-from tallyline.sources.tables import table_path
+from tallyline.sources.tables import load_table, spread_if_small, table_path
 from tallyline.streaming.runner import stream_table
 from tallyline.streaming.users import FeedQualityMonitor, LiveIndicators, LiveTrustedLayer
 from tallyline.users.records import FIELDS, join_tables
@@ -34,4 +34,5 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "raw_users"))
+    log = load_table(spark, data_dir, "raw_users")
+    return spread_if_small(stream_table(spark, table_path(data_dir, "raw_users"), log.schema), source=log)

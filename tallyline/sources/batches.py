@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.operators.joins import null_safe_join
+from tallyline.operators import joins
 from tallyline.operators.latest import latest_per_key
 from tallyline.sources import storage
 from tallyline.sources.scratch import materialize
@@ -116,7 +116,9 @@ class UpsertTable:
 
         A retry of that batch therefore sees the same rows as its first attempt.
         """
-        return self._combine(*self._live_batches(before), wanted=wanted)
+        if self.is_new(before):
+            return self._changes.read([])
+        return self._combine(*self._live_batches(before), wanted=materialize(wanted.distinct()))
 
     def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches(before)[-1:]
@@ -128,5 +130,5 @@ class UpsertTable:
         if snapshot:
             rows = rows.unionByName(self._snapshots.read(snapshot))
         if wanted is not None:
-            rows = null_safe_join(rows, wanted, wanted.columns, "left_semi")
+            rows = joins.lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
         return latest_per_key(rows, self._keys, self._order) if len(snapshot) + len(changes) > 1 else rows

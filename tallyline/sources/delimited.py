@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.functions.codes import is_finite
-from tallyline.operators.frames import compute_once
+from tallyline.operators.frames import any_of, compute_once
 
-_INTEGER = r"\A-?[0-9]+\z"
-_FRACTIONAL = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_INTEGER = "-?[0-9]+"
+_FRACTIONAL = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -35,47 +35,57 @@ def parse_lines(lines: DataFrame, schema: str, separator: str) -> DataFrame:
     ``field_count`` for a wrong number of fields or an open quote, ``bad_number`` for a field that is not a
     plain number of its type, or null. With a problem, all parsed columns are null.
     """
-    if len(separator) != 1 or separator == '"':
-        raise ValueError(f"The separator must be one character other than a quote, not {separator!r}.")
+    if len(separator) != 1 or separator.isalnum() or separator == '"':
+        raise ValueError(f"The separator must be one character other than a letter, digit or quote: {separator!r}.")
     fields = T.StructType.fromDDL(schema)
-    split = compute_once(lines.where("line_text <> ''"), "_texts", _split(F.col("line_text"), separator))
-    records = split.where(~F.lower(F.get("_texts", 0)).eqNullSafe(fields[0].name.lower()))
-
-    texts = [F.expr(f"nullif(get(_texts, {position}), '')") for position in range(len(fields))]
-    values = [_typed(text, field.dataType).alias(field.name) for text, field in zip(texts, fields)]
-    typed = compute_once(records, "_values", F.struct(*values))
+    split = lines.where("line_text <> ''").withColumn("_split", _split(F.col("line_text"), separator))
+    records = compute_once(split, "_texts", F.col("_split")).where(
+        ~F.lower(F.get("_texts", 0)).eqNullSafe(fields[0].name.lower())
+    )
 
-    lost = [F.isnotnull(text) & F.isnull(F.col("_values")[field.name]) for text, field in zip(texts, fields)]
-    is_closed = F.isnotnull(F.try_element_at("_texts", F.lit(-1)))
-    problem = F.when((F.array_size("_texts") != len(fields)) | ~is_closed, "field_count").when(
-        F.greatest(F.lit(False), *lost), "bad_number"
+    texts = [F.get("_texts", position) for position in range(len(fields))]
+    numbers = [(text, field) for text, field in zip(texts, fields) if not isinstance(field.dataType, T.StringType)]
+    forms = " ".join(f"(?:{_number_form(field.dataType)})?" for _, field in numbers)
+    are_plain = F.concat_ws(" ", *[text for text, _ in numbers]).rlike(rf"\A{forms}\z")
+    out_of_range = [(text != "") & F.isnull(F.col("_values")[field.name]) for text, field in numbers]
+    leaves_quote_open = F.isnull(F.try_element_at("_texts", F.lit(-1)))
+    problem = F.when((F.array_size("_texts") != len(fields)) | leaves_quote_open, "field_count").when(
+        ~are_plain | any_of(out_of_range), "bad_number"
     )
-    judged = typed.withColumn("problem", problem).withColumn("_values", F.when(F.isnull("problem"), F.col("_values")))
-    return judged.select(*lines.columns, "problem", "_values.*")
+
+    values = [_typed(text, field.dataType).alias(field.name) for text, field in zip(texts, fields)]
+    judged = compute_once(compute_once(records, "_values", F.struct(*values)), "problem", problem)
+    cleared = judged.withColumn("_values", F.when(F.isnull("problem"), F.col("_values")))
+    return cleared.select(*lines.columns, "problem", "_values.*")
 
 
 def _split(line: Column, separator: str) -> Column:
-    """The unquoted fields of a line, followed by a null if the line leaves a quote open."""
-    mark = f"\\x{{{ord(separator):x}}}"
-    field = rf'\G((?:"(?:[^"]++|"")*+"|(?!"))[^{mark}]*+){mark}'
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"{field}|(?s:.+)"), 0)
+    """The unquoted fields of a line. One that leaves its quote open takes the rest of the line, and is null."""
+    mark = f"\\{separator}"
+    quoted = r'"((?:[^"]++|"")*+)"'
+    field_or_rest = rf'(?:{quoted}|(?!"))[^{mark}]*+{mark}|(?s:.+)'
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field_or_rest), 0)
 
     def unquote(token: Column) -> Column:
         text = F.left(token, F.length(token) - 1)
-        quoted = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
-        inside, after = (F.regexp_extract(text, quoted, group) for group in (1, 2))
+        closed = rf"(?s)\A{quoted}(.*)"
+        inside, after = (F.regexp_extract(text, closed, group) for group in (1, 2))
         unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-        return F.when(~token.startswith('"'), text).when(text.rlike(quoted), unescaped)
+        return F.when(~token.startswith('"'), text).when(text.rlike(closed), unescaped)
 
     return F.when(line.contains('"'), F.transform(tokens, unquote)).otherwise(F.split(line, mark))
 
 
-def _typed(text: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.StringType):
-        return text
-    value = text.try_cast(data_type)
+def _number_form(data_type: T.DataType) -> str:
     if isinstance(data_type, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), value)
+        return _INTEGER
     if isinstance(data_type, T.FractionalType):
-        return F.when(text.rlike(_FRACTIONAL) & is_finite(value), value)
+        return _FRACTIONAL
     raise ValueError(f"Only text and number fields can be parsed, not {data_type.simpleString()}.")
+
+
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    """The field's value; null if it is empty or out of its type's range."""
+    # A cast fails by throwing, which would make every empty field slow.
+    value = F.when(text != "", text.try_cast(data_type))
+    return F.when(is_finite(value), value) if isinstance(data_type, T.FractionalType) else value

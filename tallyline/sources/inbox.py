@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import as_utc
+from tallyline.operators.joins import lookup
 from tallyline.sources import storage
+from tallyline.sources.scratch import materialize
 
 FIELDS = {"line_id": "bigint", "payment_id": "bigint", "customer_id": "bigint", "amount": "string", "paid_at": "string"}
 
@@ -30,13 +32,13 @@ def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """
     storage.make_folder(spark, inbox)
     schema = ", ".join(f"{name} {kind}" for name, kind in {**FIELDS, "unreadable_text": "string"}.items())
-    records = spark.readStream.schema(schema).csv(
+    records = spark.readStream.options(**storage.WATCH_EVERY_FILE).csv(
         inbox,
+        schema,
         escape='"',
         # With a null marker that no field holds, only an unquoted empty field is null, and "" is empty text.
         nullValue="\0",
         columnNameOfCorruptRecord="unreadable_text",
-        recursiveFileLookup=True,
     )
     return records.select("*", "_metadata.file_path", "_metadata.file_modification_time")
 
@@ -46,19 +48,14 @@ def split_deliveries(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Files have ``file_id``, ``file_name`` and ``arrived_at``. Lines have ``file_id``, the fields, and their
     ``unreadable_text`` if they do not fit the declared schema. Headers are read as lines and dropped only
-    here, because that is how an empty delivery becomes visible.
+    here, because that is how an empty delivery becomes visible. The batch is stored first, so that its text is
+    parsed once and in full, and no query hides a bad field by not asking for it.
     """
-    path = F.col("file_path")
-    stated_time, stated_id, stated_name = (F.regexp_extract(path, _STATED, group) for group in (1, 2, 3))
-    file_id = F.coalesce(stated_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id")
-    name = F.when(stated_id != "", stated_name).otherwise(F.substring_index(path, "/", -1))
-    iso_time = F.regexp_replace(stated_time, r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
-    arrived_at = F.coalesce(iso_time.try_cast("timestamp_ntz"), as_utc(F.col("file_modification_time")))
-
-    parts = records.select("file_path", "file_modification_time").distinct()
-    files = parts.select(file_id, _unescape(name).alias("file_name"), arrived_at.alias("arrived_at")).distinct()
+    records = materialize(records)
+    parts = materialize(_describe_parts(records.select("file_path", "file_modification_time").distinct()))
     is_header = F.lower(F.replace("unreadable_text", F.lit('"'))).eqNullSafe(",".join(FIELDS))
-    return files, records.where(~is_header).select(file_id, *FIELDS, "unreadable_text")
+    lines = lookup(records.where(~is_header), parts, ["file_path"]).select("file_id", *FIELDS, "unreadable_text")
+    return parts.drop("file_path").distinct(), lines
 
 
 def deliver(files: DataFrame, lines: DataFrame, inbox: str) -> None:
@@ -68,7 +65,7 @@ def deliver(files: DataFrame, lines: DataFrame, inbox: str) -> None:
     folders = files.select("file_id", F.concat_ws("_", stamp, "file_id", "file_name").alias("delivery"))
 
     headers = folders.select("delivery", *[F.lit(name).alias(name) for name in FIELDS])
-    content = lines.join(folders, "file_id").select("delivery", *[F.col(name).cast("string") for name in FIELDS])
+    content = lookup(lines, folders, ["file_id"]).select("delivery", *[F.col(name).cast("string") for name in FIELDS])
     # Rebalancing gathers each small delivery in one part and splits a large one into several.
     parts = headers.unionByName(content).hint("rebalance", "delivery")
     parts.sortWithinPartitions("delivery", F.col("line_id") != "line_id").write.partitionBy("delivery").csv(
@@ -76,5 +73,19 @@ def deliver(files: DataFrame, lines: DataFrame, inbox: str) -> None:
     )
 
 
+def _describe_parts(parts: DataFrame) -> DataFrame:
+    """Work out from its path which delivery each physical file belongs to."""
+    path = F.col("file_path")
+    stated_time, stated_id, stated_name = (F.regexp_extract(path, _STATED, group) for group in (1, 2, 3))
+    name = F.when(stated_id != "", stated_name).otherwise(F.substring_index(path, "/", -1))
+    iso_time = F.regexp_replace(stated_time, r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    return parts.select(
+        path,
+        F.coalesce(stated_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
+        _unescape(name).alias("file_name"),
+        F.coalesce(iso_time.try_cast("timestamp_ntz"), as_utc(F.col("file_modification_time"))).alias("arrived_at"),
+    )
+
+
 def _unescape(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

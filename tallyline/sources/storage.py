@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import re
+from itertools import accumulate
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Options for a file stream. By default it would pass over subfolders, and over files a week older than the newest.
+WATCH_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 def join(folder: str, *names: str) -> str:
@@ -39,10 +44,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether ``rows`` are read from files, and those together are no larger than ``max_bytes``."""
+    files = rows.inputFiles()
+    located = (_resolve(rows.sparkSession, unquote(file)) for file in files)
+    sizes = (file_system.getFileStatus(location).getLen() for file_system, location in located)
+    return bool(files) and all(size <= max_bytes for size in accumulate(sizes))
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:

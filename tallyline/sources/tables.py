@@ -6,7 +6,6 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 from tallyline.session import run_together
 from tallyline.sources import storage
 
-_BYTES_PER_SCAN_TASK = 64 * 1024 * 1024
+_BYTES_PER_SCAN_TASK = 8 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,18 +48,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(fields))))
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Give every core a share of an input that is too small to be scanned by all of them.
 
-    This pays off before costly per-row work such as JSON parsing. Large inputs are not shuffled.
+    This pays off before costly per-row work such as JSON parsing. Large inputs are not shuffled. For a stream,
+    ``source`` is the table that it reads.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(storage.size_in_bytes(spark, unquote(file)) for file in files)
-    return rows.repartition(cores) if size < cores * _BYTES_PER_SCAN_TASK else rows
+    source = rows if source is None else source
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = len(source.inputFiles()) < cores and storage.is_stored_within(source, cores * _BYTES_PER_SCAN_TASK)
+    return rows.repartition(cores) if is_small else rows
 
 
 @dataclass(frozen=True)

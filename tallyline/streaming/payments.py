@@ -12,7 +12,6 @@ from tallyline.operators.frames import total, union_all
 from tallyline.operators.latest import latest_per_key
 from tallyline.payments.feed import LINE_ORDER, PAYMENT_FIELDS, PAYMENT_SCHEMA, money_total
 from tallyline.payments.store import PaymentsTable, PaymentStore
-from tallyline.session import cached
 from tallyline.sources import storage
 from tallyline.sources.batches import BatchTable, UpsertTable
 from tallyline.sources.inbox import split_deliveries, watch_inbox
@@ -25,9 +24,7 @@ def start_staging(
     """Stage every new delivery into the store, on any day. ``then`` is called with each staged batch's number."""
 
     def stage(records: DataFrame, batch: int) -> None:
-        # Caching parses every field once, so that no query hides a bad field by not asking for it.
-        with cached(records):
-            store.stage(batch, *split_deliveries(records))
+        store.stage(batch, *split_deliveries(records))
         if then:
             then(batch)
 
@@ -119,7 +116,7 @@ class DailyPaymentTotals:
         """Update the counts per day and customer; ``n_customers`` is 1 for entering a day and -1 for leaving."""
         pair = ["paid_date", "customer_id"]
         moves = changes.where("customer_id IS NOT NULL").select(*pair, "n_payments")
-        earlier = self._customers.lookup(moves.select(*pair).distinct(), before=batch)
+        earlier = self._customers.lookup(moves.select(*pair), before=batch)
         counts = (
             moves.unionByName(earlier.select(*pair, "n_now"), allowMissingColumns=True)
             .groupBy(*pair)

@@ -44,7 +44,7 @@ class LiveReconciliation:
         """Take in one batch of rows of either side."""
         counts = keys.content_counts(stacked, self._key, self._columns)
         if not self._contents.is_new(before=batch):
-            earlier = self._contents.lookup(stacked.select(self._key).distinct(), before=batch)
+            earlier = self._contents.lookup(stacked.select(self._key), before=batch)
             counts = keys.add_up_sides(counts.unionByName(earlier.drop("batch_no")), self._key, "content")
         touched = self._contents.merge(batch, _stamped(counts, batch))
         self._status.merge(batch, _stamped(keys.key_status(touched, self._key, self._sides), batch))

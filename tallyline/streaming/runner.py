@@ -24,7 +24,7 @@ def stream_table(
     # A file stream insists on a folder unless its path is a pattern.
     pattern = storage.join(storage.escape_glob(folder), f"{{{storage.escape_glob(name)}}}")
     reader = spark.readStream.schema(schema or spark.read.parquet(path, recursiveFileLookup=True).schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(pattern)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **storage.WATCH_EVERY_FILE).parquet(pattern)
 
 
 def start_batches(

@@ -9,6 +9,7 @@ from tallyline.functions.text import ascii_lower, digits_only, plain_words
 from tallyline.models.linkage import one_deletion_variants, score_candidates
 from tallyline.operators.components import connected_components, links_by_shared_value
 from tallyline.operators.frames import named, union_all, unpivot_cells
+from tallyline.operators.joins import lookup
 from tallyline.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def account_clusters(users: DataFrame, bank: DataFrame) -> DataFrame:
     ``cluster_id`` is the cluster's least id.
     """
     accounts = materialize(users.select("id").distinct())
-    cards = bank.withColumnRenamed("user_id", "id").join(accounts, "id", "left_semi")
+    cards = lookup(bank.withColumnRenamed("user_id", "id"), accounts, ["id"], "left_semi")
     contacts = {"email": ascii_lower(F.trim("email")), "phone": digits_only(F.col("phone"))}
     values = unpivot_cells(users, ["id"], contacts).unionByName(
         unpivot_cells(cards, ["id"], {"card": digits_only(F.col("card_number"))})

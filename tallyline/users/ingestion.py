@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.json_values import is_one_value, json_integer, unwrap, wrap_and_parse
 from tallyline.operators.frames import compute_once
+from tallyline.operators.joins import lookup
 from tallyline.operators.ordered import scan_groups
 from tallyline.sources import storage
 from tallyline.sources.batches import BatchTable
 from tallyline.sources.scratch import materialize
 
-LOG_COLUMNS = ("raw_id", "user_id", "json_data", "ingestion_timestamp")
+LOG_SCHEMA = "raw_id bigint, user_id bigint, json_data string, ingestion_timestamp timestamp_ntz"
 
-_APPENDED_SCHEMA = (
-    "response_id bigint, element_no int, raw_id bigint, user_id bigint, json_data string, "
-    "ingestion_timestamp timestamp_ntz"
-)
+_APPENDED_SCHEMA = f"response_id bigint, element_no int, {LOG_SCHEMA}"
 _UNUSABLE_SCHEMA = "response_id bigint, fetched_at timestamp_ntz, status_code int, outcome string"
 _MAX_RAW_ID = 2**63 - 1
 # One append may use up at most this share of the ids that are still free.
@@ -58,6 +56,11 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read the raw log's four columns from all Parquet files below a path."""
+    return spark.read.schema(LOG_SCHEMA).parquet(path, recursiveFileLookup=True)
+
+
 class RawLog:
     """The append-only log of every record ever received. Each append becomes visible whole or not at all.
 
@@ -72,8 +75,8 @@ class RawLog:
 
     def read(self) -> DataFrame:
         """The whole log; empty if nothing was ever appended."""
-        log = self._appended.read().select(*LOG_COLUMNS)
-        return log.unionByName(self._spark.read.parquet(self._earlier).select(*LOG_COLUMNS)) if self._earlier else log
+        log = self._appended.read().drop("response_id", "element_no")
+        return log.unionByName(read_log(self._spark, self._earlier)) if self._earlier else log
 
     def append(self, responses: DataFrame) -> DataFrame:
         """Append the records of the usable answers, report the other answers, and return the new rows.
@@ -117,4 +120,4 @@ def _numbered(records: DataFrame, after: int) -> DataFrame:
     if first is None or (last - first + 1) * block <= _MAX_ID_SHARE * (_MAX_RAW_ID - after):
         return records.withColumn("raw_id", raw_id(F.col("response_id") - F.lit(first)))
     ranks = scan_groups(records.select("response_id").distinct(), [], "response_id", running={"rank": F.lit(1)})
-    return records.join(ranks, "response_id").withColumn("raw_id", raw_id(F.col("rank") - 1))
+    return lookup(records, materialize(ranks), ["response_id"]).withColumn("raw_id", raw_id(F.col("rank") - 1))

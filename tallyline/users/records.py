@@ -69,8 +69,10 @@ def inspect_records(log: DataFrame) -> DataFrame:
     """
     wrapped = compute_once(log, "_wrapper", wrap_and_parse(F.col("json_data"), _shape(REQUIRED_PATHS, "variant")))
     parsed = compute_once(wrapped, "payload", unwrap(F.col("_wrapper"))).drop("_wrapper")
-    is_complete = F.expr(" AND ".join(f"payload.{path} IS NOT NULL" for path in REQUIRED_PATHS))
-    return parsed.withColumns({"is_complete": is_complete, "is_sound": is_complete & F.isnotnull("user_id")})
+    absences = ", ".join(f"if(payload.{path} IS NULL, 'missing:{path}', NULL)" for path in REQUIRED_PATHS)
+    return parsed.selectExpr("*", f"concat_ws(',', {absences}) AS missing").selectExpr(
+        "*", "missing = '' AS is_complete", "missing = '' AND user_id IS NOT NULL AS is_sound"
+    )
 
 
 def with_fields(inspected: DataFrame) -> DataFrame:
@@ -96,15 +98,14 @@ def payload_department() -> Column:
 
 def violation_list() -> Column:
     """Why an inspected row cannot enter the trusted layer; null for a sound row."""
-    missing = [F.expr(f"if(payload.{path} IS NULL, 'missing:{path}', NULL)") for path in REQUIRED_PATHS]
-    of_payload = F.when(F.isnull("payload"), F.array(F.lit("not_an_object"))).otherwise(F.array(*missing))
-    of_key = F.array(F.when(F.isnull("user_id"), "null_key"))
-    return F.when(~F.col("is_sound"), F.split(F.array_join(F.concat(of_key, of_payload), ","), ",")).alias("violations")
+    of_payload = F.when(F.isnull("payload"), "not_an_object").when(~F.col("is_complete"), F.col("missing"))
+    reasons = F.concat_ws(",", F.when(F.isnull("user_id"), "null_key"), of_payload)
+    return F.when(~F.col("is_sound"), F.split(reasons, ",")).alias("violations")
 
 
 def explode_violations(rows: DataFrame) -> DataFrame:
     """One row per ``raw_id`` and entry of the rows' :func:`violation_list`."""
-    return rows.select("raw_id", F.explode("violations").alias("violation"), "user_id")
+    return rows.select("raw_id", F.explode_outer("violations").alias("violation"), "user_id").dropna(subset="violation")
 
 
 def violations(log: DataFrame) -> DataFrame:
