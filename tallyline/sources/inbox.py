@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import as_utc
+from tallyline.operators.frames import named
 from tallyline.operators.joins import lookup
 from tallyline.sources import storage
 from tallyline.sources.scratch import materialize
@@ -62,13 +63,18 @@ def deliver(files: DataFrame, lines: DataFrame, inbox: str) -> None:
     """Replay archived files, each with its lines, into an inbox that is not being watched at the moment."""
     arrived_at = F.translate(F.col("arrived_at").cast("string"), " -:", "T")
     stamp = F.rpad(F.when(arrived_at.contains("."), arrived_at).otherwise(F.concat(arrived_at, F.lit("."))), 22, "0")
-    folders = files.select("file_id", F.concat_ws("_", stamp, "file_id", "file_name").alias("delivery"))
-
-    headers = folders.select("delivery", *[F.lit(name).alias(name) for name in FIELDS])
-    content = lookup(lines, folders, ["file_id"]).select("delivery", *[F.col(name).cast("string") for name in FIELDS])
+    # A folder per week keeps each listing of the inbox short.
+    folder = {
+        "week": F.trunc(F.col("arrived_at").cast("date"), "week"),
+        "delivery": F.concat_ws("_", stamp, "file_id", "file_name"),
+    }
+    folders = files.select("file_id", *named(folder))
+
+    headers = folders.select(*folder, *[F.lit(name).alias(name) for name in FIELDS])
+    content = lookup(lines, folders, ["file_id"]).select(*folder, *[F.col(name).cast("string") for name in FIELDS])
     # Rebalancing gathers each small delivery in one part and splits a large one into several.
     parts = headers.unionByName(content).hint("rebalance", "delivery")
-    parts.sortWithinPartitions("delivery", F.col("line_id") != "line_id").write.partitionBy("delivery").csv(
+    parts.sortWithinPartitions(*folder, F.col("line_id") != "line_id").write.partitionBy(*folder).csv(
         inbox, mode="append", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
