@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.applications.copies import ATTRIBUTES, CONTINUOUS, KEY
-from tallyline.functions.codes import is_finite
+from tallyline.functions.numbers import is_finite
 from tallyline.models import learners
 from tallyline.operators.contents import content_hash
 
@@ -21,9 +21,9 @@ _LOG_RANGE = (-744.0, 709.0)
 
 def work_phone_estimates(copy: DataFrame) -> DataFrame:
     """Per id without a work-phone flag of 0 or 1: the ``probability`` that it is 1, and the ``predicted_flag``."""
-    flag = F.col("flag_work_phone")
-    labelled = copy.select(KEY, *_others("flag_work_phone"), F.when(flag.isin(0, 1), flag.cast("double")).alias("label"))
-    rows = learners.with_features(labelled, _others("flag_work_phone"), CONTINUOUS)
+    others, flag = _others("flag_work_phone"), F.col("flag_work_phone")
+    labelled = copy.select(KEY, *others, F.when(flag.isin(0, 1), flag.cast("double")).alias("label"))
+    rows = learners.with_features(labelled, others, CONTINUOUS)
     predict = learners.learn_probability(rows.where("label IS NOT NULL"))
     return (
         predict(rows.where(F.isnotnull(KEY)))

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.applications.copies import ATTRIBUTES, EXPORT_SCHEMA, EXPORT_SEPARATORS, KEY, Copies
+from tallyline.applications.copies import ATTRIBUTES, EXPORT_SCHEMA, EXPORT_SEPARATORS, KEY, SIDES, Copies
 from tallyline.applications.repair import dropped_rows, repaired_copy
 from tallyline.operators.frames import union_all
-from tallyline.operators.summaries import inconsistent_rows, scenario_counts
+from tallyline.operators.reconcile import NULL_IN
+from tallyline.operators.summaries import drilldown, inconsistent_rows, rows_and_keys, scenario_counts, verdict_counts
 from tallyline.sources.delimited import parse_lines, read_lines
 from tallyline.sources.scratch import materialize
 from tallyline.sources.tables import Layer
@@ -54,6 +55,18 @@ def write_reconciliation(copies: Copies, output: Layer, strict: bool = False) ->
     return validation
 
 
+def summarize_reconciliation(output: Layer) -> dict[str, DataFrame]:
+    """The standard summaries, by name, of the two tables that :func:`write_reconciliation` left in ``output``."""
+    validation, errors = output.read(VALIDATION), output.read(VALIDATION_ERRORS)
+    return {
+        "rows_and_ids": rows_and_keys(validation, KEY),
+        "verdicts": verdict_counts(validation),
+        "scenarios": scenario_counts(errors),
+        "lost_work_phones": drilldown(errors, "flag_work_phone", NULL_IN.format(SIDES.left), SIDES),
+        "missing_occupations": drilldown(errors, "occupation_type", NULL_IN.format(SIDES.right), SIDES),
+    }
+
+
 def reconcile_exports(lines: DataFrame, output: Layer, separators: Mapping[str, str] = EXPORT_SEPARATORS) -> DataFrame:
     """Load both sides' CSV lines, write their reconciliation, and count its rows per combination of errors."""
     loaded = load_exports(lines, output, separators)

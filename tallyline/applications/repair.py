@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.applications.copies import ATTRIBUTES, GCP_RULES, KEY, LOCAL_RULES, Copies
+from tallyline.applications.copies import ATTRIBUTES, GCP_RULES, KEY, LOCAL_RULES, SIDES, Copies
 from tallyline.operators.frames import repeat_rows
 from tallyline.operators.joins import lookup
+from tallyline.operators.keys import add_up_sides, stack_sides
 from tallyline.operators.normalize import normalize
+from tallyline.operators.reconcile import Reconciliation
+from tallyline.operators.root_causes import error_changes
 from tallyline.sources.scratch import materialize
 
 
@@ -18,31 +21,25 @@ def repaired_copy(copies: Copies) -> DataFrame:
     Each copy's most recent row of an id stands for it. An id that the cloud copy lacks is ``inserted`` from
     the local one, a lost work-phone flag is ``filled`` from it, and any other row is ``kept`` as it is.
     """
-    chosen = [
-        F.min(F.when(F.col("side") == side, _preference()))["attributes"].alias(side) for side in ("gcp", "lcl")
-    ]
+    chosen = [F.min(F.when(F.col("side") == side, _preference()))["attributes"].alias(side) for side in ("gcp", "lcl")]
     both = _stamped_rows(copies).where(F.isnotnull(KEY)).groupBy(KEY).agg(*chosen)
     repair = (
         F.when(F.isnull("gcp"), "inserted")
         .when(F.isnull("gcp.flag_work_phone") & F.isnotnull("lcl"), "filled")
         .otherwise("kept")
     )
-    standing = both.select(
-        KEY, F.coalesce("gcp", "lcl").alias("row"), F.col("lcl.flag_work_phone").alias("local_flag"), repair.alias("repair")
-    )
-    return (
-        standing.select(KEY, "row.*", "repair", "local_flag")
-        .withColumn("flag_work_phone", F.coalesce("flag_work_phone", "local_flag"))
-        .drop("local_flag")
-    )
+    flag = F.coalesce("gcp.flag_work_phone", "lcl.flag_work_phone")
+    row = F.coalesce("gcp", "lcl").withField("flag_work_phone", flag)
+    return both.select(KEY, row.alias("row"), repair.alias("repair")).select(KEY, "row.*", "repair")
 
 
 def dropped_rows(copies: Copies) -> DataFrame:
     """The normalized rows that no repair uses, with their ``side``, time and ``reason``."""
     rows = _stamped_rows(copies)
     keyed = rows.where(F.isnotnull(KEY))
-    repeated_keys = materialize(keyed.groupBy("side", KEY).count().where("count > 1"))
-    variants = materialize(lookup(keyed, repeated_keys, ["side", KEY], "left_semi").groupBy(*rows.columns).count())
+    per_key = add_up_sides(stack_sides(*copies.normalized(), [KEY]), KEY)
+    repeated_keys = materialize(per_key.where("n_left > 1 OR n_right > 1").select(KEY))
+    variants = materialize(lookup(keyed, repeated_keys, [KEY], "left_semi").groupBy(*rows.columns).count())
     chosen = variants.groupBy("side", KEY).agg(F.min_by(F.struct(*rows.columns), _preference()).alias("row"))
     left_over = (
         variants.unionByName(chosen.selectExpr("row.*", "-1L AS count"))
@@ -54,6 +51,12 @@ def dropped_rows(copies: Copies) -> DataFrame:
     return superseded.unionByName(rows.where(F.isnull(KEY)).withColumn("reason", F.lit("null_id")))
 
 
+def errors_before_and_after(copies: Copies, repaired: DataFrame) -> DataFrame:
+    """Per error message, its reconciled rows with the cloud copy as it is, and with the stored ``repaired`` one."""
+    after = Reconciliation(repaired, copies.normalized().local, KEY, ATTRIBUTES, SIDES)
+    return error_changes(copies.reconcile(), after).orderBy(F.expr("rows_after - rows_before"), "error_message")
+
+
 def _stamped_rows(copies: Copies) -> DataFrame:
     gcp = normalize(copies.gcp, GCP_RULES, keep=["loaded_at"]).withColumnRenamed("loaded_at", "written_at")
     local = normalize(copies.local, LOCAL_RULES, keep=["updated_at"]).withColumnRenamed("updated_at", "written_at")

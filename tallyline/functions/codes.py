@@ -5,14 +5,17 @@ They accept text and any numeric type, and give null for a value that they canno
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.functions.text import shortest_digits
+from tallyline.functions.numbers import is_plain_integer, shortest_digits
 
 EXACT_NUMBER = "decimal(38,9)"
 _INTEGER_LIMIT = 2.0**63
+_CENT = Decimal("0.01")
 
 
 def initial(label: Column) -> Column:
@@ -35,11 +38,6 @@ def one_else_false(number: Column) -> Column:
     return number.eqNullSafe(1)
 
 
-def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities."""
-    return F.abs(number.cast("double")) < float("inf")
-
-
 def to_double(value: Column, data_type: T.DataType) -> Column:
     """The value as a double."""
     return value if isinstance(data_type, T.DoubleType) else value.try_cast("double")
@@ -52,7 +50,8 @@ def to_integer(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return value.try_cast("decimal(20,0)").try_cast("bigint")
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(value < _INTEGER_LIMIT, F.round(value).try_cast("bigint"))
+        whole = F.when(is_plain_integer(value), value).when(value < _INTEGER_LIMIT, F.round(value))
+        return whole.try_cast("bigint")
     if isinstance(data_type, T.DecimalType):
         return F.round(value).try_cast("bigint")
     return value.try_cast("bigint")
@@ -60,13 +59,19 @@ def to_integer(value: Column, data_type: T.DataType) -> Column:
 
 def to_exact(value: Column, data_type: T.DataType) -> Column:
     """The value as a decimal with nine places. A double stands for its shortest decimal form."""
-    digits = shortest_digits(value) if isinstance(data_type, T.DoubleType) else value
-    return digits.try_cast(EXACT_NUMBER)
-
-
-def from_cents(amount: Column) -> Column:
-    """An exact amount divided by 100, rounded to nine places."""
-    return (amount / 100).cast(EXACT_NUMBER)
+    if not isinstance(data_type, T.DoubleType):
+        return value.try_cast(EXACT_NUMBER)
+    from_digits = shortest_digits(value).try_cast(EXACT_NUMBER)
+    return F.when(is_plain_integer(value), value.cast("bigint").cast(EXACT_NUMBER)).otherwise(from_digits)
+
+
+def from_cents(value: Column, data_type: T.DataType) -> Column:
+    """The :func:`to_exact` value divided by 100, rounded to nine places."""
+    divided = (to_exact(value, data_type) / 100).cast(EXACT_NUMBER)
+    if not isinstance(data_type, T.DoubleType):
+        return divided
+    # Whole cents need no rounding, and so are spared the slow division of wide decimals.
+    return F.when(is_plain_integer(value), (value.cast("bigint") * _CENT).cast(EXACT_NUMBER)).otherwise(divided)
 
 
 def negated(number: Column) -> Column:

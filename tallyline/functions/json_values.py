@@ -51,8 +51,3 @@ def json_type(value: Column) -> Column:
         .when(kind == "VOID", "null")
         .when(kind.isNotNull(), "number")
     )
-
-
-def json_encode(record: Column) -> Column:
-    """Serialize a struct as JSON, keeping null fields as explicit nulls."""
-    return F.to_json(record, {"ignoreNullFields": "false"})

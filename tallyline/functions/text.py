@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Below this size every whole double is exact, and the JVM prints doubles with the fewest digits.
-_EXACT_DOUBLES = 1e15
+from tallyline.functions.numbers import decimal_text, double_text
+
 _EXACT_JSON = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -41,18 +41,6 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))
 
 
-def shortest_digits(number: Column) -> Column:
-    """The shortest text that reads back as this double, possibly with an exponent.
-
-    Java 17 prints some large doubles with needless digits, such as 2e23 as 1.9999999999999998E23.
-    """
-    text = F.when(F.abs(number) < _EXACT_DOUBLES, number.cast("string"))
-    for decimals in (14, 15):
-        shorter = F.format_string(f"%.{decimals}e", number)
-        text = text.when(shorter.try_cast("double") == number, shorter)
-    return text.otherwise(number.cast("string"))
-
-
 def canonical_text(value: Column, data_type: T.DataType) -> Column:
     """Text that is equal exactly for equal values: 7, 7.0, 7.000 and '7' all read ``7``.
 
@@ -60,9 +48,11 @@ def canonical_text(value: Column, data_type: T.DataType) -> Column:
     JSON. Null stays null.
     """
     if isinstance(data_type, T.DoubleType):
-        return _plain_decimal(value, shortest_digits(value))
-    if isinstance(data_type, (T.FloatType, T.DecimalType)):
-        return _plain_decimal(value, value.cast("string"))
+        return double_text(value)
+    if isinstance(data_type, T.FloatType):
+        return double_text(value.cast("string").cast("double"))
+    if isinstance(data_type, T.DecimalType):
+        return decimal_text(value)
     if isinstance(data_type, T.BinaryType):
         return F.hex(value)
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
@@ -97,20 +87,3 @@ def is_comparable(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.StructType):
         return all(is_comparable(field.dataType) for field in data_type)
     return not isinstance(data_type, (T.MapType, T.VariantType))
-
-
-def _plain_decimal(number: Column, scientific: Column) -> Column:
-    """Write a number without exponent or trailing zeros; ``scientific`` is used where it has an exponent."""
-    printed = number.cast("string")
-    digits = F.regexp_replace(scientific, r"^-|\.?0*[eE].*|\.", "")
-    exponent = F.regexp_extract(scientific, r"[eE](.+)", 1).cast("int")
-    fraction = F.nullif(F.substr(digits, exponent + 2), F.lit(""))
-    large = F.concat_ws(".", F.rpad(digits, exponent + 1, "0"), fraction)
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    sign = F.when(number < 0, "-").otherwise("")
-    return (
-        F.when(number == 0, "0")
-        .when(printed.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
-        .when(printed.contains("."), F.rtrim(F.rtrim(printed, F.lit("0")), F.lit(".")))
-        .otherwise(printed)
-    )

@@ -16,7 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.frames import compute_once, union_all
+from tallyline.operators.frames import compute_once, named, union_all
 from tallyline.session import run_together
 from tallyline.sources.scratch import checkpoint, materialize
 from tallyline.sources.tables import spread_if_small
@@ -81,7 +81,8 @@ def learn_probability(training: DataFrame, prior_rows: float = 8.0) -> Predictor
 def learn_class(training: DataFrame, prior_rows: float = 50.0) -> Predictor:
     """Multinomial regression of a text label, which adds ``predicted`` and its probability, ``confidence``.
 
-    Both are null if there is nothing to learn from.
+    Both are null if there is nothing to learn from. Labels beyond the ``MAX_CLASSES`` most frequent are learned
+    as one further class, which lowers the confidence in the others but is never predicted.
     """
     counts = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES).collect()
     classes = [label for label, _ in counts]
@@ -90,15 +91,18 @@ def learn_class(training: DataFrame, prior_rows: float = 50.0) -> Predictor:
         constant = {"predicted": F.lit(only).cast("string"), "confidence": F.lit(confidence).cast("double")}
         return lambda rows: rows.withColumns(constant)
 
-    numbered = training.withColumn("class_no", F.array_position(F.lit(classes), F.col("label")) - 1)
+    position = F.array_position(F.lit(classes), F.col("label"))
+    numbered = training.withColumn("class_no", F.when(position > 0, position - 1).otherwise(len(classes)))
     penalty = prior_rows / sum(count for _, count in counts)
-    regression = LogisticRegression(labelCol="class_no", family="multinomial", regParam=penalty, maxIter=10)
-    model = regression.fit(numbered.where("class_no >= 0"))
-    return lambda rows: model.transform(rows).select(
-        *rows.columns,
-        F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    model = LogisticRegression(labelCol="class_no", family="multinomial", regParam=penalty, maxIter=10).fit(numbered)
+
+    def predict(rows: DataFrame) -> DataFrame:
+        chances = F.slice(vector_to_array(F.col("probability")), 1, len(classes))
+        best = F.array_position("chances", F.array_max("chances")).cast("int")
+        prediction = {"predicted": F.element_at(F.lit(classes), best), "confidence": F.array_max("chances")}
+        return model.transform(rows).withColumn("chances", chances).select(*rows.columns, *named(prediction))
+
+    return predict
 
 
 def learn_typical_value(training: DataFrame, outlier_distance: float) -> Predictor:

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.frames import unpivot_cells
-from tallyline.operators.ordered import scan_groups
+from tallyline.operators.joins import lookup
+from tallyline.operators.profile import has_value, value_counts
+from tallyline.session import run_together
 from tallyline.sources.scratch import materialize
-from tallyline.sources.tables import spread_if_small
 
 DIFFERENT, CLOSE, SAME, UNKNOWN = range(4)
 MAX_FIELDS = 10
@@ -45,40 +46,38 @@ class LinkageModel:
         return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior))))
 
 
-def one_deletion_variants(text: Column) -> Column:
-    """The text, and the text without each one character. Texts that are one edit apart share a variant."""
-    positions = F.sequence(F.lit(0), F.length(text))
-    return F.transform(positions, lambda kept: F.concat(F.left(text, kept), F.substr(text, kept + 2)))
+def score_links(records: DataFrame, fields: Closeness, links: DataFrame) -> DataFrame:
+    """Learn a model from the distinct candidate ``links``, with the ids ``a`` and ``b``, and score them.
 
-
-def score_candidates(records: DataFrame, fields: Closeness, blocks: Column) -> DataFrame:
-    """Find the pairs of records worth comparing, learn a model from them, and score them.
-
-    ``records`` is a stored table with a unique ``id`` and the ``fields``. ``blocks`` gives each record an array
-    of keys. The records that share a key are sorted by their fields, and each is paired with its neighbour.
-    A block of any size thus stays connected at the cost of one pair per member.
-
-    Returns ``id_a`` below ``id_b``, their ``match_probability``, and the ``same_fields`` and ``close_fields``.
+    ``records`` is a stored table with a unique ``id`` and the ``fields``. Returns ``id_a``, ``id_b``, their
+    ``match_probability``, and the ``same_fields`` and ``close_fields``.
     """
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"At most {MAX_FIELDS} fields can be compared.")
-    keyed = spread_if_small(records).select(F.array_distinct(blocks).alias("blocks"), _place(_sort_key(fields)))
-    members = keyed.select(F.explode_outer("blocks").alias("block"), "place").dropna(subset="block")
-    candidates = materialize(_compare(records, fields, _neighbours(materialize(members), ["block"])))
+    pairs = links.selectExpr("a AS id_a", "b AS id_b")
+    for end in "ab":
+        described = records.select(F.col("id").alias(f"id_{end}"), F.struct(*fields).alias(end))
+        pairs = lookup(pairs, described, [f"id_{end}"])
 
     n_records = records.count()
-    patterns = candidates.groupBy("levels").count().collect()
+    jobs = {
+        "compared": partial(materialize, pairs.select("id_a", "id_b", _levels(fields))),
+        "same": partial(_same_by_chance, records, fields),
+        "close": partial(_close_by_chance, records, fields, n_records),
+    }
+    compared, same, close = run_together(records.sparkSession, jobs).values()
+    patterns = compared.groupBy("levels").count().collect()
     model = fit(
-        np.array([levels for levels, _ in patterns], dtype=int).reshape(-1, len(fields)),
-        np.array([count for _, count in patterns], dtype=float),
-        _chance_levels(records, fields),
+        patterns=np.array([levels for levels, _ in patterns], dtype=int).reshape(-1, len(fields)),
+        counts=np.array([count for _, count in patterns], dtype=float),
+        by_chance=np.column_stack([np.maximum(1 - close - same, 0.01), close, same]),
         n_pairs=n_records * (n_records - 1) / 2,
     )
 
     def fields_at(level: int) -> Column:
         return F.concat_ws(",", *[F.when(F.col("levels")[no] == level, name) for no, name in enumerate(fields)])
 
-    return candidates.select(
+    return compared.select(
         "id_a",
         "id_b",
         model.probability(F.col("levels")).alias("match_probability"),
@@ -101,52 +100,31 @@ def fit(patterns: np.ndarray, counts: np.ndarray, by_chance: np.ndarray, n_pairs
     return LinkageModel(float(prior), np.pad(weights, ((0, 0), (0, 1))))
 
 
-def _sort_key(fields: Closeness) -> Column:
-    """A few bits of each field's hash, so that records which agree on the leading fields sort side by side."""
-    bits = 63 // len(fields)
-    key = F.lit(0).cast("bigint")
-    for name in fields:
-        key = F.shiftleft(key, bits) + F.shiftrightunsigned(F.xxhash64(name), 64 - bits)
-    return key
-
-
-def _place(sort_key: Column) -> Column:
-    return F.struct(sort_key.alias("sort_key"), "id").alias("place")
-
-
-def _neighbours(members: DataFrame, keys: list[str]) -> DataFrame:
-    linked = scan_groups(members, keys, "place", previous={"neighbour": F.col("place.id")}).dropna(subset="neighbour")
-    ends = ("place.id", "neighbour")
-    return linked.select(F.least(*ends).alias("id_a"), F.greatest(*ends).alias("id_b")).distinct()
-
-
-def _compare(records: DataFrame, fields: Closeness, pairs: DataFrame) -> DataFrame:
-    for end in "ab":
-        pairs = pairs.join(records.select(F.col("id").alias(f"id_{end}"), F.struct(*fields).alias(end)), f"id_{end}")
+def _levels(fields: Closeness) -> Column:
+    """The level of each field in the two records ``a`` and ``b``."""
     levels = []
     for name, is_close in fields.items():
         a, b = F.col("a")[name], F.col("b")[name]
         level = F.when(a.isNull() | b.isNull(), UNKNOWN).when(a == b, SAME)
         levels.append((level.when(is_close(a, b), CLOSE) if is_close else level).otherwise(DIFFERENT))
-    return pairs.select("id_a", "id_b", F.array(*levels).alias("levels"))
-
-
-def _chance_levels(records: DataFrame, fields: Closeness) -> np.ndarray:
-    """Per field, the probability of each level for two arbitrary records that both have a value.
-
-    Equal values can be far too rare for a sample, so their rate is worked out from the value counts. Close
-    values are counted among neighbours in a random order.
-    """
-    cells = unpivot_cells(records, [], {name: F.col(name).cast("string") for name in fields}).dropna()
-    size = F.col("count").cast("double")
-    per_field = cells.groupBy("column_name", "value").count().groupBy("column_name")
-    same = dict(per_field.agg((F.sum(size * (size - 1)) + 1) / (F.sum(size) ** 2 + 2)).collect())
-
-    shuffled = records.select(_place(F.xxhash64("id")))
-    strangers = _compare(records, fields, _neighbours(shuffled, [])).select(F.posexplode("levels"))
-    known = strangers.where(F.col("col") != UNKNOWN).groupBy("pos")
-    close = dict(known.agg((F.count_if(F.col("col") == CLOSE) + 1) / (F.count("*") + 2)).collect())
-
-    rates = np.array([[0.0, close.get(no, 0.5), same.get(name, 0.5)] for no, name in enumerate(fields)])
-    rates[:, DIFFERENT] = np.maximum(1 - rates.sum(axis=1), 0.01)
-    return rates
+    return F.array(*levels).alias("levels")
+
+
+def _same_by_chance(records: DataFrame, fields: Closeness) -> np.ndarray:
+    """Per field, how often two arbitrary values are equal. That can be very rare, so it is worked out exactly."""
+    counts = value_counts({"records": records.select(*fields)})
+    n = F.col("n").cast("double")
+    rate = (F.sum(n * (n - 1)) + 1) / (F.sum(n) ** 2 + 2)
+    rates = dict(counts.where(has_value(counts)).groupBy("column_name").agg(rate).collect())
+    return np.array([rates.get(name, 0.5) for name in fields])
+
+
+def _close_by_chance(records: DataFrame, fields: Closeness, n_records: int) -> np.ndarray:
+    """Per field, how often two arbitrary values are close, counted among records that are paired by lot."""
+    lot = F.pmod(F.xxhash64("id"), F.lit(n_records // 4 + 1))
+    record = F.struct("id", *fields)
+    strangers = records.groupBy(lot).agg(F.min(record).alias("a"), F.max(record).alias("b")).where("a.id < b.id")
+    levels = strangers.select(_levels(fields)).select(F.posexplode_outer("levels").alias("field_no", "level"))
+    rate = (F.count_if(F.col("level") == CLOSE) + 1) / (F.count_if(F.col("level") != UNKNOWN) + 2)
+    rates = dict(levels.groupBy("field_no").agg(rate).collect())
+    return np.array([rates.get(field_no, 0.5) for field_no in range(len(fields))])

@@ -10,15 +10,17 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.functions.codes import is_finite
-from tallyline.functions.text import column_text
+from tallyline.functions.numbers import is_finite
+from tallyline.functions.text import column_text, quoted
 from tallyline.models.rules import Rule, check_rules, format_of
-from tallyline.operators.frames import named, unpivot_cells
+from tallyline.operators.frames import compute_once, named
+from tallyline.operators.profile import has_value, value_counts, value_text
 from tallyline.sources.scratch import materialize
+from tallyline.sources.tables import literal_table
 
 # A value or format is usual from this share of a column's values on, so a column has 500 of each at most.
 _USUAL_FROM = 0.002
@@ -65,22 +67,23 @@ def learn_rules(rows: DataFrame, columns: Sequence[str], tolerance: float = 0.02
 
 
 def _profile(rows: DataFrame, columns: Sequence[str]) -> list[_Profile]:
-    cells = unpivot_cells(rows, [], {column: column_text(rows, column) for column in columns})
-    counts = materialize(cells.groupBy("column_name", "value").agg(F.count("value").alias("n")).where("n > 0"))
-    one_per_column = counts.groupBy("column_name").agg(F.sum("n").alias("n_values"), F.count("*"))
-    profiles = {name: _Profile(name, rows.schema[name].dataType, *sizes) for name, *sizes in one_per_column.collect()}
-
-    def usual(item: Column) -> list[tuple[str, str, float]]:
-        per_item = counts.groupBy("column_name", item.alias("item")).agg(F.sum("n").alias("n"))
-        shares = per_item.join(F.broadcast(one_per_column), "column_name").selectExpr(
-            "column_name", "item", "n / n_values AS share"
-        )
-        return sorted(shares.where(F.col("share") >= _USUAL_FROM).collect(), key=lambda row: (-row.share, row.item))
-
-    for column, text, share in usual(F.col("value")):
-        profiles[column].values[text] = share
-    for column, text, share in usual(format_of(F.col("value"))):
-        profiles[column].formats[text] = share
+    typed = value_counts({"rows": rows.select(*map(quoted, columns))})
+    counts = materialize(typed.where(has_value(typed)).select("column_name", value_text(typed).alias("text"), "n"))
+    sizes = counts.groupBy("column_name").agg(F.sum("n"), F.count("*")).collect()
+    profiles = {name: _Profile(name, rows.schema[name].dataType, *figures) for name, *figures in sizes}
+
+    formats = counts.groupBy("column_name", format_of(F.col("text")).alias("text")).agg(F.sum("n").alias("n"))
+    one_per_column = literal_table(rows.sparkSession, sizes, "column_name string, n_values bigint, n_distinct bigint")
+    usual = (
+        counts.withColumn("is_format", F.lit(False))
+        .union(formats.withColumn("is_format", F.lit(True)))
+        .join(F.broadcast(one_per_column), "column_name")
+        .selectExpr("column_name", "is_format", "text", "n / n_values AS share")
+        .where(F.col("share") >= _USUAL_FROM)
+    )
+    for column, is_format, text, share in sorted(usual.collect(), key=lambda row: (-row.share, row.text)):
+        shares = profiles[column].formats if is_format else profiles[column].values
+        shares[text] = share
     return [profiles[column] for column in columns if column in profiles]
 
 
@@ -136,9 +139,10 @@ def _dependencies(rows: DataFrame, profiles: Sequence[_Profile], tolerance: floa
     if len(coded) < 2:
         return
     # A code is a common value's position from 1, or 0 for any other value. That bounds the counts below.
-    codes = [F.array_position(F.lit(list(common)), column_text(rows, profile.name)) for profile, common in coded]
+    texts = compute_once(rows, "_texts", F.array(*[column_text(rows, profile.name) for profile, _ in coded]))
+    codes = [F.array_position(F.lit(list(common)), F.get("_texts", no)) for no, (_, common) in enumerate(coded)]
     together = (
-        rows.groupBy(F.array(*codes).alias("codes"))
+        texts.groupBy(F.array(*codes).alias("codes"))
         .count()
         .select("*", F.posexplode("codes").alias("a", "x"))
         .where("x > 0")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import column_text
-from tallyline.operators.frames import total, unpivot_cells
+from tallyline.operators.frames import compute_once
 from tallyline.sources.tables import literal_table
 
 _DESCRIPTIONS = {
@@ -62,45 +62,50 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:
 
     ``top_offender`` is the most frequent violating value, and ``example_key`` the least ``key`` that has it.
     """
-    subjects = {subject: str(no) for no, subject in enumerate({(rule.column, rule.other) for rule in rules})}
+    subjects = list(dict.fromkeys((rule.column, rule.other) for rule in rules))
     listed = literal_table(
         rows.sparkSession,
-        [(no, subjects[rule.column, rule.other], str(rule), *rule) for no, rule in enumerate(rules, start=1)],
-        f"rule_no int, subject string, rule string, {_RULE_SCHEMA}",
+        [(no, subjects.index((rule.column, rule.other)), str(rule), *rule) for no, rule in enumerate(rules, start=1)],
+        f"rule_no int, subject int, rule string, {_RULE_SCHEMA}",
     )
-    judged = (
-        _distinct_values(rows, subjects or {(key, None): ""}, key)
+    is_violated = F.col("n_violations") > 0
+    # All values that obey a rule are added up in one row here, which leaves few rows for picking the worst.
+    per_offender = (
+        _distinct_values(rows, subjects or [(key, None)], key)
         .join(F.broadcast(listed), "subject")
         .withColumn("n_violations", _violations())
-        .where("n_violations IS NOT NULL")
-    )
-    worst = F.min(F.when(F.col("n_violations") > 0, F.struct(-F.col("n_violations"), "text", "key")))
-    return (
-        judged.unionByName(listed, allowMissingColumns=True)
-        .groupBy("rule_no", "rule_type", "column_name", "rule")
+        .groupBy("rule_no", F.when(is_violated, F.col("text")).alias("text"))
         .agg(
-            total("n").alias("n_checked"),
-            total("n_violations").alias("n_violations"),
-            F.try_divide(total("n_violations"), total("n")).alias("violation_rate"),
-            worst["text"].alias("top_offender"),
-            worst["key"].alias("example_key"),
+            F.sum(F.when(F.isnotnull("n_violations"), F.col("n"))).alias("n"),
+            F.sum("n_violations").alias("n_violations"),
+            F.min(F.when(is_violated, F.col("key"))).alias("key"),
         )
     )
+    worst = F.min(F.when(is_violated, F.struct(-F.col("n_violations"), "text", "key")))
+    one_per_rule = per_offender.groupBy("rule_no").agg(
+        F.sum("n").alias("n_checked"),
+        F.sum("n_violations").alias("n_violations"),
+        F.try_divide(F.sum("n_violations"), F.sum("n")).alias("violation_rate"),
+        worst["text"].alias("top_offender"),
+        worst["key"].alias("example_key"),
+    )
+    described = listed.select("rule_no", "rule_type", "column_name", "rule")
+    return described.join(F.broadcast(one_per_rule), "rule_no", "left").fillna(0, ["n_checked", "n_violations"])
 
 
-def _distinct_values(rows: DataFrame, subjects: dict[tuple[str, str | None], str], key: str) -> DataFrame:
-    """Per ``subject``, ``text`` and ``other_text``: the number of rows, ``n``, and their least ``key``."""
-    cells = {
-        name: F.struct(
-            column_text(rows, column).alias("text"),
-            (column_text(rows, other) if other else F.lit(None).cast("string")).alias("other_text"),
-        )
-        for (column, other), name in subjects.items()
-    }
+def _distinct_values(rows: DataFrame, subjects: Sequence[tuple[str, str | None]], key: str) -> DataFrame:
+    """Per numbered ``subject``, ``text`` and ``other_text``: the number of rows, ``n``, and their least ``key``."""
+    columns = list(dict.fromkeys(column for subject in subjects for column in subject if column))
+    rendered = compute_once(rows, "_texts", F.array(*[column_text(rows, column) for column in columns]))
+
+    def text_at(place: int) -> Column:
+        positions = [columns.index(subject[place]) if subject[place] else -1 for subject in subjects]
+        return F.get("_texts", F.get(F.lit(positions), "subject"))
+
     return (
-        unpivot_cells(rows, [key], cells)
-        .groupBy(F.col("column_name").alias("subject"), "value.text", "value.other_text")
-        .agg(F.count("*").alias("n"), F.min(key).alias("key"))
+        rendered.select(F.col(key).alias("key"), "_texts", F.explode(F.lit([*range(len(subjects))])).alias("subject"))
+        .groupBy("subject", text_at(0).alias("text"), text_at(1).alias("other_text"))
+        .agg(F.count("*").alias("n"), F.min("key").alias("key"))
     )
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from tallyline.functions.calendar import utc_instant
 from tallyline.functions.text import canonical_text, comparable, quoted
 from tallyline.operators.frames import named
-from tallyline.operators.pairing import CROWDED_ABOVE, Outcome, Pairing
-from tallyline.operators.profile import column_counts
+from tallyline.operators.pairing import Outcome, Pairing
+from tallyline.operators.profile import has_value, value_counts
+from tallyline.operators.tiling import TILE_ROWS
 from tallyline.sources.tables import literal_table, open_table
 
 # The report's headings, in Portuguese, for a difference in type, nulls, cardinality, volume and values.
@@ -39,9 +40,7 @@ class KeyedTable:
         return cls(location, open_table(spark, location), key)
 
 
-def compare(
-    source: KeyedTable, target: KeyedTable, as_of: datetime | None = None, crowded_above: int = CROWDED_ABOVE
-) -> DataFrame:
+def compare(source: KeyedTable, target: KeyedTable, as_of: datetime | None = None) -> DataFrame:
     """One row per column of either table, sound columns first.
 
     It shows both types, null counts, distinct counts and non-null counts, the number of rows that diverge
@@ -51,7 +50,7 @@ def compare(
     metrics = (
         schema_drift(source.rows, target.rows)
         .join(F.broadcast(column_parity(source.rows, target.rows)), "column_name", "left")
-        .join(F.broadcast(key_divergence(source, target, crowded_above)), "column_name", "left")
+        .join(F.broadcast(key_divergence(source, target)), "column_name", "left")
         .fillna(0, "divergent")
     )
     messages = [_difference(heading, f"src_{metric}", f"tgt_{metric}") for metric, heading in HEADINGS.items()]
@@ -85,17 +84,18 @@ def schema_drift(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def column_parity(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per column, each table's nulls, distinct values and non-null count; null where it lacks the column."""
-    metrics = {"nulls": "n_nulls", "distinct": "n_distinct", "count": "n_values"}
+    counts = value_counts({"src": source, "tgt": target})
+    is_value, n = has_value(counts).cast("bigint"), F.col("n")
+    metrics = {"nulls": (1 - is_value) * n, "distinct": is_value, "count": is_value * n}
     side_by_side = {
-        f"{side}_{metric}": F.max(F.when(F.col("table_name") == side, F.col(count)))
-        for metric, count in metrics.items()
+        f"{side}_{metric}": F.sum(F.when(F.col("table_name") == side, amount))
+        for metric, amount in metrics.items()
         for side in ("src", "tgt")
     }
-    counts = column_counts({"src": source, "tgt": target})
     return counts.groupBy(F.lower("column_name").alias("column_name")).agg(*named(side_by_side))
 
 
-def key_divergence(source: KeyedTable, target: KeyedTable, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+def key_divergence(source: KeyedTable, target: KeyedTable, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Per shared column, the number of ``divergent`` rows, found with one join for all columns.
 
     Repeated keys multiply, and a row without a partner is compared with nulls.
@@ -113,7 +113,7 @@ def key_divergence(source: KeyedTable, target: KeyedTable, crowded_above: int =
     left, right = (
         table.rows.select(*values).toDF("key", *positions) for table, values in zip((source, target), zip(*aligned))
     )
-    counts = Pairing(left, right, "key", positions, crowded_above=crowded_above).outcome_counts(unmatched=True)
+    counts = Pairing(left, right, "key", positions, tile_rows=tile_rows).outcome_counts(unmatched=True)
     differs = ~F.col("outcome").isin(Outcome.EQUAL.value, Outcome.BOTH_NULL.value)
     name = F.get(F.lit(shared), F.col("column_name").cast("int"))
     divergent = listed.union(counts.where(differs).select(name, "n_pairs"))

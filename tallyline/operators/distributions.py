@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.functions.codes import EXACT_NUMBER, to_exact
-from tallyline.operators.frames import any_of, named, total, union_all
+from tallyline.operators.frames import named, total, union_all
 from tallyline.operators.keys import add_up_sides, stack_sides
 from tallyline.operators.ordered import scan_groups
-from tallyline.operators.profile import typed_cells, value_columns
+from tallyline.operators.profile import has_value, typed_cells, value_columns
 from tallyline.sources.scratch import materialize
 from tallyline.sources.tables import literal_table
 
@@ -51,13 +51,13 @@ def distribution_distances(
     get the total variation distance, with null as a category. It is null if a copy has nothing to count.
     """
     columns = [*continuous, *categorical]
-    cells = typed_cells(stack_sides(left, right, columns), columns, keep=["n_left", "n_right"])
+    cells = typed_cells(stack_sides(left, right, columns), dict(enumerate(columns)), keep=["n_left", "n_right"])
     values = value_columns(cells)
     is_continuous = F.col("column_name").isin(list(continuous))
-    has_value = any_of(map(F.isnotnull, values))
     counts = materialize(
-        add_up_sides(cells, "column_name", *values)
-        .where(has_value | ~is_continuous)
+        add_up_sides(cells, "column_no", *values)
+        .withColumn("column_name", F.get(F.lit(columns), "column_no"))
+        .where(has_value(cells) | ~is_continuous)
         .select("column_name", F.struct(*values).alias("value"), "n_left", "n_right")
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.codes import is_finite, to_double
+from tallyline.functions.codes import to_double
+from tallyline.functions.numbers import is_finite
 from tallyline.operators.pairing import Pairing
 
 

@@ -49,15 +49,15 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def unpivot_cells(rows: DataFrame, keep: Sequence[str], cells: Mapping[str, Column]) -> DataFrame:
-    """One row per row and cell, as the ``keep`` columns, ``column_name`` and ``value``.
+def unpivot_cells(
+    rows: DataFrame, keep: Sequence[str], cells: Mapping[str | int, Column], label: str = "column_name"
+) -> DataFrame:
+    """One row per row and cell: the ``keep`` columns, the cell's name or number as ``label``, and its ``value``.
 
-    The cells must share a type. Their names may be any text, including the name of a kept column.
+    The cells must share a type.
     """
-    by_position = {str(position): cell for position, cell in enumerate(cells.values())}
-    long = rows.select(*keep, *named(by_position)).unpivot(list(keep), list(by_position), "cell", "value")
-    name = F.get(F.lit(list(cells)), F.col("cell").cast("int"))
-    return long.select(*keep, name.alias("column_name"), "value")
+    long = rows.select(*keep, F.posexplode(F.array(*cells.values())).alias("_position", "value"))
+    return long.select(*keep, F.get(F.lit(list(cells)), "_position").alias(label), "value")
 
 
 def skew_sample(rows: DataFrame) -> DataFrame:
@@ -73,6 +73,4 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     portions = rows.select("*", F.explode(starts).alias("_start"))
     spread = portions.repartition(task_count(rows.sparkSession), *portions.columns)
     size = F.least(count - F.col("_start"), F.lit(_COPIES_PER_TASK))
-    return spread.select("*", F.explode(F.sequence(F.lit(1), size)).alias("_copy")).drop(
-        copies, "_start", "_copy"
-    )
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(copies, "_start", "_copy")

@@ -93,12 +93,17 @@ def absent_key_runs(left: DataFrame, right: DataFrame, key: str, sides: Sides) -
 
 def missing_keys_by_day(source: DataFrame, copy: DataFrame, key: str, updated_at: str, loaded_at: str) -> DataFrame:
     """Per date of last update, the source's keys that the copy lacks, and how many its last load predates."""
+    in_source = source.select(key, F.col(updated_at).alias("updated_at"), F.lit(False).alias("is_copy"))
+    in_copy = copy.select(key, F.lit(True).alias("is_copy"))
     per_key = (
-        source.select(key, F.col(updated_at).alias("updated_at"), F.lit(False).alias("is_copy"))
-        .unionByName(copy.select(key, F.lit(True).alias("is_copy")), allowMissingColumns=True)
+        in_source.unionByName(in_copy, allowMissingColumns=True)
         .where(F.isnotnull(key))
         .groupBy(key)
-        .agg(F.max("updated_at").alias("updated_at"), F.every("is_copy").alias("is_extra"), F.some("is_copy").alias("is_copied"))
+        .agg(
+            F.max("updated_at").alias("updated_at"),
+            F.every("is_copy").alias("is_extra"),
+            F.some("is_copy").alias("is_copied"),
+        )
         .where("NOT is_extra")
     )
     last_load = copy.agg(F.max(loaded_at)).scalar()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import combinations
+from itertools import batched, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,17 +75,18 @@ def _upper_bound(columns: ColumnSet, counts: Mapping[ColumnSet, int]) -> int:
 
 
 def _distinct_counts(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    names = [f"column_{position}" for position in range(len(rows.columns))]
-    plain = rows.select(*[comparable(F.expr(quoted(field.name)), field.dataType) for field in rows.schema]).toDF(*names)
     counts = dict.fromkeys(column_sets, 0)
-    for start in range(0, len(column_sets), _SETS_PER_PASS):
-        batch = column_sets[start : start + _SETS_PER_PASS]
-        used = sorted({column for columns in batch for column in columns})
-        copies = plain.select(*[names[column] for column in used], F.explode(F.lit(list(range(len(batch))))).alias("set_no"))
-        masked = [
-            F.when(F.col("set_no").isin([no for no, columns in enumerate(batch) if column in columns]), F.col(names[column])).alias(names[column])
-            for column in used
-        ]
-        one_per_set = copies.select("set_no", *masked).distinct().groupBy("set_no").count().collect()
+    for batch in batched(column_sets, _SETS_PER_PASS):
+        one_per_set = _masked_copies(rows, batch).distinct().groupBy("_set_no").count().collect()
         counts |= {batch[set_no]: count for set_no, count in one_per_set}
     return counts
+
+
+def _masked_copies(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> DataFrame:
+    """A copy of each row per numbered set, in which the columns outside that set are null."""
+    masked = []
+    for column, field in enumerate(rows.schema):
+        if set_nos := [set_no for set_no, columns in enumerate(column_sets) if column in columns]:
+            value = comparable(F.expr(quoted(field.name)), field.dataType)
+            masked.append(F.when(F.col("_set_no").isin(set_nos), value).alias(f"column_{column}"))
+    return rows.withColumn("_set_no", F.explode(F.lit([*range(len(column_sets))]))).select("_set_no", *masked)

@@ -35,12 +35,10 @@ FLAG_ELSE_FALSE = Rule(codes.to_double, codes.one_else_false)
 INTEGER = Rule(codes.to_integer)
 NEGATED_INTEGER = Rule(lambda value, data_type: codes.negated(codes.to_integer(value, data_type)))
 AMOUNT = Rule(codes.to_exact)
-AMOUNT_IN_CENTS = Rule(lambda value, data_type: codes.from_cents(codes.to_exact(value, data_type)))
+AMOUNT_IN_CENTS = Rule(codes.from_cents)
 
 
-def normalize(
-    rows: DataFrame, rules: Mapping[str, Rule], strict: bool = False, keep: Sequence[str] = ()
-) -> DataFrame:
+def normalize(rows: DataFrame, rules: Mapping[str, Rule], strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """The columns of ``rules``, normalized, followed by the ``keep`` columns. No row is dropped.
 
     A number that cannot be converted becomes null. With ``strict`` the table is scanned for such a number

@@ -1,14 +1,8 @@
 """Pair the rows of two tables by key, however often a key repeats.
 
-Pairs follow SQL: a repeated key multiplies, and a null key matches nothing. Adaptive execution does not
-split a skewed full outer join, and it cannot see that a small input will multiply. So the few *crowded*
-keys are found first and kept out of the ordinary join:
-
-* those that only one side has, null among them, need no join at all;
-* the others are reduced to their distinct rows with a count, and these are joined in salted tiles;
-* where only the number of equal and unequal values is wanted, no pairs are formed for them.
-
-Every route gives the same exact result. Which keys take which route only affects speed.
+Pairs follow SQL: a repeated key multiplies, and a null key matches nothing. The join is tiled, so that no key
+overloads a task. A *crowded* key, which is frequent on both sides, is first condensed as far as the question
+allows: to its distinct rows, to its distinct values per column, or to counts that need no pairs at all.
 """
 
 from __future__ import annotations
@@ -24,18 +18,7 @@ from pyspark.sql import types as T
 
 from tallyline.functions.text import canonical_text, quoted
 from tallyline.operators.frames import repeat_rows, union_all, unpivot_cells
-from tallyline.session import task_count
-from tallyline.sources.scratch import checkpoint
-
-# A key is crowded if it gives more result rows than this; it is also the size that a tile aims for.
-CROWDED_ABOVE = 100_000
-# At most this many of the heaviest keys are broadcast. Any others take the ordinary join.
-MAX_CROWDED_KEYS = 10_000
-
-# Keys are counted exactly only if they show this often in a sample, drawn at a rate at which a key with
-# CROWDED_ABOVE rows shows _SAMPLED_PER_CROWD times.
-_SUSPECT_FROM = 10
-_SAMPLED_PER_CROWD = 1_000
+from tallyline.operators.tiling import TILE_ROWS, Tiling
 
 Render = Callable[[Column, T.DataType], Column]
 
@@ -76,20 +59,16 @@ class _Side:
         return f"{self.name}_key"
 
     @property
-    def count(self) -> str:
-        return f"{self.name}_count"
-
-    def joined(self, crowded_keys: DataFrame, how: str) -> DataFrame:
-        return self.rows.join(F.broadcast(crowded_keys), F.equal_null(self.key, "key"), how)
+    def column(self) -> str:
+        return f"{self.name}_column"
 
+    @property
+    def value(self) -> str:
+        return f"{self.name}_value"
 
-@dataclass(frozen=True)
-class _Crowds:
-    """The crowded keys with their row counts ``n_left`` and ``n_right``; None where there are none."""
-
-    all: DataFrame | None
-    matched: DataFrame | None
-    unmatched: DataFrame | None
+    @property
+    def count(self) -> str:
+        return f"{self.name}_count"
 
 
 class Pairing:
@@ -106,13 +85,13 @@ class Pairing:
         key: str,
         columns: Sequence[str],
         carry: Sequence[str] = (),
-        crowded_above: int = CROWDED_ABOVE,
+        tile_rows: int = TILE_ROWS,
     ) -> None:
         self.columns = list(columns)
         self._left = _Side.of("left", left, key, columns, carry)
         self._right = _Side.of("right", right, key, columns)
-        self._crowded_above = crowded_above
-        self._tasks = task_count(left.sparkSession)
+        self._sides = (self._left, self._right)
+        self._tile_rows = tile_rows
 
     def left(self, column: str) -> Column:
         """The left value of a column in a frame of pairs."""
@@ -128,15 +107,15 @@ class Pairing:
 
     def pairs(self, unmatched: bool = False) -> DataFrame:
         """One row per pair and, with ``unmatched``, per row without a partner, whose other side is null."""
-        parts = [self._plain_pairs(unmatched)]
-        if self._crowds.matched is not None:
+        parts = [self._uncrowded_pairs(unmatched)]
+        if self._tiling.has_crowds:
             parts.append(repeat_rows(self._crowded_pairs(), "n_pairs"))
         return union_all(parts)
 
     def weighted_pairs(self, unmatched: bool = False) -> DataFrame:
         """Like :meth:`pairs`, but a row stands for ``n_pairs`` equal pairs. Aggregations should use this."""
-        parts = [self._plain_pairs(unmatched).withColumn("n_pairs", F.lit(1).cast("bigint"))]
-        if self._crowds.matched is not None:
+        parts = [self._uncrowded_pairs(unmatched).selectExpr("*", "1L AS n_pairs")]
+        if self._tiling.has_crowds:
             parts.append(self._crowded_pairs())
         return union_all(parts)
 
@@ -148,17 +127,18 @@ class Pairing:
         """
         cells = []
         for column in self.columns:
-            left, right = (self._rendered(side, column, render) for side in (self._left, self._right))
-            cell = F.struct(F.lit(column).alias("column_name"), left.alias("left_value"), right.alias("right_value"))
+            values = [self._rendered(side, column, render).alias(side.value) for side in self._sides]
+            cell = F.struct(F.lit(column).alias("column_name"), *values)
             cells.append(F.when(_is_none_of(self.outcome(column), skip), cell))
-        plain = self._plain_pairs(unmatched=False).withColumn("cells", F.array_compact(F.array(*cells)))
-        listed = plain.selectExpr("left_key AS key", "inline_outer(cells)", "1L AS n_pairs")
+        pairs = self._uncrowded_pairs(unmatched=False).withColumn("cells", F.array_compact(F.array(*cells)))
+        listed = pairs.selectExpr("left_key AS key", "inline_outer(cells)", "1L AS n_pairs")
         parts = [listed.where("column_name IS NOT NULL")]
-        if self._crowds.matched is not None:
-            left, right = (self._crowded_cells(side, render) for side in (self._left, self._right))
-            crowded = self._tiled_join(left, right, also_on=["column_name"])
+        if self._tiling.has_crowds:
+            left, right = (self._crowded_cells(side, render) for side in self._sides)
+            crowded = _weighted(self._tiling.join(left, right, also_on=["column"]))
             kept = crowded.where(_is_none_of(outcome_of("left_value", "right_value"), skip))
-            parts.append(kept.withColumnRenamed("left_key", "key").drop("right_key"))
+            renamed = kept.withColumnsRenamed({"left_key": "key", "left_column": "column_name"})
+            parts.append(renamed.select(*listed.columns))
         return union_all(parts)
 
     def outcome_counts(self, unmatched: bool = False, by: Sequence[str] = ()) -> DataFrame:
@@ -169,15 +149,19 @@ class Pairing:
         """
         groups = [self._field(self._right, column) for column in by]
         pattern = F.array(*[self.outcome(column) for column in self.columns]).alias("pattern")
-        patterns = self._plain_pairs(unmatched).groupBy(*groups, pattern).agg(F.count("*").alias("n_pairs"))
+        patterns = self._uncrowded_pairs(unmatched).groupBy(*groups, pattern).agg(F.count("*").alias("n_pairs"))
         per_column = F.explode(F.map_from_arrays(F.lit(self.columns), "pattern"))
         parts = [patterns.select(*groups, per_column.alias("column_name", "outcome"), "n_pairs")]
-        if self._crowds.matched is not None:
+        if self._tiling.has_crowds:
             parts.append(self._crowded_outcomes(groups))
         split = [F.struct(*[self.right(column).alias(column) for column in by]).alias("by")] if by else []
         counts = union_all(parts).groupBy(*split, "column_name", "outcome")
         return counts.agg(F.sum("n_pairs").alias("n_pairs")).where("n_pairs > 0")
 
+    @cached_property
+    def _tiling(self) -> Tiling:
+        return Tiling.of(self._left.rows, self._right.rows, self._tile_rows)
+
     def _field(self, side: _Side, column: str) -> str:
         return f"{side.name}_{self.columns.index(column)}"
 
@@ -185,97 +169,42 @@ class Pairing:
         field = self._field(side, column)
         return render(F.col(field), side.rows.schema[field].dataType)
 
-    @cached_property
-    def _crowds(self) -> _Crowds:
-        keys = self._left.rows.selectExpr("left_key AS key", "true AS is_left").unionByName(
-            self._right.rows.selectExpr("right_key AS key", "false AS is_left")
-        )
-        sample = keys.sample(min(1.0, _SAMPLED_PER_CROWD / self._crowded_above), seed=0)
-        suspects = (
-            sample.groupBy(F.col("key").alias("suspect"))
-            .count()
-            .where(F.col("count") >= min(_SUSPECT_FROM, self._crowded_above))
-            .orderBy(F.desc("count"))
-            .limit(MAX_CROWDED_KEYS)
-        )
-        crowded = checkpoint(
-            keys.join(F.broadcast(suspects), F.equal_null("key", "suspect"), "left_semi")
-            .groupBy("key")
-            .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-            .selectExpr("*", "key IS NOT NULL AND n_left > 0 AND n_right > 0 AS is_matched")
-            .selectExpr("*", "if(is_matched, double(n_left) * n_right, n_left + n_right) AS n_results")
-            .where(F.col("n_results") > self._crowded_above)
-        )
-        kinds = {row.is_matched for row in crowded.select("is_matched").collect()}
-        return _Crowds(
-            all=crowded if kinds else None,
-            matched=crowded.where("is_matched") if True in kinds else None,
-            unmatched=crowded.where("NOT is_matched") if False in kinds else None,
-        )
-
-    def _plain_pairs(self, unmatched: bool) -> DataFrame:
-        """The result rows of all keys except the crowded ones that both sides have."""
-        crowds, sides = self._crowds, (self._left, self._right)
-        left, right = (side.rows if crowds.all is None else side.joined(crowds.all, "anti") for side in sides)
-        parts = [left.join(right, F.expr("left_key = right_key"), "full" if unmatched else "inner")]
-        if unmatched and crowds.unmatched is not None:
-            parts += [side.joined(crowds.unmatched, "semi") for side in sides]
-        return union_all(parts, fill_missing=True)
+    def _uncrowded_pairs(self, unmatched: bool) -> DataFrame:
+        left, right = (self._tiling.uncrowded_rows(side.rows, side.key) for side in self._sides)
+        return self._tiling.join(left, right, "full" if unmatched else "inner")
 
     def _crowded_pairs(self) -> DataFrame:
-        """The pairs of distinct rows of the matched crowded keys."""
-        left, right = (
-            _counted(side.joined(self._crowds.matched, "semi"), side.count)
-            for side in (self._left, self._right)
-        )
-        return self._tiled_join(left, right)
+        """The weighted pairs of the crowded keys' distinct rows."""
+        left, right = (_counted(self._tiling.crowded_rows(side.rows, side.key), side.count) for side in self._sides)
+        return _weighted(self._tiling.join(left, right))
 
     def _crowded_cells(self, side: _Side, render: Render, keep: Sequence[str] = ()) -> DataFrame:
-        """How often each matched crowded key has each value of each column on one side."""
+        """How often each crowded key has each value of each column on one side."""
         cells = {column: self._rendered(side, column, render) for column in self.columns}
-        long = unpivot_cells(side.joined(self._crowds.matched, "semi"), [side.key, *keep], cells)
-        return _counted(long.withColumnRenamed("value", f"{side.name}_value"), side.count)
-
-    def _tiled_join(self, left: DataFrame, right: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """Join counted rows: each key's larger side is dealt out to tiles and its smaller side copied."""
-        on = ["key", "tile", *also_on]
-        n_tiles = F.least(F.ceil(F.col("n_results") / self._crowded_above), F.lit(4 * self._tasks))
-
-        def tiled(side: _Side, counted: DataFrame, is_larger: str) -> DataFrame:
-            own_tile = F.array(F.pmod(F.xxhash64(*counted.columns), n_tiles))
-            tiles = F.when(F.expr(is_larger), own_tile).otherwise(F.sequence(F.lit(0), n_tiles - 1))
-            placed = _Side(side.name, counted).joined(self._crowds.matched, "inner")
-            # A fixed number of partitions stops adaptive execution from merging tiles that will multiply.
-            return placed.select("key", F.explode(tiles).alias("tile"), *counted.columns).repartition(
-                self._tasks, *on
-            )
-
-        joined = tiled(self._left, left, "n_left >= n_right").join(
-            tiled(self._right, right, "n_left < n_right").hint("merge"), on
-        )
-        weighted = joined.withColumn("n_pairs", F.expr("left_count * right_count"))
-        return weighted.drop("key", "tile", "left_count", "right_count")
+        long = unpivot_cells(self._tiling.crowded_rows(side.rows, side.key), [side.key, *keep], cells, side.column)
+        return _counted(long.withColumnRenamed("value", side.value), side.count)
 
     def _crowded_outcomes(self, groups: Sequence[str]) -> DataFrame:
-        """Signed contributions of the matched crowded keys to :meth:`outcome_counts`.
+        """Signed contributions of the crowded keys to :meth:`outcome_counts`.
 
         Null counts alone give every outcome, if all non-null values are first taken to differ. Multiplying
         the two sides' counts of each value then moves the equal pairs to where they belong.
         """
-        on = ["key", "column_name"]
-        left = self._crowded_cells(self._left, canonical_text).withColumnRenamed("left_key", "key")
-        right = self._crowded_cells(self._right, canonical_text, groups).withColumnRenamed("right_key", "key")
+        left = self._crowded_cells(self._left, canonical_text)
+        right = self._crowded_cells(self._right, canonical_text, groups)
 
         def by_nullness(cells: DataFrame, side: _Side, keep: Sequence[str]) -> DataFrame:
-            stand_in = F.when(F.isnotnull(f"{side.name}_value"), side.name).alias(f"{side.name}_value")
-            return cells.groupBy(*on, *keep, stand_in).agg(F.sum(side.count).alias(side.count))
+            stand_in = F.when(F.isnotnull(side.value), side.name).alias(side.value)
+            return cells.groupBy(side.key, side.column, *keep, stand_in).agg(F.sum(side.count).alias(side.count))
 
         def contribution(pairs: DataFrame, outcome: Column, sign: int) -> DataFrame:
-            n_pairs = F.expr(f"{sign} * left_count * right_count")
-            return pairs.select(*groups, "column_name", outcome.alias("outcome"), n_pairs.alias("n_pairs"))
+            return pairs.withColumn("outcome", outcome).selectExpr(
+                *groups, "left_column AS column_name", "outcome", f"{sign} * left_count * right_count AS n_pairs"
+            )
 
-        coarse = by_nullness(left, self._left, []).join(by_nullness(right, self._right, groups), on)
-        equal = left.join(right, on).where("left_value = right_value")
+        same_cell = F.expr("left_key = right_key AND left_column = right_column")
+        coarse = by_nullness(left, self._left, []).join(by_nullness(right, self._right, groups), same_cell)
+        equal = left.join(right, same_cell & F.expr("left_value = right_value"))
         return union_all(
             [
                 contribution(coarse, outcome_of("left_value", "right_value"), 1),
@@ -290,4 +219,8 @@ def _is_none_of(outcome: Column, outcomes: Sequence[Outcome]) -> Column:
 
 
 def _counted(rows: DataFrame, count: str) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(count))
+
+
+def _weighted(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("n_pairs", F.expr("left_count * right_count")).drop("left_count", "right_count")

@@ -15,22 +15,24 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import column_text, comparable, quoted
 from tallyline.operators.frames import any_of, total, union_all, unpivot_cells
-from tallyline.sources.tables import literal_table
 
 _VALUE_PREFIX = "value_"
 
 
-def typed_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: ``keep``, ``column_name``, and a value column per type, of which one is in use.
+def typed_cells(rows: DataFrame, columns: Mapping[int, str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell of the numbered ``columns``: ``keep``, ``column_no``, and a value column per type.
 
-    Keeping each value in its own type spares rendering numbers and timestamps as text.
+    Only one value column is in use in a row. Such cells are much cheaper to group than names and texts.
     """
-    by_type: dict[str, dict[str, Column]] = defaultdict(dict)
-    for column in columns:
+    by_type: dict[str, dict[int, Column]] = defaultdict(dict)
+    for column_no, column in columns.items():
         data_type = rows.schema[column].dataType
         slot = _VALUE_PREFIX + hashlib.sha256(data_type.simpleString().encode()).hexdigest()[:12]
-        by_type[slot][column] = comparable(F.expr(quoted(column)), data_type)
-    parts = (unpivot_cells(rows, keep, cells).withColumnRenamed("value", slot) for slot, cells in by_type.items())
+        by_type[slot][column_no] = comparable(F.expr(quoted(column)), data_type)
+    parts = [
+        unpivot_cells(rows, keep, cells, label="column_no").withColumnRenamed("value", slot)
+        for slot, cells in by_type.items()
+    ]
     return union_all(parts, fill_missing=True)
 
 
@@ -39,18 +41,33 @@ def value_columns(cells: DataFrame) -> list[str]:
     return [column for column in cells.columns if column.startswith(_VALUE_PREFIX)]
 
 
-def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``table_name`` and ``column_name``: ``n_nulls``, ``n_distinct`` and non-null ``n_values``."""
-    cells = union_all(
-        (typed_cells(rows, rows.columns).withColumn("table_name", F.lit(name)) for name, rows in tables.items()),
-        fill_missing=True,
-    )
-    values = value_columns(cells)
-    has_value = any_of(map(F.isnotnull, values))
-    return _value_counts(tables, cells, values).groupBy("table_name", "column_name").agg(
-        total(F.when(~has_value, F.col("n"))).alias("n_nulls"),
-        F.count_if(has_value).alias("n_distinct"),
-        total(F.when(has_value, F.col("n"))).alias("n_values"),
+def has_value(cells: DataFrame) -> Column:
+    """Whether one of the :func:`typed_cells` is not null."""
+    return any_of(map(F.isnotnull, value_columns(cells)))
+
+
+def value_text(cells: DataFrame) -> Column:
+    """The canonical text of one of the :func:`typed_cells`."""
+    return F.coalesce(*[column_text(cells, column) for column in value_columns(cells)])
+
+
+def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, ``n``, per ``table_name``, ``column_name`` and value, the latter as in :func:`typed_cells`.
+
+    Every column also gets a row with ``n`` 0, which keeps it listed if its table is empty.
+    """
+    listed: list[tuple[str, str]] = []
+    parts = []
+    for name, rows in tables.items():
+        parts.append(typed_cells(rows, dict(enumerate(rows.columns, start=len(listed)))))
+        listed += [(name, column) for column in rows.columns]
+    cells = union_all(parts, fill_missing=True)
+
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
+    placeholders = cells.sparkSession.range(0, len(listed), 1, 1).selectExpr("int(id) AS column_no", "0L AS n")
+    table_names, column_names = (F.get(F.lit(list(names)), "column_no") for names in zip(*listed))
+    return counts.unionByName(placeholders, allowMissingColumns=True).select(
+        table_names.alias("table_name"), column_names.alias("column_name"), *value_columns(cells), "n"
     )
 
 
@@ -59,27 +76,18 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     A blank value is empty or only spaces. Ties for the top value go to the least text.
     """
-
-    def as_text(name: str, rows: DataFrame) -> DataFrame:
-        texts = {column: column_text(rows, column) for column in rows.columns}
-        return unpivot_cells(rows, [], texts).withColumn("table_name", F.lit(name))
-
-    cells = union_all(as_text(name, rows) for name, rows in tables.items())
-    value, n = F.col("value"), F.col("n")
-    return _value_counts(tables, cells, ["value"]).groupBy("table_name", "column_name").agg(
-        total(n).alias("n_rows"),
-        total(F.when(value.isNull(), n)).alias("n_nulls"),
-        total(F.when(F.trim(value) == "", n)).alias("n_blank"),
-        F.count(value).alias("n_distinct"),
-        F.max(F.length(value)).alias("max_length"),
-        F.min_by(value, F.when(value.isNotNull(), F.struct(-n, value))).alias("top_value"),
-        F.zeroifnull(F.max(F.when(value.isNotNull(), n))).alias("top_count"),
+    counts = value_counts(tables)
+    text, n = F.col("text"), F.col("n")
+    return (
+        counts.withColumn("text", value_text(counts))
+        .groupBy("table_name", "column_name")
+        .agg(
+            total(n).alias("n_rows"),
+            total(F.when(text.isNull(), n)).alias("n_nulls"),
+            total(F.when(F.trim(text) == "", n)).alias("n_blank"),
+            F.count(text).alias("n_distinct"),
+            F.max(F.length(text)).alias("max_length"),
+            F.min_by(text, F.when(text.isNotNull(), F.struct(-n, text))).alias("top_value"),
+            F.zeroifnull(F.max(F.when(text.isNotNull(), n))).alias("top_count"),
+        )
     )
-
-
-def _value_counts(tables: Mapping[str, DataFrame], cells: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The rows, ``n``, per table, column and value, plus a row of no weight that keeps empty columns listed."""
-    listed = [(name, column, 0) for name, rows in tables.items() for column in rows.columns]
-    placeholders = literal_table(cells.sparkSession, listed, "table_name string, column_name string, n bigint")
-    counts = cells.groupBy("table_name", "column_name", *values).agg(F.count("*").alias("n"))
-    return counts.unionByName(placeholders, allowMissingColumns=True)

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.text import quoted
-from tallyline.operators.frames import any_of, compute_once
-from tallyline.operators.pairing import CROWDED_ABOVE, Outcome, Pairing
+from tallyline.operators.frames import any_of
+from tallyline.operators.pairing import Outcome, Pairing
+from tallyline.operators.tiling import TILE_ROWS
 
 # The verdicts and result columns of a reconciliation, in the Portuguese that its readers' reports use.
 OK = "Ok"
@@ -73,20 +73,20 @@ class Reconciliation:
         sides: Sides,
         nulls_equal: bool = False,
         carry: Sequence[str] = (),
-        crowded_above: int = CROWDED_ABOVE,
+        tile_rows: int = TILE_ROWS,
     ) -> None:
-        self.pairing = Pairing(left, right, key, columns, carry, crowded_above)
+        self.pairing = Pairing(left, right, key, columns, carry, tile_rows)
         self.key = key
         self.columns = list(columns)
         self.sides = sides
         self._carry = list(carry)
         self.passing = [Outcome.EQUAL, Outcome.BOTH_NULL] if nulls_equal else [Outcome.EQUAL]
-        failures = {Outcome.LEFT_NULL: NULL_IN.format(sides.left), Outcome.RIGHT_NULL: NULL_IN.format(sides.right)}
-        self._verdicts = F.lit([OK if each in self.passing else failures.get(each, NOT_OK) for each in Outcome])
+        one_sided = {Outcome.LEFT_NULL: NULL_IN.format(sides.left), Outcome.RIGHT_NULL: NULL_IN.format(sides.right)}
+        self._failures = F.lit([None if each in self.passing else one_sided.get(each, NOT_OK) for each in Outcome])
 
     def verdict(self, outcome: Column) -> Column:
         """The verdict on a cell that has the given :class:`Outcome`."""
-        return F.get(self._verdicts, outcome)
+        return F.coalesce(F.get(self._failures, outcome), F.lit(OK))
 
     def table(self, unmatched: bool = True) -> DataFrame:
         """One row per pair and, with ``unmatched``, per row without a partner.
@@ -108,11 +108,12 @@ class Reconciliation:
         pattern = F.array(*[self.pairing.outcome(column) for column in self.columns])
         patterns = (
             self.pairing.weighted_pairs(unmatched)
-            .groupBy(self._key_verdict(), pattern.alias("pattern"))
+            .groupBy(self._key_verdict().alias("key_verdict"), pattern.alias("pattern"))
             .agg(F.sum("n_pairs").alias("n_pairs"))
         )
-        judged = self._with_errors(patterns, F.transform("pattern", self.verdict))
-        return judged.select(ERROR_LIST, OVERALL, ITEMIZED, "n_pairs")
+        prefixes = F.lit([error_message(column, "") for column in self.columns])
+        messages = F.zip_with(prefixes, "pattern", self._message)
+        return patterns.select(*self._row_verdicts(F.col("key_verdict"), messages), "n_pairs")
 
     def unexplained(self, allowances: Mapping[str, Callable[[Column, Column], Column]]) -> DataFrame:
         """The matched keys that still fail once known causes are set aside.
@@ -141,36 +142,37 @@ class Reconciliation:
         )
 
     def _key_verdict(self) -> Column:
-        verdict = self.sides.presence(
-            only_right=F.isnull("left_key") & F.isnotnull("right_key"),
-            only_left=F.isnull("right_key") & F.isnotnull("left_key"),
+        return self.sides.presence(
+            only_right=F.expr("left_key IS NULL AND right_key IS NOT NULL"),
+            only_left=F.expr("right_key IS NULL AND left_key IS NOT NULL"),
         )
-        return verdict.alias(VERDICT_OF.format(self.key))
+
+    def _message(self, prefix: Column, outcome: Column) -> Column:
+        """A cell's entry in the error list; null if it passes."""
+        return F.concat(prefix, F.get(self._failures, outcome))
 
     def _judge(self, pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
-        cells = []
+        key_verdict = self._key_verdict()
+        cells = [F.coalesce("left_key", "right_key").alias(self.key), key_verdict.alias(VERDICT_OF.format(self.key))]
+        messages = []
         for column in self.columns:
             left_name, right_name = self.sides.value_columns(column)
+            outcome = self.pairing.outcome(column)
             cells += [
                 self.pairing.left(column).alias(left_name),
                 self.pairing.right(column).alias(right_name),
-                self.verdict(self.pairing.outcome(column)).alias(VERDICT_OF.format(column)),
+                self.verdict(outcome).alias(VERDICT_OF.format(column)),
             ]
-        judged = pairs.select(F.coalesce("left_key", "right_key").alias(self.key), self._key_verdict(), *cells, *keep)
-        return self._with_errors(judged, F.array(*[quoted(VERDICT_OF.format(column)) for column in self.columns]))
+            messages.append(self._message(F.lit(error_message(column, "")), outcome))
+        return pairs.select(*cells, *keep, *self._row_verdicts(key_verdict, F.array(*messages)))
 
-    def _with_errors(self, rows: DataFrame, verdicts: Column) -> DataFrame:
-        key_verdict = F.col(quoted(VERDICT_OF.format(self.key)))
+    def _row_verdicts(self, key_verdict: Column, messages: Column) -> list[Column]:
+        """The error list, the overall verdict and the itemized verdict, from an array of each cell's message."""
         key_error = F.array(F.concat(F.lit(error_message(self.key, "")), key_verdict))
-        prefixes = F.lit([error_message(column, "") for column in self.columns])
-        cell_errors = F.zip_with(
-            prefixes, verdicts, lambda prefix, verdict: F.when(verdict != OK, F.concat(prefix, verdict))
-        )
-        errors = F.when(key_verdict != OK, key_error).otherwise(F.array_compact(cell_errors))
-        has_errors = F.array_size(ERROR_LIST) > 0
-        return compute_once(rows, ERROR_LIST, errors).withColumns(
-            {
-                OVERALL: F.when(has_errors, INCONSISTENT).otherwise(CONSISTENT),
-                ITEMIZED: F.when(has_errors, F.array_join(ERROR_LIST, ", ")).otherwise(OK),
-            }
-        )
+        errors = F.when(key_verdict != OK, key_error).otherwise(F.array_compact(messages))
+        has_errors = F.array_size(errors) > 0
+        return [
+            errors.alias(ERROR_LIST),
+            F.when(has_errors, INCONSISTENT).otherwise(CONSISTENT).alias(OVERALL),
+            F.when(has_errors, F.array_join(errors, ", ")).otherwise(OK).alias(ITEMIZED),
+        ]

@@ -62,7 +62,8 @@ def failure_lift_by_segment(reconciliation: Reconciliation, segments: Sequence[s
     A segment is one value, taken from the right copy, of one of the ``segments`` columns.
     """
     counts = reconciliation.pairing.outcome_counts(by=segments)
-    values = {field.name: canonical_text(F.col("by")[field.name], field.dataType) for field in counts.schema["by"].dataType}
+    fields = counts.schema["by"].dataType
+    values = {field.name: canonical_text(F.col("by")[field.name], field.dataType) for field in fields}
     cells = unpivot_cells(
         counts.withColumnRenamed("column_name", "failing_column"), ["failing_column", "outcome", "n_pairs"], values
     )
@@ -95,14 +96,27 @@ def cooccurring_errors(reconciliation: Reconciliation) -> DataFrame:
         .agg(F.sum("n_pairs").alias("n_both"))
     )
     alone = F.max(F.when(F.col("message_a") == F.col("message_b"), F.col("n_both")))
-    with_singles = together.withColumn("n_a", alone.over(Window.partitionBy("message_a"))).withColumns(
-        {"n_b": alone.over(Window.partitionBy("message_b")), "n_all": F.max("n_a").over(Window.partitionBy("message_b"))}
+    same_a, same_b = Window.partitionBy("message_a"), Window.partitionBy("message_b")
+    with_singles = together.withColumn("n_a", alone.over(same_a)).withColumns(
+        {"n_b": alone.over(same_b), "n_all": F.max("n_a").over(same_b)}
     )
     return with_singles.where("message_a NOT IN ('', message_b)").selectExpr(
         "message_a", "message_b", "n_a", "n_b", "n_both", "double(n_both) * n_all / (double(n_a) * n_b) AS lift"
     )
 
 
+def error_changes(before: Reconciliation, after: Reconciliation) -> DataFrame:
+    """Per ``error_message`` of either reconciliation, the rows that have it: ``rows_before`` and ``rows_after``."""
+    earlier = before.error_lists().withColumnRenamed("n_pairs", "rows_before")
+    later = after.error_lists().withColumnRenamed("n_pairs", "rows_after")
+    return (
+        earlier.unionByName(later, allowMissingColumns=True)
+        .withColumn("error_message", F.explode(ERROR_LIST))
+        .groupBy("error_message")
+        .agg(total("rows_before").alias("rows_before"), total("rows_after").alias("rows_after"))
+    )
+
+
 def fix_order(reconciliation: Reconciliation, max_lists_in_memory: int = MAX_LISTS_IN_MEMORY) -> DataFrame:
     """Order the error messages, each time taking the one whose fix makes the most rows consistent.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import comparable, quoted
@@ -45,7 +45,9 @@ def estimated_column_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     return both.select("column_name", "src_count", "tgt_count", "src_distinct", "tgt_distinct")
 
 
-def estimated_percentiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int], value_type: str) -> DataFrame:
+def estimated_percentiles(
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], value_type: str
+) -> DataFrame:
     """Per ``column_name`` and ``pct``: the exact non-null count ``n`` and a ``value`` of about that rank.
 
     The sketch works on doubles, which cannot hold every decimal or bigint. A second scan, without a
@@ -107,18 +109,17 @@ def hot_keys(keys: Mapping[str, DataFrame], min_share: float) -> DataFrame:
     A frequent-items sketch is off by less than an eighth of that share, whatever the row order. So every
     value that reaches the share is listed, and none below half of it.
     """
-    n_listed, n_tracked = math.ceil(2 / min_share), math.ceil(32 / min_share)
+    n_listed, n_tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(32 / min_share))
+    key = F.col("key")
+
+    def merge(sketch: Column) -> Column:
+        return F.call_function("approx_top_k_combine", sketch, n_tracked)
 
     def summarize(name: str, column: DataFrame) -> DataFrame:
-        key, tracked = F.col("key"), F.lit(n_tracked)
-        sketches = {name: (key, F.call_function("approx_top_k_accumulate", key, tracked))}
-        merged = _sketch(
-            column.toDF("key").dropna(), sketches, lambda sketch: F.call_function("approx_top_k_combine", sketch, tracked)
-        )
-        top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n_listed))
-        return merged.select("column_name", F.inline(top), "n").toDF(
-            "table_name", "key_value", "estimated_rows", "table_rows"
-        )
+        sketches = {name: (key, F.call_function("approx_top_k_accumulate", key, n_tracked))}
+        top = F.call_function("approx_top_k_estimate", F.col("sketch"), n_listed)
+        found = _sketch(column.toDF("key").dropna(), sketches, merge).select("column_name", F.inline(top), "n")
+        return found.toDF("table_name", "key_value", "estimated_rows", "table_rows")
 
     listed = union_all(summarize(name, column) for name, column in keys.items())
     return listed.where(F.col("estimated_rows") >= 0.75 * min_share * F.col("table_rows"))

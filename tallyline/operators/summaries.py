@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.frames import total
 from tallyline.operators.reconcile import (
     ERROR_LIST,
     INCONSISTENT,
@@ -29,6 +30,11 @@ def rows_with_error(validation: DataFrame, column: str, verdict: str) -> DataFra
     return validation.where(F.array_contains(ERROR_LIST, error_message(column, verdict)))
 
 
+def rows_and_keys(validation: DataFrame, key: str) -> DataFrame:
+    """One row with the number of rows, ``qtd_linhas``, and of distinct keys. Repeated keys widen the gap."""
+    return _count(validation, key).agg(total("qtd").alias("qtd_linhas"), F.count(key).alias(f"qtd_{key}"))
+
+
 def verdict_counts(validation: DataFrame) -> DataFrame:
     """The number of rows, ``qtd``, per overall verdict, consistent first."""
     return _count(validation, OVERALL).orderBy(OVERALL)

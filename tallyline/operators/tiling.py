@@ -1,0 +1,123 @@
+"""An inner or full outer equi-join in which any key may hold a large share of either side.
+
+Adaptive execution does not split a skewed full outer join, and it cannot see that a small input will multiply.
+So the few *hot* keys are found first, and each is spread over *tiles*: the rows of its larger side are dealt out
+to the tiles, and those of its smaller side are copied to all of them. Other keys have one tile and go through the
+same join. Which keys count as hot only affects speed, never the result.
+
+The two sides have their keys in the columns ``left_key`` and ``right_key``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyline.session import task_count
+from tallyline.sources.scratch import checkpoint
+
+# The number of result rows that a tile aims for. A key that gives more is hot.
+TILE_ROWS = 10_000
+# At most this many of the heaviest keys are broadcast. Any others are joined in one tile each.
+MAX_HOT_KEYS = 10_000
+# A hot key is also *crowded* if even its smaller side has more rows than this.
+CROWDED_ABOVE = 8
+
+# Keys are counted exactly only if they show _SUSPECT_FROM times in a sample of _SAMPLED_PER_TILE rows per tile.
+_SUSPECT_FROM = 10
+_SAMPLED_PER_TILE = 100
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """How the keys of two sides are spread over tiles. ``hot_keys`` is None if no key needs more than one."""
+
+    hot_keys: DataFrame | None = None
+    has_crowds: bool = False
+    n_tasks: int = 1
+
+    @classmethod
+    def of(cls, left: DataFrame, right: DataFrame, tile_rows: int = TILE_ROWS) -> Tiling:
+        """Find the hot keys. This reads only the key columns: once if there are no suspects, else twice."""
+        keys = left.selectExpr("left_key AS key", "true AS is_left").union(right.selectExpr("right_key", "false"))
+        if _is_collated(keys.schema["key"].dataType) or not (suspects := _frequent_hashes(keys, tile_rows)):
+            return cls()
+
+        n_tasks = task_count(left.sparkSession)
+        n_results = F.expr("if(is_matched, double(n_left) * n_right, n_left + n_right)")
+        hot_keys = checkpoint(
+            keys.where(F.xxhash64("key").isin(suspects))
+            .groupBy("key")
+            .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+            .withColumn("is_matched", F.expr("key IS NOT NULL AND n_left > 0 AND n_right > 0"))
+            .where(n_results > tile_rows)
+            .select(
+                F.col("key").alias("hot_key"),
+                F.least(F.ceil(n_results / tile_rows), F.lit(n_tasks)).alias("n_tiles"),
+                F.when(F.col("is_matched"), F.expr("if(n_left < n_right, 'left', 'right')")).alias("copied_side"),
+                (F.col("is_matched") & (F.least("n_left", "n_right") > CROWDED_ABOVE)).alias("is_crowded"),
+            )
+        )
+        are_crowded = [row.is_crowded for row in hot_keys.select("is_crowded").collect()]
+        return cls(hot_keys, any(are_crowded), n_tasks) if are_crowded else cls()
+
+    def crowded_rows(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows of the crowded keys. They multiply, so they are worth condensing before they are joined."""
+        return self._match_crowds(rows, key, "left_semi") if self.has_crowds else rows.limit(0)
+
+    def uncrowded_rows(self, rows: DataFrame, key: str) -> DataFrame:
+        """All other rows."""
+        return self._match_crowds(rows, key, "left_anti") if self.has_crowds else rows
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+        """Join the sides, or frames with some of their keys, by key and by each ``<side>_<name>`` of ``also_on``."""
+        on = ["key", *also_on]
+        if self.hot_keys is None:
+            return left.join(right, _equal(on), how)
+        joined = self._tiled(left, "left").join(self._tiled(right, "right"), _equal([*on, "tile"]), how)
+        # A copy that finds its tile empty has partners in other tiles, so it is not an unmatched row.
+        is_spare = F.expr("(left_is_copy AND right_tile IS NULL) OR (right_is_copy AND left_tile IS NULL)")
+        return joined.where(~is_spare.eqNullSafe(True)).drop("left_tile", "right_tile", "left_is_copy", "right_is_copy")
+
+    def _match_crowds(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.hot_keys.where("is_crowded")), F.col(key) == F.col("hot_key"), how)
+
+    def _tiled(self, rows: DataFrame, side: str) -> DataFrame:
+        """Add ``<side>_tile`` and ``<side>_is_copy``, and send each row to the partition with its tile's number.
+
+        A key's tiles follow each other from a place that its hash decides. A row is dealt by its content and its
+        partition, not by its position or by chance, so a task that is run again deals it to the same tile.
+        """
+        # The sides' keys may differ in type, and equal numbers of different types do not hash alike.
+        key = F.col(f"{side}_key").cast(self.hot_keys.schema["hot_key"].dataType)
+        all_tiles = F.when(F.col("copied_side") == side, F.sequence(F.lit(0), F.col("n_tiles") - 1))
+        dealt = F.pmod(F.hash(rows["*"]).cast("bigint") + F.spark_partition_id(), "n_tiles")
+        offset = F.when(F.isnull("n_tiles"), 0).otherwise(F.coalesce("copy_no", dealt))
+        tile = F.pmod(F.hash(key) + offset, F.lit(self.n_tasks)).cast("int").alias(f"{side}_tile")
+        return (
+            rows.join(F.broadcast(self.hot_keys), F.equal_null(key, "hot_key"), "left")
+            .withColumn("copy_no", F.explode_outer(all_tiles))
+            .select(rows["*"], tile, F.isnotnull("copy_no").alias(f"{side}_is_copy"))
+            .repartitionById(self.n_tasks, F.col(f"{side}_tile"))
+            .hint("merge")
+        )
+
+
+def _equal(names: Sequence[str]) -> list[Column]:
+    return [F.expr(f"left_{name} = right_{name}") for name in names]
+
+
+def _is_collated(key_type: T.DataType) -> bool:
+    """Whether texts can be equal without hashing alike, which would send partners to different tiles."""
+    return " collate " in key_type.simpleString()
+
+
+def _frequent_hashes(keys: DataFrame, tile_rows: int) -> list[int]:
+    sample = keys.sample(min(1.0, _SAMPLED_PER_TILE / tile_rows), seed=0)
+    counts = sample.groupBy(F.xxhash64("key").alias("key_hash")).count()
+    frequent = counts.where(F.col("count") >= min(_SUSPECT_FROM, tile_rows)).orderBy(F.desc("count"))
+    return [row.key_hash for row in frequent.limit(MAX_HOT_KEYS).collect()]

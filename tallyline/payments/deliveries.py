@@ -34,7 +34,9 @@ def daily_backlog(ledger: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     return _per_day(ledger, zone, arrivals, loads).withColumns(pending).drop("lines_accepted")
 
 
-def volume_alerts(judged_files: DataFrame, zone: str = TIME_ZONE, weeks: int = 4, short_below: float = 0.5) -> DataFrame:
+def volume_alerts(
+    judged_files: DataFrame, zone: str = TIME_ZONE, weeks: int = 4, short_below: float = 0.5
+) -> DataFrame:
     """Per local date: the accepted lines, their median on that weekday in earlier ``weeks``, and an ``alert``."""
     accepted = judged_files.where("intake = 'accepted'").select(
         local_date(F.col("arrived_at"), zone).alias("local_date"), F.lit(1).alias("n_files"), "n_lines"
@@ -69,7 +71,8 @@ def redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     sums = {f"sum_{seed}": F.sum(content_hash(PAYMENT_FIELDS, seed).cast("decimal(20,0)")) for seed in (1, 2)}
     fingerprint = ["n_lines", *sums]
-    printed = materialize(lines.groupBy("file_id").agg(F.count("*").alias("n_lines"), *named(sums)).join(files, "file_id"))
+    per_file = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"), *named(sums))
+    printed = materialize(per_file.join(files, "file_id"))
     originals = printed.groupBy(*fingerprint).agg(
         F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("original_file_id"), F.count("*").alias("n_files")
     )
@@ -94,6 +97,6 @@ def redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
 def _per_day(files: DataFrame, zone: str, *events: DataFrame) -> DataFrame:
     """The events' figures summed for every ``local_date`` from the first arrival to the last."""
     arrival = local_date(F.col("arrived_at"), zone)
-    days = files.agg(F.sequence(F.min(arrival), F.max(arrival)).alias("days")).select(F.explode("days").alias("local_date"))
+    days = files.select(F.explode(F.sequence(F.min(arrival), F.max(arrival))).alias("local_date"))
     stacked = union_all([days, *events], fill_missing=True)
     return stacked.groupBy("local_date").agg(*[total(figure).alias(figure) for figure in stacked.columns[1:]])

@@ -6,12 +6,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.frames import total
+from tallyline.operators.frames import named, total
 from tallyline.operators.joins import lookup
 from tallyline.sources.scratch import materialize
 
@@ -62,9 +63,8 @@ def judge_files(files: DataFrame, lines: DataFrame, file_name: str = FILE_NAME)
     A file with another name is ``ignored``. One malformed line gets the whole file ``quarantined``. Any other
     file is ``accepted``, also an empty one.
     """
-    per_file = with_problems(lines).groupBy("file_id").agg(
-        F.count("*").alias("n_lines"), F.count("problem").alias("n_malformed"), money_total(_typed_amount()).alias("sum")
-    )
+    figures = {"n_lines": F.count("*"), "n_malformed": F.count("problem"), "sum": money_total(_typed_amount())}
+    per_file = with_problems(lines).groupBy("file_id").agg(*named(figures))
     intake = (
         F.when(F.col("file_name") != file_name, "ignored")
         .when(F.col("n_malformed") > 0, "quarantined")
@@ -81,9 +81,9 @@ def judge_files(files: DataFrame, lines: DataFrame, file_name: str = FILE_NAME)
     )
 
 
-def lines_of(judged_files: DataFrame, lines: DataFrame, *intakes: str) -> DataFrame:
-    """The lines of the stored ``judged_files`` with one of the intakes, each with its file's intake and arrival."""
-    wanted = judged_files.where(F.col("intake").isin(*intakes)).select("file_id", "intake", "arrived_at")
+def lines_of(judged_files: DataFrame, lines: DataFrame, intake: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The lines of the stored ``judged_files`` with one intake, each with its file's arrival and ``keep`` columns."""
+    wanted = judged_files.where(F.col("intake") == intake).select("file_id", "arrived_at", *keep)
     return lookup(lines, wanted, ["file_id"])
 
 
@@ -102,7 +102,7 @@ class Feed:
 
     def accepted_lines(self) -> DataFrame:
         """The typed lines of the accepted files, with ``arrived_at``."""
-        return typed(lines_of(self.judged_files, self.lines, "accepted")).drop("intake")
+        return typed(lines_of(self.judged_files, self.lines, "accepted"))
 
 
 def _typed_amount() -> Column:

@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import local_date
+from tallyline.operators.joins import lookup
 from tallyline.operators.latest import earliest_per_key, latest_per_key
+from tallyline.operators.ordered import scan_groups
 from tallyline.operators.reconcile import ITEMIZED, VERDICT_OF, Reconciliation, Sides
-from tallyline.payments.feed import LINE_ORDER, PAYMENT_FIELDS, TIME_ZONE, Feed, lines_of, money_total, typed, with_problems
+from tallyline.payments.feed import (
+    LINE_ORDER,
+    PAYMENT_FIELDS,
+    TIME_ZONE,
+    Feed,
+    lines_of,
+    money_total,
+    typed,
+    with_problems,
+)
 from tallyline.payments.gate import Gate
 from tallyline.sources.scratch import materialize
 
@@ -18,21 +29,23 @@ RESEND_SIDES = Sides("FEED", "DB")
 def check_resent_payments(lines: DataFrame, booked: DataFrame) -> DataFrame:
     """Per sound line whose payment is already booked, the verdict on each field that a merge would overwrite."""
     key, *fields = PAYMENT_FIELDS
-    sound = typed(with_problems(lines).where("problem IS NULL"))
-    reconciliation = Reconciliation(sound, booked, key, fields, RESEND_SIDES, nulls_equal=True, carry=["line_id"])
+    # Malformed lines are dropped last, so that the search for hot keys need not parse any.
+    judged, carry = typed(with_problems(lines)), ["line_id", "problem"]
+    reconciliation = Reconciliation(judged, booked, key, fields, RESEND_SIDES, nulls_equal=True, carry=carry)
     verdicts = [VERDICT_OF.format(field) for field in fields]
-    return reconciliation.table(unmatched=False).select("line_id", key, *verdicts, ITEMIZED)
+    return reconciliation.table(unmatched=False).where("problem IS NULL").select("line_id", key, *verdicts, ITEMIZED)
 
 
 def unrecovered(feed: Feed, booked: DataFrame) -> DataFrame:
     """The payments that are known only from quarantined files, each with its last quarantined line."""
     lines = feed.lines.where("payment_id IS NOT NULL")
     quarantined = with_problems(lines_of(feed.judged_files, lines, "quarantined"))
+    versions = quarantined.select("payment_id", "customer_id", F.isnull("problem").alias("line_is_sound"), *LINE_ORDER)
     known = lines_of(feed.judged_files, lines, "accepted").select("payment_id").union(booked.select("payment_id"))
     return (
-        latest_per_key(quarantined.select("payment_id", "customer_id", "problem", *LINE_ORDER), ["payment_id"], LINE_ORDER)
+        latest_per_key(versions, ["payment_id"], LINE_ORDER)
         .join(known.distinct(), "payment_id", "left_anti")
-        .select("payment_id", "file_id", "line_id", "customer_id", F.isnull("problem").alias("line_is_sound"))
+        .select("payment_id", "file_id", "line_id", "customer_id", "line_is_sound")
     )
 
 
@@ -49,10 +62,29 @@ def lateness(feed: Feed, zone: str = TIME_ZONE) -> DataFrame:
 
 def payments_after_loads(feed: Feed, booked: DataFrame, gate: Gate = Gate()) -> DataFrame:
     """The table that merging every released file into ``booked`` gives, computed without running the loads."""
-    released = materialize(gate.release_on_arrival(feed.judged_files.where("intake = 'accepted'")))
-    lines = typed(lines_of(released, feed.lines, "accepted")).where("payment_id IS NOT NULL").drop("intake")
-    versions = lines.unionByName(booked, allowMissingColumns=True)
-    return latest_per_key(versions, ["payment_id"], LINE_ORDER).select(*PAYMENT_FIELDS, "file_id")
+    return latest_per_key(_versions(feed, booked, gate), ["payment_id"], LINE_ORDER).select(*PAYMENT_FIELDS, "file_id")
+
+
+def revisions(feed: Feed, booked: DataFrame, gate: Gate = Gate()) -> DataFrame:
+    """Every loaded line of a payment that was booked or loaded before, compared with that previous version.
+
+    These are the lines that an inserting load books twice, and what a merging load overwrites. ``changed_fields``
+    is empty for a mere repeat, and ``amount_change`` takes a null amount as 0.
+    """
+    key, *fields = PAYMENT_FIELDS
+    versions = _versions(feed, booked, gate)
+    repeated = materialize(versions.groupBy(key).count().where("count > 1").select(key))
+    ordered = lookup(versions, repeated, [key], "left_semi").withColumn("place", F.struct(*LINE_ORDER))
+    paired = scan_groups(materialize(ordered), [key], "place", previous={"before": F.struct("file_id", *fields)})
+    changed = [F.when(~F.equal_null(field, f"before.{field}"), field) for field in fields]
+    return paired.where("before IS NOT NULL").select(
+        "line_id",
+        "file_id",
+        key,
+        F.col("before.file_id").alias("previous_file_id"),
+        F.concat_ws(",", *changed).alias("changed_fields"),
+        (F.zeroifnull("amount") - F.zeroifnull("before.amount")).cast("decimal(19,2)").alias("amount_change"),
+    )
 
 
 def customer_positions(payments: DataFrame, users: DataFrame) -> DataFrame:
@@ -74,3 +106,10 @@ def customer_positions(payments: DataFrame, users: DataFrame) -> DataFrame:
         "last.amount AS last_amount",
         "is_known IS NOT NULL AS is_known_user",
     )
+
+
+def _versions(feed: Feed, booked: DataFrame, gate: Gate) -> DataFrame:
+    """The booked payments, which have no file and so sort first, and the released lines that have a payment id."""
+    released = materialize(gate.release_on_arrival(feed.judged_files.where("intake = 'accepted'")))
+    lines = typed(lines_of(released, feed.lines, "accepted")).where("payment_id IS NOT NULL")
+    return lines.unionByName(booked, allowMissingColumns=True)

@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 _MAX_ALERTS = 100
 _FILE = "file_id bigint, file_name string, arrived_at timestamp_ntz, n_lines bigint, total_amount decimal(38,2)"
 _LINE = f"line_id bigint, file_id bigint, {PAYMENT_SCHEMA}"
+# A line with all that decides whether it corrects another.
+VERSION_SCHEMA = f"{_LINE}, arrived_at timestamp_ntz"
 _QUARANTINED_LINE = (
     "line_id bigint, file_id bigint, payment_id bigint, customer_id bigint, amount string, paid_at string, "
     "problem string, unreadable_text string"
@@ -57,9 +59,9 @@ class MergedPayments:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"{_LINE}, arrived_at timestamp_ntz"
-        self._table = UpsertTable(spark, storage.join(folder, "merged_payments"), schema, ["payment_id"], LINE_ORDER)
-        self.keyless_lines = BatchTable(spark, storage.join(folder, "keyless_lines"), schema)
+        path = storage.join(folder, "merged_payments")
+        self._table = UpsertTable(spark, path, VERSION_SCHEMA, ["payment_id"], LINE_ORDER)
+        self.keyless_lines = BatchTable(spark, storage.join(folder, "keyless_lines"), VERSION_SCHEMA)
 
     def start_from(self, booked: DataFrame) -> None:
         """Copy in the payments that were booked before the feed began, unless the table exists already."""
@@ -93,7 +95,7 @@ class PaymentStore:
         self._file_name = file_name
         self.received = self._table("received", f"{_FILE}, intake string, n_malformed bigint, staged_in bigint")
         self.quarantine = self._table("quarantine", _QUARANTINED_LINE)
-        self.backlog = self._table("backlog", f"{_LINE}, arrived_at timestamp_ntz, arrival_date date")
+        self.backlog = self._table("backlog", f"{VERSION_SCHEMA}, arrival_date date")
         self.archive = self._table("archive", f"{_FILE}, loaded_at timestamp_ntz")
 
     def stage(self, batch: int, files: DataFrame, lines: DataFrame) -> None:
@@ -104,10 +106,10 @@ class PaymentStore:
         if all(batch in table.batches() for table in (self.received, self.quarantine, self.backlog)):
             return
         judged = self.receive(batch, files, lines)
-        accepted = feed.typed(feed.lines_of(judged, lines, "accepted"))
-        arrival_date = local_date(F.col("arrived_at"), self.gate.zone)
+        dated = judged.withColumn("arrival_date", local_date(F.col("arrived_at"), self.gate.zone))
+        accepted = feed.lines_of(dated, lines, "accepted", keep=["arrival_date"])
         writes = {
-            "backlog": partial(self.backlog.write, batch, accepted.withColumn("arrival_date", arrival_date)),
+            "backlog": partial(self.backlog.write, batch, feed.typed(accepted)),
             "quarantine": partial(self.set_aside, batch, judged, lines),
         }
         run_together(self.spark, writes)

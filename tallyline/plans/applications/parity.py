@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.applications.copies import ATTRIBUTES, CONTINUOUS, KEY, MEASURES, SIDES
+from tallyline.applications.copies import ATTRIBUTES, CONTINUOUS, KEY, MEASURES, RELIABLE_ATTRIBUTES, SIDES
 from tallyline.functions.codes import EXACT_NUMBER
-from tallyline.operators import compare, distributions, sketches
+from tallyline.operators import checksums, compare, distributions, sketches
 from tallyline.operators.compare import KeyedTable
 from tallyline.plans.inputs import GCP_TABLE, LOCAL_TABLE, load_copies
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 SAMPLED_SHARE = 0.1
+RANGE_WIDTH = 100
 
 
 def compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,13 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return SIDES.label(distributions.totals_and_ranges(*load_copies(spark, data_dir).normalized(), MEASURES))
 
 
+def id_range_checksums(spark: SparkSession, data_dir: str, width: int = RANGE_WIDTH) -> DataFrame:
+    """The ranges of ids and the attributes, known faults apart, in which the copies' own checksums differ."""
+    copies = load_copies(spark, data_dir).normalized()
+    sums = (checksums.range_checksums(copy, KEY, RELIABLE_ATTRIBUTES, width) for copy in copies)
+    return SIDES.label(checksums.differing_ranges(*sums, RELIABLE_ATTRIBUTES))
+
+
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the copies' distributions of each normalized attribute lie."""
     categorical = [attribute for attribute in ATTRIBUTES if attribute not in CONTINUOUS]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.applications import jobs
+from tallyline.applications import jobs, repair
 from tallyline.applications.copies import ATTRIBUTES, EXPORT_SEPARATORS, GCP_RULES, KEY, LOCAL_RULES, SIDES, Copies
 from tallyline.operators import keys, summaries
 from tallyline.operators.frames import union_all
@@ -13,7 +13,7 @@ from tallyline.operators.normalize import normalize
 from tallyline.operators.reconcile import NULL_IN
 from tallyline.plans.inputs import GCP_TABLE, LOCAL_TABLE, load_copies
 from tallyline.sources import storage
-from tallyline.sources.scratch import scratch_folder
+from tallyline.sources.scratch import materialize, scratch_folder
 from tallyline.sources.tables import Layer, load_table, spread_if_small, table_path
 from tallyline.streaming.reconciliation import LiveReconciliation
 from tallyline.streaming.runner import stream_table
@@ -68,7 +68,8 @@ def verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of inconsistent rows per combination of errors, largest first."""
-    return summaries.scenario_counts(summaries.inconsistent_rows(load_copies(spark, data_dir).reconcile().error_lists()))
+    error_lists = load_copies(spark, data_dir).reconcile().error_lists()
+    return summaries.scenario_counts(summaries.inconsistent_rows(error_lists))
 
 
 def drilldown_work_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,12 @@ def repair_gcp_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_repaired_copy(load_copies(spark, data_dir), _output(spark))
 
 
+def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the repair would achieve: the rows with each error before and after it, greatest gain first."""
+    copies = load_copies(spark, data_dir)
+    return repair.errors_before_and_after(copies, materialize(repair.repaired_copy(copies)))
+
+
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the copies as two streams until both have caught up, and return each id's status."""
     streams = Copies(*(stream_table(spark, table_path(data_dir, name)) for name in (GCP_TABLE, LOCAL_TABLE)))

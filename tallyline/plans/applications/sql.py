@@ -59,13 +59,15 @@ def _text(value: str) -> str:
 _VALIDATION = f"""
 judged AS (
     SELECT coalesce(g.id, l.id) AS id,
-           if((g.id IS NULL) = (l.id IS NULL), 'Ok', if(g.id IS NULL, 'Ausente no GCP', 'Ausente no LCL')) AS verifica_id,
+           if((g.id IS NULL) = (l.id IS NULL), 'Ok',
+              if(g.id IS NULL, 'Ausente no GCP', 'Ausente no LCL')) AS verifica_id,
            {_each(f"g.@ AS @_gcp, l.@ AS @_lcl, {_verdict('g.@', 'l.@')} AS verifica_@")}
     FROM gcp g FULL JOIN lcl l ON g.id = l.id
 ),
 validation AS (
     SELECT *,
-           list_filter(if(verifica_id = 'Ok', [{_each("'verifica_@: ' || verifica_@")}], ['verifica_id: ' || verifica_id]),
+           list_filter(if(verifica_id = 'Ok', [{_each("'verifica_@: ' || verifica_@")}],
+                          ['verifica_id: ' || verifica_id]),
                        lambda message: message NOT LIKE '%: Ok') AS lista_erros,
            if(lista_erros = [], '1 - Não contém inconsistências', {_INCONSISTENT}) AS validacao_geral,
            if(lista_erros = [], 'Ok', array_to_string(lista_erros, ', ')) AS validacao_faseada
@@ -97,18 +99,23 @@ def _parsed_lines() -> str:
         for text, _, kind in fields
         if kind in forms
     )
-    values = ", ".join(f"if(problem IS NULL, TRY_CAST({text} AS {kind}), NULL) AS {name}" for text, name, kind in fields)
+    values = ", ".join(
+        f"if(problem IS NULL, TRY_CAST({text} AS {kind}), NULL) AS {name}" for text, name, kind in fields
+    )
     return rf"""
 tokenized AS (
-    SELECT *, if(side = 'gcp', ',', ';') AS mark, replace('("(?:[^"]|"")*"(?:[^"#][^#]*)?|[^"#][^#]*|)#', '#', mark) AS field,
+    SELECT *, if(side = 'gcp', ',', ';') AS mark,
+           replace('("(?:[^"]|"")*"(?:[^"#][^#]*)?|[^"#][^#]*|)#', '#', mark) AS field,
            regexp_full_match(line_text || mark, '(?:' || field || ')*') AS is_closed,
            list_transform(regexp_extract_all(line_text || mark, field, 1), lambda token: nullif(
-               if(token LIKE '"%', replace(regexp_replace(token, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), token), '')) AS texts
+               if(token LIKE '"%', replace(regexp_replace(token, '^"((?:[^"]|"")*)"', '\1'), '""', '"'),
+                  token), '')) AS texts
     FROM application_csv_lines WHERE side IN ('gcp', 'lcl') AND line_text <> ''
 ),
 parsed AS (
     SELECT line_id, side,
-           CASE WHEN len(texts) <> 18 OR NOT is_closed THEN 'field_count' WHEN {bad_numbers} THEN 'bad_number' END AS problem,
+           CASE WHEN len(texts) <> 18 OR NOT is_closed THEN 'field_count'
+                WHEN {bad_numbers} THEN 'bad_number' END AS problem,
            {values}
     FROM tokenized WHERE NOT regexp_matches(line_text || mark, '(?i)^(id|"id")' || mark)
 )"""
@@ -130,7 +137,9 @@ RECONCILE_APPLICATIONS = f"WITH {_RECONCILED} FROM validation"
 
 INCONSISTENT_APPLICATIONS = f"WITH {_RECONCILED} FROM validation WHERE lista_erros <> []"
 
-ROWS_VS_DISTINCT_KEYS = f"WITH {_RECONCILED} SELECT count(*) AS qtd_linhas, count(DISTINCT id) AS qtd_id FROM validation"
+ROWS_VS_DISTINCT_KEYS = f"""
+WITH {_RECONCILED} SELECT count(*) AS qtd_linhas, count(DISTINCT id) AS qtd_id FROM validation
+"""
 
 VERDICT_SUMMARY = f"WITH {_RECONCILED} SELECT validacao_geral, count(*) AS qtd FROM validation GROUP BY 1"
 
@@ -164,16 +173,30 @@ FROM g LEFT JOIN l ON g.id = l.id
 UNION ALL SELECT * EXCLUDE (updated_at), 'inserted' FROM l ANTI JOIN g USING (id)
 """
 
+_ROWS_PER_MESSAGE = """
+SELECT error_message, count(*) AS n FROM (SELECT unnest(lista_erros) AS error_message FROM validation) GROUP BY 1
+"""
+
+REPAIR_EFFECT = f"""
+WITH before AS (WITH {_RECONCILED} {_ROWS_PER_MESSAGE}),
+after AS (WITH gcp AS ({REPAIR_GCP_COPY}), lcl AS ({NORMALIZE_LOCAL_SOURCE}), {_VALIDATION} {_ROWS_PER_MESSAGE})
+SELECT error_message, coalesce(before.n, 0) AS rows_before, coalesce(after.n, 0) AS rows_after
+FROM before FULL JOIN after USING (error_message)
+"""
+
 STREAM_RECONCILE = f"""
 WITH {_RECONCILED},
-counts AS (SELECT id, count(*) FILTER (is_gcp) AS n_gcp, count(*) FILTER (NOT is_gcp) AS n_lcl FROM {_STORED_ROWS} GROUP BY id)
+counts AS (
+    SELECT id, count(*) FILTER (is_gcp) AS n_gcp, count(*) FILTER (NOT is_gcp) AS n_lcl FROM {_STORED_ROWS} GROUP BY id
+)
 SELECT id, verifica_id, n_gcp, n_lcl, count(*) FILTER (lista_erros <> []) AS n_inconsistent
 FROM validation JOIN counts USING (id) GROUP BY ALL
 """
 
 VERDICT_MATRIX = f"WITH {_RECONCILED} FROM " + _stacked(
     """SELECT '@' AS column_name, count(*) FILTER (verifica_@ = 'Ok') AS n_ok,
-       count(*) FILTER (verifica_@ = 'Null no GCP') AS n_null_gcp, count(*) FILTER (verifica_@ = 'Null no LCL') AS n_null_lcl,
+       count(*) FILTER (verifica_@ = 'Null no GCP') AS n_null_gcp,
+       count(*) FILTER (verifica_@ = 'Null no LCL') AS n_null_lcl,
        count(*) FILTER (@_gcp IS NULL AND @_lcl IS NULL) AS n_both_null, count(*) FILTER (@_gcp <> @_lcl) AS n_different
        FROM matched"""
 )
@@ -181,7 +204,8 @@ VERDICT_MATRIX = f"WITH {_RECONCILED} FROM " + _stacked(
 TOP_MISMATCH_PAIRS = f"""
 WITH {_RECONCILED}
 SELECT column_name,
-       (row_number() OVER (PARTITION BY column_name ORDER BY qtd DESC, gcp_value NULLS FIRST, lcl_value NULLS FIRST))::INT
+       (row_number() OVER (PARTITION BY column_name
+                           ORDER BY qtd DESC, gcp_value NULLS FIRST, lcl_value NULLS FIRST))::INT
            AS place,
        verdict, gcp_value, lcl_value, qtd
 FROM (SELECT column_name, verdict, gcp_value, lcl_value, count(*) AS qtd FROM {_MATCHED_CELLS} GROUP BY ALL)
@@ -221,7 +245,8 @@ FROM segments JOIN overall USING (column_name) GROUP BY 1, 2, 3 HAVING n_failed
 ERROR_COOCCURRENCE = f"""
 WITH {_RECONCILED},
 errors AS MATERIALIZED (
-    SELECT pair_no, unnest(lista_erros) AS message FROM (SELECT row_number() OVER () AS pair_no, lista_erros FROM matched)
+    SELECT pair_no, unnest(lista_erros) AS message
+    FROM (SELECT row_number() OVER () AS pair_no, lista_erros FROM matched)
 ),
 counted AS (SELECT *, count(*) OVER (PARTITION BY message) AS n FROM errors)
 SELECT a.message AS message_a, b.message AS message_b, a.n AS n_a, b.n AS n_b, count(*) AS n_both,
@@ -229,8 +254,10 @@ SELECT a.message AS message_a, b.message AS message_b, a.n AS n_a, b.n AS n_b, c
 FROM counted a JOIN counted b ON a.pair_no = b.pair_no AND a.message < b.message GROUP BY 1, 2, 3, 4
 """
 
+_NUMBERS = _stacked(f"SELECT '@' AS column_name, g.@::DOUBLE AS g, l.@::DOUBLE AS l FROM {_STORED_PAIRS}", MEASURES)
+
 SCALE_FACTOR_DISCOVERY = f"""
-WITH numbers AS {_stacked(f"SELECT '@' AS column_name, g.@::DOUBLE AS g, l.@::DOUBLE AS l FROM {_STORED_PAIRS}", MEASURES)},
+WITH numbers AS {_NUMBERS},
 factors AS (SELECT unnest([1, -1]) AS factor_sign, power::INT AS factor_power FROM range(-6, 7) powers(power))
 SELECT column_name, factor_sign, factor_power, count(*) AS n_pairs,
        count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS pair_share
@@ -238,11 +265,13 @@ FROM numbers LEFT JOIN factors ON abs(g - factor_sign * pow(10, factor_power) *
 WHERE isfinite(g) AND isfinite(l) AND g <> 0 AND l <> 0 GROUP BY 1, 2, 3
 """
 
-VALUE_MAPPING_DISCOVERY = f"""
-WITH counts AS {_stacked(
+_LABEL_COUNTS = _stacked(
     f"SELECT '@' AS column_name, g.@ AS gcp_value, l.@ AS value, count(*) AS n FROM {_STORED_PAIRS} GROUP BY ALL",
     TEXT_ATTRIBUTES,
-)}
+)
+
+VALUE_MAPPING_DISCOVERY = f"""
+WITH counts AS {_LABEL_COUNTS}
 SELECT column_name, gcp_value, first(value ORDER BY n DESC, value NULLS FIRST) AS lcl_value,
        sum(n)::BIGINT AS n_pairs, max(n) AS n_agreeing, count(*) AS n_lcl_values
 FROM counts GROUP BY ALL
@@ -268,7 +297,8 @@ FROM (SELECT *, (SELECT max(loaded_at) FROM application_record_gcp) AS last_load
 
 MISSING_ID_RUNS = f"""
 WITH ids AS (
-    SELECT id, CASE WHEN bool_and(is_gcp) THEN 'Ausente no LCL' WHEN NOT bool_or(is_gcp) THEN 'Ausente no GCP' END AS label
+    SELECT id, CASE WHEN bool_and(is_gcp) THEN 'Ausente no LCL'
+                    WHEN NOT bool_or(is_gcp) THEN 'Ausente no GCP' END AS label
     FROM {_STORED_ROWS} WHERE id IS NOT NULL GROUP BY id
 ),
 runs AS (SELECT *, row_number() OVER (ORDER BY id) - row_number() OVER (PARTITION BY label ORDER BY id) AS run FROM ids)
@@ -312,6 +342,26 @@ CONTROL_TOTALS = f"WITH {_normalized()} FROM " + _stacked(
     MEASURES,
 )
 
+_RANGE_CELLS = _stacked(
+    """SELECT range_no, '@' AS column_name FROM ranged
+       GROUP BY range_no, id, @ HAVING count(*) FILTER (is_gcp) <> count(*) FILTER (NOT is_gcp)""",
+    RELIABLE_ATTRIBUTES,
+)
+
+ID_RANGE_CHECKSUMS = f"""
+WITH {_normalized()},
+ranged AS (
+    SELECT *, ((id::HUGEINT - (id % 100 + 100) % 100) // 100)::BIGINT AS range_no
+    FROM (SELECT true AS is_gcp, * FROM gcp UNION ALL SELECT false, * FROM lcl)
+),
+differences AS (
+    SELECT range_no, concat_ws(',', {_each("max(if(column_name = '@', '@', NULL))", RELIABLE_ATTRIBUTES)}) AS names
+    FROM {_RANGE_CELLS} GROUP BY range_no
+)
+SELECT r.range_no, count(*) FILTER (is_gcp) AS n_gcp, count(*) FILTER (NOT is_gcp) AS n_lcl, names AS differing_columns
+FROM ranged r JOIN differences d ON r.range_no IS NOT DISTINCT FROM d.range_no GROUP BY r.range_no, names
+"""
+
 _VALUE_COUNTS = """(SELECT value, count(*) FILTER (is_gcp) AS g, count(*) FILTER (NOT is_gcp) AS l
     FROM (SELECT true AS is_gcp, @ AS value FROM gcp UNION ALL SELECT false, @ FROM lcl) GROUP BY value)"""
 

@@ -13,7 +13,7 @@ from tallyline.plans.inputs import load_feed
 from tallyline.sources.inbox import deliver
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import load_table
-from tallyline.streaming.payments import DailyPaymentTotals, DistinctPayments, start_gated_load, start_staging
+from tallyline.streaming import payments as streams
 
 FLUSH_WEEKDAYS = (1, 3, 5)
 FLUSH_TIME = time(18)
@@ -23,7 +23,7 @@ def payments_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the files through the business-day gate, and return the table that they were inserted into."""
     store = _store(spark)
     payments = InsertedPayments(spark, store.folder)
-    start_gated_load(_inbox(spark, data_dir), store, payments, interval=None).awaitTermination()
+    streams.start_gated_load(_inbox(spark, data_dir), store, payments, interval=None).awaitTermination()
     return payments.read()
 
 
@@ -32,7 +32,7 @@ def payments_gated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark)
     payments = MergedPayments(spark, store.folder)
     payments.start_from(load_table(spark, data_dir, "booked_payments"))
-    start_gated_load(_inbox(spark, data_dir), store, payments, interval=None).awaitTermination()
+    streams.start_gated_load(_inbox(spark, data_dir), store, payments, interval=None).awaitTermination()
     return payments.read()
 
 
@@ -40,8 +40,7 @@ def payments_scheduled_flush(
     spark: SparkSession, data_dir: str, weekdays: tuple[int, ...] = FLUSH_WEEKDAYS, at: time = FLUSH_TIME
 ) -> DataFrame:
     """Empty the backlog by flushes on a weekly schedule rather than by arrivals, and return each one's totals."""
-    feed, store = load_feed(spark, data_dir), _store(spark, Gate(weekdays))
-    store.stage(0, feed.files, feed.lines)
+    store = _staged_store(spark, data_dir, Gate(weekdays))
     store.catch_up(InsertedPayments(spark, store.folder), at)
     return flush_totals(store.archive.read())
 
@@ -55,23 +54,21 @@ def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the streamed files without loading any, and return the backlog."""
     store = _store(spark)
-    start_staging(_inbox(spark, data_dir), store, interval=None).awaitTermination()
+    streams.start_staging(_inbox(spark, data_dir), store, interval=None).awaitTermination()
     return store.backlog.read()
 
 
 def stream_payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on each distinct payment record of the streamed files once."""
-    store = _store(spark)
-    start_staging(_inbox(spark, data_dir), store, interval=None).awaitTermination()
-    distinct = DistinctPayments(store)
-    distinct.start(interval=None).awaitTermination()
+    """Stream the lines of the accepted files, and pass on each distinct payment record once."""
+    distinct = streams.DistinctPayments(spark, scratch_folder(spark, "distinct-payments"))
+    distinct.start(streams.stream_backlog(_staged_store(spark, data_dir)), interval=None).awaitTermination()
     return distinct.read()
 
 
 def stream_daily_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the totals per day of payment current as the files stream in."""
-    totals = DailyPaymentTotals(_store(spark))
-    totals.start(_inbox(spark, data_dir), interval=None).awaitTermination()
+    """Stream the lines of the accepted files, and keep the totals per day of payment current."""
+    totals = streams.DailyPaymentTotals(spark, scratch_folder(spark, "daily-totals"))
+    totals.start(streams.stream_backlog(_staged_store(spark, data_dir)), interval=None).awaitTermination()
     return totals.read()
 
 
@@ -79,6 +76,12 @@ def _store(spark: SparkSession, gate: Gate = Gate()) -> PaymentStore:
     return PaymentStore(spark, scratch_folder(spark, "payments"), gate)
 
 
+def _staged_store(spark: SparkSession, data_dir: str, gate: Gate = Gate()) -> PaymentStore:
+    feed, store = load_feed(spark, data_dir), _store(spark, gate)
+    store.stage(0, feed.files, feed.lines)
+    return store
+
+
 def _inbox(spark: SparkSession, data_dir: str) -> str:
     feed, inbox = load_feed(spark, data_dir), scratch_folder(spark, "inbox")
     deliver(feed.files, feed.lines, inbox)

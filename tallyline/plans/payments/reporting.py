@@ -54,3 +54,8 @@ def customer_payment_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's position once all released files are merged into the booked payments."""
     payments = reports.payments_after_loads(load_feed(spark, data_dir), load_table(spark, data_dir, "booked_payments"))
     return reports.customer_positions(payments, load_table(spark, data_dir, "trusted_users"))
+
+
+def payment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail of the loads: each line that repeats or corrects a known payment, and what it changes."""
+    return reports.revisions(load_feed(spark, data_dir), load_table(spark, data_dir, "booked_payments"))

@@ -16,7 +16,8 @@ _LAST_LINE = "row_number() OVER (PARTITION BY payment_id ORDER BY arrived_at DES
 _FEED = rf"""
 checked AS (
     SELECT *, coalesce(NOT regexp_full_match(amount, '-?[0-9]{{1,16}}(\.[0-9]{{1,2}})?'), false) AS bad_amount,
-           paid_at IS DISTINCT FROM strftime(try_strptime(paid_at, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') AS bad_time,
+           paid_at IS DISTINCT FROM strftime(try_strptime(paid_at, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
+               AS bad_time,
            CASE WHEN bad_amount AND bad_time THEN 'both' WHEN bad_amount THEN 'amount' WHEN bad_time THEN 'paid_at' END
                AS problem
     FROM payment_lines
@@ -41,7 +42,9 @@ files AS (
                      AND isodow(later.arrival_date) <= 5) AS loaded_at
     FROM judged f
 ),
-accepted AS (SELECT sound.*, arrived_at, arrival_date, loaded_at FROM sound JOIN files USING (file_id) WHERE intake = 'accepted'),
+accepted AS (
+    SELECT sound.*, arrived_at, arrival_date, loaded_at FROM sound JOIN files USING (file_id) WHERE intake = 'accepted'
+),
 quarantined AS (SELECT checked.*, arrived_at FROM checked JOIN files USING (file_id) WHERE intake = 'quarantined'),
 days AS (
     SELECT unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY))::DATE AS local_date FROM files
@@ -52,7 +55,9 @@ corrections AS (
 ),
 merged AS (FROM corrections UNION ALL SELECT *, NULL FROM booked_payments ANTI JOIN corrections USING (payment_id))"""
 
-PAYMENTS_GATED_LOAD = f"WITH {_FEED} SELECT * EXCLUDE (arrived_at, arrival_date) FROM accepted WHERE loaded_at IS NOT NULL"
+PAYMENTS_GATED_LOAD = f"""
+WITH {_FEED} SELECT * EXCLUDE (arrived_at, arrival_date) FROM accepted WHERE loaded_at IS NOT NULL
+"""
 
 PAYMENTS_GATED_UPSERT = f"WITH {_FEED} FROM merged"
 
@@ -68,7 +73,9 @@ SELECT flush_date, count(*) AS n_files, sum(n_lines)::BIGINT AS n_lines, {_money
 FROM flushed GROUP BY flush_date
 """
 
-PAYMENT_QUARANTINE = f"WITH {_FEED} SELECT line_id, file_id, payment_id, customer_id, amount, paid_at, problem FROM quarantined"
+PAYMENT_QUARANTINE = f"""
+WITH {_FEED} SELECT line_id, file_id, payment_id, customer_id, amount, paid_at, problem FROM quarantined
+"""
 
 STREAM_PENDING_PAYMENTS = f"WITH {_FEED} SELECT * EXCLUDE (loaded_at) FROM accepted"
 
@@ -113,7 +120,8 @@ volumes AS (
     FROM days LEFT JOIN files ON arrival_date = local_date AND intake = 'accepted' GROUP BY local_date
 )
 SELECT today.local_date, today.n_lines, median(earlier.n_lines::DOUBLE) AS expected_lines,
-       CASE WHEN today.n_files = 0 THEN 'missing' WHEN today.n_lines < expected_lines / 2 THEN 'short' ELSE 'none' END AS alert
+       CASE WHEN today.n_files = 0 THEN 'missing' WHEN today.n_lines < expected_lines / 2 THEN 'short' ELSE 'none' END
+           AS alert
 FROM volumes today LEFT JOIN volumes earlier ON today.local_date - earlier.local_date IN (7, 14, 21, 28)
 GROUP BY today.local_date, today.n_lines, today.n_files
 """
@@ -124,7 +132,8 @@ WITH contents AS (
            list_sort(list(json_array(payment_id, customer_id, amount, paid_at)::VARCHAR)) AS content
     FROM payment_lines GROUP BY file_id
 )
-SELECT file_id, first_value(file_id) OVER (PARTITION BY content ORDER BY arrived_at, file_id) AS original_file_id, n_lines
+SELECT file_id, first_value(file_id) OVER (PARTITION BY content ORDER BY arrived_at, file_id) AS original_file_id,
+       n_lines
 FROM contents JOIN payment_files USING (file_id) QUALIFY original_file_id <> file_id
 """
 
@@ -160,9 +169,25 @@ GROUP BY 1
 
 CUSTOMER_PAYMENT_POSITION = f"""
 WITH {_FEED}
-SELECT customer_id, count(*) AS n_payments, count(*) FILTER (amount < 0) AS n_reversals, {_money("amount")} AS net_amount,
+SELECT customer_id, count(*) AS n_payments, count(*) FILTER (amount < 0) AS n_reversals,
+       {_money("amount")} AS net_amount,
        max(paid_at) FILTER (amount > 0) AS last_paid_at,
        first(amount ORDER BY paid_at DESC, payment_id DESC) FILTER (amount > 0 AND paid_at IS NOT NULL) AS last_amount,
        EXISTS (FROM trusted_users WHERE id = customer_id) AS is_known_user
 FROM merged GROUP BY customer_id
 """
+
+_CHANGED_FIELDS = ", ".join(
+    f"if({field} IS DISTINCT FROM lag({field}) OVER history, '{field}', NULL)" for field in _RESENT_FIELDS
+)
+
+PAYMENT_REVISIONS = f"""
+WITH {_FEED},
+versions AS (FROM accepted WHERE loaded_at IS NOT NULL UNION ALL BY NAME FROM booked_payments)
+SELECT line_id, file_id, payment_id, lag(file_id) OVER history AS previous_file_id,
+       concat_ws(',', {_CHANGED_FIELDS}) AS changed_fields,
+       (coalesce(amount, 0)::DECIMAL(19, 2) - coalesce(lag(amount) OVER history, 0))::DECIMAL(19, 2) AS amount_change
+FROM versions WHERE payment_id IS NOT NULL
+WINDOW history AS (PARTITION BY payment_id ORDER BY arrived_at NULLS FIRST, file_id, line_id)
+QUALIFY row_number() OVER history > 1
+"""

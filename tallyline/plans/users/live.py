@@ -8,15 +8,13 @@ from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import load_table, spread_if_small, table_path
 from tallyline.streaming.runner import stream_table
 from tallyline.streaming.users import FeedQualityMonitor, LiveIndicators, LiveTrustedLayer
-from tallyline.users.records import FIELDS, join_tables
 
 
 def stream_trusted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the four trusted tables current from the streamed log, and return them side by side."""
     layer = LiveTrustedLayer(spark, scratch_folder(spark, "live-trusted"))
     layer.start(_streamed_log(spark, data_dir), interval=None).awaitTermination()
-    tables = {name: rows if name == "users" else rows.drop("raw_id") for name, rows in layer.read().items()}
-    return join_tables(tables).select("id", "raw_id", *FIELDS)
+    return layer.read_joined()
 
 
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ def _integer(document: str, path: str) -> str:
 
 def _inspected(log: str) -> str:
     """Log rows with ``doc``, null unless they hold an object, and the list of its ``missing`` paths."""
-    absences = ", ".join(f"CASE WHEN NOT json_exists(doc, '$.{path}') THEN 'missing:{path}' END" for path in REQUIRED_PATHS)
+    absences = ", ".join(
+        f"CASE WHEN NOT json_exists(doc, '$.{path}') THEN 'missing:{path}' END" for path in REQUIRED_PATHS
+    )
     return f"""(
     SELECT *, list_filter([{absences}], lambda path: path IS NOT NULL) AS missing
     FROM (SELECT *, CASE WHEN json_type(TRY_CAST(json_data AS JSON)) = 'OBJECT' THEN json_data END AS doc FROM {log})
@@ -84,7 +86,8 @@ FROM responses LEFT JOIN records USING (response_id) GROUP BY ALL
 
 # Leaves out the raw id and the text, which may be any that keep the order and the JSON value.
 APPENDED_RECORDS = f"""
-WITH {_RESPONSES} SELECT response_id, element_no::INT AS element_no, user_id, fetched_at AS ingestion_timestamp FROM records
+WITH {_RESPONSES}
+SELECT response_id, element_no::INT AS element_no, user_id, fetched_at AS ingestion_timestamp FROM records
 """
 
 USERS_RAW_TO_TRUSTED = f"WITH {_INGESTED} SELECT user_id AS id, {_FIELDS} FROM rebuilt"
@@ -195,13 +198,15 @@ UNION ALL SELECT 'department', department, qtd, NULL FROM ({DEPARTMENT_DISTRIBUT
 """
 
 _KEYED_ROWS = " UNION ALL ".join(
-    f"SELECT 'trusted_{name}' AS table_name, {table.key} AS user_id, to_json(t)::VARCHAR AS content FROM trusted_{name} t"
+    f"""SELECT 'trusted_{name}' AS table_name, {table.key} AS user_id, to_json(t)::VARCHAR AS content
+        FROM trusted_{name} t"""
     for name, table in TRUSTED_TABLES.items()
 )
 
 TRUSTED_CONSTRAINT_CHECK = f"""
 WITH keys AS (
-    SELECT table_name, user_id, count(*) AS n_rows, count(DISTINCT content) AS n_variants FROM ({_KEYED_ROWS}) GROUP BY ALL
+    SELECT table_name, user_id, count(*) AS n_rows, count(DISTINCT content) AS n_variants
+    FROM ({_KEYED_ROWS}) GROUP BY ALL
 )
 SELECT table_name, 'null_key' AS violation, user_id, n_rows FROM keys WHERE user_id IS NULL
 UNION ALL SELECT table_name, if(n_variants = 1, 'repeated_row', 'conflicting_rows'), user_id, n_rows
@@ -220,7 +225,8 @@ _CELLS = " UNION ALL ".join(
 TRUSTED_COLUMN_PROFILE = f"""
 SELECT table_name, column_name, sum(n)::BIGINT AS n_rows, (sum(n) FILTER (value IS NULL))::BIGINT AS n_nulls,
        sum(if(replace(value, ' ', '') = '', n, 0))::BIGINT AS n_blank, count(value) AS n_distinct,
-       max(length(value))::INT AS max_length, first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
+       max(length(value))::INT AS max_length,
+       first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
        max(if(value IS NULL, 0, n)) AS top_count
 FROM ({_CELLS}) GROUP BY ALL
 """
@@ -234,7 +240,8 @@ people AS (
     FROM trusted_users LEFT JOIN states ON id = user_id GROUP BY state
 ),
 jobs AS (
-    SELECT state, {_PCT_IT} AS pct_usuarios_ti FROM trusted_professional_info LEFT JOIN states USING (user_id) GROUP BY state
+    SELECT state, {_PCT_IT} AS pct_usuarios_ti
+    FROM trusted_professional_info LEFT JOIN states USING (user_id) GROUP BY state
 )
 SELECT coalesce(p.state, j.state) AS state, coalesce(n, 0) AS total_usuarios, idade_media, pct_menos_30, pct_usuarios_ti
 FROM people p FULL JOIN jobs j ON p.state IS NOT DISTINCT FROM j.state

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so for very wide rows Spark had better not fuse its operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Remove a checkpoint's files once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Of a key that a JSON object repeats, keep the last value instead of rejecting the object.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Keep streaming state on disk rather than in the executors' heaps.
@@ -40,7 +45,8 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which a stage should spread its work."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
@@ -50,5 +56,5 @@ def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]])
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inherit(job)) for name, job in jobs.items()}
+        running = {name: pool.submit(copy_context().run, inherit(job)) for name, job in jobs.items()}
     return {name: future.result() for name, future in running.items()}

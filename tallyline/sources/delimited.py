@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.functions.codes import is_finite
+from tallyline.functions.numbers import is_finite
 from tallyline.operators.frames import any_of, compute_once
 
 _INTEGER = "-?[0-9]+"

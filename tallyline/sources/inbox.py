@@ -7,7 +7,7 @@ Deliveries share one file name, and a file stream never reads a path twice, so e
 * ``delivery=<UTC time>_<id>_<file name>/<any parts>``: likewise, for a delivery that is written in parts.
 
 Write a delivery elsewhere and then move it in, so that it appears whole. A file of zero bytes is not seen; an
-empty delivery consists of the header.
+empty delivery consists of the header. No record spans lines, so a large file is read by many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tallyline.sources.scratch import materialize
 
 FIELDS = {"line_id": "bigint", "payment_id": "bigint", "customer_id": "bigint", "amount": "string", "paid_at": "string"}
 
+_SPELLED_OUT = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
 _STATED = r"/delivery=([0-9]{8}T[0-9]{6}\.[0-9]{6})_(-?[0-9]+)[_/]([^/]*)"
 
 
@@ -71,7 +72,7 @@ def deliver(files: DataFrame, lines: DataFrame, inbox: str) -> None:
     folders = files.select("file_id", *named(folder))
 
     headers = folders.select(*folder, *[F.lit(name).alias(name) for name in FIELDS])
-    content = lookup(lines, folders, ["file_id"]).select(*folder, *[F.col(name).cast("string") for name in FIELDS])
+    content = lookup(lines, folders, ["file_id"]).select(*folder, *map(_field_text, FIELDS))
     # Rebalancing gathers each small delivery in one part and splits a large one into several.
     parts = headers.unionByName(content).hint("rebalance", "delivery")
     parts.sortWithinPartitions(*folder, F.col("line_id") != "line_id").write.partitionBy(*folder).csv(
@@ -79,6 +80,15 @@ def deliver(files: DataFrame, lines: DataFrame, inbox: str) -> None:
     )
 
 
+def _field_text(name: str) -> Column:
+    """A field as it is written. Spelling out what a line cannot hold leaves a malformed field malformed."""
+    text = F.col(name).cast("string")
+    if FIELDS[name] == "string":
+        for character, spelling in _SPELLED_OUT.items():
+            text = F.replace(text, F.lit(character), F.lit(spelling))
+    return text.alias(name)
+
+
 def _describe_parts(parts: DataFrame) -> DataFrame:
     """Work out from its path which delivery each physical file belongs to."""
     path = F.col("file_path")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tallyline.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -30,10 +35,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    folder = storage.join(shared_folder(spark), f"tallyline-{label}-{uuid.uuid4().hex}")
-    storage.make_temporary_folder(spark, folder)
-    return folder
+    """A new shared folder that lasts as long as the current :func:`scratch_scope`, or else the application."""
+    if scope := _scope.get():
+        return storage.join(scope, f"{label}-{uuid.uuid4().hex}")
+    return storage.TemporaryFolder(spark, shared_folder(spark), label).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, so that a long-running job does not pile them up."""
+    folder = storage.TemporaryFolder(spark, shared_folder(spark), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -71,6 +71,10 @@ class Layer:
         """Where the table is kept."""
         return storage.join(self.folder, name)
 
+    def names(self) -> list[str]:
+        """The tables that have been written."""
+        return sorted(storage.finished_subfolders(self.spark, self.folder))
+
     def read(self, name: str) -> DataFrame:
         """Read one table."""
         return self.spark.read.parquet(self.path(name))

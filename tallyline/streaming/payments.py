@@ -1,32 +1,26 @@
-"""Jobs that watch the payments inbox."""
+"""Jobs that watch the payments inbox, and jobs that follow the backlog which those fill."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.frames import total, union_all
 from tallyline.operators.latest import latest_per_key
 from tallyline.payments.feed import LINE_ORDER, PAYMENT_FIELDS, PAYMENT_SCHEMA, money_total
-from tallyline.payments.store import PaymentsTable, PaymentStore
+from tallyline.payments.store import VERSION_SCHEMA, PaymentsTable, PaymentStore
 from tallyline.sources import storage
 from tallyline.sources.batches import BatchTable, UpsertTable
 from tallyline.sources.inbox import split_deliveries, watch_inbox
 from tallyline.streaming.runner import POLL_INTERVAL, start_batches, stream_table
 
 
-def start_staging(
-    inbox: str, store: PaymentStore, interval: str | None = POLL_INTERVAL, then: Callable[[int], object] | None = None
-) -> StreamingQuery:
-    """Stage every new delivery into the store, on any day. ``then`` is called with each staged batch's number."""
+def start_staging(inbox: str, store: PaymentStore, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
+    """Stage every new delivery into the store, on any day."""
 
     def stage(records: DataFrame, batch: int) -> None:
         store.stage(batch, *split_deliveries(records))
-        if then:
-            then(batch)
 
     return start_batches(watch_inbox(store.spark, inbox), stage, store.folder, interval)
 
@@ -35,26 +29,36 @@ def start_gated_load(
     inbox: str, store: PaymentStore, payments: PaymentsTable, interval: str | None = POLL_INTERVAL
 ) -> StreamingQuery:
     """Stage every new delivery, and load the backlog whenever an accepted one arrives on a load day."""
-    return start_staging(inbox, store, interval, then=lambda _: store.load_on_arrival(payments))
+
+    def stage_and_load(records: DataFrame, batch: int) -> None:
+        store.stage(batch, *split_deliveries(records))
+        store.load_on_arrival(payments)
+
+    return start_batches(watch_inbox(store.spark, inbox), stage_and_load, store.folder, interval)
+
+
+def stream_backlog(store: PaymentStore) -> DataFrame:
+    """A stream of the accepted lines as they are staged.
+
+    A staging batch that is done again replaces its files, so a line may come twice but is never missed.
+    """
+    storage.make_folder(store.spark, store.backlog.folder)
+    return stream_table(store.spark, store.backlog.folder, store.backlog.schema, ignoreMissingFiles="true")
 
 
 class DistinctPayments:
-    """Every distinct payment record of a store's backlog, once.
+    """Every distinct payment record of a stream of lines, once.
 
     The stream's state holds each record seen, with no watermark, because a repeat may come at any time. At
     scale that needs the RocksDB state store, which the recommended session settings select.
     """
 
-    def __init__(self, store: PaymentStore) -> None:
-        self._store = store
-        self._folder = storage.join(store.folder, "distinct_payments")
-        self._records = BatchTable(store.spark, storage.join(self._folder, "records"), PAYMENT_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        self._records = BatchTable(spark, storage.join(folder, "records"), PAYMENT_SCHEMA)
 
-    def start(self, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
-        """Follow the backlog, which a staging stream fills."""
-        backlog = self._store.backlog
-        storage.make_folder(backlog.spark, backlog.folder)
-        lines = stream_table(backlog.spark, backlog.folder, backlog.schema)
+    def start(self, lines: DataFrame, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
+        """Follow a stream of accepted lines."""
         first_seen = lines.select(*PAYMENT_FIELDS).where("payment_id IS NOT NULL").dropDuplicates()
         return start_batches(first_seen, lambda rows, batch: self._records.write(batch, rows), self._folder, interval)
 
@@ -70,11 +74,10 @@ class DailyPaymentTotals:
     of payments per day and customer shows when a customer enters or leaves a day.
     """
 
-    def __init__(self, store: PaymentStore) -> None:
-        spark, folder = store.spark, storage.join(store.folder, "daily_totals")
-        self._store = store
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
         self._payments = UpsertTable(
-            spark, storage.join(folder, "payments"), store.backlog.schema, ["payment_id"], LINE_ORDER
+            spark, storage.join(folder, "payments"), VERSION_SCHEMA, ["payment_id"], LINE_ORDER
         )
         self._customers = UpsertTable(
             spark,
@@ -89,13 +92,12 @@ class DailyPaymentTotals:
             "paid_date date, n_payments bigint, n_customers bigint, total_amount decimal(38,2)",
         )
 
-    def start(self, inbox: str, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
-        """Stage the inbox's deliveries, and update the totals after each batch."""
-        return start_staging(inbox, self._store, interval, then=self.apply)
+    def start(self, lines: DataFrame, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
+        """Follow a stream of accepted lines."""
+        return start_batches(lines.where("payment_id IS NOT NULL"), self.apply, self._folder, interval)
 
-    def apply(self, batch: int) -> None:
-        """Take one staged batch of the backlog into the totals."""
-        lines = self._store.backlog.read([batch]).where("payment_id IS NOT NULL")
+    def apply(self, lines: DataFrame, batch: int) -> None:
+        """Take one batch of lines into the totals."""
         self._payments.merge(batch, latest_per_key(lines, ["payment_id"], LINE_ORDER))
         changes = self._payments.effect_of(batch).selectExpr(
             "date(paid_at) AS paid_date", "customer_id", "sign AS n_payments", "sign * amount AS total_amount"

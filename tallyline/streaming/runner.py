@@ -9,22 +9,23 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.sources import storage
+from tallyline.sources.scratch import scratch_scope
 
 POLL_INTERVAL = "5 minutes"
+_FILES_PER_BATCH = "10000"
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: str | T.StructType | None = None, files_per_batch: int = 10_000
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None, **options: str) -> DataFrame:
     """Read a Parquet file, or a folder to which files keep being added, as a stream.
 
-    Without a ``schema``, that of the files already there is used.
+    Without a ``schema``, that of the files already there is used. ``options`` go to Spark's file source.
     """
     folder, _, name = path.rstrip("/").rpartition("/")
     # A file stream insists on a folder unless its path is a pattern.
     pattern = storage.join(storage.escape_glob(folder), f"{{{storage.escape_glob(name)}}}")
     reader = spark.readStream.schema(schema or spark.read.parquet(path, recursiveFileLookup=True).schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, **storage.WATCH_EVERY_FILE).parquet(pattern)
+    defaults = {"maxFilesPerTrigger": _FILES_PER_BATCH, **storage.WATCH_EVERY_FILE}
+    return reader.options(**(defaults | options)).parquet(pattern)
 
 
 def start_batches(
@@ -39,6 +40,11 @@ def start_batches(
     The stream looks for new input at every ``interval``. Without one it takes up what is there and stops.
     After a failure Spark offers the last batch again under the same number, so ``handle`` must be repeatable.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
     writer = writer.option("checkpointLocation", storage.join(folder, "checkpoint"))
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -27,12 +27,10 @@ class LiveTrustedLayer:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._tables = {
-            name: UpsertTable(
-                spark, storage.join(folder, name), f"{table.schema}, raw_id bigint, is_sound boolean", [table.key], ["raw_id"]
-            )
-            for name, table in TRUSTED_TABLES.items()
-        }
+        self._tables: dict[str, UpsertTable] = {}
+        for name, table in TRUSTED_TABLES.items():
+            schema = f"{table.schema}, raw_id bigint, is_sound boolean"
+            self._tables[name] = UpsertTable(spark, storage.join(folder, name), schema, [table.key], ["raw_id"])
         self.violations = BatchTable(spark, storage.join(folder, "violations"), VIOLATION_SCHEMA)
 
     def start(self, log: DataFrame, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
@@ -51,6 +49,11 @@ class LiveTrustedLayer:
         """The tables by name, each row with the ``raw_id`` that it came from."""
         return {name: table.read().where("is_sound").drop("is_sound") for name, table in self._tables.items()}
 
+    def read_joined(self) -> DataFrame:
+        """The four tables side by side."""
+        tables = {name: rows if name == "users" else rows.drop("raw_id") for name, rows in self.read().items()}
+        return records.join_tables(tables).select("id", "raw_id", *records.FIELDS)
+
 
 class LiveIndicators:
     """The indicator table, refreshed after each batch from running tallies.
@@ -60,10 +63,9 @@ class LiveIndicators:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         tallies = ", ".join(f"{name} {kind}" for name, kind in indicators.TALLIES.items())
+        versions = f"user_id bigint, raw_id bigint, {tallies}"
         self._folder = folder
-        self._per_user = UpsertTable(
-            spark, storage.join(folder, "per_user"), f"user_id bigint, raw_id bigint, {tallies}", ["user_id"], ["raw_id"]
-        )
+        self._per_user = UpsertTable(spark, storage.join(folder, "per_user"), versions, ["user_id"], ["raw_id"])
         self._totals = BatchTable(spark, storage.join(folder, "totals"), tallies)
         self._mart = Layer(spark, folder)
 
@@ -111,7 +113,9 @@ class FeedQualityMonitor:
                 F.count_if("is_sound").alias("n_sound"),
             )
         )
-        return start_batches(counts, lambda days, batch: self._days.write(batch, days), self._folder, interval, "complete")
+        return start_batches(
+            counts, lambda days, batch: self._days.write(batch, days), self._folder, interval, output_mode="complete"
+        )
 
     def read(self) -> DataFrame:
         """The counts as of the last batch."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators import quality
-from tallyline.operators.frames import union_all
+from tallyline.operators.frames import named, union_all
 from tallyline.users.indicators import is_it
 from tallyline.users.records import TRUSTED_TABLES
 
@@ -31,12 +31,11 @@ def quality_checks(trusted: Mapping[str, DataFrame], log: DataFrame) -> dict[str
 
 def as_one_report(checks: Mapping[str, DataFrame]) -> DataFrame:
     """Stack check results as ``check_name``, ``subject``, ``qtd`` and, where a check has it, ``percentual``."""
-    parts = (
-        result.select(
-            F.lit(name).alias("check_name"), F.col(result.columns[0]).cast("string").alias("subject"), *result.columns[1:]
-        )
-        for name, result in checks.items()
-    )
+    parts = []
+    for name, result in checks.items():
+        subject, *figures = result.columns
+        labels = {"check_name": F.lit(name), "subject": F.col(subject).cast("string")}
+        parts.append(result.select(*named(labels), *figures))
     return union_all(parts, fill_missing=True)
 
 

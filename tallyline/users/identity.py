@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import ascii_lower, digits_only, plain_words
-from tallyline.models.linkage import one_deletion_variants, score_candidates
+from tallyline.models.blocking import candidate_links
+from tallyline.models.linkage import score_links
 from tallyline.operators.components import connected_components, links_by_shared_value
 from tallyline.operators.frames import named, union_all, unpivot_cells
 from tallyline.operators.joins import lookup
@@ -35,30 +36,30 @@ def likely_same_person(users: DataFrame, address: DataFrame, bank: DataFrame) ->
     Accounts are compared if they share a contact detail or a home, or if their full names are one edit apart.
     ``is_match`` marks the pairs that are more likely a match than not.
     """
-
-    def is_misspelling(a: Column, b: Column) -> Column:
-        return F.levenshtein(a, b, 2).between(1, F.ceil(F.least(F.length(a), F.length(b)) / 6))
-
-    def is_same_mailbox(a: Column, b: Column) -> Column:
-        return _mailbox(a) == _mailbox(b)
-
-    fields = {
-        "last_name": is_misspelling,
-        "first_name": is_misspelling,
+    profiles = materialize(_profiles(users, address, bank))
+    links = candidate_links(
+        profiles,
+        name=F.concat("first_name", F.lit(" "), "last_name"),
+        traits={"mailbox": _mailbox(F.col("email")), **{trait: F.col(trait) for trait in ("phone", "card", "home")}},
+        context=F.xxhash64("age", "city"),
+    )
+    closeness = {
+        "last_name": _is_misspelling,
+        "first_name": _is_misspelling,
         "city": None,
         "age": lambda a, b: F.try_subtract(a, b).between(-2, 2),
         "gender": None,
-        "home": is_misspelling,
-        "email": is_same_mailbox,
-        "phone": is_misspelling,
+        "home": _is_misspelling,
+        "email": lambda a, b: _mailbox(a) == _mailbox(b),
+        "phone": _is_misspelling,
         "card": None,
     }
-    details = [_mailbox(F.col("email")), F.col("email"), F.col("phone"), F.col("card"), F.col("home")]
-    full_name = F.concat("first_name", F.lit(" "), "last_name")
-    keys = F.concat(F.array(*details), F.coalesce(one_deletion_variants(full_name), F.array()))
-    blocks = F.transform(F.array_compact(keys), lambda key: F.xxhash64(key))
-    scored = score_candidates(materialize(_profiles(users, address, bank)), fields, blocks)
-    return scored.withColumn("is_match", F.col("match_probability") > 0.5)
+    return score_links(profiles, closeness, links).withColumn("is_match", F.col("match_probability") > 0.5)
+
+
+def _is_misspelling(a: Column, b: Column) -> Column:
+    """One edit apart, or two if both texts have more than six characters."""
+    return F.levenshtein(a, b, 2).between(1, F.ceil(F.least(F.length(a), F.length(b)) / 6))
 
 
 def _mailbox(email: Column) -> Column:
@@ -67,28 +68,26 @@ def _mailbox(email: Column) -> Column:
 
 def _profiles(users: DataFrame, address: DataFrame, bank: DataFrame) -> DataFrame:
     """One row per account, with spelling variants removed. Of conflicting values the least stands."""
-    texts = [
-        {
-            "first_name": plain_words(F.col("first_name")),
-            "last_name": plain_words(F.col("last_name")),
-            "gender": plain_words(F.col("gender")),
-            "email": F.lower(F.trim("email")),
-            "phone": digits_only(F.col("phone")),
-        },
-        {
-            "city": plain_words(F.col("city")),
-            "home": plain_words(F.concat(F.nullif(F.trim("address"), F.lit("")), F.lit(" "), "postal_code")),
-        },
-        {"card": digits_only(F.col("card_number"))},
-    ]
+    person = {
+        "first_name": plain_words(F.col("first_name")),
+        "last_name": plain_words(F.col("last_name")),
+        "gender": plain_words(F.col("gender")),
+        "email": F.lower(F.trim("email")),
+        "phone": digits_only(F.col("phone")),
+    }
+    place = {
+        "city": plain_words(F.col("city")),
+        "home": plain_words(F.concat(F.nullif(F.trim("address"), F.lit("")), F.lit(" "), "postal_code")),
+    }
+    card = {"card": digits_only(F.col("card_number"))}
     stacked = union_all(
         [
-            users.select("id", F.lit(True).alias("is_account"), "age", *named(texts[0])),
-            address.select(F.col("user_id").alias("id"), *named(texts[1])),
-            bank.select(F.col("user_id").alias("id"), *named(texts[2])),
+            users.select("id", F.lit(True).alias("is_account"), "age", *named(person)),
+            address.select(F.col("user_id").alias("id"), *named(place)),
+            bank.select(F.col("user_id").alias("id"), *named(card)),
         ],
         fill_missing=True,
     )
-    least = [F.min(F.nullif(F.col(name), F.lit(""))).alias(name) for table in texts for name in table]
+    least = [F.min(F.nullif(F.col(name), F.lit(""))).alias(name) for name in person | place | card]
     profiles = stacked.groupBy("id").agg(F.some("is_account").alias("is_account"), F.min("age").alias("age"), *least)
     return profiles.where("is_account").drop("is_account")

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.ratios import ratio_text, rounded_percent, rounded_ratio
 from tallyline.operators.frames import named, total, union_all
 from tallyline.operators.latest import latest_per_key
-from tallyline.sources.scratch import checkpoint
-from tallyline.sources.tables import Layer
+from tallyline.sources.tables import Layer, literal_table
 from tallyline.users.records import inspect_records, payload_age, payload_department
 
 logger = logging.getLogger(__name__)
@@ -69,8 +68,8 @@ def indicator_history(log: DataFrame) -> DataFrame:
     dated = log.withColumn("as_of_date", F.col("ingestion_timestamp").cast("date"))
     daily = latest_per_key(dated.where("user_id IS NOT NULL"), ["user_id", "as_of_date"], ["raw_id"])
     user_days = Window.partitionBy("user_id").orderBy("as_of_date")
-    newest = daily.withColumn("newest_id", F.max("raw_id").over(user_days)).where("raw_id = newest_id")
-    changes = with_record_tallies(newest).select(
+    tallied = with_record_tallies(daily).withColumn("newest_id", F.max("raw_id").over(user_days))
+    changes = tallied.where("raw_id = newest_id").select(
         "as_of_date", *[(F.col(name) - F.lag(name, 1, 0).over(user_days)).alias(name) for name in TALLIES]
     )
     per_day = (
@@ -106,11 +105,11 @@ def publish_indicators(indicators: DataFrame, mart: Layer) -> DataFrame:
 
     An indicator without a value is not published, but written to a table of violations.
     """
-    rows = checkpoint(indicators.coalesce(1))
-    undefined = rows.where("vlr_indicador IS NULL")
-    for row in undefined.collect():
-        logger.warning("The indicator %s has nothing to divide by and is not published.", row.nm_indicador)
-    written = mart.replace_all({INDICATOR_TABLE: rows.dropna(), VIOLATION_TABLE: undefined})
+    values = dict(indicators.collect())
+    for name in (name for name, value in values.items() if value is None):
+        logger.warning("The indicator %s has nothing to divide by and is not published.", name)
+    rows = literal_table(mart.spark, values.items(), "nm_indicador string, vlr_indicador string")
+    written = mart.replace_all({INDICATOR_TABLE: rows.dropna(), VIOLATION_TABLE: rows.where("vlr_indicador IS NULL")})
     return union_all(written.values())
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from tallyline.functions.json_values import is_one_value, json_integer, unwrap,
 from tallyline.operators.frames import compute_once
 from tallyline.operators.joins import lookup
 from tallyline.operators.ordered import scan_groups
+from tallyline.session import run_together
 from tallyline.sources import storage
 from tallyline.sources.batches import BatchTable
 from tallyline.sources.scratch import materialize
@@ -44,10 +48,13 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
 
     An answer that is unusable gives one row without a record instead, which holds its ``outcome``.
     """
+
+    def key_of(record: Column) -> Column:
+        return F.when(record.isNotNull(), F.struct(json_integer(record["id"]).alias("id")))
+
     texts = F.when(F.col("outcome") == "ok", F.from_json("response_body", "users array<string>")["users"])
-    keys = F.transform("elements", lambda record: F.when(record.isNotNull(), F.struct(json_integer(record["id"]).alias("id"))))
     about = ["response_id", "fetched_at", "status_code", "outcome"]
-    zipped = F.arrays_zip(keys.alias("record"), texts.alias("text"))
+    zipped = F.arrays_zip(F.transform("elements", key_of).alias("record"), texts.alias("text"))
     return (
         _open(responses)
         .select(*about, F.posexplode_outer(zipped).alias("element_no", "element"))
@@ -84,13 +91,20 @@ class RawLog:
         Their ids lie above all earlier ones, and rise with ``response_id`` and then ``element_no``.
         """
         batch = self._appended.next_batch()
-        unwrapped = materialize(unwrap_responses(responses))
+        steps = {"unwrap": partial(materialize, unwrap_responses(responses)), "last id": self._last_id}
+        unwrapped, last_id = run_together(self._spark, steps).values()
         self.unusable_responses.write(batch, unwrapped.where("outcome <> 'ok'"))
-
-        last_id = self.read().agg(F.zeroifnull(F.max("raw_id"))).first()[0]
         records = _numbered(unwrapped.where("outcome = 'ok'"), after=last_id)
         return self._appended.write(batch, records.withColumnRenamed("fetched_at", "ingestion_timestamp"))
 
+    def _last_id(self) -> int:
+        """The highest id so far. Ids rise with each append, so only the last one that added rows is read."""
+        appends = (self._appended.read([batch]) for batch in reversed(self._appended.batches()))
+        for part in chain(appends, [read_log(self._spark, self._earlier)] if self._earlier else []):
+            if (last_id := part.agg(F.max("raw_id")).first()[0]) is not None:
+                return last_id
+        return 0
+
 
 def _open(responses: DataFrame) -> DataFrame:
     """Add the ``outcome``, and the users array as ``elements``, in which everything but an object is null."""

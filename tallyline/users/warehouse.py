@@ -21,6 +21,8 @@ from tallyline.users.indicators import indicator_table, publish_indicators
 from tallyline.users.ingestion import RawLog
 from tallyline.users.records import TRUSTED_TABLES, VIOLATION_SCHEMA
 
+LAYERS = ("raw", "trusted", "quality", "mart")
+
 
 class UserWarehouse:
     """The layers ``raw``, ``trusted``, ``quality`` and ``mart`` in one folder.
@@ -34,12 +36,17 @@ class UserWarehouse:
         self.trusted = Layer(spark, storage.join(folder, "trusted"))
         self.quality = Layer(spark, storage.join(folder, "quality"))
         self.mart = Layer(spark, storage.join(folder, "mart"))
+        self._raw_tables = {"users": self.raw, "unusable_responses": self.raw.unusable_responses}
+        self._layers = {"trusted": self.trusted, "quality": self.quality, "mart": self.mart}
 
     def read(self, layer: str, name: str) -> DataFrame:
         """Read a table by layer and name, such as ``("raw", "users")`` or ``("trusted", "bank")``."""
-        if layer == "raw":
-            return {"users": self.raw, "unusable_responses": self.raw.unusable_responses}[name].read()
-        return {"trusted": self.trusted, "quality": self.quality, "mart": self.mart}[layer].read(name)
+        return self._raw_tables[name].read() if layer == "raw" else self._layers[layer].read(name)
+
+    def register_views(self, layer: str) -> None:
+        """Make each table of a layer a temporary view of its name, so that ``spark.sql`` can query it."""
+        for name in self._raw_tables if layer == "raw" else self._layers[layer].names():
+            self.read(layer, name).createOrReplaceTempView(name)
 
     def run(self, responses: DataFrame, strict: bool = False) -> DataFrame:
         """Ingest the answers, rebuild the trusted layer, check it, and return the refreshed indicators."""

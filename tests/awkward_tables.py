@@ -140,8 +140,12 @@ _RAW_USERS = [
 ]
 
 _RESPONSES = [
-    (at("04-02 10:00:00.123456"), 200, body(user(1, age=31), None, 7, payload(11), user(11), user(11, age=50), [user(12)])),
-    (at("03-09 02:30"), 200, body(user("13"), user(13.0), user(None), user(ABSENT), user(MAX_LONG + 1), user(MIN_LONG), {})),
+    (
+        at("04-02 10:00:00.123456"),
+        200,
+        body(user(1, age=31), None, 7, payload(11), user(11), user(11, age=50), [user(12)]),
+    ),
+    (at("03-09 02:30"), 200, body(*map(user, ["13", 13.0, None, ABSENT, MAX_LONG + 1, MIN_LONG]), {})),
     (at("04-01 10:00"), 200, body(user(4, bank=ABSENT), user(7, age=33.0, phone=2.0, note={"deep": [None]}))),
     (at("04-03 10:00"), 503, body(user(14))),
     (at("04-03 10:00"), None, None),
@@ -273,10 +277,8 @@ _PAYMENT_LINES = [
     (7, 1, 1, "1.00", _NOON),
     (7, 102, 1, "1.00", _NOON),
     *[(7, 7, 1, text, _NOON) for text in ("1.234", "1.", ".5", "+1", " 1", "1,5", '1"', "1e3", "١", "1" * 17)],
-    *[
-        (7, 8, 1, "1", text)
-        for text in ("2025-02-29 00:00:00", "2025-01-05 24:00:00", "2025-01-05 23:59:60", "2025-1-5 12:00:00", "2025-01-05")
-    ],
+    *[(7, 8, 1, "1", text) for text in ("2025-02-29 00:00:00", "2025-01-05 24:00:00", "2025-01-05 23:59:60")],
+    *[(7, 8, 1, "1", text) for text in ("2025-1-5 12:00:00", "2025-01-05")],
     (7, 9, None, "x", "2025-01-05T12:00:00"),
     (8, 6, 1, "bad", _NOON),
     (10, 1, 2, "13.00", "2025-01-06 12:00:00"),
@@ -322,7 +324,13 @@ AWKWARD = {
         (None, None, "West", None, None),
         (None, None, None, None, None),
     ],
-    "trusted_bank": [(21, "Testcard", "00-07"), (22, None, "0007"), (90, None, "0007"), (90, None, "5"), (1, None, "5")],
+    "trusted_bank": [
+        (21, "Testcard", "00-07"),
+        (22, None, "0007"),
+        (90, None, "0007"),
+        (90, None, "5"),
+        (1, None, "5"),
+    ],
     "application_record_gcp": _GCP,
     "application_record_local": _LOCAL,
     "application_csv_lines": _numbered((side, f"{side}.csv", text) for side, text in _CSV_LINES),

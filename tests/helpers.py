@@ -56,10 +56,15 @@ def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str) -> None:
     assert_rows(result, run_sql(data_dir, sql))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan as text, with its subqueries."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was after running, with the changes that adaptive execution made."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -38,6 +38,8 @@ def test_users_commands(run, count, tmp_path):
     run("users-rebuild", warehouse=warehouse)
     assert "Engineering" in run("users-check", warehouse=warehouse)
     assert "29.0" in run("users-indicators", warehouse=warehouse)
+    assert "Velmur" in run("users-sql", "SELECT city FROM users JOIN address ON id = user_id", warehouse=warehouse)
+    assert "4 rows" in run("users-sql", "SELECT count(*) || ' rows' FROM users", layer="raw", warehouse=warehouse)
 
     run("users-compact", log=log, output=tmp_path / "compact")
     run("users-follow", "--once", table="indicators", log=log, output=tmp_path / "live")
@@ -55,6 +57,7 @@ def test_application_commands(run, count, awkward_dir, tmp_path):
     copies = {side: awkward_dir / f"application_record_{side}.parquet" for side in ("gcp", "local")}
     assert "2 - Contém" in run("applications-reconcile", **copies, output=tmp_path / "reconciled")
     run("applications-reconcile", "--strict", **copies, output=tmp_path / "reconciled", status=1)
+    assert "Without Occupation" in run("applications-summarize", reconciled=tmp_path / "reconciled")
     assert "filled" in run("applications-repair", **copies, output=tmp_path / "repaired")
     run("applications-follow", "--once", **copies, output=tmp_path / "live")
     repaired = tmp_path / "repaired" / "application_record_repaired"
@@ -85,10 +88,10 @@ def test_payment_commands(run, count, awkward_dir, tmp_path):
     booked = awkward_dir / "booked_payments.parquet"
     run("payments-load", "--once", "--upsert", inbox=inbox, store=tmp_path / "a", booked=booked, weekdays=6)
     assert count(tmp_path / "a" / "merged_payments" / "changes") == count(booked) + 1
-    run("payments-dedup", "--once", inbox=inbox, store=tmp_path / "b")
-    assert count(tmp_path / "b" / "distinct_payments" / "records") == 1
-    run("payments-totals", "--once", inbox=inbox, store=tmp_path / "c")
-    assert count(tmp_path / "c" / "daily_totals" / "days") == 1
+    run("payments-follow", "--once", table="distinct", store=store, output=tmp_path / "b")
+    assert count(tmp_path / "b" / "records") == 1
+    run("payments-follow", "--once", table="daily-totals", store=store, output=tmp_path / "c")
+    assert count(tmp_path / "c" / "days") == 1
 
 
 def test_a_named_query_is_printed_or_written(run, count, awkward_dir, tmp_path):

@@ -19,8 +19,10 @@ def divergence(source, target, source_key="id", target_key="id", **options) -> d
 
 
 def test_report_lists_sound_columns_first_and_explains_the_others(spark):
-    source = frame(spark, "ID int, n bigint, label string, old int", [(1, 1, "a", 0), (2, 10**7, "a", 0), (3, 5, None, 0)])
-    target = frame(spark, "id int, N double, label string, new int", [(1, 1.0, "a", 0), (2, 1e7, "b", 0), (3, 5.0, "c", 0)])
+    source_rows = [(1, 1, "a", 0), (2, 10**7, "a", 0), (3, 5, None, 0)]
+    target_rows = [(1, 1.0, "a", 0), (2, 1e7, "b", 0), (3, 5.0, "c", 0)]
+    source = frame(spark, "ID int, n bigint, label string, old int", source_rows)
+    target = frame(spark, "id int, N double, label string, new int", target_rows)
     as_of = datetime(2025, 1, 6, 12)
     report = compare(KeyedTable("a", source, "id"), KeyedTable("b", target, "ID"), as_of)
     label_errors = "Valores nulos: 1 vs 0; Distintos: 1 vs 3; Contagem total: 2 vs 3; Divergências por PK: 2"
@@ -53,12 +55,12 @@ def test_any_schema_can_be_compared(spark):
     assert statuses == dict.fromkeys(source.columns, (0, "OK")) | {"value": (3, "ERROR")}
 
 
-@pytest.mark.parametrize("crowded_above", [1, 1000])
-def test_nulls_and_nans_are_equal_and_repeated_keys_multiply(spark, crowded_above):
+@pytest.mark.parametrize("tile_rows", [1, 1000])
+def test_nulls_and_nans_are_equal_and_repeated_keys_multiply(spark, tile_rows):
     source = [(1, NAN), (1, 0.0), (1, None), (2, None), (3, 1.0), (None, 1.0)]
     target = [(1, NAN), (1, -0.0), (1, None), (None, 1.0)]
     tables = [frame(spark, "id int, x double", rows) for rows in (source, target)]
-    assert divergence(*tables, crowded_above=crowded_above) == {"id": 2, "x": 6 + 3}
+    assert divergence(*tables, tile_rows=tile_rows) == {"id": 2, "x": 6 + 3}
 
 
 def test_keys_of_different_names_and_types_pair_by_their_text(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import string
+from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +14,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.applications import estimates
+from tallyline.models import learners
+from tallyline.models.blocking import candidate_links
 from tallyline.models.rule_mining import learn_rules
 from tallyline.models.rules import Rule, check_rules
 from tallyline.plans.applications import diagnosis
 from tallyline.plans.inputs import GCP_TABLE, LOCAL_TABLE
 from tallyline.plans.users.trusted import fuzzy_user_matches
+from tallyline.sources.scratch import materialize
 from tallyline.sources.tables import load_table
 from tallyline.users.identity import likely_same_person
 from tallyline.users.records import TRUSTED_TABLES
@@ -76,6 +81,14 @@ def test_an_occupation_is_never_predicted_from_its_own_label(spark):
     assert tuples(alone) == [(0, "job 0", None, None)]
 
 
+def test_labels_too_rare_for_a_class_of_their_own_still_lower_the_confidence(spark, monkeypatch):
+    monkeypatch.setattr(learners, "MAX_CLASSES", 2)
+    labels = ["a"] * 30 + ["b"] * 10 + [f"rare {no}" for no in range(60)]
+    rows = learners.with_features(frame(spark, "label string, x int", [(label, 1) for label in labels]), ["x"], [])
+    found = learners.learn_class(rows)(rows).first()
+    assert found.predicted == "a" and found.confidence == pytest.approx(0.3, abs=0.02)
+
+
 def test_income_outliers(spark, data_dir, sample_dir):
     result = diagnosis.implausible_incomes(spark, str(data_dir))
     incomes = f"""SELECT DISTINCT id, amt_income_total FROM {GCP_TABLE}
@@ -141,6 +154,35 @@ def test_planted_duplicates_are_told_from_namesakes_and_placeholder_phones(spark
     assert len(scored) < len(people)
 
 
+def one_edit_variants(name: str) -> set[str]:
+    return {name, *(name[:place] + name[place + 1 :] for place in range(len(name)))}
+
+
+def test_candidate_links_are_those_of_every_combination_of_traits(spark):
+    chance = random.Random(8)
+    names = [None, "ana", "anna", "ane", "bia", "é😀", "😀", *(f"only {no:03}{no:03}" for no in range(9))]
+    rows = [
+        (no, chance.choice(names), chance.choice([None, "000", str(no % 90)]), chance.choice([None, 1, 2, 3]))
+        for no in range(200)
+    ]
+    groups = defaultdict(list)
+    for no, name, phone, city in rows:
+        for group in product({None, *one_edit_variants(name)} if name else [None], {None, phone}, {None, city}):
+            if any(group[:2]):
+                groups[group].append(no)
+    expected = {(least, other) for least, *others in groups.values() for other in others}
+
+    records = materialize(frame(spark, "id bigint, name string, phone string, city bigint", rows))
+    assert_rows(candidate_links(records, F.col("name"), {"phone": F.col("phone")}, F.col("city")), expected)
+
+
+def test_a_pair_is_found_among_thousands_of_namesakes_with_one_phone(spark):
+    n = 30_000
+    records = materialize(spark.range(n).selectExpr("id", "if(id = 20000, 10000, id) AS city"))
+    links = candidate_links(records, F.lit("ana lima"), {"phone": F.lit("000")}, F.col("city"))
+    assert links.count() == n and tuples(links.where("a > 0")) == [(10_000, 20_000)]
+
+
 def test_account_matches_are_distinct_pairs_of_known_accounts(spark, data_dir):
     scored = fuzzy_user_matches(spark, str(data_dir)).collect()
     accounts = {account for (account,) in run_sql(data_dir, "SELECT id FROM trusted_users")}

@@ -1,4 +1,4 @@
-"""Pairing by key, against nested loops, with no, some and all keys taking the routes for crowded keys."""
+"""Pairing by key, against nested loops, with no, some and all repeated keys being spread over tiles."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.operators.pairing import CROWDED_ABOVE, Outcome, Pairing
-from tests.helpers import assert_rows, frame
+from tallyline.operators.pairing import Outcome, Pairing
+from tallyline.operators.tiling import TILE_ROWS
+from tests.helpers import assert_rows, final_plan, frame
 
 SCHEMA = "id bigint, number bigint, label string"
 COLUMNS = ["number", "label"]
@@ -41,9 +42,9 @@ def outcome(left: object, right: object) -> Outcome:
     return Outcome.EQUAL if left == right else Outcome.DIFFERENT
 
 
-@pytest.fixture(scope="module", params=[CROWDED_ABOVE, 30, 1])
+@pytest.fixture(scope="module", params=[TILE_ROWS, 30, 1])
 def pairing(spark, request) -> Pairing:
-    return Pairing(frame(spark, SCHEMA, LEFT), frame(spark, SCHEMA, RIGHT), "id", COLUMNS, crowded_above=request.param)
+    return Pairing(frame(spark, SCHEMA, LEFT), frame(spark, SCHEMA, RIGHT), "id", COLUMNS, tile_rows=request.param)
 
 
 def both_rows(pairing: Pairing) -> list:
@@ -90,8 +91,43 @@ def test_outcomes_of_ten_billion_pairs_are_counted_without_forming_them(spark):
 def test_a_key_with_most_rows_is_shared_among_tasks(spark, hot_key):
     left = spark.range(0, 200_000, 1, 4).selectExpr(f"if(id % 10 > 0, {hot_key}, id) AS id", "id AS number")
     right = spark.range(1000).selectExpr("id", "id AS number")
-    pairs = Pairing(left, right, "id", ["number"], crowded_above=10_000).weighted_pairs(unmatched=True)
+    pairs = Pairing(left, right, "id", ["number"], tile_rows=10_000).weighted_pairs(unmatched=True)
     per_task = pairs.groupBy(F.spark_partition_id()).agg(F.sum("n_pairs").alias("n"))
     largest, everything = per_task.agg(F.max("n"), F.sum("n")).first()
     assert everything == 200_900
     assert largest < everything / 2
+
+
+def test_equal_rows_of_a_hot_key_are_shared_among_tasks_too(spark):
+    left = spark.range(0, 200_000, 1, 40).selectExpr("least(id, 0) AS id", "1L AS number")
+    pairs = Pairing(left, spark.range(3).selectExpr("id", "id AS number"), "id", ["number"]).pairs(unmatched=True)
+    largest, everything = pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert everything == 200_002 and largest < everything / 2
+
+
+def test_copies_in_empty_tiles_are_not_taken_for_unmatched_rows(spark):
+    left = spark.range(0, 50, 1, 1).selectExpr("0L AS id", "1L AS number")
+    right = frame(spark, "id bigint, number bigint", [(0, 2)])
+    pairs = Pairing(left, right, "id", ["number"], tile_rows=1).pairs(unmatched=True)
+    assert_rows(pairs, [(0, 1, 0, 2)] * 50)
+
+
+@pytest.mark.parametrize(
+    ("left_key", "right_key"),
+    [
+        ("int(id % 20)", "id"),
+        ("double(id % 20) * -1", "double(-id)"),
+        ("concat('a', id % 20) COLLATE UTF8_LCASE", "concat('A', id) COLLATE UTF8_LCASE"),
+    ],
+)
+def test_equal_keys_that_are_stored_differently_meet_in_one_tile(spark, left_key, right_key):
+    left = spark.range(100).selectExpr(f"{left_key} AS id", "id AS number")
+    right = spark.range(20).selectExpr(f"{right_key} AS id", "id AS number")
+    assert Pairing(left, right, "id", ["number"], tile_rows=2).pairs().count() == 100
+
+
+def test_a_hot_key_costs_no_further_shuffle(spark):
+    left = spark.range(100_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "id AS number")
+    pairs = Pairing(left, left.where("id = number"), "id", ["number"]).pairs(unmatched=True)
+    plan = final_plan(pairs.where("left_0 IS NULL"))
+    assert "left_tile" in plan and plan.count("ShuffleQueryStage") == 2

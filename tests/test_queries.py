@@ -1,15 +1,16 @@
-"""Every query whose result SQL can state gives that result."""
+"""Every query whose result SQL can state gives that result, with a plan that can scale."""
 
 from __future__ import annotations
 
 import importlib
+import re
 
 import pytest
 
 from tallyline.plans.applications import sql as applications_sql
 from tallyline.plans.catalog import QUERIES
 from tallyline.plans.users import sql as users_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, physical_plan
 
 # The SQL of these queries leaves out the columns whose values are free.
 PARTLY_STATED = {
@@ -31,4 +32,21 @@ STATED = [name for name in QUERIES if statement_of(name)[0]]
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
     sql, free_columns = statement_of(name)
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)).drop(*free_columns), data_dir, sql)
+    result = QUERIES[name](spark, str(data_dir)).drop(*free_columns)
+    assert_matches_sql(result, data_dir, sql)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", physical_plan(result))
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("rows_vs_distinct_keys", {"id"}),
+        ("drilldown_occupation", {"id", "occupation_type"}),
+        ("missing_ids_by_day", {"id", "updated_at", "loaded_at"}),
+        ("trusted_quality_suite", {"id", "user_id", "age", "gender", "department"}),
+        ("kpis_by_state", {"id", "user_id", "age", "department", "state"}),
+    ],
+)
+def test_query_reads_only_the_columns_that_it_needs(spark, sample_dir, name, columns):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(QUERIES[name](spark, str(sample_dir))))
+    assert set(re.findall(r"(\w+)#", ",".join(scans))) == columns

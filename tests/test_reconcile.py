@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.applications import jobs
-from tallyline.applications.copies import ATTRIBUTES, KEY, NO_OCCUPATION, SIDES, Copies
+from tallyline.applications.copies import ATTRIBUTES, KEY, NO_OCCUPATION, Copies
 from tallyline.errors import DataQualityError
-from tallyline.operators import keys, root_causes, summaries
+from tallyline.operators import keys, root_causes
 from tallyline.operators.compare import KeyedTable, key_divergence
 from tallyline.operators.frames import union_all
 from tallyline.operators.reconcile import CONSISTENT, INCONSISTENT, Reconciliation, Sides
@@ -79,25 +79,23 @@ def full_size_copies(spark, tmp_path_factory) -> Copies:
 def test_full_size_reconciliation(spark, full_size_copies, tmp_path):
     output = Layer(spark, str(tmp_path))
     validation = jobs.write_reconciliation(full_size_copies, output)
-    errors = output.read(jobs.VALIDATION_ERRORS)
+    errors, summary = output.read(jobs.VALIDATION_ERRORS), jobs.summarize_reconciliation(output)
     phone, occupation = "verifica_flag_work_phone: Null no GCP", "verifica_occupation_type: Null no LCL"
 
     assert len(validation.columns) == 56 and errors.columns == validation.columns
-    assert tuples(keys.result_size(*full_size_copies, KEY)) == [(441_510, 438_510)]
-    assert tuples(summaries.verdict_counts(validation)) == [(CONSISTENT, 86_978), (INCONSISTENT, 354_532)]
-    assert [row[1:] for row in tuples(summaries.scenario_counts(errors))] == [
+    assert tuples(keys.result_size(*full_size_copies, KEY)) == tuples(summary["rows_and_ids"]) == [(441_510, 438_510)]
+    assert tuples(summary["verdicts"]) == [(CONSISTENT, 86_978), (INCONSISTENT, 354_532)]
+    assert [row[1:] for row in tuples(summary["scenarios"])] == [
         (phone, 217_363),
         (f"{phone}, {occupation}", 94_075),
         (occupation, 39_043),
         ("verifica_id: Ausente no GCP", 4_051),
     ]
-    assert tuples(summaries.drilldown(errors, "flag_work_phone", "Null no GCP", SIDES)) == [
+    assert tuples(summary["lost_work_phones"]) == [
         ("Null no GCP", None, False, 270_513),
         ("Null no GCP", None, True, 40_925),
     ]
-    assert tuples(summaries.drilldown(errors, "occupation_type", "Null no LCL", SIDES)) == [
-        ("Null no LCL", NO_OCCUPATION, None, 133_118)
-    ]
+    assert tuples(summary["missing_occupations"]) == [("Null no LCL", NO_OCCUPATION, None, 133_118)]
 
 
 def test_full_size_divergence(full_size_copies):
@@ -155,5 +153,6 @@ def test_repair_accounts_for_every_row(spark, awkward_dir, tmp_path):
     expected = []
     for side, table in (("gcp", "application_record_gcp"), ("lcl", "application_record_local")):
         for key, n_rows in Counter(row[0] for row in AWKWARD[table]).items():
-            expected += [(side, None, "null_id")] * n_rows if key is None else [(side, key, "superseded")] * (n_rows - 1)
+            reason, n_dropped = ("null_id", n_rows) if key is None else ("superseded", n_rows - 1)
+            expected += [(side, key, reason)] * n_dropped
     assert_rows(output.read(jobs.DROPPED).select("side", KEY, "reason"), expected)

@@ -7,11 +7,15 @@ import io
 import os
 import random
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tallyline.session import run_together
 from tallyline.sources import inbox, scratch
 from tallyline.sources.batches import BatchTable, UpsertTable
 from tallyline.sources.delimited import parse_lines, read_lines
@@ -39,7 +43,8 @@ def test_csv_files_read_back_as_they_were_written(spark, tmp_path, separator, qu
     (tmp_path / "export.csv").write_text(content.getvalue(), encoding="utf-8-sig", newline="")
 
     parsed = parse_lines(read_lines(spark, str(tmp_path)), "id bigint, a string, x double, b string", separator)
-    assert_rows(parsed.select("file_name", "problem", "id", "a", "x", "b"), [("export.csv", None, *row) for row in rows])
+    expected = [("export.csv", None, *row) for row in rows]
+    assert_rows(parsed.select("file_name", "problem", "id", "a", "x", "b"), expected)
 
 
 def test_a_quote_cannot_be_the_separator(spark):
@@ -143,6 +148,17 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path)
     assert stored.count() == 3 and all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def files_of(rows):
+        return [Path(urlparse(file).path) for file in scratch.materialize(rows).inputFiles()]
+
+    outside = files_of(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = files_of(spark.range(3)) + run_together(spark, {"job": partial(files_of, spark.range(3))})["job"]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside) and all(file.exists() for file in outside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="all executors share"):

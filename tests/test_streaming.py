@@ -18,11 +18,10 @@ from tallyline.plans.payments import sql as payments_sql
 from tallyline.plans.users import sql as users_sql
 from tallyline.sources.inbox import deliver
 from tallyline.sources.tables import load_table
-from tallyline.streaming.payments import DailyPaymentTotals, DistinctPayments, start_gated_load, start_staging
+from tallyline.streaming import payments as streams
 from tallyline.streaming.reconciliation import LiveReconciliation
 from tallyline.streaming.runner import stream_table
 from tallyline.streaming.users import FeedQualityMonitor, LiveIndicators, LiveTrustedLayer
-from tallyline.users.records import FIELDS, join_tables
 from tests.awkward_tables import SCHEMAS
 from tests.helpers import assert_matches_sql
 
@@ -81,8 +80,7 @@ def follow_log(spark, tables: Path, folder: Path, job_type: type):
 
 def test_trusted_layer(spark, tables, tmp_path):
     layer = follow_log(spark, tables, tmp_path, LiveTrustedLayer)
-    joined = join_tables({name: rows if name == "users" else rows.drop("raw_id") for name, rows in layer.read().items()})
-    assert_matches_sql(joined.select("id", "raw_id", *FIELDS), tables, users_sql.STREAM_TRUSTED_USERS)
+    assert_matches_sql(layer.read_joined(), tables, users_sql.STREAM_TRUSTED_USERS)
     assert_matches_sql(layer.violations.read(), tables, users_sql.PAYLOAD_VIOLATIONS)
 
 
@@ -97,8 +95,8 @@ def test_feed_quality(spark, tables, tmp_path):
 
 def test_reconciliation(spark, tables, tmp_path):
     def job() -> LiveReconciliation:
-        streams = Copies(*(stream_table(spark, str(tmp_path / name), SCHEMAS[name]) for name in (GCP_TABLE, LOCAL_TABLE)))
-        return LiveReconciliation(*streams.normalized(), KEY, ATTRIBUTES, SIDES, str(tmp_path / "job"))
+        gcp, local = (stream_table(spark, str(tmp_path / name), SCHEMAS[name]) for name in (GCP_TABLE, LOCAL_TABLE))
+        return LiveReconciliation(*Copies(gcp, local).normalized(), KEY, ATTRIBUTES, SIDES, str(tmp_path / "job"))
 
     run_in_waves(tmp_path, row_sender(tables, tmp_path, GCP_TABLE, LOCAL_TABLE), lambda: job().start(None))
     assert_matches_sql(job().read(), tables, applications_sql.STREAM_RECONCILE)
@@ -111,26 +109,28 @@ def test_gated_load(spark, tables, tmp_path, upsert):
     if upsert:
         payments.start_from(load_table(spark, str(tables), "booked_payments"))
     send = file_sender(spark, tables, inbox, in_order=True)
-    run_in_waves(tmp_path, send, lambda: start_gated_load(inbox, store, payments, None))
+    run_in_waves(tmp_path, send, lambda: streams.start_gated_load(inbox, store, payments, None))
     sql = payments_sql.PAYMENTS_GATED_UPSERT if upsert else payments_sql.PAYMENTS_GATED_LOAD
     assert_matches_sql(payments.read(), tables, sql)
     ledger = store.ledger().select("file_id", "iso_weekday", "file_status", "loaded_at", "n_lines", "total_amount")
     assert_matches_sql(ledger, tables, payments_sql.PAYMENT_FILE_LEDGER)
 
 
-def test_distinct_payments(spark, tables, tmp_path):
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        pytest.param(streams.DistinctPayments, payments_sql.STREAM_PAYMENT_DEDUP, id="distinct"),
+        pytest.param(streams.DailyPaymentTotals, payments_sql.STREAM_DAILY_PAYMENT_TOTALS, id="daily totals"),
+    ],
+)
+def test_jobs_that_follow_the_backlog(spark, tables, tmp_path, job_type, sql):
     inbox, store = str(tmp_path / "inbox"), PaymentStore(spark, str(tmp_path / "store"))
+    job = job_type(spark, str(tmp_path / "job"))
 
     def start() -> StreamingQuery:
-        start_staging(inbox, store, None).awaitTermination()
-        return DistinctPayments(store).start(None)
+        streams.start_staging(inbox, store, None).awaitTermination()
+        return job.start(streams.stream_backlog(store), None)
 
     run_in_waves(tmp_path, file_sender(spark, tables, inbox, in_order=False), start)
     assert_matches_sql(store.backlog.read(), tables, payments_sql.STREAM_PENDING_PAYMENTS)
-    assert_matches_sql(DistinctPayments(store).read(), tables, payments_sql.STREAM_PAYMENT_DEDUP)
-
-
-def test_daily_payment_totals(spark, tables, tmp_path):
-    inbox, totals = str(tmp_path / "inbox"), DailyPaymentTotals(PaymentStore(spark, str(tmp_path / "store")))
-    run_in_waves(tmp_path, file_sender(spark, tables, inbox, in_order=False), lambda: totals.start(inbox, None))
-    assert_matches_sql(totals.read(), tables, payments_sql.STREAM_DAILY_PAYMENT_TOTALS)
+    assert_matches_sql(job.read(), tables, sql)

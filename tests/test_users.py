@@ -52,7 +52,8 @@ def test_ingesting_twice_changes_only_the_log(spark, tmp_path):
 
     assert_rows(warehouse.run(landed), first)
     assert len(log) == 6 and set(log) < set(tuples(warehouse.read("raw", "users")))
-    assert dict(warehouse.read("quality", "row_count").collect()) == dict.fromkeys(TRUSTED_TABLES, 3) | {"raw_users": 12}
+    row_counts = dict(warehouse.read("quality", "row_count").collect())
+    assert row_counts == dict.fromkeys(TRUSTED_TABLES, 3) | {"raw_users": 12}
 
 
 def test_a_strict_rebuild_reports_violations_and_keeps_the_old_tables(spark, tmp_path):
