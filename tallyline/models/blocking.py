@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.components import links_by_shared_value
 from tallyline.operators.frames import unpivot_cells
 from tallyline.operators.joins import lookup
+from tallyline.session import task_count
 from tallyline.sources.scratch import materialize
 
 
@@ -24,7 +25,8 @@ def candidate_links(records: DataFrame, name: Column, traits: Mapping[str, Colum
     namesakes. Any other two are both linked to a record that has all that they have in common.
     """
     traits = {"name": name, **traits}
-    keys = _shared_keys(records, traits)
+    # A fixed number of partitions stops adaptive execution from merging rows that are about to multiply.
+    keys = _shared_keys(records, traits).repartition(task_count(records.sparkSession), "id")
     options = [F.collect_set(F.when(F.col("trait") == trait, F.col("key"))).alias(trait) for trait in traits]
     combinations = keys.groupBy("id").agg(*options).join(records.select("id", F.array(context).alias("context")), "id")
     for part in (*traits, "context"):

@@ -144,9 +144,9 @@ def _dependencies(rows: DataFrame, profiles: Sequence[_Profile], tolerance: floa
     together = (
         texts.groupBy(F.array(*codes).alias("codes"))
         .count()
-        .select("*", F.posexplode("codes").alias("a", "x"))
+        .select("*", F.posexplode_outer("codes").alias("a", "x"))
         .where("x > 0")
-        .select("a", "x", F.posexplode("codes").alias("b", "y"), "count")
+        .select("a", "x", F.posexplode_outer("codes").alias("b", "y"), "count")
         .where("a <> b AND y IS NOT NULL")
         .groupBy("a", "x", "b", "y")
         .agg(F.sum("count").alias("n"))

@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from tallyline.functions.calendar import utc_instant
 from tallyline.functions.text import canonical_text, comparable, quoted
 from tallyline.operators.frames import named
-from tallyline.operators.pairing import Outcome, Pairing
+from tallyline.operators.pairing import TILE_ROWS, Outcome, Pairing, is_one_of
 from tallyline.operators.profile import has_value, value_counts
-from tallyline.operators.tiling import TILE_ROWS
 from tallyline.sources.tables import literal_table, open_table
 
 # The report's headings, in Portuguese, for a difference in type, nulls, cardinality, volume and values.
@@ -114,7 +113,7 @@ def key_divergence(source: KeyedTable, target: KeyedTable, tile_rows: int = TILE
         table.rows.select(*values).toDF("key", *positions) for table, values in zip((source, target), zip(*aligned))
     )
     counts = Pairing(left, right, "key", positions, tile_rows=tile_rows).outcome_counts(unmatched=True)
-    differs = ~F.col("outcome").isin(Outcome.EQUAL.value, Outcome.BOTH_NULL.value)
+    differs = ~is_one_of(F.col("outcome"), [Outcome.EQUAL, Outcome.BOTH_NULL])
     name = F.get(F.lit(shared), F.col("column_name").cast("int"))
     divergent = listed.union(counts.where(differs).select(name, "n_pairs"))
     return divergent.groupBy("column_name").agg(F.sum("divergent").alias("divergent"))

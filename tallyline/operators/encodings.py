@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.codes import to_double
 from tallyline.functions.numbers import is_finite
-from tallyline.operators.pairing import Pairing
+from tallyline.operators.frames import union_all
+from tallyline.operators.pairing import Crowds, Pairing
 
+# A pair fits a factor if it is off by no more than this share.
+TOLERANCE = 1e-9
+# A decade of the logarithmic scale is cut into this many steps, each of which is much wider than the tolerance.
+_STEPS_PER_DECADE = 10**8
 
-def scale_factors(pairing: Pairing, max_power: int = 6, tolerance: float = 1e-9) -> DataFrame:
+
+def scale_factors(pairing: Pairing, max_power: int = 6) -> DataFrame:
     """Per numeric column, how many pairs have left = ``factor_sign`` * 10 ^ ``factor_power`` * right.
 
     Pairs with a null, zero or non-finite value say nothing about scale and are left out. Those that fit
     no factor are counted under a null sign and power.
     """
     left, right = F.col("left_value"), F.col("right_value")
-    usable = pairing.value_pairs(render=to_double).where(
-        is_finite(left) & is_finite(right) & (left != 0) & (right != 0)
-    )
-    nearest = usable.withColumns(
+    cells = pairing.uncrowded_value_pairs(render=to_double).where(_has_scale(left) & _has_scale(right))
+    if pairing.crowds:
+        cells = cells.unionByName(_crowded_numbers(pairing.crowds), allowMissingColumns=True)
+    nearest = cells.withColumns(
         {"sign": F.signum(left) * F.signum(right), "power": F.rint(F.log10(F.abs(left)) - F.log10(F.abs(right)))}
     )
     error = F.abs(left - F.col("sign") * F.pow(10.0, "power") * right)
-    fits = (F.abs("power") <= max_power) & (error <= tolerance * F.abs(left))
-    counts = nearest.groupBy(
-        "column_name",
-        F.when(fits, F.col("sign").cast("int")).alias("factor_sign"),
-        F.when(fits, F.col("power").cast("int")).alias("factor_power"),
-    ).agg(F.sum("n_pairs").alias("n_pairs"))
+    fits = (F.abs("power") <= max_power) & (error <= TOLERANCE * F.abs(left))
+    factor = [F.when(fits, F.col(part).cast("int")).alias(f"factor_{part}") for part in ("sign", "power")]
+    counts = nearest.groupBy("column_name", *factor).agg(F.sum("n_pairs").alias("n_pairs")).where("n_pairs > 0")
     return counts.withColumn("pair_share", F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("column_name")))
 
 
@@ -45,3 +48,29 @@ def value_mappings(pairing: Pairing) -> DataFrame:
         F.max("n").alias("n_agreeing"),
         F.count("*").alias("n_right_values"),
     )
+
+
+def _has_scale(number: Column) -> Column:
+    return is_finite(number) & (number != 0)
+
+
+def _crowded_numbers(crowds: Crowds) -> DataFrame:
+    """The crowded keys' pairs of numbers that may fit a factor, and rows without values that count all others.
+
+    Numbers that are a power of ten apart have the same leading digits, so only those are paired.
+    """
+
+    def numbers(side: str) -> DataFrame:
+        return crowds.cells(side, to_double).where(_has_scale(F.col(f"{side}_value")))
+
+    def by_digits(side: str, offsets: list[int]) -> DataFrame:
+        step = F.floor(F.log10(F.abs(f"{side}_value")) * _STEPS_PER_DECADE)
+        steps = F.array(*[F.pmod(step + offset, _STEPS_PER_DECADE) for offset in offsets])
+        return numbers(side).withColumn(f"{side}_step", F.explode(steps))
+
+    def in_all(side: str) -> DataFrame:
+        return numbers(side).groupBy(f"{side}_key", f"{side}_column").agg(F.sum(f"{side}_count").alias(f"{side}_count"))
+
+    alike = crowds.join_cells(by_digits("left", [-1, 0, 1]), by_digits("right", [0]), "step")
+    everything = crowds.join_cells(in_all("left"), in_all("right"))
+    return union_all([alike, everything, alike.selectExpr("column_name", "-n_pairs AS n_pairs")], fill_missing=True)

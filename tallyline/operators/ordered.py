@@ -10,7 +10,6 @@ The ``order`` column must be unique within a group. Without ``keys`` the whole t
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -30,11 +29,11 @@ def collapse_runs(
     Adds ``run_length`` and ``run_end``, the ``order`` of the run's last row. If ``rows`` are costly to
     compute, ``sample_from`` may name a cheaper table with about the same keys and order to cut by.
     """
-    is_cut, piece = _plan_pieces(rows if sample_from is None else sample_from, keys, order)
-    single = rows.withColumns({"_piece": piece, "run_length": F.lit(1).cast("bigint"), "run_end": F.col(order)})
-    uncut = _merge_neighbours(single.where(~is_cut), keys, order, values)
+    pieces = with_pieces(rows, keys, order, sample_from)
+    single = pieces.withColumns({"run_length": F.lit(1).cast("bigint"), "run_end": F.col(order)})
+    uncut = _merge_neighbours(single.where("NOT _is_cut"), keys, order, values)
 
-    within_pieces = _merge_neighbours(single.where(is_cut), keys, order, values)
+    within_pieces = _merge_neighbours(single.where("_is_cut"), keys, order, values)
     # Only the first and last run of a piece can continue in another piece, so only those are brought together.
     regrouped = within_pieces.withColumn("_piece", F.when(~F.col("_at_edge"), F.col("_piece")))
     stitched = _merge_neighbours(regrouped, keys, order, values, only_if=[F.col("_opens_piece")])
@@ -55,8 +54,7 @@ def scan_groups(
     """
     running = {name: F.zeroifnull(amount) for name, amount in (running or {}).items()}
     previous, following = previous or {}, following or {}
-    is_cut, piece = _plan_pieces(rows, keys, order)
-    pieces = rows.withColumn("_piece", piece)
+    pieces = with_pieces(rows, keys, order)
 
     across = Window.partitionBy(*keys).orderBy("_piece")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +64,7 @@ def scan_groups(
         **{name: F.lead(F.min_by(value, order)).over(across) for name, value in following.items()},
     }
     # One row per piece of a cut group, of which there are fewer than twice the rows of the sample.
-    carries = pieces.where(is_cut).groupBy(*keys, "_piece").agg(F.struct(*named(carried)).alias("_carry"))
+    carries = pieces.where("_is_cut").groupBy(*keys, "_piece").agg(F.struct(*named(carried)).alias("_carry"))
     with_carries = null_safe_join(pieces, F.broadcast(carries), [*keys, "_piece"], "left")
 
     inside = Window.partitionBy(*keys, "_piece").orderBy(order)
@@ -85,23 +83,26 @@ def scan_groups(
     return with_carries.select(*rows.columns, *named(results))
 
 
-def _plan_pieces(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[Column, Column]:
-    """Whether a row's group is cut, and the number of the row's piece, which never falls within a group."""
+def with_pieces(rows: DataFrame, keys: Sequence[str], order: str, sample_from: DataFrame | None = None) -> DataFrame:
+    """Add whether a row's group ``_is_cut``, and the number of its ``_piece``, which never falls within a group."""
     group = F.xxhash64(F.lit(0), *keys)
-    position = F.struct(group.alias("group"), F.col(order).alias("order"))
-    positions = rows.select(position.alias("position"))
-    sampled = skew_sample(positions).agg(F.to_json(F.array_sort(F.collect_list("position")))).first()[0]
-
-    cuts_per_group = Counter(cut["group"] for cut in json.loads(sampled))
-    is_cut = group.isin([hashed for hashed, n in cuts_per_group.items() if n > 1])
-    cuts = F.from_json(F.lit(sampled), T.ArrayType(positions.schema["position"].dataType))
-
-    def skip_if_before(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
-
-    # A binary search for the number of cuts that lie before the row.
-    halving_steps = [2**power for power in reversed(range(max(cuts_per_group.total(), 1).bit_length()))]
-    return is_cut, F.when(is_cut, F.aggregate(F.lit(halving_steps), F.lit(0), skip_if_before)).otherwise(0)
+    position = F.struct(group.alias("group"), F.col(order).alias("order")).alias("position")
+    positions = (rows if sample_from is None else sample_from).select(position)
+    in_order = F.transform(F.array_sort(F.collect_list("position")), lambda cut: F.struct(cut["group"], F.to_json(cut)))
+    sampled = skew_sample(positions).agg(in_order).first()[0]
+
+    cut_groups = {hashed for hashed, n in Counter(hashed for hashed, _ in sampled).items() if n > 1}
+    cuts = [text for hashed, text in sampled if hashed in cut_groups]
+    is_cut = group.isin(sorted(cut_groups))
+    pieces = rows.withColumns({"_is_cut": is_cut, "_position": F.when(is_cut, position), "_piece": F.lit(0)})
+
+    # A binary search for the number of cuts before the row. Each step finds one bit of that number, and needs
+    # only the cuts that it may compare with.
+    for power in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cuts[2**power - 1 :: 2 ** (power + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), T.ArrayType(positions.schema[0].dataType)), "_piece")
+        pieces = pieces.withColumn("_piece", 2 * F.col("_piece") + F.when(pivot < F.col("_position"), 1).otherwise(0))
+    return pieces.drop("_position")
 
 
 def _merge_neighbours(

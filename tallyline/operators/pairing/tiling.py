@@ -4,8 +4,6 @@ Adaptive execution does not split a skewed full outer join, and it cannot see th
 So the few *hot* keys are found first, and each is spread over *tiles*: the rows of its larger side are dealt out
 to the tiles, and those of its smaller side are copied to all of them. Other keys have one tile and go through the
 same join. Which keys count as hot only affects speed, never the result.
-
-The two sides have their keys in the columns ``left_key`` and ``right_key``.
 """
 
 from __future__ import annotations
@@ -20,6 +18,8 @@ from pyspark.sql import types as T
 from tallyline.session import task_count
 from tallyline.sources.scratch import checkpoint
 
+SIDES = ("left", "right")
+
 # The number of result rows that a tile aims for. A key that gives more is hot.
 TILE_ROWS = 10_000
 # At most this many of the heaviest keys are broadcast. Any others are joined in one tile each.
@@ -34,10 +34,10 @@ _SAMPLED_PER_TILE = 100
 
 @dataclass(frozen=True)
 class Tiling:
-    """How the keys of two sides are spread over tiles. ``hot_keys`` is None if no key needs more than one."""
+    """How the keys of two sides are spread over tiles. A table of keys is None if it would be empty."""
 
     hot_keys: DataFrame | None = None
-    has_crowds: bool = False
+    crowded_keys: DataFrame | None = None
     n_tasks: int = 1
 
     @classmethod
@@ -57,35 +57,25 @@ class Tiling:
             .where(n_results > tile_rows)
             .select(
                 F.col("key").alias("hot_key"),
+                n_results.alias("n_results"),
                 F.least(F.ceil(n_results / tile_rows), F.lit(n_tasks)).alias("n_tiles"),
                 F.when(F.col("is_matched"), F.expr("if(n_left < n_right, 'left', 'right')")).alias("copied_side"),
                 (F.col("is_matched") & (F.least("n_left", "n_right") > CROWDED_ABOVE)).alias("is_crowded"),
             )
         )
         are_crowded = [row.is_crowded for row in hot_keys.select("is_crowded").collect()]
-        return cls(hot_keys, any(are_crowded), n_tasks) if are_crowded else cls()
-
-    def crowded_rows(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows of the crowded keys. They multiply, so they are worth condensing before they are joined."""
-        return self._match_crowds(rows, key, "left_semi") if self.has_crowds else rows.limit(0)
-
-    def uncrowded_rows(self, rows: DataFrame, key: str) -> DataFrame:
-        """All other rows."""
-        return self._match_crowds(rows, key, "left_anti") if self.has_crowds else rows
+        crowded_keys = hot_keys.where("is_crowded") if any(are_crowded) else None
+        return cls(hot_keys, crowded_keys, n_tasks) if are_crowded else cls()
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join the sides, or frames with some of their keys, by key and by each ``<side>_<name>`` of ``also_on``."""
-        on = ["key", *also_on]
         if self.hot_keys is None:
-            return left.join(right, _equal(on), how)
-        joined = self._tiled(left, "left").join(self._tiled(right, "right"), _equal([*on, "tile"]), how)
+            return left.join(right, equal_on("key", *also_on), how)
+        joined = self._tiled(left, "left").join(self._tiled(right, "right"), equal_on("key", *also_on, "tile"), how)
         # A copy that finds its tile empty has partners in other tiles, so it is not an unmatched row.
         is_spare = F.expr("(left_is_copy AND right_tile IS NULL) OR (right_is_copy AND left_tile IS NULL)")
         return joined.where(~is_spare.eqNullSafe(True)).drop("left_tile", "right_tile", "left_is_copy", "right_is_copy")
 
-    def _match_crowds(self, rows: DataFrame, key: str, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.hot_keys.where("is_crowded")), F.col(key) == F.col("hot_key"), how)
-
     def _tiled(self, rows: DataFrame, side: str) -> DataFrame:
         """Add ``<side>_tile`` and ``<side>_is_copy``, and send each row to the partition with its tile's number.
 
@@ -107,10 +97,16 @@ class Tiling:
         )
 
 
-def _equal(names: Sequence[str]) -> list[Column]:
+def equal_on(*names: str) -> list[Column]:
+    """The condition that ``left_<name>`` equals ``right_<name>`` for each of the ``names``."""
     return [F.expr(f"left_{name} = right_{name}") for name in names]
 
 
+def with_keys(rows: DataFrame, side: str, hot_keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of one side with some of the non-null hot keys."""
+    return rows.join(F.broadcast(hot_keys), F.expr(f"{side}_key = hot_key"), how)
+
+
 def _is_collated(key_type: T.DataType) -> bool:
     """Whether texts can be equal without hashing alike, which would send partners to different tiles."""
     return " collate " in key_type.simpleString()

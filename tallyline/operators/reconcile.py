@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.frames import any_of
-from tallyline.operators.pairing import Outcome, Pairing
-from tallyline.operators.tiling import TILE_ROWS
+from tallyline.operators.pairing import TILE_ROWS, Outcome, Pairing, outcome_of
 
 # The verdicts and result columns of a reconciliation, in the Portuguese that its readers' reports use.
 OK = "Ok"
@@ -105,54 +103,20 @@ class Reconciliation:
 
         Pairs are counted by their pattern of outcomes, so messages are built per pattern and not per pair.
         """
-        pattern = F.array(*[self.pairing.outcome(column) for column in self.columns])
-        patterns = (
-            self.pairing.weighted_pairs(unmatched)
-            .groupBy(self._key_verdict().alias("key_verdict"), pattern.alias("pattern"))
-            .agg(F.sum("n_pairs").alias("n_pairs"))
-        )
         prefixes = F.lit([error_message(column, "") for column in self.columns])
         messages = F.zip_with(prefixes, "pattern", self._message)
-        return patterns.select(*self._row_verdicts(F.col("key_verdict"), messages), "n_pairs")
-
-    def unexplained(self, allowances: Mapping[str, Callable[[Column, Column], Column]]) -> DataFrame:
-        """The matched keys that still fail once known causes are set aside.
-
-        An allowance takes a column's left and right value and says whether their difference is explained.
-        Returns the key, ``n_pairs``, ``n_differing`` and the ``differing_columns`` of any of its pairs.
-        """
-        failures = []
-        for column in self.columns:
-            passes = self.pairing.outcome(column).isin([outcome.value for outcome in self.passing])
-            if column in allowances:
-                passes |= allowances[column](self.pairing.left(column), self.pairing.right(column))
-            failures.append(~passes.eqNullSafe(True))
-        flags = [f"fails_{position}" for position in range(len(failures))]
-        pairs = self.pairing.weighted_pairs().select("left_key", "n_pairs", *failures)
-        differing = [F.when(F.bool_or(flag), column) for flag, column in zip(flags, self.columns)]
-        return (
-            pairs.toDF("left_key", "n_pairs", *flags)
-            .groupBy(F.col("left_key").alias(self.key))
-            .agg(
-                F.sum("n_pairs").alias("n_pairs"),
-                F.sum(F.when(any_of(flags), F.col("n_pairs"))).alias("n_differing"),
-                F.concat_ws(",", *differing).alias("differing_columns"),
-            )
-            .where("n_differing > 0")
-        )
+        verdicts = self._row_verdicts(self._key_verdict(F.col("key_outcome")), messages)
+        return self.pairing.pattern_counts(unmatched).select(*verdicts, "n_pairs")
 
-    def _key_verdict(self) -> Column:
-        return self.sides.presence(
-            only_right=F.expr("left_key IS NULL AND right_key IS NOT NULL"),
-            only_left=F.expr("right_key IS NULL AND left_key IS NOT NULL"),
-        )
+    def _key_verdict(self, outcome: Column) -> Column:
+        return self.sides.presence(outcome == Outcome.LEFT_NULL.value, outcome == Outcome.RIGHT_NULL.value)
 
     def _message(self, prefix: Column, outcome: Column) -> Column:
         """A cell's entry in the error list; null if it passes."""
         return F.concat(prefix, F.get(self._failures, outcome))
 
     def _judge(self, pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
-        key_verdict = self._key_verdict()
+        key_verdict = self._key_verdict(outcome_of("key"))
         cells = [F.coalesce("left_key", "right_key").alias(self.key), key_verdict.alias(VERDICT_OF.format(self.key))]
         messages = []
         for column in self.columns:

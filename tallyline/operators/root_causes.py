@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import canonical_text
 from tallyline.operators.frames import named, total, unpivot_cells
-from tallyline.operators.pairing import Outcome, outcome_of
+from tallyline.operators.pairing import Outcome
 from tallyline.operators.reconcile import ERROR_LIST, OK, Reconciliation
 from tallyline.sources.scratch import checkpoint
 from tallyline.sources.tables import literal_table
@@ -36,26 +36,6 @@ def outcome_matrix(reconciliation: Reconciliation) -> DataFrame:
     return reconciliation.sides.label(matrix)
 
 
-def failing_cells(reconciliation: Reconciliation) -> DataFrame:
-    """Each distinct key, column and pair of values, as text, that fails in a matched pair."""
-    cells = reconciliation.pairing.value_pairs(skip=reconciliation.passing)
-    counted = cells.groupBy("key", "column_name", "left_value", "right_value").agg(F.sum("n_pairs").alias("n_pairs"))
-    return reconciliation.sides.label(counted).withColumnRenamed("key", reconciliation.key)
-
-
-def top_value_pairs(reconciliation: Reconciliation, places: int) -> DataFrame:
-    """The most frequent pairs of values, as text, behind each column's errors in matched pairs."""
-    cells = reconciliation.pairing.value_pairs(skip=reconciliation.passing)
-    counted = cells.groupBy("column_name", "left_value", "right_value").agg(F.sum("n_pairs").alias("qtd"))
-    # Spark applies a limit on row_number inside every task first, so a column's rows never gather in one.
-    ranking = Window.partitionBy("column_name").orderBy(F.desc("qtd"), "left_value", "right_value")
-    ranked = counted.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    verdict = reconciliation.verdict(outcome_of("left_value", "right_value")).alias("verdict")
-    return reconciliation.sides.label(
-        ranked.select("column_name", "place", verdict, "left_value", "right_value", "qtd")
-    )
-
-
 def failure_lift_by_segment(reconciliation: Reconciliation, segments: Sequence[str]) -> DataFrame:
     """How much more often than overall each column fails in each segment of the matched pairs.
 
@@ -88,7 +68,7 @@ def cooccurring_errors(reconciliation: Reconciliation) -> DataFrame:
     # column at most, which bounds both its combinations and the counted table by the number of columns.
     messages = F.array_sort(F.array_prepend(ERROR_LIST, ""))
     lists = reconciliation.error_lists(unmatched=False).select(messages.alias("messages"), "n_pairs")
-    firsts = lists.select("*", F.posexplode("messages").alias("position", "message_a"))
+    firsts = lists.select("*", F.posexplode_outer("messages").alias("position", "message_a"))
     from_first = F.slice("messages", F.col("position") + 1, F.array_size("messages"))
     together = (
         firsts.select("message_a", F.explode(from_first).alias("message_b"), "n_pairs")

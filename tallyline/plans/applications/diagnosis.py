@@ -17,7 +17,7 @@ from tallyline.applications.copies import (
 )
 from tallyline.models.rule_mining import learn_rules
 from tallyline.models.rules import check_rules
-from tallyline.operators import contents, encodings, keys, root_causes
+from tallyline.operators import contents, encodings, keys, mismatches, root_causes
 from tallyline.operators.pairing import Pairing
 from tallyline.plans.inputs import GCP_TABLE, LOCAL_TABLE, load_copies
 from tallyline.sources.tables import load_table
@@ -30,17 +30,17 @@ def verdict_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_mismatch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent pairs of values behind each attribute's errors."""
-    return root_causes.top_value_pairs(load_copies(spark, data_dir).reconcile(), places=5)
+    return mismatches.top_value_pairs(load_copies(spark, data_dir).reconcile(), places=5)
 
 
 def divergent_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """A work list of every id, attribute and pair of values that differ."""
-    return root_causes.failing_cells(load_copies(spark, data_dir).reconcile(nulls_equal=True))
+    return mismatches.failing_cells(load_copies(spark, data_dir).reconcile(nulls_equal=True))
 
 
 def reconcile_residual_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose differences the known faults of the cloud load do not explain."""
-    return load_copies(spark, data_dir).reconcile(nulls_equal=True).unexplained(KNOWN_FAULTS)
+    return mismatches.unexplained_keys(load_copies(spark, data_dir).reconcile(nulls_equal=True), KNOWN_FAULTS)
 
 
 def error_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

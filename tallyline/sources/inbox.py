@@ -23,6 +23,7 @@ from tallyline.sources.scratch import materialize
 
 FIELDS = {"line_id": "bigint", "payment_id": "bigint", "customer_id": "bigint", "amount": "string", "paid_at": "string"}
 
+_PORTABLE_NAME = r"\A\p{Print}{0,64}\z"
 _SPELLED_OUT = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
 _STATED = r"/delivery=([0-9]{8}T[0-9]{6}\.[0-9]{6})_(-?[0-9]+)[_/]([^/]*)"
 
@@ -61,13 +62,17 @@ def split_deliveries(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def deliver(files: DataFrame, lines: DataFrame, inbox: str) -> None:
-    """Replay archived files, each with its lines, into an inbox that is not being watched at the moment."""
+    """Replay archived files, each with its lines, into an inbox that is not being watched at the moment.
+
+    A name that not every file system could store is replaced by its hash.
+    """
     arrived_at = F.translate(F.col("arrived_at").cast("string"), " -:", "T")
     stamp = F.rpad(F.when(arrived_at.contains("."), arrived_at).otherwise(F.concat(arrived_at, F.lit("."))), 22, "0")
+    name = F.when(F.col("file_name").rlike(_PORTABLE_NAME), F.col("file_name")).otherwise(F.md5("file_name"))
     # A folder per week keeps each listing of the inbox short.
     folder = {
         "week": F.trunc(F.col("arrived_at").cast("date"), "week"),
-        "delivery": F.concat_ws("_", stamp, "file_id", "file_name"),
+        "delivery": F.concat_ws("_", stamp, "file_id", name),
     }
     folders = files.select("file_id", *named(folder))
 

@@ -59,8 +59,18 @@ class DistinctPayments:
 
     def start(self, lines: DataFrame, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Follow a stream of accepted lines."""
-        first_seen = lines.select(*PAYMENT_FIELDS).where("payment_id IS NOT NULL").dropDuplicates()
-        return start_batches(first_seen, lambda rows, batch: self._records.write(batch, rows), self._folder, interval)
+        # Unlike dropDuplicates, an aggregation merges copies before the shuffle. The current time is that of the
+        # batch, and is kept for a retry, so a record is new as long as it has been seen at only one time.
+        first_seen = (
+            lines.where("payment_id IS NOT NULL")
+            .withColumn("seen_at", F.current_timestamp())
+            .groupBy(*PAYMENT_FIELDS)
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .where("is_new")
+        )
+        return start_batches(
+            first_seen, lambda rows, batch: self._records.write(batch, rows), self._folder, interval, "update"
+        )
 
     def read(self) -> DataFrame:
         """The records passed on so far."""

@@ -254,6 +254,8 @@ _PAYMENT_FILES = [
     (12, FILE_NAME, at("01-21 12:00")),
     (-13, FILE_NAME, at("01-22 12:00:00.5")),
     (14, FILE_NAME, at("03-09 02:30")),
+    (15, "cópia/😀" * 50, at("01-07 12:00")),
+    (16, "", at("01-07 12:00")),
 ]
 
 _NOON = "2025-01-05 12:00:00"

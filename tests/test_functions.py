@@ -82,6 +82,8 @@ def test_exactly_one_json_value_is_accepted(spark):
     # Made-up texts, most of them broken on purpose.
     texts = ["{}", " [1] ", "null", '"x"', '{"a":1,"a":2}', "", " ", "1 2", "1,2", "{}]", "{}]}", '{}],"a":[1', "{"]
     texts += ["{'a':1}", '{"a":01}', '{"a":1,}', "[1]//", '"\t"']
+    sound = '{"a":{"b":"x"},"c":[1.5,"y",{"z":null}]}'
+    texts += {sound[:at] + mark + sound[at + 1 :] for at in range(len(sound) + 1) for mark in ["", *"]}[{,0'\"\\\t"]}
 
     def is_valid(text):
         try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import ordered
 from tallyline.operators.frames import repeat_rows
 from tallyline.operators.latest import earliest_per_key, latest_per_key
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, settings
 
 SCHEMA = "key string, position bigint, value bigint"
 
@@ -56,8 +57,15 @@ def test_scan_groups(spark, keys):
 
 def test_no_piece_of_a_hot_group_is_larger_than_a_task_should_be(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id * id AS position")
-    _, piece = ordered._plan_pieces(rows, ["key"], "position")
-    assert rows.groupBy("key", piece).count().agg(F.max("count")).first()[0] < 90_000 / 8
+    pieces = ordered.with_pieces(rows, ["key"], "position")
+    assert pieces.groupBy("key", "_piece").count().agg(F.max("count")).first()[0] < 90_000 / 8
+
+
+def test_pieces_follow_the_order_when_there_are_thousands_of_tasks(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        pieces = ordered.with_pieces(spark.range(500_000), [], "id")
+    numbers = pieces.select("_piece").toArrow()["_piece"].to_pylist()
+    assert numbers == sorted(numbers) and max(Counter(numbers).values()) < 2 * 500_000 / 4000
 
 
 def test_latest_and_earliest_rows_take_null_as_least(spark):

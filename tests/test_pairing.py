@@ -8,9 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.operators.pairing import Outcome, Pairing
-from tallyline.operators.tiling import TILE_ROWS
-from tests.helpers import assert_rows, final_plan, frame
+from tallyline.operators.pairing import TILE_ROWS, Outcome, Pairing
+from tests.helpers import assert_rows, final_plan, frame, physical_plan
 
 SCHEMA = "id bigint, number bigint, label string"
 COLUMNS = ["number", "label"]
@@ -80,6 +79,17 @@ def test_outcome_counts(pairing):
     assert_rows(counts.select("by.label", "column_name", "outcome", "n_pairs"), [(*k, n) for k, n in expected.items()])
 
 
+def test_pattern_counts(pairing):
+    expected = Counter(tuple(outcome(*values).value for values in zip(*pair)) for pair in MATCHED + UNMATCHED)
+    counts = pairing.pattern_counts(unmatched=True).groupBy("key_outcome", "pattern").sum("n_pairs")
+    assert_rows(counts, [(of_key, pattern, n) for (of_key, *pattern), n in expected.items()])
+
+
+def test_a_filter_on_patterns_runs_after_the_pairs_are_counted(pairing):
+    plan = physical_plan(pairing.pattern_counts().where("array_contains(pattern, 1)"))
+    assert plan.index("array_contains") < plan.index("HashAggregate")
+
+
 def test_outcomes_of_ten_billion_pairs_are_counted_without_forming_them(spark):
     n = 100_000
     side = spark.range(n).selectExpr("1L AS id", "id AS number")
