@@ -66,6 +66,13 @@ def payments_ledger(spark: SparkSession, args: Namespace) -> None:
     common.write_or_show(_store(spark, args).ledger().orderBy("arrived_at", "file_id", ascending=False), args.output)
 
 
+@commands.add(_STORE, switch("--upsert", "the loads were merged by payment id"), RESULT)
+def payments_export(spark: SparkSession, args: Namespace) -> None:
+    """Write the loaded payments, as they stand now, to one plain table."""
+    payments = (MergedPayments if args.upsert else InsertedPayments)(spark, args.store)
+    common.write_or_show(payments.read(), args.output)
+
+
 @commands.add(required("--table", "what to keep current", choices=_LIVE_TABLES), _STORE, OUTPUT, *STREAM)
 def payments_follow(spark: SparkSession, args: Namespace) -> None:
     """Keep the distinct payment records, or the totals per day of payment, current as files are staged."""

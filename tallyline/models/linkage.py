@@ -54,10 +54,10 @@ def score_links(records: DataFrame, fields: Closeness, links: DataFrame) -> Data
     """
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"At most {MAX_FIELDS} fields can be compared.")
-    pairs = links.selectExpr("a AS id_a", "b AS id_b")
+    pairs = ends = links.selectExpr("a AS id_a", "b AS id_b")
     for end in "ab":
         described = records.select(F.col("id").alias(f"id_{end}"), F.struct(*fields).alias(end))
-        pairs = lookup(pairs, described, [f"id_{end}"])
+        pairs = lookup(pairs, described, [f"id_{end}"], sample_from=ends)
 
     n_records = records.count()
     jobs = {

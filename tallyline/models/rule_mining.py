@@ -142,7 +142,8 @@ def _dependencies(rows: DataFrame, profiles: Sequence[_Profile], tolerance: floa
     texts = compute_once(rows, "_texts", F.array(*[column_text(rows, profile.name) for profile, _ in coded]))
     codes = [F.array_position(F.lit(list(common)), F.get("_texts", no)) for no, (_, common) in enumerate(coded)]
     together = (
-        texts.groupBy(F.array(*codes).alias("codes"))
+        compute_once(texts, "codes", F.array(*codes))
+        .groupBy("codes")
         .count()
         .select("*", F.posexplode_outer("codes").alias("a", "x"))
         .where("x > 0")

@@ -74,6 +74,7 @@ def _chain(first: DataFrame, then: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
-    # Both joins read plain shuffles and feed another, so adaptive execution splits the links of a large hub.
-    moved = links.join(moves.toDF("a", "root_a"), "a").join(moves.toDF("b", "root_b"), "b")
+    moved = links
+    for end in "ab":
+        moved = lookup(moved, moves.toDF(end, f"root_{end}"), [end], sample_from=links)
     return _distinct_links(moved.selectExpr("root_a AS a", "root_b AS b"))

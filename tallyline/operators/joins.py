@@ -16,13 +16,19 @@ _HOT_FROM = 8
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, in which a key may be hot, with one row per key.
 
     ``table`` must be a stored table, or some rows and columns of one. It is broadcast if its files are within
     ``BROADCAST_BYTES``. Otherwise only its rows for the keys that are hot in a sample of ``rows`` are, which
     the sample's size bounds. Rows with those keys stay where they are, and the rest take a shuffled join.
+    If ``rows`` are costly to compute, ``sample_from`` may name a cheaper table with about the same keys.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -33,7 +39,8 @@ def lookup(
         return join(rows, F.broadcast(table))
 
     key_hash = F.xxhash64(*keys)
-    counts = skew_sample(rows.select(key_hash.alias("key_hash"))).groupBy("key_hash").count()
+    hashes = (rows if sample_from is None else sample_from).select(key_hash.alias("key_hash"))
+    counts = skew_sample(hashes).groupBy("key_hash").count()
     hot = [row.key_hash for row in counts.where(F.col("count") >= _HOT_FROM).collect()]
     if not hot:
         return join(rows, table)

@@ -102,8 +102,9 @@ def _contenders(uncrowded: DataFrame, crowds: Crowds, places: int) -> DataFrame:
         for side, rows in cells.items()
     ]
     parts = [uncrowded, lighter.value_pairs(), crowds.join_cells(*leading).drop("n_pairs")]
-    counted = _count_value_pairs(union_all(parts, fill_missing=True))
+    counted = candidates = materialize(_count_value_pairs(union_all(parts, fill_missing=True)))
     for side, rows in cells.items():
         on = ["column_name", f"{side}_value"]
-        counted = lookup(counted, rows.select(*on, f"{side}_count"), on, "left", nulls_match=True)
+        counts = rows.select(*on, f"{side}_count")
+        counted = lookup(counted, counts, on, "left", nulls_match=True, sample_from=candidates)
     return counted.selectExpr(*_VALUE_PAIR, "qtd + zeroifnull(left_count * right_count) AS qtd")

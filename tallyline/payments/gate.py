@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, time
 
@@ -56,11 +57,13 @@ class Gate:
         released = files.withColumn("loaded_at", flush)
         return released if until is None else released.where(F.col("loaded_at") <= calendar.utc_instant(until))
 
-    def ledger(self, judged_files: DataFrame, loaded_files: DataFrame | None = None) -> DataFrame:
+    def ledger(
+        self, judged_files: DataFrame, loaded_files: DataFrame | None = None, key: Sequence[str] = ("file_id",)
+    ) -> DataFrame:
         """Add each file's ``iso_weekday``, ``loaded_at`` and ``file_status``.
 
-        An accepted file is ``archived`` if it is among the ``loaded_files`` and ``pending`` if not. By default
-        those are the files that arrivals release.
+        An accepted file is ``archived`` if its ``key`` is among the ``loaded_files`` and ``pending`` if not. By
+        default those are the files that arrivals release.
         """
         if loaded_files is None:
             loaded_files = self.release_on_arrival(judged_files.where("intake = 'accepted'"))
@@ -69,6 +72,6 @@ class Gate:
             .when(F.isnull("loaded_at"), "pending")
             .otherwise("archived")
         )
-        return judged_files.join(loaded_files.select("file_id", "loaded_at"), "file_id", "left").withColumns(
+        return judged_files.join(loaded_files.select(*key, "loaded_at"), list(key), "left").withColumns(
             {"iso_weekday": calendar.local_iso_weekday(F.col("arrived_at"), self.zone), "file_status": status}
         )

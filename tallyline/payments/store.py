@@ -27,7 +27,12 @@ from tallyline.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 _MAX_ALERTS = 100
-_FILE = "file_id bigint, file_name string, arrived_at timestamp_ntz, n_lines bigint, total_amount decimal(38,2)"
+# A sender may use an id again, so a file is known by its id together with the batch that staged it.
+_FILE_KEY = ["file_id", "staged_in"]
+_FILE = (
+    "file_id bigint, staged_in bigint, file_name string, arrived_at timestamp_ntz, n_lines bigint, "
+    "total_amount decimal(38,2)"
+)
 _LINE = f"line_id bigint, file_id bigint, {PAYMENT_SCHEMA}"
 # A line with all that decides whether it corrects another.
 VERSION_SCHEMA = f"{_LINE}, arrived_at timestamp_ntz"
@@ -93,9 +98,9 @@ class PaymentStore:
         self.folder = folder
         self.gate = gate
         self._file_name = file_name
-        self.received = self._table("received", f"{_FILE}, intake string, n_malformed bigint, staged_in bigint")
+        self.received = self._table("received", f"{_FILE}, intake string, n_malformed bigint")
         self.quarantine = self._table("quarantine", _QUARANTINED_LINE)
-        self.backlog = self._table("backlog", f"{VERSION_SCHEMA}, arrival_date date")
+        self.backlog = self._table("backlog", f"{VERSION_SCHEMA}, arrival_date date, staged_in bigint")
         self.archive = self._table("archive", f"{_FILE}, loaded_at timestamp_ntz")
 
     def stage(self, batch: int, files: DataFrame, lines: DataFrame) -> None:
@@ -107,7 +112,7 @@ class PaymentStore:
             return
         judged = self.receive(batch, files, lines)
         dated = judged.withColumn("arrival_date", local_date(F.col("arrived_at"), self.gate.zone))
-        accepted = feed.lines_of(dated, lines, "accepted", keep=["arrival_date"])
+        accepted = feed.lines_of(dated, lines, "accepted", keep=["arrival_date", "staged_in"])
         writes = {
             "backlog": partial(self.backlog.write, batch, feed.typed(accepted)),
             "quarantine": partial(self.set_aside, batch, judged, lines),
@@ -132,11 +137,11 @@ class PaymentStore:
     def pending_files(self) -> DataFrame:
         """The accepted files that are in the backlog and not loaded yet."""
         staged = self.received.read(self.backlog.batches()).where("intake = 'accepted'")
-        return staged.join(self.archive.read(), "file_id", "left_anti")
+        return staged.join(self.archive.read(), _FILE_KEY, "left_anti")
 
     def ledger(self) -> DataFrame:
         """Every file ever received, with where it stands now."""
-        return self.gate.ledger(self.received.read(), self.archive.read())
+        return self.gate.ledger(self.received.read(), self.archive.read(), _FILE_KEY)
 
     def load_on_arrival(self, payments: PaymentsTable) -> int:
         """Load what the arrivals on load days have released, and return the number of files."""
@@ -161,7 +166,7 @@ class PaymentStore:
         if not files_per_batch:
             return 0
         load_no = self.archive.next_batch()
-        lines = lookup(self.backlog.read(files_per_batch), released.select("file_id", "loaded_at"), ["file_id"])
+        lines = lookup(self.backlog.read(files_per_batch), released.select(*_FILE_KEY, "loaded_at"), _FILE_KEY)
         payments.load(load_no, lines)
         self.archive.write(load_no, released)
         return sum(files_per_batch.values())

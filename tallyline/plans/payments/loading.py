@@ -55,7 +55,7 @@ def stream_pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the streamed files without loading any, and return the backlog."""
     store = _store(spark)
     streams.start_staging(_inbox(spark, data_dir), store, interval=None).awaitTermination()
-    return store.backlog.read()
+    return store.backlog.read().drop("staged_in")
 
 
 def stream_payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ empty delivery consists of the header. No record spans lines, so a large file is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import as_utc
@@ -95,17 +95,23 @@ def _field_text(name: str) -> Column:
 
 
 def _describe_parts(parts: DataFrame) -> DataFrame:
-    """Work out from its path which delivery each physical file belongs to."""
+    """Work out from its path which delivery each physical file belongs to.
+
+    Where several deliveries of one batch state the same id, each gets a hash instead, to keep their lines apart.
+    """
     path = F.col("file_path")
     stated_time, stated_id, stated_name = (F.regexp_extract(path, _STATED, group) for group in (1, 2, 3))
     name = F.when(stated_id != "", stated_name).otherwise(F.substring_index(path, "/", -1))
     iso_time = F.regexp_replace(stated_time, r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
-    return parts.select(
+    described = parts.select(
         path,
         F.coalesce(stated_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
         _unescape(name).alias("file_name"),
         F.coalesce(iso_time.try_cast("timestamp_ntz"), as_utc(F.col("file_modification_time"))).alias("arrived_at"),
     )
+    delivery, same_id = F.xxhash64("file_id", "file_name", "arrived_at"), Window.partitionBy("file_id")
+    is_ambiguous = F.min(delivery).over(same_id) != F.max(delivery).over(same_id)
+    return described.withColumn("file_id", F.when(is_ambiguous, delivery).otherwise(F.col("file_id")))
 
 
 def _unescape(name: Column) -> Column:

@@ -20,9 +20,9 @@ def stream_table(spark: SparkSession, path: str, schema: str | T.StructType | No
 
     Without a ``schema``, that of the files already there is used. ``options`` go to Spark's file source.
     """
-    folder, _, name = path.rstrip("/").rpartition("/")
+    folder, slash, name = path.rstrip("/").rpartition("/")
     # A file stream insists on a folder unless its path is a pattern.
-    pattern = storage.join(storage.escape_glob(folder), f"{{{storage.escape_glob(name)}}}")
+    pattern = f"{storage.escape_glob(folder)}{slash}{{{storage.escape_glob(name)}}}"
     reader = spark.readStream.schema(schema or spark.read.parquet(path, recursiveFileLookup=True).schema)
     defaults = {"maxFilesPerTrigger": _FILES_PER_BATCH, **storage.WATCH_EVERY_FILE}
     return reader.options(**(defaults | options)).parquet(pattern)

@@ -88,6 +88,8 @@ def test_payment_commands(run, count, awkward_dir, tmp_path):
     booked = awkward_dir / "booked_payments.parquet"
     run("payments-load", "--once", "--upsert", inbox=inbox, store=tmp_path / "a", booked=booked, weekdays=6)
     assert count(tmp_path / "a" / "merged_payments" / "changes") == count(booked) + 1
+    run("payments-export", "--upsert", store=tmp_path / "a", output=tmp_path / "exported")
+    assert count(tmp_path / "exported") == count(booked) + 1
     run("payments-follow", "--once", table="distinct", store=store, output=tmp_path / "b")
     assert count(tmp_path / "b" / "records") == 1
     run("payments-follow", "--once", table="daily-totals", store=store, output=tmp_path / "c")

@@ -102,6 +102,22 @@ def test_a_delivery_that_was_written_long_before_it_was_moved_in_is_not_missed(s
     assert site.statuses() == [(1, "archived"), (2, "archived")]
 
 
+def test_a_stray_file_in_the_folder_of_a_delivery_is_not_loaded_with_it(site, inserted):
+    delivered = site.drop(1, MONDAY, (1, "1.00"))
+    delivered.with_suffix(".tmp").write_text(delivered.read_text().replace("1.00", "9.00"))
+    site.run(inserted)
+    assert tuples(inserted.read().select("amount")) == [(1,)]
+    assert sorted(status for _, status in site.statuses()) == ["archived", "ignored"]
+
+
+def test_deliveries_that_reuse_an_id_are_each_loaded_once(site, inserted):
+    for payment_id, arrived_at in enumerate([SUNDAY, MONDAY, TUESDAY]):
+        site.drop(1, arrived_at, (payment_id, "1.00"))
+        site.run(inserted)
+    assert_rows(inserted.read().select("payment_id", "loaded_at"), [(0, MONDAY), (1, MONDAY), (2, TUESDAY)])
+    assert site.statuses() == [(1, "archived")] * 3
+
+
 @pytest.mark.parametrize("table", ["received", "backlog", "payments", "archive"])
 def test_a_restart_after_a_stop_neither_loses_nor_repeats_a_line(site, inserted, monkeypatch, table):
     site.drop(1, SUNDAY, (1, "1.00"))

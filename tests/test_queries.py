@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import re
+from pathlib import Path
 
 import pytest
 
@@ -50,3 +51,8 @@ def test_query_matches_its_sql(spark, data_dir, name):
 def test_query_reads_only_the_columns_that_it_needs(spark, sample_dir, name, columns):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(QUERIES[name](spark, str(sample_dir))))
     assert set(re.findall(r"(\w+)#", ",".join(scans))) == columns
+
+
+def test_the_documentation_lists_every_query_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert dict(re.findall(r"\| `(\w+)` \| (.+) \|", listing)) == {name: job.__doc__ for name, job in QUERIES.items()}

@@ -132,5 +132,5 @@ def test_jobs_that_follow_the_backlog(spark, tables, tmp_path, job_type, sql):
         return job.start(streams.stream_backlog(store), None)
 
     run_in_waves(tmp_path, file_sender(spark, tables, inbox, in_order=False), start)
-    assert_matches_sql(store.backlog.read(), tables, payments_sql.STREAM_PENDING_PAYMENTS)
+    assert_matches_sql(store.backlog.read().drop("staged_in"), tables, payments_sql.STREAM_PENDING_PAYMENTS)
     assert_matches_sql(job.read(), tables, sql)
