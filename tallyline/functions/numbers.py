@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Below this size the JVM prints a double with the fewest digits. From it on, every double is whole.
 _PRINTED_WELL_BELOW = 1e16
+_DECIMAL_LIMIT = 1e38
 # A number pattern with room for the decimals of the smallest double.
 _ALL_DECIMALS = "0." + "#" * 340
 
@@ -34,13 +35,15 @@ def shortest_digits(number: Column) -> Column:
 
 
 def double_text(number: Column) -> Column:
-    """A double in its shortest decimal form, without exponent, trailing zeros or a bare point."""
-    scientific = shortest_digits(number)
-    width = F.regexp_extract(scientific, "[eE](.+)", 1).cast("int") + F.when(number < 0, 2).otherwise(1)
+    """A double without exponent, trailing zeros or a bare point.
+
+    It has the fewest digits throughout the range in which an integer or a decimal could equal it.
+    """
+    is_large = (F.abs(number) >= _PRINTED_WELL_BELOW) & (F.abs(number) < _DECIMAL_LIMIT)
     return (
         F.when(is_plain_integer(number), number.cast("bigint").cast("string"))
-        .when(F.abs(number) < _PRINTED_WELL_BELOW, _without_exponent(number))
-        .when(is_finite(number), F.rpad(F.regexp_replace(scientific, r"\.|[eE].+", ""), width, "0"))
+        .when(is_large, shortest_digits(number).cast("decimal(38,0)").cast("string"))
+        .when(is_finite(number), _without_exponent(number))
         .otherwise(number.cast("string"))
     )
 

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so for very wide rows Spark had better not fuse its operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream's batches run the same plans again, and should find all their generated code still compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Remove a checkpoint's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Of a key that a JSON object repeats, keep the last value instead of rejecting the object.

@@ -51,12 +51,13 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-def is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
-    """Whether ``rows`` are read from files, and those together are no larger than ``max_bytes``."""
-    files = rows.inputFiles()
+def is_stored_within(rows: DataFrame, max_bytes: int, max_files: int = 10_000) -> bool:
+    """Whether ``rows`` are read from at most ``max_files`` files that together have at most ``max_bytes``."""
+    # The list stays in the JVM, since fetching a large table's paths one by one would take minutes.
+    files = rows._jdf.inputFiles()
     located = (_resolve(rows.sparkSession, unquote(file)) for file in files)
     sizes = (file_system.getFileStatus(location).getLen() for file_system, location in located)
-    return bool(files) and all(size <= max_bytes for size in accumulate(sizes))
+    return 0 < len(files) <= max_files and all(size <= max_bytes for size in accumulate(sizes))
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:

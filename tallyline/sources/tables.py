@@ -56,7 +56,7 @@ def spread_if_small(rows: DataFrame, source: DataFrame | None = None) -> DataFra
     """
     source = rows if source is None else source
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = len(source.inputFiles()) < cores and storage.is_stored_within(source, cores * _BYTES_PER_SCAN_TASK)
+    is_small = storage.is_stored_within(source, max_bytes=cores * _BYTES_PER_SCAN_TASK, max_files=cores - 1)
     return rows.repartition(cores) if is_small else rows
 
 
