@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.frames import compute_once
 from tallyline.operators.joins import lookup
 from tallyline.operators.keys import add_up_sides, stack_sides
+from tallyline.operators.pairing import Pairing
 from tallyline.sources.scratch import materialize
 
 
@@ -47,29 +49,25 @@ def rekeyed_matches(left: DataFrame, right: DataFrame, key: str, anchor: str, co
     signature per column, covering everything but that column. Rows share a signature only if they match,
     so the join's work follows the size of the result, however many rows share an anchor.
     """
-    keyed = stack_sides(left, right, [key]).where(F.isnotnull(key))
+    keyed = stack_sides(left, right, [key, anchor, *columns]).where(F.isnotnull(key))
     one_sided = materialize(add_up_sides(keyed, key).where("n_left = 0 OR n_right = 0").select(key))
-    signatures = F.array(
-        *[F.xxhash64(F.lit(skipped), anchor, _without("hashes", skipped)) for skipped in range(len(columns))]
-    )
+    lost = materialize(lookup(keyed.where(F.isnotnull(anchor)), one_sided, [key], "left_semi").distinct())
+
+    hashed = compute_once(lost, "hashes", F.array(*[content_hash([column]) for column in columns]))
+    signatures = [F.xxhash64(F.lit(skipped), anchor, _without("hashes", skipped)) for skipped in range(len(columns))]
+    signed = hashed.withColumn("signature", F.explode(F.array(*signatures))).withColumn("content", F.struct(*columns))
+    shared = materialize(add_up_sides(signed, "signature").where("n_left > 0 AND n_right > 0").select("signature"))
+    matching = lookup(signed, shared, ["signature"], "left_semi")
 
-    def signed(rows: DataFrame, side: str) -> DataFrame:
-        lost = lookup(rows.where(F.isnotnull(anchor)).select(key, anchor, *columns), one_sided, [key], "left_semi")
-        hashed = lost.distinct().withColumn("hashes", F.array(*[content_hash([column]) for column in columns]))
-        return hashed.select(
-            F.explode(signatures).alias("signature"),
-            anchor,
-            F.col(key).alias(f"{side}_key"),
-            F.struct(*columns).alias(side),
-        )
-
-    differs = [~F.equal_null(F.col("left")[column], F.col("right")[column]) for column in columns]
-    n_differences = F.array_size(F.array_remove(F.array(*differs), False))
+    sides = (matching.where(f"n_{side} > 0") for side in ("left", "right"))
+    pairing = Pairing(*sides, "signature", [key, anchor, "content"])
+    differs = [~F.equal_null(pairing.left("content")[column], pairing.right("content")[column]) for column in columns]
     return (
-        signed(left, "left")
-        .join(signed(right, "right"), ["signature", anchor])
-        .groupBy("left_key", "right_key")
-        .agg(F.min(n_differences).alias("n_differences"))
+        pairing.weighted_pairs()
+        .where(pairing.left(anchor) == pairing.right(anchor))
+        .groupBy(pairing.left(key), pairing.right(key))
+        .agg(F.min(F.array_size(F.array_remove(F.array(*differs), False))))
+        .toDF("left_key", "right_key", "n_differences")
         .where("n_differences <= 1")
     )
 

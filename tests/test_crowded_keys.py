@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tallyline.applications.copies import KEY
-from tallyline.operators import encodings, mismatches
+from tallyline.operators import contents, encodings, mismatches
 from tallyline.operators.pairing import Pairing
 from tallyline.operators.reconcile import Reconciliation, Sides
 from tallyline.plans.catalog import QUERIES
@@ -108,3 +108,12 @@ def test_ten_billion_pairs_are_reported_on_without_forming_them(spark):
 
     factors = encodings.scale_factors(Pairing(left, right, KEY, ["number"])).drop("pair_share")
     assert_rows(factors, [("number", 1, 0, n), ("number", None, None, n * n - n)])
+
+
+def test_every_one_of_many_equal_records_finds_its_rekeyed_partners(spark):
+    n = 30_000
+    left = spark.range(n).selectExpr("id", "1L AS born", "'a' AS x", "'b' AS y")
+    partners = [(-1, 1, "a", "b"), (-2, 1, None, "b"), (-3, 1, "c", "c"), (-4, 2, "a", "b"), (0, 1, "a", "b")]
+    right = frame(spark, "id bigint, born bigint, x string, y string", partners)
+    matches = contents.rekeyed_matches(left, right, KEY, "born", ["x", "y"])
+    assert_rows(matches.groupBy("right_key", "n_differences").count(), [(-1, 0, n - 1), (-2, 1, n - 1)])

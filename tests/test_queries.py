@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from tallyline.plans.applications import sql as applications_sql
 from tallyline.plans.catalog import QUERIES
 from tallyline.plans.users import sql as users_sql
+from tallyline.session import run_together
 from tests.helpers import assert_matches_sql, physical_plan
 
 # The SQL of these queries leaves out the columns whose values are free.
@@ -31,11 +33,19 @@ STATED = [name for name in QUERIES if statement_of(name)[0]]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
     sql, free_columns = statement_of(name)
-    result = QUERIES[name](spark, str(data_dir)).drop(*free_columns)
-    assert_matches_sql(result, data_dir, sql)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", physical_plan(result))
+
+    def check(data_dir: Path) -> None:
+        try:
+            result = QUERIES[name](spark, str(data_dir)).drop(*free_columns)
+            assert_matches_sql(result, data_dir, sql)
+            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", physical_plan(result))
+        except Exception as error:
+            error.add_note(f"On the tables in {data_dir}.")
+            raise
+
+    run_together(spark, {folder: partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)})
 
 
 @pytest.mark.parametrize(
