@@ -38,6 +38,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.selectExpr("node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size")
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """A stored table of each ``node`` that has a link, with its ``component``'s least node."""
+    roots = _roots(links)
+    least = materialize(roots.groupBy("root").agg(F.min("node").alias("component")))
+    return materialize(lookup(roots, least, ["root"]).select("node", "component"))
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """A stored table of each linked ``node`` with a ``root`` that its whole component shares."""
     links = _distinct_links(links)

@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.frames import skew_sample
+from tallyline.operators.frames import skew_sample, total
 from tallyline.sources import storage
 
+# The most that a broadcast table may take in its files, and once it is decoded.
 BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_MEMORY = 96 * 1024 * 1024
+_ROW_OVERHEAD = 48
+# A tenth of what Spark broadcasts unasked; measuring such a table would cost more than sending it.
+_UNMEASURED_BYTES = 1024 * 1024
 # A key that fills this many places of the skew sample has about half of one task's fair share of the rows.
 _HOT_FROM = 8
 
@@ -25,8 +30,8 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, in which a key may be hot, with one row per key.
 
-    ``table`` must be a stored table, or some rows and columns of one. It is broadcast if its files are within
-    ``BROADCAST_BYTES``. Otherwise only its rows for the keys that are hot in a sample of ``rows`` are, which
+    ``table`` must be a stored table, or some rows and columns of one. It is broadcast if it passes
+    :func:`fits_broadcast`. Otherwise only its rows for the keys that are hot in a sample of ``rows`` are, which
     the sample's size bounds. Rows with those keys stay where they are, and the rest take a shuffled join.
     If ``rows`` are costly to compute, ``sample_from`` may name a cheaper table with about the same keys.
     """
@@ -35,7 +40,7 @@ def lookup(
         joined = null_safe_join(left, right, keys, how) if nulls_match else left.join(right, list(keys), how)
         return joined.select(*rows.columns, *[column for column in joined.columns if column not in rows.columns])
 
-    if storage.is_stored_within(table, BROADCAST_BYTES):
+    if fits_broadcast(table):
         return join(rows, F.broadcast(table))
 
     key_hash = F.xxhash64(*keys)
@@ -48,6 +53,16 @@ def lookup(
     return join(rows.where(~is_hot), table).unionByName(join(rows.where(is_hot), F.broadcast(table.where(is_hot))))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small both on disk and, since compression can hide a lot, when written out as text."""
+    if not storage.is_stored_within(table, BROADCAST_BYTES):
+        return False
+    if storage.is_stored_within(table, _UNMEASURED_BYTES):
+        return True
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD
+    return table.select(total(row_bytes)).first()[0] <= BROADCAST_MEMORY
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named ``keys``, where null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -53,13 +53,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, written with these Parquet ``options``.
 
     Later reads prune its columns, and its true size decides whether a join may broadcast it.
     """
     path = storage.join(scratch_folder(rows.sparkSession, "rows"), "table")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

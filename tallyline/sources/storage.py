@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from itertools import accumulate
-from urllib.parse import unquote
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +35,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 class TemporaryFolder:
     """A new folder with a unique name inside ``parent``. It is removed when the application ends, if not before."""
 
@@ -54,10 +60,10 @@ class TemporaryFolder:
 def is_stored_within(rows: DataFrame, max_bytes: int, max_files: int = 10_000) -> bool:
     """Whether ``rows`` are read from at most ``max_files`` files that together have at most ``max_bytes``."""
     # The list stays in the JVM, since fetching a large table's paths one by one would take minutes.
-    files = rows._jdf.inputFiles()
-    located = (_resolve(rows.sparkSession, unquote(file)) for file in files)
-    sizes = (file_system.getFileStatus(location).getLen() for file_system, location in located)
-    return 0 < len(files) <= max_files and all(size <= max_bytes for size in accumulate(sizes))
+    if not 0 < len(rows._jdf.inputFiles()) <= max_files:
+        return False
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size())) <= max_bytes
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
