@@ -28,15 +28,18 @@ _RESPONSES = (
     required("--responses", "JSON-lines files with one answer of the users service per line"),
     switch("--bare-bodies", "each file is instead the body of one answer, numbered in its name"),
 )
-_STRICT = switch("--strict", "stop and keep the old tables if a user's newest record is broken")
+_STRICT = (
+    switch("--strict", "stop and keep the old tables if a user's newest record is broken, or a record has no user"),
+    optional("--reviewed-up-to", "the raw_id up to which violations are known and do not stop a strict run", type=int),
+)
 _LOG = required("--log", "Parquet path of the raw log")
 _LIVE_TABLES = {"trusted": LiveTrustedLayer, "indicators": LiveIndicators, "feed-quality": FeedQualityMonitor}
 
 
-@commands.add(*_RESPONSES, *_WAREHOUSE, _STRICT)
+@commands.add(*_RESPONSES, *_WAREHOUSE, *_STRICT)
 def users_run(spark: SparkSession, args: Namespace) -> None:
     """Ingest answers, rebuild the trusted layer, check it and refresh the indicators."""
-    common.show(_warehouse(spark, args).run(_responses(spark, args), args.strict))
+    common.show(_warehouse(spark, args).run(_responses(spark, args), args.strict, args.reviewed_up_to))
 
 
 @commands.add(*_RESPONSES, *_WAREHOUSE)
@@ -45,10 +48,10 @@ def users_ingest(spark: SparkSession, args: Namespace) -> None:
     _warehouse(spark, args).raw.append(_responses(spark, args))
 
 
-@commands.add(*_WAREHOUSE, _STRICT)
+@commands.add(*_WAREHOUSE, *_STRICT)
 def users_rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the four trusted tables from the raw log."""
-    _warehouse(spark, args).rebuild_trusted(args.strict)
+    _warehouse(spark, args).rebuild_trusted(args.strict, args.reviewed_up_to)
 
 
 @commands.add(*_WAREHOUSE)

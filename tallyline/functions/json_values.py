@@ -5,19 +5,28 @@ Unlike ``from_json``, a variant tells a missing key from a JSON null, and the nu
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _VALUE_KEY = "the wrapped value"
 _END_KEY = "end of the wrapped value"
+_NUMBER_MARK = f"number{uuid.uuid4().hex}"
+# From the end of the last match: strings, integers and punctuation, and then a number with a fraction or an exponent.
+_NEXT_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def wrap_and_parse(text: Column, shape: str = "variant") -> Column:
+def wrap_and_parse(spark: SparkSession, text: Column, shape: str = "variant") -> Column:
     """Parse ``text`` into a wrapper that :func:`unwrap` opens, casting the value to the type ``shape``.
 
     Spark's parser stops after the first JSON value and ignores what follows. Parsing the text inside an
     object with a closing key shows whether it was exactly one value.
+
+    JSON lets an object repeat a key, and the last value then counts. Spark rejects such an object unless a session
+    setting says otherwise, so this turns that setting on.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit(f'{{"{_VALUE_KEY}":['), text, F.lit(f'],"{_END_KEY}":[]}}'))
     return F.try_variant_get(F.try_parse_json(wrapped), "$", f"map<string,array<{shape}>>")
 
@@ -33,6 +42,21 @@ def unwrap(wrapper: Column) -> Column:
     return F.when(is_one_value(wrapper), F.get(wrapper[_VALUE_KEY], 0))
 
 
+def json_texts(text: Column, shape: str) -> Column:
+    """Parse valid JSON into a ``shape`` of strings, each of which :func:`as_written` must then finish.
+
+    ``from_json`` gives the JSON text of a value that is not a string, but sends fractional numbers through a double,
+    which changes their digits. They are therefore handed to the parser as marked strings.
+    """
+    return F.from_json(F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"'), shape)
+
+
+def as_written(text: Column) -> Column:
+    """One of the :func:`json_texts`, with every number in it spelled as it was in the original."""
+    unmarked = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
+
+
 def json_integer(value: Column) -> Column:
     """The variant as a bigint if it is a 64-bit JSON integer; ``"7"`` and ``7.0`` are not."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))

@@ -16,7 +16,7 @@ def path_inventory(rows: DataFrame, text: str, seen_at: str) -> DataFrame:
     Nested objects are entered to any depth, arrays are not. Rows are first counted by their shape, and only
     one object of each shape is taken apart, one level of nesting per pass.
     """
-    parsed = compute_once(rows, "_wrapper", wrap_and_parse(F.col(text)))
+    parsed = compute_once(rows, "_wrapper", wrap_and_parse(rows.sparkSession, F.col(text)))
     values = compute_once(parsed, "value", unwrap(F.col("_wrapper")))
     shapes = values.groupBy(F.unhex(F.sha2(F.schema_of_variant("value"), 256)).alias("shape")).agg(
         F.count("*").alias("n_rows"),

@@ -24,8 +24,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Remove a checkpoint's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Of a key that a JSON object repeats, keep the last value instead of rejecting the object.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Keep streaming state on disk rather than in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

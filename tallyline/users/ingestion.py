@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.json_values import is_one_value, json_integer, unwrap, wrap_and_parse
+from tallyline.functions.json_values import as_written, is_one_value, json_integer, json_texts, unwrap, wrap_and_parse
 from tallyline.operators.frames import compute_once
 from tallyline.operators.joins import lookup
 from tallyline.operators.ordered import scan_groups
@@ -52,7 +52,7 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     def key_of(record: Column) -> Column:
         return F.when(record.isNotNull(), F.struct(json_integer(record["id"]).alias("id")))
 
-    texts = F.when(F.col("outcome") == "ok", F.from_json("response_body", "users array<string>")["users"])
+    texts = F.when(F.col("outcome") == "ok", json_texts(F.col("response_body"), "users array<string>")["users"])
     about = ["response_id", "fetched_at", "status_code", "outcome"]
     zipped = F.arrays_zip(F.transform("elements", key_of).alias("record"), texts.alias("text"))
     return (
@@ -60,6 +60,7 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
         .select(*about, F.posexplode_outer(zipped).alias("element_no", "element"))
         .where("outcome <> 'ok' OR element.record IS NOT NULL")
         .selectExpr(*about, "element_no", "element.record.id AS user_id", "element.text AS json_data")
+        .withColumn("json_data", as_written(F.col("json_data")))
     )
 
 
@@ -110,7 +111,8 @@ def _open(responses: DataFrame) -> DataFrame:
     """Add the ``outcome``, and the users array as ``elements``, in which everything but an object is null."""
     is_answered = F.col("status_code").eqNullSafe(200)
     body = F.when(is_answered, F.col("response_body"))
-    parsed = compute_once(responses, "_wrapper", wrap_and_parse(body, "struct<users:array<struct<id:variant>>>"))
+    wrapper = wrap_and_parse(responses.sparkSession, body, "struct<users:array<struct<id:variant>>>")
+    parsed = compute_once(responses, "_wrapper", wrapper)
     outcome = (
         F.when(~is_answered, "http_error")
         .when(~is_one_value(F.col("_wrapper")), "bad_json")

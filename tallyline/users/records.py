@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.json_values import json_integer, unwrap, wrap_and_parse
+from tallyline.functions.json_values import as_written, json_integer, json_texts, unwrap, wrap_and_parse
 from tallyline.operators.frames import compute_once
 from tallyline.operators.latest import latest_per_key
 
@@ -67,7 +67,8 @@ def inspect_records(log: DataFrame) -> DataFrame:
     ``payload`` has the required values as variants, and is null unless the text is a JSON object.
     ``is_complete`` says that it has every required key, be its value null. ``is_sound`` also needs a user id.
     """
-    wrapped = compute_once(log, "_wrapper", wrap_and_parse(F.col("json_data"), _shape(REQUIRED_PATHS, "variant")))
+    wrapper = wrap_and_parse(log.sparkSession, F.col("json_data"), _shape(REQUIRED_PATHS, "variant"))
+    wrapped = compute_once(log, "_wrapper", wrapper)
     parsed = compute_once(wrapped, "payload", unwrap(F.col("_wrapper"))).drop("_wrapper")
     absences = ", ".join(f"if(payload.{path} IS NULL, 'missing:{path}', NULL)" for path in REQUIRED_PATHS)
     return parsed.selectExpr("*", f"concat_ws(',', {absences}) AS missing").selectExpr(
@@ -81,8 +82,8 @@ def with_fields(inspected: DataFrame) -> DataFrame:
     The age is null unless it is a JSON integer. Any other value that is not a string gives its JSON text,
     which is read from the original because a variant would print 1.0 as 1.
     """
-    texts = inspected.withColumn("_texts", F.from_json("json_data", _shape(FIELDS.values(), "string")))
-    fields = {name: F.expr(f"_texts.{path}") for name, path in FIELDS.items()}
+    texts = inspected.withColumn("_texts", json_texts(F.col("json_data"), _shape(FIELDS.values(), "string")))
+    fields = {name: as_written(F.expr(f"_texts.{path}")) for name, path in FIELDS.items()}
     return texts.withColumns({**fields, "age": payload_age()}).drop("_texts")
 
 
@@ -123,6 +124,11 @@ def judged_records(log: DataFrame) -> DataFrame:
     return with_fields(inspect_records(log)).select("user_id", "raw_id", "is_sound", violation_list(), *FIELDS)
 
 
+def judged_candidates(log: DataFrame) -> DataFrame:
+    """The :func:`judged_records` that bear on the trusted layer: each user's newest, and all that have no user."""
+    return judged_records(newest_versions(log).unionByName(log.where("user_id IS NULL")))
+
+
 def current_users(log: DataFrame) -> DataFrame:
     """Each user's newest record. If that is broken, the user is left out rather than shown as they once were."""
     return sound_records(newest_versions(log))

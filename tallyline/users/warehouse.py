@@ -48,23 +48,26 @@ class UserWarehouse:
         for name in self._raw_tables if layer == "raw" else self._layers[layer].names():
             self.read(layer, name).createOrReplaceTempView(name)
 
-    def run(self, responses: DataFrame, strict: bool = False) -> DataFrame:
+    def run(self, responses: DataFrame, strict: bool = False, reviewed_up_to: int | None = None) -> DataFrame:
         """Ingest the answers, rebuild the trusted layer, check it, and return the refreshed indicators."""
         self.raw.append(responses)
-        self.rebuild_trusted(strict)
+        self.rebuild_trusted(strict, reviewed_up_to)
         self.check_quality()
         return self.refresh_indicators()
 
-    def rebuild_trusted(self, strict: bool = False) -> dict[str, DataFrame]:
+    def rebuild_trusted(self, strict: bool = False, reviewed_up_to: int | None = None) -> dict[str, DataFrame]:
         """Replace the four trusted tables from each user's newest record, and return them.
 
-        The violations are written first. Users who have one are left out; with ``strict`` the job stops
-        instead and the old tables stay. After a stop between the four writes, run this again.
+        Records with a violation, which include all without a user, are reported and left out. With ``strict`` the
+        job stops instead and the old tables stay. Since nothing can supersede a record without a user, violations
+        up to the ``raw_id`` in ``reviewed_up_to`` do not stop it. After a stop between the writes, run this again.
         """
-        newest = materialize(records.judged_records(records.newest_versions(self.raw.read())))
+        newest = materialize(records.judged_candidates(self.raw.read()))
         violations = self.quality.replace("violations", records.explode_violations(newest))
+        if reviewed_up_to is not None:
+            violations = violations.where(F.col("raw_id") > reviewed_up_to)
         if strict and not violations.isEmpty():
-            raise DataQualityError(f"Some users' newest records are broken; see {self.quality.path('violations')}.")
+            raise DataQualityError(f"Some records are broken; see {self.quality.path('violations')}.")
         return self.trusted.replace_all(records.split_into_tables(newest.where("is_sound")))
 
     def check_quality(self) -> dict[str, DataFrame]:
@@ -109,7 +112,7 @@ class MergedTrustedLayer:
             if log.isEmpty():
                 return self.read()
 
-        newest = materialize(records.judged_records(records.newest_versions(log)))
+        newest = materialize(records.judged_candidates(log))
         incoming = records.split_into_tables(newest.where("is_sound"))
         writes = {
             name: partial(table.write, version, upsert(standing[name], incoming[name], TRUSTED_TABLES[name].key))

@@ -93,7 +93,7 @@ def test_exactly_one_json_value_is_accepted(spark):
         return True
 
     rows = frame(spark, "text string", zip([*texts, None]))
-    judged = rows.select("text", json_values.is_one_value(json_values.wrap_and_parse(F.col("text"))))
+    judged = rows.select("text", json_values.is_one_value(json_values.wrap_and_parse(spark, F.col("text"))))
     assert_rows(judged, [*((text, is_valid(text)) for text in texts), (None, False)])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -15,7 +16,7 @@ from tallyline.users.ingestion import LOG_SCHEMA
 from tallyline.users.records import TRUSTED_TABLES, join_tables
 from tallyline.users.warehouse import MergedTrustedLayer, UserWarehouse
 from tests.awkward_tables import ABSENT, MAX_LONG, MIN_LONG, at, body, payload, user
-from tests.helpers import assert_rows, frame, run_sql, tuples
+from tests.helpers import assert_rows, frame, run_sql, settings, tuples
 
 NOON = at("01-06 12:00")
 
@@ -71,6 +72,41 @@ def test_a_strict_rebuild_reports_violations_and_keeps_the_old_tables(spark, tmp
     assert tuples(warehouse.rebuild_trusted()["bank"].select("user_id")) == [(1,)]
 
 
+def test_numbers_keep_their_digits_in_the_log_and_in_the_trusted_tables(spark, tmp_path):
+    record = payload(1, phone="PHONE", email=["LIST"], balance="LONG", lastName='1.50 \\" 2e3')
+    for name, number in {"PHONE": "12345678.50", "LIST": "1e999", "LONG": "-12345678901234567.89"}.items():
+        record = record.replace(f'"{name}"', number)
+    warehouse = UserWarehouse(spark, str(tmp_path))
+    logged = warehouse.raw.append(responses(spark, {1: f'{{"took": 0.10, "users": [2.5, {record}]}}'})).first()
+    assert json.loads(logged.json_data, parse_float=Decimal) == json.loads(record, parse_float=Decimal)
+    trusted = warehouse.rebuild_trusted()["users"].select("phone", "email", "last_name")
+    assert tuples(trusted) == [("12345678.50", "[1e999]", '1.50 \\" 2e3')]
+
+
+def test_a_repeated_key_is_accepted_under_the_default_settings_too(spark, tmp_path):
+    record = payload(1).replace('"phone"', '"x": 1, "x": 2, "age": 50, "phone": "first", "phone"')
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        warehouse = UserWarehouse(spark, str(tmp_path))
+        warehouse.raw.append(responses(spark, {1: f'{{"users": [{record}]}}'}))
+        assert tuples(warehouse.rebuild_trusted(strict=True)["users"].select("age", "phone")) == [(50, "+999 1")]
+
+
+def test_a_record_without_an_id_is_a_violation_of_the_rebuild_and_the_merge(spark, tmp_path):
+    warehouse, expected = UserWarehouse(spark, str(tmp_path)), [(3, "null_key", None), (3, "missing:id", None)]
+    warehouse.raw.append(responses(spark, {1: body(user(1))}))
+    before = warehouse.rebuild_trusted(strict=True)
+    warehouse.raw.append(responses(spark, {1: body(user(2), user(ABSENT))}))
+    with pytest.raises(DataQualityError):
+        warehouse.rebuild_trusted(strict=True)
+    assert_rows(warehouse.read("quality", "violations"), expected)
+    assert warehouse.read("trusted", "users").count() == 1
+
+    merged = MergedTrustedLayer(spark, str(tmp_path / "merged"))
+    merged.merge(warehouse.raw.read(), before)
+    assert_rows(merged.violations.read(), expected)
+    assert warehouse.rebuild_trusted(strict=True, reviewed_up_to=3)["users"].count() == 2
+
+
 def test_a_rebuild_mends_a_layer_that_a_stop_left_uneven(spark, tmp_path):
     warehouse = UserWarehouse(spark, str(tmp_path))
     warehouse.raw.append(responses(spark, {1: body(user(1), user(2))}))
