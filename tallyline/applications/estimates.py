@@ -65,8 +65,10 @@ def income_outliers(copy: DataFrame, factor: float = 10.0) -> DataFrame:
     )
     rows = learners.with_features(incomes, others, CONTINUOUS)
     learn = partial(learners.learn_typical_value, outlier_distance=math.log(factor))
-    # Only where all applicants are alike is there no other fold to learn from; their mean then stands in.
-    typical = F.coalesce("typical", rows.agg(F.avg("label")).scalar())
+    # Only where all applicants are alike is there no other fold to learn from. The mean of the other incomes then
+    # stands in, and for a lone income there is nothing but the unit.
+    everyone = rows.agg(F.struct(F.sum("label").alias("total"), F.count("*").alias("n"))).scalar()
+    typical = F.coalesce("typical", F.try_divide(everyone["total"] - F.col("label"), everyone["n"] - 1), F.lit(0.0))
     expected = F.exp(F.greatest(F.lit(_LOG_RANGE[0]), F.least(F.lit(_LOG_RANGE[1]), typical)))
     is_suspect = (income < F.col("expected_income") / factor) | (income > F.col("expected_income") * factor)
     return (

@@ -1,60 +1,87 @@
-"""Find the records that are worth comparing, at a cost that is linear however many of them are alike."""
+"""Find the records that are worth comparing, at a cost that is linear however many of them are alike.
+
+This is dynamic blocking, after McNeill, Kardes and Borthwick, "Dynamic record blocking", 2012.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.components import links_by_shared_value
-from tallyline.operators.frames import unpivot_cells
+from tallyline.operators.frames import union_all
 from tallyline.operators.joins import lookup
-from tallyline.session import task_count
 from tallyline.sources.scratch import materialize
+from tallyline.sources.tables import spread_if_small
 
+BLOCK_SIZE = 10
 
-def candidate_links(records: DataFrame, name: Column, traits: Mapping[str, Column], context: Column) -> DataFrame:
-    """A stored table of distinct links, ``a`` below ``b``, between the ids of records that share a trait.
 
-    The ``name`` is a trait too, and is also shared by names that are one edit apart. The ``context``, such as an
-    age and a city, is too common to link records by itself, but it narrows down those that share a trait.
+def equal(value: Column) -> Column:
+    """The trait that equal values share. A trait is an array of a ``key`` and the ``origin`` that gave it."""
+    return _trait(value, F.array(F.xxhash64(value)), F.col("id"))
 
-    Every combination of traits and context forms a group of the records that share it, and each member is linked
-    to the group's least. So two records that no third resembles as much are always linked, even among a million
-    namesakes. Any other two are both linked to a record that has all that they have in common.
-    """
-    traits = {"name": name, **traits}
-    # A fixed number of partitions stops adaptive execution from merging rows that are about to multiply.
-    keys = _shared_keys(records, traits).repartition(task_count(records.sparkSession), "id")
-    options = [F.collect_set(F.when(F.col("trait") == trait, F.col("key"))).alias(trait) for trait in traits]
-    combinations = keys.groupBy("id").agg(*options).join(records.select("id", F.array(context).alias("context")), "id")
-    for part in (*traits, "context"):
-        combinations = combinations.withColumn(part, F.explode(F.array_append(part, None)))
-    groups = combinations.where(F.coalesce(*traits).isNotNull()).withColumn("group", F.xxhash64(*traits, "context"))
-    return materialize(links_by_shared_value(materialize(groups.select("id", "group")), "id", ["group"]).distinct())
-
-
-def _shared_keys(records: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
-    """Each record's ``id``, ``trait`` and hashed ``key``, for the keys that another record has too.
-
-    Most keys are a record's own, and dropping those leaves it few combinations. Besides its exact key, a name has
-    a near key for each way of leaving out one character or none. That one is shared only if different names give it.
+
+def nearly_spelled(text: Column) -> Column:
+    """The trait that texts share if they are equal, or become so when each loses at most one character."""
+
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.lit("near"), F.concat(F.left(text, place - 1), F.substr(text, place + 1)))
+
+    shortened = F.transform(F.sequence(F.lit(0), F.length(text)), without)
+    return F.concat(equal(text), _trait(text, F.array_distinct(shortened), text))
+
+
+def nearby(number: Column, distance: int) -> Column:
+    """The trait that integers share if they are at most ``distance`` apart, and some that are up to twice as far."""
+    step = F.floor(number.cast("decimal(20,0)") / distance)
+    return _trait(number, F.array(F.xxhash64(step.cast("string")), F.xxhash64((step + 1).cast("string"))), F.col("id"))
+
+
+def candidate_links(
+    records: DataFrame, traits: Sequence[Column], context: Sequence[Column], block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """A stored table of distinct links, ``a`` below ``b``, between the ids of records that share one of the ``traits``.
+
+    Records with a trait in common form a block, and every pair of a block of at most ``block_size`` is linked. A
+    larger block is divided by each further trait, and by the ``context``, such as age and city, which is too common
+    to form a block by itself. So two records are always linked unless more than ``block_size`` records have *all*
+    that those two have in common. In such a crowd nothing singles out a pair, and a member that has no further
+    trait in common with anyone is linked to the crowd's least member.
     """
-    value, left_out = F.col("value"), F.col("left_out")
-    positions = F.when(F.col("trait") == "name", F.sequence(F.lit(0), F.length(value)))
-    shortened = F.concat(F.left(value, left_out - 1), F.substr(value, left_out + 1))
-    is_exact = left_out.isNull()
-    keys = (
-        unpivot_cells(records, ["id"], traits, label="trait")
-        .dropna()
-        .withColumn("left_out", F.explode_outer(F.array_append(positions, None)))
-        .select(
-            "id",
-            "trait",
-            F.xxhash64("trait", is_exact, F.coalesce(shortened, value)).alias("key"),
-            F.when(is_exact, F.xxhash64("id")).otherwise(F.xxhash64(value)).alias("origin"),
-        )
-    )
+    keys = _shared_keys(records, [*traits, *context])
+    members = _divided(keys.withColumns({"block": F.lit(0), "has_every_trait": F.lit(True)}), len(traits))
+    links = []
+    while not links or not members.isEmpty():
+        blocks = members.groupBy("block").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1")
+        sized = materialize(lookup(members, materialize(blocks), ["block"]))
+        small, large = sized.where(F.col("size") <= block_size), sized.where(F.col("size") > block_size)
+        listed = small.groupBy("block").agg(F.collect_list("id").alias("ids"))
+        links.append(listed.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b")))
+        links.append(large.where("has_every_trait AND size(keys) = 0").selectExpr("least AS a", "id AS b"))
+        members = _divided(large, len(traits) + len(context))
+    return materialize(union_all(links).where("a < b").distinct())
+
+
+def _trait(value: Column, keys: Column, origin: Column) -> Column:
+    entries = F.transform(keys, lambda key: F.struct(key.alias("key"), F.xxhash64(origin).alias("origin")))
+    return F.when(value.isNotNull(), entries)
+
+
+def _shared_keys(records: DataFrame, traits: Sequence[Column]) -> DataFrame:
+    """A stored table of each ``id`` with its ``keys`` that another origin gave too, which are few of them."""
+    per_trait = spread_if_small(records).select("id", F.posexplode(F.array(*traits)).alias("trait", "entries"))
+    entries = per_trait.select("id", "trait", F.inline("entries"))
+    keys = materialize(entries.withColumn("key", F.xxhash64("trait", "key")))
     per_key = keys.groupBy("key").agg((F.min("origin") < F.max("origin")).alias("is_shared"))
-    return lookup(keys.drop("origin"), materialize(per_key.where("is_shared").select("key")), ["key"], "left_semi")
+    shared = lookup(keys, materialize(per_key.where("is_shared").select("key")), ["key"], "left_semi")
+    return materialize(shared.groupBy("id").agg(F.collect_list(F.struct("trait", "key")).alias("keys")))
+
+
+def _divided(members: DataFrame, n_traits: int) -> DataFrame:
+    """Put each member into a smaller block per key of the first traits, where only keys of later traits are left."""
+    by_key = members.withColumn("next", F.explode("keys")).where(F.col("next.trait") < n_traits)
+    later = F.filter("keys", lambda key: key["trait"] > F.col("next.trait"))
+    skips_none = F.expr("has_every_trait AND next.trait = array_min(keys.trait) AS has_every_trait")
+    return by_key.select("id", F.xxhash64("block", "next.key").alias("block"), later.alias("keys"), skips_none)

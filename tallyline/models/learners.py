@@ -6,6 +6,7 @@ prediction columns to any rows with ``features``.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -13,10 +14,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.frames import compute_once, named, union_all
+from tallyline.operators.frames import compute_once, union_all
 from tallyline.session import run_together
 from tallyline.sources.scratch import checkpoint, materialize
 from tallyline.sources.tables import spread_if_small
@@ -24,18 +25,20 @@ from tallyline.sources.tables import spread_if_small
 Predictor = Callable[[DataFrame], DataFrame]
 Learner = Callable[[DataFrame], Predictor]
 
-# These bound the size of a model, not the rows that it learns from or predicts.
-MAX_CATEGORIES = 1_000
-MAX_CLASSES = 200
+# A category or label with one in so many of the values has a feature or class of its own. Rarer ones share theirs,
+# which bounds the size of a model without leaving any value out.
+_OWN_FEATURE_FROM = 2_000
+_OWN_CLASS_FROM = 200
+_SHARED_FEATURES = 1_024
 _STEPS_PER_MEASURE = 8
 
 
 def with_features(rows: DataFrame, columns: Sequence[str], continuous: Sequence[str]) -> DataFrame:
-    """Replace ``columns`` by a sparse 0/1 vector, ``features``, and store the result.
+    """Replace ``columns`` by a sparse 0/1 vector, ``features``, and the names of its ones, ``tokens``; and store it.
 
     A category sets one feature. A ``continuous`` column sets one for each quantile that it exceeds, which
-    follows any curve and is not thrown off by placeholders such as 999999. Null is a category. Values too rare
-    for the vocabulary set nothing.
+    follows any curve and is not thrown off by placeholders such as 999999. Null is a category. A rare category
+    sets the shared feature that its hash picks.
     """
     rows = materialize(rows)
     measures = [column for column in columns if column in continuous]
@@ -46,13 +49,19 @@ def with_features(rows: DataFrame, columns: Sequence[str], continuous: Sequence[
 
     categories = [F.concat_ws("=", F.lit(column), column) for column in columns if column not in measures]
     counts = rows.select(F.explode(F.array(*categories)).alias("token")).groupBy("token").count()
-    frequent = counts.orderBy(F.desc("count"), "token").limit(MAX_CATEGORIES).collect()
-    vocabulary = [*conditions, *(row.token for row in frequent)]
+    is_frequent = F.col("count") * _OWN_FEATURE_FROM >= rows.count() * len(categories)
+    names = counts.select(is_frequent, F.when(is_frequent, F.col("token")).otherwise(_shared_feature(F.col("token"))))
+    features = sorted(names.distinct().collect())
+    frequent = [name for is_own, name in features if is_own]
+    vocabulary = [*conditions, *(name for _, name in features)]
 
-    tokens = [*categories, *(F.when(holds, token).otherwise("") for token, holds in conditions.items())]
-    tokenized = compute_once(spread_if_small(rows), "tokens", F.array(*tokens)).drop(*columns)
+    def feature_of(category: Column) -> Column:
+        return F.when(category.isin(frequent), category).otherwise(_shared_feature(category))
+
+    steps = F.array(*[F.when(holds, token).otherwise("") for token, holds in conditions.items()])
+    tokens = F.concat(F.transform(F.array(*categories), feature_of), steps)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features", binary=True)
-    return checkpoint(vectorizer.transform(tokenized).drop("tokens"))
+    return checkpoint(vectorizer.transform(compute_once(spread_if_small(rows), "tokens", tokens).drop(*columns)))
 
 
 def predict_out_of_fold(rows: DataFrame, learn: Learner, fold_by: str, n_folds: int = 3) -> DataFrame:
@@ -81,26 +90,30 @@ def learn_probability(training: DataFrame, prior_rows: float = 8.0) -> Predictor
 def learn_class(training: DataFrame, prior_rows: float = 50.0) -> Predictor:
     """Multinomial regression of a text label, which adds ``predicted`` and its probability, ``confidence``.
 
-    Both are null if there is nothing to learn from. Labels beyond the ``MAX_CLASSES`` most frequent are learned
-    as one further class, which lowers the confidence in the others but is never predicted.
+    Both are null if there is nothing to learn from. Rare labels are learned as one class. A row's chance of that
+    class goes to the rare label that its features point to most clearly, so any label can be predicted.
     """
-    counts = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES).collect()
-    classes = [label for label, _ in counts]
-    if len(classes) < 2:
-        only, confidence = (classes[0], 1 - 1 / (counts[0][1] + 2)) if classes else (None, None)
-        constant = {"predicted": F.lit(only).cast("string"), "confidence": F.lit(confidence).cast("double")}
-        return lambda rows: rows.withColumns(constant)
-
-    position = F.array_position(F.lit(classes), F.col("label"))
-    numbered = training.withColumn("class_no", F.when(position > 0, position - 1).otherwise(len(classes)))
-    penalty = prior_rows / sum(count for _, count in counts)
-    model = LogisticRegression(labelCol="class_no", family="multinomial", regParam=penalty, maxIter=10).fit(numbered)
+    n_rows = training.count()
+    own_class = F.when(F.col("count") * _OWN_CLASS_FROM >= n_rows, F.col("label")).alias("label")
+    classes = [label for (label,) in training.groupBy("label").count().select(own_class).distinct().collect()]
+    frequent = sorted(label for label in classes if label is not None)
+    listed = F.lit(frequent).cast("array<string>")
+    class_no = F.pmod(F.array_position(listed, F.col("label")) - 1, F.lit(len(frequent) + 1))
+    numbered = training.withColumn("class_no", class_no)
+    rare = _likeliest_label(numbered.where(F.col("class_no") == len(frequent))) if None in classes else None
+
+    regression = LogisticRegression(labelCol="class_no", family="multinomial", maxIter=10)
+    model = regression.setRegParam(prior_rows / n_rows).fit(numbered) if len(classes) > 1 else None
+    chances = vector_to_array(F.col("probability")) if model else F.array(F.lit((n_rows + 1) / (n_rows + 2)))
 
     def predict(rows: DataFrame) -> DataFrame:
-        chances = F.slice(vector_to_array(F.col("probability")), 1, len(classes))
-        best = F.array_position("chances", F.array_max("chances")).cast("int")
-        prediction = {"predicted": F.element_at(F.lit(classes), best), "confidence": F.array_max("chances")}
-        return model.transform(rows).withColumn("chances", chances).select(*rows.columns, *named(prediction))
+        labels, odds = listed, F.slice("chances", 1, len(frequent))
+        if rare is not None:
+            labels = F.array_append(labels, rare["label"])
+            odds = F.array_append(odds, F.element_at("chances", -1) * rare["share"])
+        predicted = F.get(labels, F.array_position(odds, F.array_max(odds)).cast("int") - 1)
+        scored = (model.transform(rows) if model else rows).withColumn("chances", chances)
+        return scored.select(*rows.columns, predicted.alias("predicted"), F.array_max(odds).alias("confidence"))
 
     return predict
 
@@ -116,6 +129,24 @@ def learn_typical_value(training: DataFrame, outlier_distance: float) -> Predict
     return rough if inliers.isEmpty() else _least_squares(inliers)
 
 
+def _shared_feature(category: Column) -> Column:
+    return F.concat(F.lit("#"), F.pmod(F.xxhash64(category), F.lit(_SHARED_FEATURES)))
+
+
+def _likeliest_label(training: DataFrame) -> Column:
+    """The ``label`` that has the greatest ``share`` of the training rows with any one of a row's ``tokens``.
+
+    All labels are counted in Spark, and one row per feature comes back.
+    """
+    tokens = F.array_union("tokens", F.array(F.lit("")))
+    counts = training.select(F.explode(tokens).alias("token"), "label").groupBy("token", "label").count()
+    top = F.max(F.struct("count", "label"))
+    per_token = counts.groupBy("token").agg(top["count"] / (F.sum("count") + 1), top["label"]).collect()
+    votes = json.dumps({token: {"share": share, "label": label} for token, share, label in per_token})
+    by_token = F.from_json(F.lit(votes), "map<string, struct<share: double, label: string>>")
+    return F.array_max(F.transform(tokens, lambda token: by_token[token]))
+
+
 def _least_squares(training: DataFrame, prior_rows: float = 20.0) -> Predictor:
     n_rows, least, greatest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if least == greatest:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import permutations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,16 @@ from tallyline.operators.profile import has_value, value_counts, value_text
 from tallyline.sources.scratch import materialize
 from tallyline.sources.tables import literal_table
 
-# A value or format is usual from this share of a column's values on, so a column has 500 of each at most.
-_USUAL_FROM = 0.002
-# A value is common from this share on, so a column has 50 at most. Only common values enter dependencies.
+MIN_SUPPORT = 0.002
+
+# A value is common from this share of its column on.
 _COMMON_FROM = 0.02
 # Among measurements that are otherwise spread thin, a value with this share is taken for a placeholder.
 _PLACEHOLDER_FROM = 0.05
-_MAX_CODES = 30
+# A column holds codes if these occur at least this often on average.
+_MIN_REPEATS = 10
+# A dependency is suggested only if it is less likely than this to hold by chance.
+_BY_CHANCE = 1e-4
 _RANK_ERROR = 0.0005
 # A rule must apply to at least this many rows.
 _MIN_EVIDENCE = 30
@@ -42,6 +46,7 @@ class _Profile:
     data_type: T.DataType
     n_values: int
     n_distinct: int
+    n_codes: int = 0
     values: dict[str, float] = field(default_factory=dict)
     formats: dict[str, float] = field(default_factory=dict)
 
@@ -49,42 +54,73 @@ class _Profile:
         return tuple(text for text, own_share in self.values.items() if own_share >= share)
 
 
-def learn_rules(rows: DataFrame, columns: Sequence[str], tolerance: float = 0.02) -> list[Rule]:
-    """The rules on ``columns`` that all but a share ``tolerance`` of the rows to which they apply obey."""
-    profiles = _profile(rows, columns)
+class RuleBook(NamedTuple):
+    """Rules, and a stored table of the ``column_name`` and ``text`` of every code in their code lists."""
+
+    rules: list[Rule]
+    codes: DataFrame
+
+    def check(self, rows: DataFrame, key: str) -> DataFrame:
+        """The report of :func:`check_rules` on a table."""
+        return check_rules(rows, self.rules, key, self.codes)
+
+
+def learn_rules(
+    rows: DataFrame, columns: Sequence[str], tolerance: float = 0.02, min_support: float = MIN_SUPPORT
+) -> RuleBook:
+    """The rules on ``columns`` that all but a share ``tolerance`` of the rows to which they apply obey.
+
+    ``min_support`` tells the regular from the stray. A format, or the condition of a dependency, needs that share of
+    a column's values. A code needs that share of the occurrences of the column's typical value, so a code list may
+    be of any length. Numbers other than flags get a range and no code list.
+    """
+    typed = value_counts({"rows": rows.select(*map(quoted, columns))})
+    counts = materialize(typed.where(has_value(typed)).select("column_name", value_text(typed).alias("text"), "n"))
+    profiles, codes = _profile(counts, [rows.schema[column] for column in columns], min_support)
     suggested = [rule for profile in profiles for rule in _column_rules(profile, tolerance)]
     identifiers = {rule.column for rule in suggested if rule.kind == "unique"}
-    measures = [
-        profile
-        for profile in profiles
-        if isinstance(profile.data_type, T.NumericType) and profile.name not in identifiers and not _is_flag(profile)
-    ]
+    measures = [profile for profile in profiles if _is_number(profile) and profile.name not in identifiers]
     suggested += [*_measure_rules(rows, measures, tolerance), *_dependencies(rows, profiles, tolerance)]
-    confirmed = check_rules(rows, suggested, columns[0]).where(
+    confirmed = check_rules(rows, suggested, columns[0], codes).where(
         (F.col("n_checked") >= _MIN_EVIDENCE) & (F.col("violation_rate") <= tolerance)
     )
-    return [suggested[rule_no - 1] for (rule_no,) in sorted(confirmed.select("rule_no").collect())]
-
-
-def _profile(rows: DataFrame, columns: Sequence[str]) -> list[_Profile]:
-    typed = value_counts({"rows": rows.select(*map(quoted, columns))})
-    counts = materialize(typed.where(has_value(typed)).select("column_name", value_text(typed).alias("text"), "n"))
-    sizes = counts.groupBy("column_name").agg(F.sum("n"), F.count("*")).collect()
-    profiles = {name: _Profile(name, rows.schema[name].dataType, *figures) for name, *figures in sizes}
+    rules = [suggested[rule_no - 1] for (rule_no,) in sorted(confirmed.select("rule_no").collect())]
+    coded = [rule.column for rule in rules if rule.kind == "code_list"]
+    return RuleBook(rules, codes.where(F.col("column_name").isin(coded)))
+
+
+def _profile(
+    counts: DataFrame, fields: Sequence[T.StructField], min_support: float
+) -> tuple[list[_Profile], DataFrame]:
+    """From each column's value ``counts``: the profiles of the columns that have values, and their possible codes."""
+    typical = F.sum(F.pow("n", 2)) / F.sum("n")
+    sizes = counts.groupBy("column_name").agg(F.sum("n"), F.count("*"), typical).collect()
+    types = {field.name: field.dataType for field in fields}
+    profiles = {name: _Profile(name, types[name], n_values, n_distinct) for name, n_values, n_distinct, _ in sizes}
+    figures = "column_name string, n_values bigint, n_distinct bigint, typical double"
+    one_per_column = F.broadcast(literal_table(counts.sparkSession, sizes, figures))
+
+    is_code = F.col("n") >= F.greatest(min_support * F.col("typical"), F.lit(2))
+    codes = materialize(counts.join(one_per_column, "column_name").where(is_code).select("column_name", "text"))
+    for column, n_codes in codes.groupBy("column_name").count().collect():
+        profiles[column].n_codes = n_codes
 
     formats = counts.groupBy("column_name", format_of(F.col("text")).alias("text")).agg(F.sum("n").alias("n"))
-    one_per_column = literal_table(rows.sparkSession, sizes, "column_name string, n_values bigint, n_distinct bigint")
     usual = (
         counts.withColumn("is_format", F.lit(False))
         .union(formats.withColumn("is_format", F.lit(True)))
-        .join(F.broadcast(one_per_column), "column_name")
+        .join(one_per_column, "column_name")
         .selectExpr("column_name", "is_format", "text", "n / n_values AS share")
-        .where(F.col("share") >= _USUAL_FROM)
+        .where(F.col("share") >= min_support)
     )
     for column, is_format, text, share in sorted(usual.collect(), key=lambda row: (-row.share, row.text)):
         shares = profiles[column].formats if is_format else profiles[column].values
         shares[text] = share
-    return [profiles[column] for column in columns if column in profiles]
+    return [profiles[name] for name in types if name in profiles], codes
+
+
+def _is_number(profile: _Profile) -> bool:
+    return isinstance(profile.data_type, T.NumericType) and not _is_flag(profile)
 
 
 def _is_flag(profile: _Profile) -> bool:
@@ -94,9 +130,9 @@ def _is_flag(profile: _Profile) -> bool:
 def _column_rules(profile: _Profile, tolerance: float) -> Iterator[Rule]:
     yield Rule("required", profile.name)
     yield Rule("format", profile.name, tuple(profile.formats))
-    if len(profile.values) <= _MAX_CODES and sum(profile.values.values()) >= 1 - tolerance:
+    if not _is_number(profile) and 0 < _MIN_REPEATS * profile.n_codes <= profile.n_values:
         yield Rule("code_list", profile.name, tuple(profile.values))
-    elif profile.n_distinct >= (1 - tolerance) * profile.n_values:
+    if profile.n_distinct >= (1 - tolerance) * profile.n_values:
         if not isinstance(profile.data_type, T.FractionalType):
             yield Rule("unique", profile.name)
 
@@ -117,17 +153,21 @@ def _measure_rules(rows: DataFrame, measures: Sequence[_Profile], tolerance: flo
     extremes = rows.select(*named(measured)).approxQuantile(list(measured), [tail, 1 - tail], _RANK_ERROR)
     spans = {column: span for column, span in zip(measured, extremes) if span}
 
-    for column, span in spans.items():
-        yield Rule("range", column, placeholders[column], *_widened(*span))
+    # A range reaches as far into its tails as the table's own values do, unless those lie several spans away.
+    plausible = [F.when(measured[name].between(*_widened(*span, 3)), measured[name]) for name, span in spans.items()]
+    reaches = rows.select(F.array(*[F.array(F.min(value), F.max(value)) for value in plausible])).first()[0]
+    for (column, span), reach in zip(spans.items(), reaches, strict=True):
+        bounds = [*_widened(*span, 0.25), *(bound for bound in reach if bound is not None)]
+        yield Rule("range", column, placeholders[column], min(bounds), max(bounds))
     for lesser, greater in permutations(spans, 2):
         lows, highs = zip(spans[lesser], spans[greater])
         if min(highs) - max(lows) > (max(highs) - min(lows)) / 2:
             yield Rule("order", lesser, other=greater)
 
 
-def _widened(low: float, high: float) -> tuple[float, float]:
+def _widened(low: float, high: float, spans: float) -> tuple[float, float]:
     """A span with a margin for values not seen yet, which never takes it across zero."""
-    margin = high / 4 - low / 4
+    margin = spans * high - spans * low
     low = max(low - margin, low / 2) if low >= 0 else low - margin
     high = min(high + margin, high / 2) if high <= 0 else high + margin
     return float(f"{low:.6g}"), float(f"{high:.6g}")
@@ -135,12 +175,12 @@ def _widened(low: float, high: float) -> tuple[float, float]:
 
 def _dependencies(rows: DataFrame, profiles: Sequence[_Profile], tolerance: float) -> Iterator[Rule]:
     """Rules of the form "where a is x, b is y", unless b is nearly always y anyway."""
-    coded = [(profile, common) for profile in profiles if (common := profile.values_from(_COMMON_FROM))]
+    coded = [(profile, usual) for profile in profiles if (usual := tuple(profile.values))]
     if len(coded) < 2:
         return
-    # A code is a common value's position from 1, or 0 for any other value. That bounds the counts below.
+    # A code is a usual value's position from 1, or 0 for any other value. That bounds the counts below.
     texts = compute_once(rows, "_texts", F.array(*[column_text(rows, profile.name) for profile, _ in coded]))
-    codes = [F.array_position(F.lit(list(common)), F.get("_texts", no)) for no, (_, common) in enumerate(coded)]
+    codes = [F.array_position(F.lit(list(usual)), F.get("_texts", no)) for no, (_, usual) in enumerate(coded)]
     together = (
         compute_once(texts, "codes", F.array(*codes))
         .groupBy("codes")
@@ -153,9 +193,9 @@ def _dependencies(rows: DataFrame, profiles: Sequence[_Profile], tolerance: floa
         .agg(F.sum("count").alias("n"))
     )
     is_implied = F.max("n") >= (1 - tolerance) * F.sum("n")
-    leading = together.groupBy("a", "x", "b").agg(F.when(is_implied, F.max_by("y", "n")).alias("y"))
-    for a, x, b, y in sorted(leading.where("y > 0").collect()):
+    leading = together.groupBy("a", "x", "b").agg(F.when(is_implied, F.max_by("y", "n")).alias("y"), F.max("n"))
+    for a, x, b, y, n_rows in sorted(leading.where("y > 0").collect()):
         (given, conditions), (implied, consequences) = coded[a], coded[b]
         condition, consequence = conditions[x - 1], consequences[y - 1]
-        if implied.values[consequence] <= 1 - 5 * tolerance:
+        if implied.values[consequence] <= min(1 - 5 * tolerance, _BY_CHANCE ** (1 / n_rows)):
             yield Rule("dependency", implied.name, (consequence,), other=given.name, other_value=condition)

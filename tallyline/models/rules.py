@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import column_text
 from tallyline.operators.frames import compute_once
+from tallyline.operators.joins import lookup
 from tallyline.sources.tables import literal_table
 
 _DESCRIPTIONS = {
     "required": "{column} is not null",
     "unique": "{column} does not repeat",
-    "code_list": "{column} is one of {allowed}",
+    "code_list": "{column} is in its code list",
     "format": "the format of {column} is one of {allowed}",
     "range": "{column} is between {low:.15g} and {high:.15g}{or_allowed}",
     "order": "{column} is at most {other}",
@@ -57,9 +58,10 @@ def format_of(text: Column) -> Column:
     return text
 
 
-def check_rules(rows: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:
+def check_rules(rows: DataFrame, rules: Sequence[Rule], key: str, codes: DataFrame) -> DataFrame:
     """One row per rule, numbered from 1, with the rows that it applies to and those that violate it.
 
+    ``codes`` is a stored table of the code lists, however long, as distinct rows of ``column_name`` and ``text``.
     ``top_offender`` is the most frequent violating value, and ``example_key`` the least ``key`` that has it.
     """
     subjects = list(dict.fromkeys((rule.column, rule.other) for rule in rules))
@@ -68,11 +70,11 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:
         [(no, subjects.index((rule.column, rule.other)), str(rule), *rule) for no, rule in enumerate(rules, start=1)],
         f"rule_no int, subject int, rule string, {_RULE_SCHEMA}",
     )
+    values = _distinct_values(rows, subjects or [(key, None)], key).join(F.broadcast(listed), "subject")
     is_violated = F.col("n_violations") > 0
     # All values that obey a rule are added up in one row here, which leaves few rows for picking the worst.
     per_offender = (
-        _distinct_values(rows, subjects or [(key, None)], key)
-        .join(F.broadcast(listed), "subject")
+        lookup(values, codes.withColumn("is_code", F.lit(True)), ["column_name", "text"], "left")
         .withColumn("n_violations", _violations())
         .groupBy("rule_no", F.when(is_violated, F.col("text")).alias("text"))
         .agg(
@@ -115,7 +117,7 @@ def _violations() -> Column:
     number, is_allowed = text.try_cast("double"), F.array_contains("allowed", text)
     holds = (
         F.when(kind == "required", text.isNotNull())
-        .when(kind == "code_list", is_allowed)
+        .when((kind == "code_list") & text.isNotNull(), F.isnotnull("is_code"))
         .when(kind == "format", F.array_contains("allowed", format_of(text)))
         .when(kind == "range", is_allowed | number.between(F.col("low"), F.col("high")).eqNullSafe(True))
         .when(kind == "order", number <= F.col("other_text").try_cast("double"))

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import ascii_lower, digits_only, plain_words
-from tallyline.models.blocking import candidate_links
+from tallyline.models.blocking import candidate_links, equal, nearby, nearly_spelled
 from tallyline.models.linkage import score_links
 from tallyline.operators.components import connected_components, links_by_shared_value
 from tallyline.operators.frames import named, union_all, unpivot_cells
 from tallyline.operators.joins import lookup
 from tallyline.sources.scratch import materialize
 
+_CLOSE_YEARS = 2
+
 
 def account_clusters(users: DataFrame, bank: DataFrame) -> DataFrame:
     """Per account ``id``, the cluster of accounts that shared e-mails, phones or cards connect it to.
@@ -33,21 +35,21 @@ def account_clusters(users: DataFrame, bank: DataFrame) -> DataFrame:
 def likely_same_person(users: DataFrame, address: DataFrame, bank: DataFrame) -> DataFrame:
     """Pairs of accounts that resemble each other, with the learned probability that they are one person's.
 
-    Accounts are compared if they share a contact detail or a home, or if their full names are one edit apart.
+    Accounts are compared if they share a mailbox or a card, or if their names, phones or homes are one edit apart.
     ``is_match`` marks the pairs that are more likely a match than not.
     """
     profiles = materialize(_profiles(users, address, bank))
+    spelled = [F.concat("first_name", F.lit(" "), "last_name"), F.col("home"), F.col("phone")]
     links = candidate_links(
         profiles,
-        name=F.concat("first_name", F.lit(" "), "last_name"),
-        traits={"mailbox": _mailbox(F.col("email")), **{trait: F.col(trait) for trait in ("phone", "card", "home")}},
-        context=F.xxhash64("age", "city"),
+        traits=[equal(F.col("card")), equal(_mailbox(F.col("email"))), *map(nearly_spelled, spelled)],
+        context=[equal(F.col("city")), nearby(F.col("age"), _CLOSE_YEARS)],
     )
     closeness = {
         "last_name": _is_misspelling,
         "first_name": _is_misspelling,
         "city": None,
-        "age": lambda a, b: F.try_subtract(a, b).between(-2, 2),
+        "age": lambda a, b: F.try_subtract(a, b).between(-_CLOSE_YEARS, _CLOSE_YEARS),
         "gender": None,
         "home": _is_misspelling,
         "email": lambda a, b: _mailbox(a) == _mailbox(b),

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import random
 import string
-from collections import defaultdict
-from itertools import product
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.applications import estimates
 from tallyline.models import learners
-from tallyline.models.blocking import candidate_links
+from tallyline.models.blocking import candidate_links, equal, nearly_spelled
 from tallyline.models.rule_mining import learn_rules
 from tallyline.models.rules import Rule, check_rules
 from tallyline.plans.applications import diagnosis
@@ -81,12 +80,19 @@ def test_an_occupation_is_never_predicted_from_its_own_label(spark):
     assert tuples(alone) == [(0, "job 0", None, None)]
 
 
-def test_labels_too_rare_for_a_class_of_their_own_still_lower_the_confidence(spark, monkeypatch):
-    monkeypatch.setattr(learners, "MAX_CLASSES", 2)
-    labels = ["a"] * 30 + ["b"] * 10 + [f"rare {no}" for no in range(60)]
-    rows = learners.with_features(frame(spark, "label string, x int", [(label, 1) for label in labels]), ["x"], [])
-    found = learners.learn_class(rows)(rows).first()
-    assert found.predicted == "a" and found.confidence == pytest.approx(0.3, abs=0.02)
+def test_the_rarest_of_many_labels_can_be_predicted(spark):
+    known = [("common", -1)] * 600 + [(f"label {no}", no) for no in range(300) for _ in range(5)]
+    rows = learners.with_features(frame(spark, "label string, x int", known), ["x"], [])
+    found = learners.learn_class(rows)(rows)
+    assert found.where("predicted = label AND confidence BETWEEN 0.5 AND 1").count() == len(known)
+
+
+def test_the_rarest_of_many_categories_affects_a_prediction(spark):
+    known = [(float(no % 2), no) for no in range(1100) for _ in range(2 if no < 1000 else 1)] + [(0.0, -1)] * 3000
+    rows = learners.with_features(frame(spark, "label double, x int", known).withColumn("no", F.col("x")), ["x"], [])
+    rarest = learners.learn_probability(rows)(rows).where("no >= 1000").groupBy("label").avg("probability")
+    chances = dict(rarest.collect())
+    assert chances[1] > chances[0] + 0.1
 
 
 def test_income_outliers(spark, data_dir, sample_dir):
@@ -113,6 +119,12 @@ def test_an_income_has_no_part_in_its_own_expectation(spark, data_root):
     assert after.is_suspect and after.expected_income == pytest.approx(before.expected_income)
 
 
+def test_alike_applicants_are_expected_to_earn_what_the_others_do(spark):
+    rows = [gcp_row(1, amt_income_total=100.0), gcp_row(2, amt_income_total=1e6)]
+    found = estimates.income_outliers(frame(spark, SCHEMAS[GCP_TABLE], rows))
+    assert_rows(found, [(1, 100.0, 1e6, True), (2, 1e6, 100.0, True)])
+
+
 def made_up_person(chance: random.Random) -> dict:
     def text(alphabet: str, length: int) -> str:
         return "".join(chance.choices(alphabet, k=length))
@@ -133,6 +145,14 @@ def made_up_person(chance: random.Random) -> dict:
     }
 
 
+def scored_pairs(spark, people: list[dict]) -> list:
+    tables = [
+        frame(spark, table.schema, [(no, *map(person.get, table.fields)) for no, person in enumerate(people)])
+        for table in map(TRUSTED_TABLES.get, ("users", "address", "bank"))
+    ]
+    return likely_same_person(*tables).collect()
+
+
 def test_planted_duplicates_are_told_from_namesakes_and_placeholder_phones(spark):
     chance = random.Random(9)
     people = [made_up_person(chance) for _ in range(1500)]
@@ -144,43 +164,43 @@ def test_planted_duplicates_are_told_from_namesakes_and_placeholder_phones(spark
         planted.add((original, len(people)))
         people.append(people[original] | changed)
 
-    tables = [
-        frame(spark, table.schema, [(no, *map(person.get, table.fields)) for no, person in enumerate(people)])
-        for table in map(TRUSTED_TABLES.get, ("users", "address", "bank"))
-    ]
-    scored = likely_same_person(*tables).collect()
+    scored = scored_pairs(spark, people)
     matches = {(pair.id_a, pair.id_b) for pair in scored if pair.is_match}
     assert len(matches & planted) >= 0.97 * max(len(planted), len(matches))
     assert len(scored) < len(people)
 
 
-def one_edit_variants(name: str) -> set[str]:
-    return {name, *(name[:place] + name[place + 1 :] for place in range(len(name)))}
+def test_a_pair_that_is_only_close_is_found_beside_namesakes_with_lower_ids(spark):
+    chance, name = random.Random(10), {"first_name": "Ana", "last_name": "Lima"}
+    people = [made_up_person(chance) | (name if no < 60 else {}) for no in range(600)]
+    people[50] |= {"phone": "5551234567", "address": "Orchard Way"}
+    changes = {"age": people[50]["age"] + 1, "phone": "5551284567", "address": "Orcherd Way"}
+    people.append(people[50] | changes | {"email": None, "card_number": None})
+    assert (50, 600) in {(pair.id_a, pair.id_b) for pair in scored_pairs(spark, people) if pair.is_match}
 
 
-def test_candidate_links_are_those_of_every_combination_of_traits(spark):
+def test_two_records_are_linked_unless_a_crowd_has_all_that_they_share(spark):
     chance = random.Random(8)
-    names = [None, "ana", "anna", "ane", "bia", "é😀", "😀", *(f"only {no:03}{no:03}" for no in range(9))]
-    rows = [
-        (no, chance.choice(names), chance.choice([None, "000", str(no % 90)]), chance.choice([None, 1, 2, 3]))
-        for no in range(200)
-    ]
-    groups = defaultdict(list)
-    for no, name, phone, city in rows:
-        for group in product({None, *one_edit_variants(name)} if name else [None], {None, phone}, {None, city}):
-            if any(group[:2]):
-                groups[group].append(no)
-    expected = {(least, other) for least, *others in groups.values() for other in others}
+    phones = [None, 0, 0, 0, *range(40)]
+    rows = [(no, int(60 ** chance.random()), chance.choice(phones), chance.choice([None, 1, 2])) for no in range(200)]
+    records = materialize(frame(spark, "id bigint, name int, phone int, city int", rows))
+    links = candidate_links(records, [equal(F.col("name")), equal(F.col("phone"))], [equal(F.col("city"))], 6)
 
-    records = materialize(frame(spark, "id bigint, name string, phone string, city bigint", rows))
-    assert_rows(candidate_links(records, F.col("name"), {"phone": F.col("phone")}, F.col("city")), expected)
+    possible, certain = set(), set()
+    for a, b in combinations(rows, 2):
+        shared = [field for field in (1, 2, 3) if a[field] is not None and a[field] == b[field]]
+        if shared not in ([], [3]):
+            possible.add((a[0], b[0]))
+            if sum(all(row[field] == a[field] for field in shared) for row in rows) <= 6:
+                certain.add((a[0], b[0]))
+    assert certain <= set(tuples(links)) <= possible and links.count() < len(possible) / 2
 
 
 def test_a_pair_is_found_among_thousands_of_namesakes_with_one_phone(spark):
     n = 30_000
     records = materialize(spark.range(n).selectExpr("id", "if(id = 20000, 10000, id) AS city"))
-    links = candidate_links(records, F.lit("ana lima"), {"phone": F.lit("000")}, F.col("city"))
-    assert links.count() == n and tuples(links.where("a > 0")) == [(10_000, 20_000)]
+    links = candidate_links(records, [nearly_spelled(F.lit("ana lima")), equal(F.lit("000"))], [equal(F.col("city"))])
+    assert n - 2 <= links.count() <= n and tuples(links.where("a > 0")) == [(10_000, 20_000)]
 
 
 def test_account_matches_are_distinct_pairs_of_known_accounts(spark, data_dir):
@@ -204,9 +224,10 @@ def test_rules_are_learned_despite_stray_rows(spark):
     rows += [(7, "BASIC", "?", -5, 1e9, 1.0, "stray"), (None,) * 7]
     table = frame(spark, ORDERS, rows)
 
-    rules = {(rule.kind, rule.column): rule for rule in learn_rules(table, table.columns)}
+    book = learn_rules(table, table.columns)
+    rules = {(rule.kind, rule.column): rule for rule in book.rules}
     assert ("unique", "id") in rules and ("required", "plan") in rules and ("required", "note") not in rules
-    assert set(rules["code_list", "plan"].allowed) == {"basic", "plus", "closed"}
+    assert_rows(book.codes, [("plan", "basic"), ("plan", "plus"), ("plan", "closed")])
     assert rules["format", "code"].allowed == ("A-9",) and ("code_list", "code") not in rules
     days = rules["range", "days"]
     assert 0 < days.low <= 1 and 399 <= days.high < 600 and days.allowed == ("99999",)
@@ -214,6 +235,14 @@ def test_rules_are_learned_despite_stray_rows(spark):
     assert str(rules["dependency", "days"]) == "where plan is 'closed', days is '99999'"
 
 
+def test_code_lists_of_any_length_are_whole_and_counts_get_a_range(spark):
+    children = "if(id < 3, 9, id % 4) AS children"
+    table = spark.range(30_000).selectExpr("id", "'S' || id % 50 AS state", "'B' || id % 1500 AS branch", children)
+    book = learn_rules(table, table.columns)
+    assert_rows(book.codes.groupBy("column_name").count(), [("state", 50), ("branch", 1500)])
+    assert book.check(table, "id").where("n_violations > 0 AND rule_type <> 'dependency'").isEmpty()
+
+
 def test_each_kind_of_rule_counts_its_violations(spark):
     rows = [
         (1, "closed", "AB-1", 99999, 1.0, 2.0, None),
@@ -224,7 +253,7 @@ def test_each_kind_of_rule_counts_its_violations(spark):
     expected = {
         Rule("required", "note"): (4, 3, None, 1),
         Rule("unique", "id"): (4, 1, "2", 2),
-        Rule("code_list", "plan", ("basic", "closed")): (4, 2, "Basic", 2),
+        Rule("code_list", "plan"): (4, 2, "Basic", 2),
         Rule("format", "code", ("A-9",)): (3, 2, "AB1", 2),
         Rule("range", "days", ("99999",), 0.0, 400.0): (3, 1, "-1", 2),
         Rule("range", "paid", (), 0.0, 5.0): (3, 1, "NaN", 2),
@@ -232,7 +261,8 @@ def test_each_kind_of_rule_counts_its_violations(spark):
         Rule("dependency", "days", ("99999",), other="plan", other_value="closed"): (2, 1, "7", 2),
         Rule("dependency", "days", ("1",), other="plan", other_value="plus"): (0, 0, None, None),
     }
-    report = check_rules(frame(spark, ORDERS, rows), list(expected), "id").orderBy("rule_no")
+    codes = materialize(frame(spark, "column_name string, text string", [("plan", "basic"), ("plan", "closed")]))
+    report = check_rules(frame(spark, ORDERS, rows), list(expected), "id", codes).orderBy("rule_no")
     assert tuples(report.select("n_checked", "n_violations", "top_offender", "example_key")) == list(expected.values())
 
 
