@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def top_value_pairs(reconciliation: Reconciliation, places: int) -> DataFrame:
     cells = pairing.uncrowded_value_pairs(skip=reconciliation.passing)
     counted = _contenders(cells, pairing.crowds, places) if pairing.crowds else _count_value_pairs(cells)
     failing = counted.where(~is_one_of(outcome_of("value"), reconciliation.passing))
-    ranked = _first_per_column(failing, places, F.desc("qtd"), "left_value", "right_value")
+    ranked = _first_per_group(failing, ["column_name"], places, F.desc("qtd"), "left_value", "right_value")
     verdict = reconciliation.verdict(outcome_of("value")).alias("verdict")
     report = ranked.select("column_name", "place", verdict, "left_value", "right_value", "qtd")
     return reconciliation.sides.label(report)
@@ -79,32 +79,36 @@ def _count_value_pairs(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*_VALUE_PAIR).agg(total("n_pairs").alias("qtd"))
 
 
-def _first_per_column(rows: DataFrame, places: int, *order: Column | str) -> DataFrame:
-    # Spark applies a limit on row_number inside every task first, so a column's rows never gather in one.
-    ranking = Window.partitionBy("column_name").orderBy(*order)
+def _first_per_group(rows: DataFrame, groups: Sequence[str], places: int, *order: Column | str) -> DataFrame:
+    # Spark applies a limit on row_number inside every task first, so a group's rows never gather in one.
+    ranking = Window.partitionBy(*groups).orderBy(*order)
     return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
 
 
 def _contenders(uncrowded: DataFrame, crowds: Crowds, places: int) -> DataFrame:
-    """The exact ``qtd`` of every pair of values that can take a place, without pairing all of the heaviest key's.
+    """The exact ``qtd`` of every pair of values that can take a place, without pairing all of a crowded key's.
 
-    Take a pair that only this key has. If ``places`` + 1 values of one side come before the pair's own, they give
-    at least ``places`` better pairs that fail too. So it is enough to pair the key's leading values, and to
-    multiply its counts for those pairs and for the ones that other keys have.
+    A value's *spread* is how often each crowded key has it. Take a pair that only crowded keys have. If ``places`` + 1
+    values of the same spread come before one of its own, they give at least ``places`` better pairs that fail too. So
+    it is enough to pair the leading values of each spread, and to multiply the spreads for those pairs and for the
+    ones that other keys have.
     """
-    heaviest, lighter = crowds.split_off_heaviest()
-    cells = {
-        side: materialize(heaviest.cells(side)).withColumn("column_name", F.col(f"{side}_column"))
-        for side in ("left", "right")
-    }
-    leading = [
-        _first_per_column(rows, places + 1, F.desc(f"{side}_count"), f"{side}_value").drop("column_name", "place")
-        for side, rows in cells.items()
-    ]
-    parts = [uncrowded, lighter.value_pairs(), crowds.join_cells(*leading).drop("n_pairs")]
-    counted = candidates = materialize(_count_value_pairs(union_all(parts, fill_missing=True)))
-    for side, rows in cells.items():
+    spreads, leading = {}, []
+    for side in ("left", "right"):
+        key, column, value, spread = (f"{side}_{name}" for name in ("key", "column", "value", "spread"))
+        per_key = F.sort_array(F.collect_list(F.struct(key, f"{side}_count"))).alias(spread)
+        spreads[side] = materialize(crowds.cells(side).groupBy(column, value).agg(per_key))
+        first = _first_per_group(spreads[side], [column, spread], places + 1, value)
+        leading.append(first.select(column, value, F.explode(F.col(spread)[key]).alias(key)))
+    paired = crowds.tiling.join(*leading, also_on=["column"]).withColumnRenamed("left_column", "column_name")
+
+    counted = candidates = materialize(_count_value_pairs(uncrowded.unionByName(paired, allowMissingColumns=True)))
+    for side, rows in spreads.items():
+        per_value = rows.withColumnRenamed(f"{side}_column", "column_name")
         on = ["column_name", f"{side}_value"]
-        counts = rows.select(*on, f"{side}_count")
-        counted = lookup(counted, counts, on, "left", nulls_match=True, sample_from=candidates)
-    return counted.selectExpr(*_VALUE_PAIR, "qtd + zeroifnull(left_count * right_count) AS qtd")
+        counted = lookup(counted, per_value, on, "left", nulls_match=True, sample_from=candidates)
+    products = F.map_zip_with(
+        F.map_from_entries("left_spread"), F.map_from_entries("right_spread"), lambda _, a, b: F.zeroifnull(a * b)
+    )
+    in_crowds = F.aggregate(F.map_values(products), F.lit(0).cast("bigint"), lambda so_far, pairs: so_far + pairs)
+    return counted.select(*_VALUE_PAIR, (F.col("qtd") + F.zeroifnull(in_crowds)).alias("qtd"))

@@ -6,20 +6,26 @@ Everything here is *weighted*: a row of one side stands for ``<side>_count`` row
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.functions.text import canonical_text, quoted
-from tallyline.operators.frames import named, union_all, unpivot_cells
-from tallyline.operators.pairing.outcomes import Outcome, outcome_of
-from tallyline.operators.pairing.tiling import SIDES, Tiling, equal_on, with_keys
+from tallyline.operators.frames import all_of, named, union_all, unpivot_cells
+from tallyline.operators.pairing.outcomes import Outcome, count_patterns, outcome_of
+from tallyline.operators.pairing.tiling import SIDES, Tiling, equal_on
+from tallyline.sources.scratch import materialize
 
 # Brings the values of columns of any type to one type.
 Render = Callable[[Column, T.DataType], Column]
 
+# A column with more distinct values than this is *varied*. Each such column doubles the rows that are joined to
+# count patterns, so beyond a few of them it is cheaper to compare the rest pair by pair.
+_VARIED_ABOVE = 32
+_VARIED_JOINED = 6
+
 
 @dataclass(frozen=True)
 class Crowds:
@@ -40,8 +46,7 @@ class Crowds:
             content = F.struct(*[F.col(field).alias(name) for name, field in self._fields(side, columns).items()])
             return _counted(self.rows[side], side).withColumn(f"{side}_content", content)
 
-        joined = with_content("left").join(with_content("right"), equal_on("key", "content"))
-        return _weighted(joined).drop("left_content", "right_content")
+        return _pairs_by_content(with_content("left"), with_content("right"))
 
     def witness_pairs(self, exact: Collection[str]) -> DataFrame:
         """A few made-up pairs that show, column by column, just the outcomes that a key's real pairs have.
@@ -60,7 +65,7 @@ class Crowds:
             groups = [f"{side}_key", *self._fields(side, exact).values()]
             return self.rows[side].groupBy(*groups).agg(rows.alias("rows")).select(*groups, F.inline("rows"))
 
-        return _weighted(witnesses("left").join(witnesses("right"), equal_on("key")))
+        return _weighted(self.tiling.join(witnesses("left"), witnesses("right")))
 
     def cells(self, side: str, render: Render = canonical_text, keep: Sequence[str] = ()) -> DataFrame:
         """One side's distinct ``<side>_key``, ``keep``, ``<side>_column`` and ``<side>_value``."""
@@ -103,19 +108,61 @@ class Crowds:
             ]
         )
 
-    def split_off_heaviest(self) -> tuple[Crowds, Crowds]:
-        """The key with the most pairs, and all others."""
-        heaviest = self.tiling.crowded_keys.orderBy(F.desc("n_results"), "hot_key").limit(1)
-
-        def part(how: str) -> Crowds:
-            return replace(self, rows={side: with_keys(rows, side, heaviest, how) for side, rows in self.rows.items()})
+    def pattern_counts(self) -> DataFrame:
+        """What :func:`count_patterns` gives for all pairs, from pairs of far fewer condensed rows.
 
-        return part("left_semi"), part("left_anti")
+        It is the varied columns, such as amounts, that keep rows from being condensed. For each subset of them, an
+        equi-join counts the pairs that are equal in that subset, with the other varied columns reduced to whether
+        they are null. Inclusion and exclusion then gives the pairs that are equal in just that subset.
+        """
+        varied = self._varied_positions()
+
+        def condensed(side: str) -> DataFrame:
+            rows = self.rows[side].withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(varied) - 1))))
+            is_joined = {f"{side}_{at}": F.getbit("subset", F.lit(bit)) == 1 for bit, at in enumerate(varied)}
+            values = [F.when(joined, F.col(field)) for field, joined in is_joined.items()]
+            stand_ins = {
+                field: F.when(F.isnotnull(field), joined | F.lit(side == "left")) for field, joined in is_joined.items()
+            }
+            complete = rows.where(all_of(~joined | F.isnotnull(field) for field, joined in is_joined.items()))
+            reduced = complete.withColumns({f"{side}_content": F.struct("subset", *values), **stand_ins})
+            compared = self._fields(side, self.columns).values()
+            return _counted(reduced.select(f"{side}_key", f"{side}_content", *compared), side)
+
+        counts = count_patterns(_pairs_by_content(condensed("left"), condensed("right")), len(self.columns))
+        for position in varied:
+            # The pairs that differ in a column are those with any two values there, less those with equal ones.
+            differing = f"transform(pattern, (outcome, at) -> if(at = {position}, {Outcome.DIFFERENT:d}, outcome))"
+            excess = f"if(pattern[{position}] = {Outcome.EQUAL:d}, -n_pairs, 0)"
+            both = f"stack(2, pattern, n_pairs, {differing}, {excess}) AS (pattern, n_pairs)"
+            counts = counts.selectExpr("key_outcome", both).where("n_pairs <> 0")
+        totals = counts.groupBy("key_outcome", "pattern").agg(F.sum("n_pairs").alias("n_pairs"))
+        return totals.where("n_pairs > 0")
+
+    def _varied_positions(self) -> list[int]:
+        per_side = [
+            rows.agg(F.count("*"), *map(F.approx_count_distinct, self._fields(side, self.columns).values())).first()[1:]
+            for side, rows in self.rows.items()
+        ]
+        varied = {position: max(both) for position, both in enumerate(zip(*per_side)) if max(both) > _VARIED_ABOVE}
+        return sorted(varied, key=varied.get, reverse=True)[:_VARIED_JOINED]
 
     def _fields(self, side: str, columns: Collection[str]) -> dict[str, str]:
         return {column: f"{side}_{position}" for position, column in enumerate(self.columns) if column in columns}
 
 
+def _pairs_by_content(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The weighted pairs with equal key and ``<side>_content``. A content that many rows have is tiled in turn."""
+
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        both = F.struct(F.col(f"{side}_key").alias("key"), F.col(f"{side}_content").alias("content"))
+        return materialize(rows.withColumn(f"{side}_key", both).drop(f"{side}_content"))
+
+    sides = keyed(left, "left"), keyed(right, "right")
+    joined = Tiling.of(*sides).join(*sides)
+    return _weighted(joined.withColumns({f"{side}_key": F.col(f"{side}_key.key") for side in SIDES}))
+
+
 def _null_if_any(field: str) -> Column:
     return F.when(F.count(field) == F.count("*"), F.min(field))
 

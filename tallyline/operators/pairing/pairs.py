@@ -102,11 +102,10 @@ class Pairing:
     def pattern_counts(self, unmatched: bool = False) -> DataFrame:
         """The pairs, ``n_pairs``, by ``key_outcome`` and ``pattern``, the array of all columns' outcomes.
 
-        A pattern may be on two rows. No shortcut gives a crowded key's patterns, so each pair of its distinct rows
-        is compared, and counted in the task that forms it.
+        A pattern may be on two rows.
         """
         counts = count_patterns(self.uncrowded_pairs(unmatched), len(self.columns))
-        return counts.union(count_patterns(self.crowds.pairs(), len(self.columns))) if self.crowds else counts
+        return counts.union(self.crowds.pattern_counts()) if self.crowds else counts
 
     def outcome_counts(self, unmatched: bool = False, by: Sequence[str] = ()) -> DataFrame:
         """The number of pairs, ``n_pairs``, per ``column_name`` and ``outcome`` that occurs.

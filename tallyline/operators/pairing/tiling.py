@@ -20,10 +20,10 @@ from tallyline.sources.scratch import checkpoint
 
 SIDES = ("left", "right")
 
-# The number of result rows that a tile aims for. A key that gives more is hot.
+# The number of result rows that a tile aims for. Only a key that gives more can be hot.
 TILE_ROWS = 10_000
-# At most this many of the heaviest keys are broadcast. Any others are joined in one tile each.
-MAX_HOT_KEYS = 10_000
+# A key matters once it has this fraction of one task's share of the work, so few keys per task can be hot.
+_TASK_FRACTION = 16
 # A hot key is also *crowded* if even its smaller side has more rows than this.
 CROWDED_ABOVE = 8
 
@@ -42,15 +42,15 @@ class Tiling:
 
     @classmethod
     def of(cls, left: DataFrame, right: DataFrame, tile_rows: int = TILE_ROWS) -> Tiling:
-        """Find the hot keys. This reads only the key columns: once if there are no suspects, else twice."""
+        """Find the hot keys. This reads only the key columns: once if there are no suspects, else thrice."""
         keys = left.selectExpr("left_key AS key", "true AS is_left").union(right.selectExpr("right_key", "false"))
-        if _is_collated(keys.schema["key"].dataType) or not (suspects := _frequent_hashes(keys, tile_rows)):
+        n_tasks = task_count(left.sparkSession)
+        if _is_collated(keys.schema["key"].dataType) or (suspects := _suspects(keys, tile_rows, n_tasks)) is None:
             return cls()
 
-        n_tasks = task_count(left.sparkSession)
         n_results = F.expr("if(is_matched, double(n_left) * n_right, n_left + n_right)")
         hot_keys = checkpoint(
-            keys.where(F.xxhash64("key").isin(suspects))
+            keys.join(F.broadcast(suspects), F.xxhash64("key") == F.col("key_hash"), "left_semi")
             .groupBy("key")
             .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
             .withColumn("is_matched", F.expr("key IS NOT NULL AND n_left > 0 AND n_right > 0"))
@@ -63,7 +63,7 @@ class Tiling:
                 (F.col("is_matched") & (F.least("n_left", "n_right") > CROWDED_ABOVE)).alias("is_crowded"),
             )
         )
-        are_crowded = [row.is_crowded for row in hot_keys.select("is_crowded").collect()]
+        are_crowded = [row.is_crowded for row in hot_keys.select("is_crowded").distinct().collect()]
         crowded_keys = hot_keys.where("is_crowded") if any(are_crowded) else None
         return cls(hot_keys, crowded_keys, n_tasks) if are_crowded else cls()
 
@@ -112,8 +112,18 @@ def _is_collated(key_type: T.DataType) -> bool:
     return " collate " in key_type.simpleString()
 
 
-def _frequent_hashes(keys: DataFrame, tile_rows: int) -> list[int]:
-    sample = keys.sample(min(1.0, _SAMPLED_PER_TILE / tile_rows), seed=0)
-    counts = sample.groupBy(F.xxhash64("key").alias("key_hash")).count()
-    frequent = counts.where(F.col("count") >= min(_SUSPECT_FROM, tile_rows)).orderBy(F.desc("count"))
-    return [row.key_hash for row in frequent.limit(MAX_HOT_KEYS).collect()]
+def _suspects(keys: DataFrame, tile_rows: int, n_tasks: int) -> DataFrame | None:
+    """The ``key_hash`` of every key that, by a sample, has its fraction of a task's work; None if no key is frequent.
+
+    A key's work is its result rows, but no more than the rows of both sides, so that one giant hides no other key.
+    """
+    rate = min(1.0, _SAMPLED_PER_TILE / tile_rows)
+    per_key = keys.sample(rate, seed=0).groupBy(F.xxhash64("key").alias("key_hash"))
+    counts = per_key.agg(F.count("*").alias("n"), F.count_if("is_left").alias("n_left"))
+    is_frequent = F.col("n") >= min(_SUSPECT_FROM, tile_rows)
+    n_sampled, n_frequent = counts.agg(F.sum("n"), F.count_if(is_frequent)).first()
+    if not n_frequent:
+        return None
+    work = F.least(F.greatest(F.expr("double(n_left) * (n - n_left)") / rate, "n"), F.lit(n_sampled))
+    least_work = counts.agg(F.sum(work) / (_TASK_FRACTION * n_tasks)).scalar()
+    return counts.where(is_frequent & (work >= least_work)).select("key_hash")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -16,9 +16,6 @@ from tallyline.operators.reconcile import ERROR_LIST, OK, Reconciliation
 from tallyline.sources.scratch import checkpoint
 from tallyline.sources.tables import literal_table
 
-# The fix order is finished in memory once no more than this many distinct error lists are left.
-MAX_LISTS_IN_MEMORY = 20_000
-
 
 def outcome_matrix(reconciliation: Reconciliation) -> DataFrame:
     """One row per column, with the number of matched pairs that had each outcome."""
@@ -97,19 +94,21 @@ def error_changes(before: Reconciliation, after: Reconciliation) -> DataFrame:
     )
 
 
-def fix_order(reconciliation: Reconciliation, max_lists_in_memory: int = MAX_LISTS_IN_MEMORY) -> DataFrame:
+def fix_order(reconciliation: Reconciliation) -> DataFrame:
     """Order the error messages, each time taking the one whose fix makes the most rows consistent.
 
     Ties go to the message on the most rows, then to the least message. Rows are first condensed to their
-    distinct error lists. While there are too many of those to hold in memory, each step is a Spark
-    aggregation, and removing a message merges lists.
+    distinct error lists. Each step is then one aggregation of those, which returns a row per message.
     """
-    lists = _merge_lists(reconciliation.error_lists())
+    failing = reconciliation.error_lists().where(F.array_size(ERROR_LIST) > 0)
+    lists = checkpoint(failing.groupBy(ERROR_LIST).agg(F.sum("n_pairs").alias("n_pairs")))
+    affected = dict(lists.select(F.explode(ERROR_LIST).alias("message"), "n_pairs").groupBy("message").sum().collect())
     fixes: list[_Fix] = []
-    while len(few := lists.limit(max_lists_in_memory + 1).collect()) > max_lists_in_memory:
-        fixes.append(_best_fix(lists))
-        lists = _merge_lists(lists.withColumn(ERROR_LIST, F.array_remove(ERROR_LIST, fixes[-1].message)))
-    fixes += _fix_all(Counter({frozenset(messages): n_rows for messages, n_rows in few}))
+    while affected:
+        cleared = _rows_with_one_of(lists, list(affected))
+        options = (_Fix(message, n_rows, cleared.get(message, 0)) for message, n_rows in affected.items())
+        fixes.append(min(options, key=_Fix.rank))
+        del affected[fixes[-1].message]
 
     steps = []
     rows_left = sum(fix.cleared for fix in fixes)
@@ -129,26 +128,7 @@ class _Fix(NamedTuple):
         return -self.cleared, -self.affected, self.message
 
 
-def _merge_lists(lists: DataFrame) -> DataFrame:
-    failing = lists.where(F.array_size(ERROR_LIST) > 0)
-    return checkpoint(failing.groupBy(ERROR_LIST).agg(F.sum("n_pairs").alias("n_pairs")))
-
-
-def _best_fix(lists: DataFrame) -> _Fix:
-    clears = F.when(F.array_size(ERROR_LIST) == 1, F.col("n_pairs"))
-    entries = lists.select(F.explode(ERROR_LIST).alias("message"), "n_pairs", clears.alias("clears"))
-    one_per_message = entries.groupBy("message").agg(F.sum("n_pairs"), total("clears")).collect()
-    return min((_Fix(*row) for row in one_per_message), key=_Fix.rank)
-
-
-def _fix_all(lists: Counter[frozenset[str]]) -> Iterator[_Fix]:
-    affected: Counter[str] = Counter()
-    for messages, n_rows in lists.items():
-        affected.update(dict.fromkeys(messages, n_rows))
-    while affected:
-        options = (_Fix(message, n_rows, lists[frozenset([message])]) for message, n_rows in affected.items())
-        best = min(options, key=_Fix.rank)
-        yield best
-        del affected[best.message]
-        for messages in [messages for messages in lists if best.message in messages]:
-            lists[messages - {best.message}] += lists.pop(messages)
+def _rows_with_one_of(lists: DataFrame, messages: Sequence[str]) -> dict[str, int]:
+    """For each of the messages, the rows that have it and none of the others."""
+    left = F.array_intersect(ERROR_LIST, F.from_json(F.lit(json.dumps(messages)), "array<string>"))
+    return dict(lists.where(F.array_size(left) == 1).groupBy(left[0]).sum("n_pairs").collect())

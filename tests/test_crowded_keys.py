@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tallyline.applications.copies import KEY
-from tallyline.operators import contents, encodings, mismatches
+from tallyline.operators import contents, encodings, mismatches, root_causes, summaries
 from tallyline.operators.pairing import Pairing
 from tallyline.operators.reconcile import Reconciliation, Sides
 from tallyline.plans.catalog import QUERIES
@@ -110,6 +110,21 @@ def test_ten_billion_pairs_are_reported_on_without_forming_them(spark):
     assert_rows(factors, [("number", 1, 0, n), ("number", None, None, n * n - n)])
 
 
+def test_error_combinations_of_two_crowded_ids_are_counted_without_forming_their_pairs(spark):
+    n = 100_000
+    left = spark.range(2 * n).selectExpr("id % 2 AS id", "id div 2 AS number", "id div 4 AS half", "id % 2 AS note")
+    reconciliation = Reconciliation(left, left.replace(1, 0, "note"), KEY, ["number", "half", "note"], SIDES)
+
+    number, half, note = (f"verifica_{column}: N-Ok" for column in reconciliation.columns)
+    per_id = {(): n, (number,): n, (number, half): n * n - 2 * n}
+    expected = [(", ".join(errors + more) or "Ok", pairs) for errors, pairs in per_id.items() for more in ((), (note,))]
+    assert_rows(summaries.scenario_counts(reconciliation.error_lists()).drop("validacao_geral"), expected)
+    assert [step.error_message for step in root_causes.fix_order(reconciliation).collect()] == [number, half, note]
+
+    top = mismatches.top_value_pairs(reconciliation, 1).drop("place", "verdict")
+    assert_rows(top, [("number", "0", "1", 2), ("half", "0", "1", 8), ("note", "1", "0", n * n)])
+
+
 def test_every_one_of_many_equal_records_finds_its_rekeyed_partners(spark):
     n = 30_000
     left = spark.range(n).selectExpr("id", "1L AS born", "'a' AS x", "'b' AS y")

@@ -85,6 +85,28 @@ def test_pattern_counts(pairing):
     assert_rows(counts, [(of_key, pattern, n) for (of_key, *pattern), n in expected.items()])
 
 
+def test_patterns_of_varied_columns_are_counted_by_inclusion_and_exclusion(spark):
+    chance = random.Random(4)
+
+    def side() -> list[tuple]:
+        values = [*[None, 1, 2] * 20, *range(80)]
+        return [(chance.choice([1, 1, 2]), *chance.choices(values, k=3), chance.choice("ab")) for _ in range(300)]
+
+    left, right, schema = side(), side(), "id bigint, x bigint, y int, z bigint, label string"
+    pairs = [zip(a, b) for a in left for b in right if a[0] == b[0]]
+    expected = Counter(tuple(outcome(*values).value for values in pair) for pair in pairs)
+    tables = frame(spark, schema, left), frame(spark, schema.replace("bigint", "int"), right)
+    pairing = Pairing(*tables, "id", ["x", "y", "z", "label"], tile_rows=50)
+    assert sorted(pairing.crowds._varied_positions()) == [0, 1, 2]
+    assert_rows(pairing.pattern_counts(), [(of_key, pattern, n) for (of_key, *pattern), n in expected.items()])
+
+
+def test_keys_are_hot_by_their_share_of_the_work(spark):
+    left = spark.range(400_000).selectExpr("if(id < 120000, id % 3, 3 + id % 1000) AS id", "id AS number")
+    pairing = Pairing(left, spark.range(1000).selectExpr("id", "id AS number"), "id", ["number"], tile_rows=100)
+    assert_rows(pairing._tiling.hot_keys.select("hot_key"), [(0,), (1,), (2,)])
+
+
 def test_a_filter_on_patterns_runs_after_the_pairs_are_counted(pairing):
     plan = physical_plan(pairing.pattern_counts().where("array_contains(pattern, 1)"))
     assert plan.index("array_contains") < plan.index("HashAggregate")

@@ -141,12 +141,6 @@ def test_fix_order(spark, data_dir):
     assert tuples(root_causes.fix_order(load_copies(spark, str(data_dir)).reconcile())) == greedy_fixes(lists)
 
 
-@pytest.mark.parametrize("max_lists", [0, 5])
-def test_fix_order_is_the_same_when_the_lists_do_not_fit_in_memory(spark, sample_dir, max_lists):
-    reconciliation = load_copies(spark, str(sample_dir)).reconcile(ATTRIBUTES[-5:])
-    assert tuples(root_causes.fix_order(reconciliation, max_lists)) == tuples(root_causes.fix_order(reconciliation))
-
-
 def test_repair_accounts_for_every_row(spark, awkward_dir, tmp_path):
     output = Layer(spark, str(tmp_path))
     jobs.write_repaired_copy(load_copies(spark, str(awkward_dir)), output)
