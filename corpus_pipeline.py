@@ -21,7 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble an earlier line, drop documents that this empties, and bring ``n_chars`` up to date."""
+    """Remove lines that resemble an earlier line, drop documents that this empties, and update ``n_chars``."""
     cleaned = line_dedup.keep_new_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
