@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from tallyline.applications.copies import ATTRIBUTES, EXPORT_SCHEMA, EXPORT_SEPARATORS, KEY, SIDES, Copies
 from tallyline.applications.repair import dropped_rows, repaired_copy
 from tallyline.operators.frames import union_all
-from tallyline.operators.reconcile import NULL_IN
+from tallyline.operators.reconcile import ITEMIZED, NULL_IN, OVERALL
 from tallyline.operators.summaries import drilldown, inconsistent_rows, rows_and_keys, scenario_counts, verdict_counts
 from tallyline.sources.delimited import parse_lines, read_lines
 from tallyline.sources.scratch import materialize
-from tallyline.sources.tables import Layer
+from tallyline.sources.tables import Layer, open_table, replace_table
 
 REJECTED_LINES = "rejected_lines"
 VALIDATION = "tb_validation"
@@ -22,10 +23,21 @@ VALIDATION_ERRORS = "tb_validation_errors"
 REPAIRED = "application_record_repaired"
 DROPPED = "dropped_rows"
 
+# The column by which each verification report counts.
+_SUBJECTS = {
+    "totals": "figure",
+    "verdicts": OVERALL,
+    "scenarios": ITEMIZED,
+    "work_phone": "flag_work_phone_lcl",
+    "occupation": "occupation_type_gcp",
+}
 
-def read_exports(spark: SparkSession, paths: Mapping[str, str], line_end: str | None = None) -> DataFrame:
-    """The lines of the CSV files that ``paths`` names for each side, tagged with their ``side``."""
-    return union_all(read_lines(spark, path, line_end).withColumn("side", F.lit(side)) for side, path in paths.items())
+
+def read_exports(
+    spark: SparkSession, paths: Mapping[str, str], read: Callable[[SparkSession, str], DataFrame] = read_lines
+) -> DataFrame:
+    """The records that ``read`` finds in the CSV files that ``paths`` names for each side, with their ``side``."""
+    return union_all(read(spark, path).withColumn("side", F.lit(side)) for side, path in paths.items())
 
 
 def load_exports(
@@ -48,23 +60,53 @@ def load_exports(
     return output.replace_all({**typed, REJECTED_LINES: rejected})
 
 
+@dataclass(frozen=True)
+class ValidationTables:
+    """The table of all reconciled rows and that of the inconsistent ones, each a qualified name or a Parquet path."""
+
+    spark: SparkSession
+    validation: str
+    errors: str
+
+    @classmethod
+    def in_layer(cls, layer: Layer) -> ValidationTables:
+        """Both tables under their usual names in a folder."""
+        return cls(layer.spark, layer.path(VALIDATION), layer.path(VALIDATION_ERRORS))
+
+    def write(self, copies: Copies, strict: bool = False) -> DataFrame:
+        """Create or replace the first table, then the second from it, and return the first."""
+        validation = replace_table(copies.reconcile(strict=strict).table(), self.validation)
+        replace_table(inconsistent_rows(validation), self.errors)
+        return validation
+
+    def publish(self, gcp: str, local: str, strict: bool = False) -> DataFrame:
+        """As :meth:`write`, for two copies that are given by qualified name or path."""
+        return self.write(Copies(open_table(self.spark, gcp), open_table(self.spark, local)), strict)
+
+    def reports(self) -> dict[str, DataFrame]:
+        """The five verification reports, by name, from the two tables alone."""
+        validation, errors = open_table(self.spark, self.validation), open_table(self.spark, self.errors)
+        return {
+            "totals": rows_and_keys(validation, KEY),
+            "verdicts": verdict_counts(validation),
+            "scenarios": scenario_counts(errors),
+            "work_phone": drilldown(errors, "flag_work_phone", NULL_IN.format(SIDES.left), SIDES),
+            "occupation": drilldown(errors, "occupation_type", NULL_IN.format(SIDES.right), SIDES),
+        }
+
+
+def as_one_report(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The :meth:`ValidationTables.reports` in one table of ``report``, ``subject`` and ``qtd``."""
+    totals = reports["totals"].unpivot([], reports["totals"].columns, "figure", "qtd")
+    return union_all(
+        rows.select(F.lit(name).alias("report"), F.col(_SUBJECTS[name]).cast("string").alias("subject"), "qtd")
+        for name, rows in {**reports, "totals": totals}.items()
+    )
+
+
 def write_reconciliation(copies: Copies, output: Layer, strict: bool = False) -> DataFrame:
     """Replace the table of all reconciled rows, then that of the inconsistent ones, and return the first."""
-    validation = output.replace(VALIDATION, copies.reconcile(strict=strict).table())
-    output.replace(VALIDATION_ERRORS, inconsistent_rows(validation))
-    return validation
-
-
-def summarize_reconciliation(output: Layer) -> dict[str, DataFrame]:
-    """The standard summaries, by name, of the two tables that :func:`write_reconciliation` left in ``output``."""
-    validation, errors = output.read(VALIDATION), output.read(VALIDATION_ERRORS)
-    return {
-        "rows_and_ids": rows_and_keys(validation, KEY),
-        "verdicts": verdict_counts(validation),
-        "scenarios": scenario_counts(errors),
-        "lost_work_phones": drilldown(errors, "flag_work_phone", NULL_IN.format(SIDES.left), SIDES),
-        "missing_occupations": drilldown(errors, "occupation_type", NULL_IN.format(SIDES.right), SIDES),
-    }
+    return ValidationTables.in_layer(output).write(copies, strict)
 
 
 def reconcile_exports(lines: DataFrame, output: Layer, separators: Mapping[str, str] = EXPORT_SEPARATORS) -> DataFrame:

@@ -21,6 +21,11 @@ _COPIES = (
     required("--gcp", "Parquet path or catalog table of the cloud copy"),
     required("--local", "Parquet path or catalog table of the local copy"),
 )
+_PUBLISHED = (
+    required("--validation", "qualified name of the table of all reconciled rows"),
+    required("--errors", "qualified name of the table of inconsistent rows"),
+)
+_STRICT = switch("--strict", "fail on a number that cannot be converted")
 
 
 @commands.add(
@@ -41,7 +46,7 @@ def applications_load(spark: SparkSession, args: Namespace) -> None:
         jobs.load_exports(lines, Layer(spark, args.output), separators)
 
 
-@commands.add(*_COPIES, OUTPUT, switch("--strict", "fail on a number that cannot be converted"))
+@commands.add(*_COPIES, OUTPUT, _STRICT)
 def applications_reconcile(spark: SparkSession, args: Namespace) -> None:
     """Write the row-by-row reconciliation of the copies and its table of errors."""
     validation = jobs.write_reconciliation(_copies(spark, args), Layer(spark, args.output), args.strict)
@@ -51,7 +56,20 @@ def applications_reconcile(spark: SparkSession, args: Namespace) -> None:
 @commands.add(required("--reconciled", "folder into which a reconciliation was written"))
 def applications_summarize(spark: SparkSession, args: Namespace) -> None:
     """Print a written reconciliation's size, verdicts, error scenarios and the values behind the known faults."""
-    common.show_all(jobs.summarize_reconciliation(Layer(spark, args.reconciled)))
+    common.show_all(jobs.ValidationTables.in_layer(Layer(spark, args.reconciled)).reports())
+
+
+@commands.add(*_COPIES, *_PUBLISHED, _STRICT)
+def applications_publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the reconciliation and its errors as named tables, and print the five verification reports."""
+    jobs.ValidationTables(spark, args.validation, args.errors).publish(args.gcp, args.local, args.strict)
+    applications_verify(spark, args)
+
+
+@commands.add(*_PUBLISHED)
+def applications_verify(spark: SparkSession, args: Namespace) -> None:
+    """Print the five verification reports of two published tables, without reconciling again."""
+    common.show_all(jobs.ValidationTables(spark, args.validation, args.errors).reports())
 
 
 @commands.add(*_COPIES, OUTPUT)

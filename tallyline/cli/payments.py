@@ -1,4 +1,4 @@
-"""The subcommands of the payments feed."""
+"""The subcommands of the payments feed, and of a daily feed of any other layout."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from tallyline.cli import common
 from tallyline.cli.common import OUTPUT, RESULT, STREAM, Commands, optional, required, switch
+from tallyline.feeds.gate import Gate
+from tallyline.feeds.keyed_feed import FeedLayout, KeyedFeed
 from tallyline.payments.feed import FILE_NAME
-from tallyline.payments.gate import Gate
 from tallyline.payments.store import InsertedPayments, MergedPayments, PaymentsTable, PaymentStore
 from tallyline.sources.tables import open_table
 from tallyline.streaming import payments as streams
@@ -19,10 +20,17 @@ commands = Commands()
 
 _INBOX = required("--inbox", "folder in which deliveries arrive")
 _STORE = required("--store", "folder of the feed's backlog, quarantine, archive and payments")
-_RULES = (
+_GATE = (
     optional("--weekdays", "ISO weekdays on which to load", type=int, nargs="+", default=Gate().weekdays),
     optional("--zone", "time zone of the business days", default=Gate().zone),
-    optional("--file-name", "the name that a delivery must have", default=FILE_NAME),
+)
+_RULES = (*_GATE, optional("--file-name", "the name that a delivery must have", default=FILE_NAME))
+_LAYOUT = (
+    required("--file-name", "the name that a delivery must have"),
+    required("--columns", "its columns in order, such as 'contract bigint, due date'"),
+    required("--keys", "the columns that identify a row", nargs="+"),
+    optional("--separator", "its field separator", default=","),
+    switch("--single-line", "no value holds a line break, so many tasks can read one file"),
 )
 _TARGET = (
     switch("--upsert", "merge by payment id instead of inserting every line"),
@@ -80,6 +88,23 @@ def payments_follow(spark: SparkSession, args: Namespace) -> None:
     live.start(streams.stream_backlog(PaymentStore(spark, args.store)), args.interval).awaitTermination()
 
 
+@commands.add(_INBOX, _STORE, *_LAYOUT, *_GATE, *STREAM)
+def feed_load(spark: SparkSession, args: Namespace) -> None:
+    """Watch one inbox path for CSV files of any layout, and merge them by key on load days."""
+    _feed(spark, args).start(args.interval).awaitTermination()
+
+
+@commands.add(_INBOX, _STORE, *_LAYOUT, *_GATE, RESULT)
+def feed_export(spark: SparkSession, args: Namespace) -> None:
+    """Write the rows that such a feed has merged so far to one plain table."""
+    common.write_or_show(_feed(spark, args).read(), args.output)
+
+
+def _feed(spark: SparkSession, args: Namespace) -> KeyedFeed:
+    layout = FeedLayout(args.file_name, args.columns, args.keys, args.separator, multiline=not args.single_line)
+    return KeyedFeed(spark, args.inbox, args.store, layout, Gate(tuple(args.weekdays), args.zone))
+
+
 def _store(spark: SparkSession, args: Namespace) -> PaymentStore:
     return PaymentStore(spark, args.store, Gate(tuple(args.weekdays), args.zone), args.file_name)
 

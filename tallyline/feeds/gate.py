@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import calendar
-from tallyline.payments.feed import TIME_ZONE
+
+# The zone whose business days count unless another is given.
+TIME_ZONE = "America/Sao_Paulo"
 
 
 @dataclass(frozen=True)

@@ -47,21 +47,26 @@ def scan_groups(
     running: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running sums and values of the previous and following row of the group, each under its name.
+    """Add running sums, values of the group's previous and following row, and its latest non-null values so far.
 
     A sum takes null as 0. ``rows`` are read three times, so they should be stored or cheap to compute.
     """
     running = {name: F.zeroifnull(amount) for name, amount in (running or {}).items()}
-    previous, following = previous or {}, following or {}
+    previous, following, latest = previous or {}, following or {}, latest or {}
     pieces = with_pieces(rows, keys, order)
 
+    def last_known(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col(order)))
+
     across = Window.partitionBy(*keys).orderBy("_piece")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = {
         **{name: F.sum(F.sum(amount)).over(earlier) for name, amount in running.items()},
         **{name: F.lag(F.max_by(value, order)).over(across) for name, value in previous.items()},
         **{name: F.lead(F.min_by(value, order)).over(across) for name, value in following.items()},
+        **{name: F.last(last_known(value), ignorenulls=True).over(earlier) for name, value in latest.items()},
     }
     # One row per piece of a cut group, of which there are fewer than twice the rows of the sample.
     carries = pieces.where("_is_cut").groupBy(*keys, "_piece").agg(F.struct(*named(carried)).alias("_carry"))
@@ -79,6 +84,7 @@ def scan_groups(
         **{name: F.sum(amount).over(so_far) + F.zeroifnull(carry[name]) for name, amount in running.items()},
         **{name: neighbour(name, value, 1) for name, value in previous.items()},
         **{name: neighbour(name, value, -1) for name, value in following.items()},
+        **{name: F.nvl(F.last(value, ignorenulls=True).over(so_far), carry[name]) for name, value in latest.items()},
     }
     return with_carries.select(*rows.columns, *named(results))
 

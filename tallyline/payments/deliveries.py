@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.feeds.gate import TIME_ZONE
 from tallyline.functions.calendar import local_date
 from tallyline.operators.contents import content_hash
 from tallyline.operators.frames import named, total, union_all
 from tallyline.operators.joins import lookup
-from tallyline.payments.feed import PAYMENT_FIELDS, TIME_ZONE, money_total
+from tallyline.payments.feed import PAYMENT_FIELDS, money_total
 from tallyline.sources.scratch import materialize
 
 

@@ -12,13 +12,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.feeds import ledger
 from tallyline.operators.frames import named, total
 from tallyline.operators.joins import lookup
 from tallyline.sources.scratch import materialize
 
-# The feed delivers the previous day's payments under this name, and its business days are those of this zone.
+# The feed delivers the previous day's payments under this name.
 FILE_NAME = "pagamentos_d-1.csv"
-TIME_ZONE = "America/Sao_Paulo"
 
 PAYMENT_FIELDS = ("payment_id", "customer_id", "amount", "paid_at")
 PAYMENT_SCHEMA = "payment_id bigint, customer_id bigint, amount decimal(18,2), paid_at timestamp_ntz"
@@ -60,16 +60,13 @@ def money_total(amount: Column | str) -> Column:
 def judge_files(files: DataFrame, lines: DataFrame, file_name: str = FILE_NAME) -> DataFrame:
     """Add to each file its ``intake``, ``n_lines``, ``n_malformed`` and, if it is accepted, ``total_amount``.
 
-    A file with another name is ``ignored``. One malformed line gets the whole file ``quarantined``. Any other
-    file is ``accepted``, also an empty one.
+    One malformed line gets the whole file quarantined, and so does the optional column ``is_unreadable``.
     """
+    if "is_unreadable" not in files.columns:
+        files = files.withColumn("is_unreadable", F.lit(False))
     figures = {"n_lines": F.count("*"), "n_malformed": F.count("problem"), "sum": money_total(_typed_amount())}
     per_file = with_problems(lines).groupBy("file_id").agg(*named(figures))
-    intake = (
-        F.when(F.col("file_name") != file_name, "ignored")
-        .when(F.col("n_malformed") > 0, "quarantined")
-        .otherwise("accepted")
-    )
+    intake = ledger.intake(file_name)
     return files.join(per_file, "file_id", "left").select(
         "file_id",
         "file_name",

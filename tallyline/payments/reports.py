@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.feeds.gate import TIME_ZONE, Gate
 from tallyline.functions.calendar import local_date
 from tallyline.operators.joins import lookup
 from tallyline.operators.latest import earliest_per_key, latest_per_key
@@ -13,14 +14,12 @@ from tallyline.operators.reconcile import ITEMIZED, VERDICT_OF, Reconciliation,
 from tallyline.payments.feed import (
     LINE_ORDER,
     PAYMENT_FIELDS,
-    TIME_ZONE,
     Feed,
     lines_of,
     money_total,
     typed,
     with_problems,
 )
-from tallyline.payments.gate import Gate
 from tallyline.sources.scratch import materialize
 
 RESEND_SIDES = Sides("FEED", "DB")

@@ -1,8 +1,4 @@
-"""The durable state of the payments feed, and the production tables that it is loaded into.
-
-No file is ever moved. Where a file stands is recorded in tables, and every step writes its record last, so
-that a step which stopped halfway is done again in the same place. Run one load at a time.
-"""
+"""The durable state of the payments feed, and the production tables that it is loaded into."""
 
 from __future__ import annotations
 
@@ -13,26 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.feeds.gate import Gate
+from tallyline.feeds.ledger import FILE_KEY, FileLedger, Load
 from tallyline.functions.calendar import local_date
 from tallyline.operators.joins import lookup
 from tallyline.operators.latest import latest_per_key
 from tallyline.payments import feed
 from tallyline.payments.feed import FILE_NAME, LINE_ORDER, PAYMENT_FIELDS, PAYMENT_SCHEMA
-from tallyline.payments.gate import Gate
 from tallyline.session import run_together
 from tallyline.sources import storage
-from tallyline.sources.batches import BatchTable, UpsertTable
+from tallyline.sources.batches import BatchTable
 from tallyline.sources.scratch import materialize
+from tallyline.sources.upserts import UpsertTable
 
 logger = logging.getLogger(__name__)
 
-_MAX_ALERTS = 100
-# A sender may use an id again, so a file is known by its id together with the batch that staged it.
-_FILE_KEY = ["file_id", "staged_in"]
-_FILE = (
-    "file_id bigint, staged_in bigint, file_name string, arrived_at timestamp_ntz, n_lines bigint, "
-    "total_amount decimal(38,2)"
-)
 _LINE = f"line_id bigint, file_id bigint, {PAYMENT_SCHEMA}"
 # A line with all that decides whether it corrects another.
 VERSION_SCHEMA = f"{_LINE}, arrived_at timestamp_ntz"
@@ -46,15 +37,25 @@ class InsertedPayments:
     """A payments table to which every loaded line is added, repeated payments too."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = BatchTable(spark, storage.join(folder, "payments"), f"{_LINE}, loaded_at timestamp_ntz")
+        dates = "staged_in bigint, loaded_at timestamp_ntz"
+        self._table = BatchTable(spark, storage.join(folder, "payments"), f"{_LINE}, {dates}")
+        self._redated = BatchTable(spark, storage.join(folder, "redated_files"), f"file_id bigint, {dates}")
 
     def load(self, load_no: int, lines: DataFrame) -> None:
         """Insert the lines of one load. Doing a load again replaces it."""
         self._table.write(load_no, lines)
 
+    def redate(self, load_no: int, files: DataFrame) -> None:
+        """Give the lines of loaded files the earlier ``loaded_at`` that a file which was seen late entitles them to."""
+        self._redated.write(load_no, files)
+
     def read(self) -> DataFrame:
         """All loaded lines."""
-        return self._table.read()
+        lines = self._table.read()
+        if self._redated.batches():
+            dates = materialize(self._redated.read().groupBy(*FILE_KEY).agg(F.min("loaded_at").alias("sooner")))
+            lines = lookup(lines, dates, FILE_KEY, "left").withColumn("loaded_at", F.least("loaded_at", "sooner"))
+        return lines.drop("staged_in", "sooner")
 
 
 class MergedPayments:
@@ -82,6 +83,9 @@ class MergedPayments:
         }
         run_together(lines.sparkSession, writes)
 
+    def redate(self, load_no: int, files: DataFrame) -> None:
+        """Nothing changes, since the merged payments do not tell when they were loaded."""
+
     def read(self) -> DataFrame:
         """Each payment's current version, with the ``file_id`` that it came from; null for a booked one."""
         return self._table.read().select(*PAYMENT_FIELDS, "file_id")
@@ -97,18 +101,18 @@ class PaymentStore:
         self.spark = spark
         self.folder = folder
         self.gate = gate
-        self._file_name = file_name
-        self.received = self._table("received", f"{_FILE}, intake string, n_malformed bigint")
+        self.file_name = file_name
+        self._ledger = FileLedger(spark, folder, gate, figures="total_amount decimal(38,2)")
+        self.received, self.archive = self._ledger.received, self._ledger.archive
         self.quarantine = self._table("quarantine", _QUARANTINED_LINE)
         self.backlog = self._table("backlog", f"{VERSION_SCHEMA}, arrival_date date, staged_in bigint")
-        self.archive = self._table("archive", f"{_FILE}, loaded_at timestamp_ntz")
 
     def stage(self, batch: int, files: DataFrame, lines: DataFrame) -> None:
         """Take in whole files: accepted ones join the backlog, and malformed ones are quarantined and reported.
 
         A batch that was already staged is left alone.
         """
-        if all(batch in table.batches() for table in (self.received, self.quarantine, self.backlog)):
+        if self._ledger.is_staged(batch):
             return
         judged = self.receive(batch, files, lines)
         dated = judged.withColumn("arrival_date", local_date(F.col("arrived_at"), self.gate.zone))
@@ -118,58 +122,46 @@ class PaymentStore:
             "quarantine": partial(self.set_aside, batch, judged, lines),
         }
         run_together(self.spark, writes)
+        self._ledger.finish_staging(batch)
 
     def receive(self, batch: int, files: DataFrame, lines: DataFrame) -> DataFrame:
         """Judge each file, and record and return its intake with its numbers of lines and malformed lines."""
-        judged = feed.judge_files(files, lines, self._file_name)
-        return self.received.write(batch, judged.withColumn("staged_in", F.lit(batch).cast("bigint")))
+        return self._ledger.receive(batch, feed.judge_files(files, lines, self.file_name))
 
     def set_aside(self, batch: int, received: DataFrame, lines: DataFrame) -> DataFrame:
         """Raise an alert for the quarantined ones of the ``received`` files, and write and return all their lines."""
         failed = received.where("intake = 'quarantined'").select("file_id", "arrived_at", "n_malformed", "n_lines")
-        alerts = failed.orderBy("arrived_at", "file_id").head(_MAX_ALERTS + 1)
-        for file in alerts[:_MAX_ALERTS]:
-            logger.error("Quarantined file %s of %s: %s of %s lines are malformed.", *file)
-        if len(alerts) > _MAX_ALERTS:
-            logger.error("More files were quarantined; %s lists them all.", self.received.folder)
+        for file_id, arrived_at, n_malformed, n_lines in failed.collect():
+            reason = f"{n_malformed} of {n_lines} lines are malformed" if n_malformed else "it cannot be read"
+            logger.error("Quarantined file %s of %s: %s.", file_id, arrived_at, reason)
         return self.quarantine.write(batch, feed.with_problems(feed.lines_of(received, lines, "quarantined")))
 
     def pending_files(self) -> DataFrame:
         """The accepted files that are in the backlog and not loaded yet."""
-        staged = self.received.read(self.backlog.batches()).where("intake = 'accepted'")
-        return staged.join(self.archive.read(), _FILE_KEY, "left_anti")
+        return self._ledger.pending_files()
 
     def ledger(self) -> DataFrame:
         """Every file ever received, with where it stands now."""
-        return self.gate.ledger(self.received.read(), self.archive.read(), _FILE_KEY)
+        return self._ledger.statuses()
 
     def load_on_arrival(self, payments: PaymentsTable) -> int:
         """Load what the arrivals on load days have released, and return the number of files."""
-        return self._load(self.gate.release_on_arrival(self.pending_files()), payments)
+        return self._ledger.load_on_arrival(partial(self._write, payments))
 
     def flush(self, payments: PaymentsTable, clock: datetime | None = None) -> int:
         """Load the backlog without an arrival if the clock shows a load day, and return the number of files."""
-        return self._load(self.gate.release_at(self.pending_files(), clock), payments)
+        return self._ledger.load(partial(self.gate.release_at, clock=clock), partial(self._write, payments))
 
     def catch_up(self, payments: PaymentsTable, at: time, until: datetime | None = None) -> int:
         """Do the work of all flushes at local time ``at`` up to ``until``, or until the backlog is empty."""
-        return self._load(self.gate.release_on_schedule(self.pending_files(), at, until), payments)
-
-    def _load(self, released: DataFrame, payments: PaymentsTable) -> int:
-        """Load the released files, and only then archive them.
-
-        A load takes the archive's next number. If the job stops in between, the files are still pending and
-        the next load takes the same number, so it replaces the unrecorded one.
-        """
-        released = materialize(released)
-        files_per_batch = dict(released.groupBy("staged_in").count().collect())
-        if not files_per_batch:
-            return 0
-        load_no = self.archive.next_batch()
-        lines = lookup(self.backlog.read(files_per_batch), released.select(*_FILE_KEY, "loaded_at"), _FILE_KEY)
-        payments.load(load_no, lines)
-        self.archive.write(load_no, released)
-        return sum(files_per_batch.values())
+        release = partial(self.gate.release_on_schedule, at=at, until=until)
+        return self._ledger.load(release, partial(self._write, payments))
+
+    def _write(self, payments: PaymentsTable, load: Load) -> None:
+        files = load.files.select(*FILE_KEY, "loaded_at")
+        payments.load(load.number, lookup(self.backlog.read(load.batches), files, FILE_KEY))
+        if load.redated is not None:
+            payments.redate(load.number, load.redated)
 
     def _table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, storage.join(self.folder, name), schema)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.applications import estimates
 from tallyline.applications.copies import (
     ATTRIBUTES,
+    GCP_RULES,
     KEY,
     KNOWN_FAULTS,
+    LOCAL_RULES,
     MEASURES,
     RELIABLE_ATTRIBUTES,
     SEGMENTS,
@@ -16,8 +18,8 @@ from tallyline.applications.copies import (
     TEXT_ATTRIBUTES,
 )
 from tallyline.models.rule_mining import learn_rules
-from tallyline.models.rules import check_rules
-from tallyline.operators import contents, encodings, keys, mismatches, root_causes
+from tallyline.operators import contents, encodings, keys, lifecycle, mismatches, root_causes
+from tallyline.operators.normalize import UNCHANGED, normalize
 from tallyline.operators.pairing import Pairing
 from tallyline.plans.inputs import GCP_TABLE, LOCAL_TABLE, load_copies
 from tallyline.sources.tables import load_table
@@ -85,6 +87,16 @@ def missing_id_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.toDF("first_id", "last_id", "verifica_id", "n_ids")
 
 
+def discrepancy_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each id's discrepancy between the copies opened, whether a later load cleared it, and how long it lasted."""
+    gcp, local = load_copies(spark, data_dir)
+    dated = (
+        normalize(gcp.withColumnRenamed("loaded_at", "time"), GCP_RULES | {"time": UNCHANGED}),
+        normalize(local.withColumnRenamed("updated_at", "time"), LOCAL_RULES | {"time": UNCHANGED}),
+    )
+    return lifecycle.discrepancy_periods(*dated, KEY, ATTRIBUTES, "time", SIDES)
+
+
 def keyless_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records, compared by content alone, that one copy holds more often than the other."""
     return SIDES.label(contents.content_differences(*load_copies(spark, data_dir).normalized(), RELIABLE_ATTRIBUTES))
@@ -121,4 +133,4 @@ def implausible_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn validation rules from the local copy, and report how the cloud copy, as stored, breaks each."""
     gcp, local = load_copies(spark, data_dir)
-    return check_rules(gcp, learn_rules(local, [KEY, *ATTRIBUTES]), KEY).orderBy("rule_no")
+    return learn_rules(local, [KEY, *ATTRIBUTES]).check(gcp, KEY).orderBy("rule_no")

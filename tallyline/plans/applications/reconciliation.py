@@ -13,7 +13,8 @@ from tallyline.operators.normalize import normalize
 from tallyline.operators.reconcile import NULL_IN
 from tallyline.plans.inputs import GCP_TABLE, LOCAL_TABLE, load_copies
 from tallyline.sources import storage
-from tallyline.sources.scratch import materialize, scratch_folder
+from tallyline.sources.delimited import read_numbered_records, write_numbered_records
+from tallyline.sources.scratch import materialize, scratch_database, scratch_folder
 from tallyline.sources.tables import Layer, load_table, spread_if_small, table_path
 from tallyline.streaming.reconciliation import LiveReconciliation
 from tallyline.streaming.runner import stream_table
@@ -21,18 +22,13 @@ from tallyline.streaming.runner import stream_table
 
 def application_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both sides' CSV lines into typed tables, and return their records along with the rejected lines."""
-    written = jobs.load_exports(spread_if_small(load_table(spark, data_dir, "application_csv_lines")), _output(spark))
+    written = jobs.load_exports(_landed_exports(spark, data_dir), _output(spark))
     return union_all(written.values(), fill_missing=True).select("line_id", "side", "problem", KEY, *ATTRIBUTES)
 
 
 def application_csv_to_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from both sides' CSV files to the number of reconciled rows per combination of errors."""
-    lines = spread_if_small(load_table(spark, data_dir, "application_csv_lines"))
-    landing = scratch_folder(spark, "exports")
-    paths = {side: storage.join(landing, side) for side in EXPORT_SEPARATORS}
-    for side, path in paths.items():
-        lines.where(F.col("side") == side).select("line_text").write.text(path)
-    return jobs.reconcile_exports(jobs.read_exports(spark, paths, line_end="\n"), _output(spark))
+    return jobs.reconcile_exports(_landed_exports(spark, data_dir), _output(spark))
 
 
 def normalize_scaled_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +46,17 @@ def reconcile_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_reconciliation(load_copies(spark, data_dir), _output(spark))
 
 
+def publish_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reconciliation and its errors as catalog tables, and run the five verification reports on those."""
+    database = scratch_database(spark, "validation")
+    for name in (GCP_TABLE, LOCAL_TABLE):
+        path = storage.Files(spark, data_dir).qualified(table_path(data_dir, name))
+        spark.catalog.createTable(f"{database}.{name}", path, "parquet")
+    tables = jobs.ValidationTables(spark, f"{database}.{jobs.VALIDATION}", f"{database}.{jobs.VALIDATION_ERRORS}")
+    tables.publish(f"{database}.{GCP_TABLE}", f"{database}.{LOCAL_TABLE}")
+    return jobs.as_one_report(tables.reports())
+
+
 def inconsistent_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the reconciliation that have an error, with all their values and verdicts."""
     return summaries.inconsistent_rows(load_copies(spark, data_dir).reconcile().table())
@@ -105,5 +112,14 @@ def _values_behind_nulls(copies: Copies, column: str, side: str) -> DataFrame:
     return summaries.drilldown(copies.reconcile([column]).weighted_table(), column, NULL_IN.format(side), SIDES)
 
 
+def _landed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = spread_if_small(load_table(spark, data_dir, "application_csv_lines"))
+    landing = scratch_folder(spark, "exports")
+    paths = {side: storage.join(landing, side) for side in EXPORT_SEPARATORS}
+    for side, path in paths.items():
+        write_numbered_records(lines.where(F.col("side") == side), path)
+    return jobs.read_exports(spark, paths, read_numbered_records)
+
+
 def _output(spark: SparkSession) -> Layer:
     return Layer(spark, scratch_folder(spark, "applications"))

@@ -161,6 +161,40 @@ DRILLDOWN_WORK_PHONE = _values_behind("flag_work_phone", "Null no GCP")
 
 DRILLDOWN_OCCUPATION = _values_behind("occupation_type", "Null no LCL")
 
+PUBLISH_VALIDATION_SUITE = f"""
+WITH {_RECONCILED}
+SELECT 'totals' AS report, 'qtd_linhas' AS subject, count(*) AS qtd FROM validation
+UNION ALL SELECT 'totals', 'qtd_id', count(DISTINCT id) FROM validation
+UNION ALL SELECT 'verdicts', validacao_geral, count(*) FROM validation GROUP BY 2
+UNION ALL SELECT 'scenarios', validacao_faseada, count(*) FROM validation WHERE lista_erros <> [] GROUP BY 2
+UNION ALL SELECT 'work_phone', flag_work_phone_lcl::VARCHAR, qtd FROM ({DRILLDOWN_WORK_PHONE})
+UNION ALL SELECT 'occupation', occupation_type_gcp, qtd FROM ({DRILLDOWN_OCCUPATION})
+"""
+
+DISCREPANCY_LIFECYCLE = f"""
+WITH {_normalized()},
+times AS (SELECT loaded_at AS moment FROM gcp UNION ALL SELECT updated_at FROM lcl),
+g AS (SELECT *, coalesce(loaded_at, (SELECT min(moment) FROM times)) AS moment FROM gcp),
+l AS (SELECT *, coalesce(updated_at, (SELECT min(moment) FROM times)) AS moment FROM lcl),
+moments AS (
+    SELECT *, (SELECT max(moment) FROM g WHERE g.id = m.id AND g.moment <= m.moment) AS gcp_moment,
+              (SELECT max(moment) FROM l WHERE l.id = m.id AND l.moment <= m.moment) AS lcl_moment
+    FROM (SELECT id, moment FROM g UNION SELECT id, moment FROM l) m WHERE id IS NOT NULL AND moment IS NOT NULL
+),
+states AS (
+    SELECT m.id, m.moment AS opened_at,
+           CASE WHEN count(g.id) = 0 THEN 'Ausente no GCP' WHEN count(l.id) = 0 THEN 'Ausente no LCL'
+                WHEN bool_and(coalesce({_each("g.@ = l.@", between=" AND ")}, false)) THEN 'Ok' ELSE 'N-Ok' END AS state
+    FROM moments m LEFT JOIN g ON g.id = m.id AND g.moment = gcp_moment
+                   LEFT JOIN l ON l.id = m.id AND l.moment = lcl_moment
+    GROUP BY 1, 2
+),
+periods AS (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY opened_at))
+SELECT *, lead(opened_at) OVER of_id AS closed_at, lead(state) OVER of_id AS next_state,
+       (epoch_us(coalesce(closed_at, (SELECT max(moment) FROM times))) - epoch_us(opened_at)) // 1000000 AS open_seconds
+FROM periods WINDOW of_id AS (PARTITION BY id ORDER BY opened_at) QUALIFY state <> 'Ok'
+"""
+
 REPAIR_GCP_COPY = f"""
 WITH {_normalized()},
 g AS (FROM gcp WHERE id IS NOT NULL

@@ -6,11 +6,11 @@ from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.feeds.gate import Gate
 from tallyline.payments.deliveries import flush_totals
-from tallyline.payments.gate import Gate
+from tallyline.payments.files import deliver
 from tallyline.payments.store import InsertedPayments, MergedPayments, PaymentStore
 from tallyline.plans.inputs import load_feed
-from tallyline.sources.inbox import deliver
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import load_table
 from tallyline.streaming import payments as streams

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.feeds.gate import Gate
 from tallyline.payments import deliveries, reports
-from tallyline.payments.gate import Gate
 from tallyline.plans.inputs import load_feed
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import Layer, load_table

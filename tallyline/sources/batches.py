@@ -7,21 +7,23 @@ batch, which makes a retry harmless. Each table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.operators import joins
-from tallyline.operators.latest import latest_per_key
+from tallyline.functions.text import quoted
 from tallyline.sources import storage
-from tallyline.sources.scratch import materialize
 
 _PREFIX = "batch="
 
 
+def as_struct(schema: str | T.StructType) -> T.StructType:
+    """A schema that is given as DDL or as a type."""
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table of numbered batches."""
@@ -32,18 +34,21 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending; optionally only those below ``before``."""
-        names = storage.finished_subfolders(self.spark, self.folder)
+        names = storage.Files(self.spark, self.folder).finished_subfolders(self.folder)
         numbers = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
         return sorted(number for number in numbers if before is None or number < before)
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished. Unlike a listing, this takes no longer as the table grows."""
+        return storage.Files(self.spark, self.folder).exists(storage.join(self._path(batch), "_SUCCESS"))
+
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write or rewrite one batch from the table's columns in ``rows``, and return what was written."""
-        fields = T.StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        rows.select(*fields.names).write.mode("overwrite").parquet(self._path(batch))
+        rows.select(*map(quoted, as_struct(self.schema).names)).write.mode("overwrite").parquet(self._path(batch))
         return self.read([batch])
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
@@ -54,81 +59,7 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the last finished batch, for tables whose every batch is a full version."""
-        return self.read(self.batches(before)[-1:])
+        return self.read([before - 1] if before and self.has(before - 1) else self.batches(before)[-1:])
 
     def _path(self, batch: int) -> str:
         return storage.join(self.folder, f"{_PREFIX}{batch}")
-
-
-class UpsertTable:
-    """A table with one current row per key: the row with the greatest ``order`` ever merged into it.
-
-    A merge writes only its own rows, so its cost follows the batch and not the table, and batches may come
-    in any order. Reads combine the last snapshot with the merges since. Every ``snapshot_every`` merges a
-    new snapshot is written; whatever is older than the snapshot before that is no longer read.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str | T.StructType,
-        keys: Sequence[str],
-        order: Sequence[str],
-        snapshot_every: int = 24,
-    ) -> None:
-        self._changes = BatchTable(spark, storage.join(folder, "changes"), schema)
-        self._snapshots = BatchTable(spark, storage.join(folder, "snapshots"), schema)
-        self._keys = list(keys)
-        self._order = list(order)
-        self._snapshot_every = snapshot_every
-
-    def merge(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Merge rows with distinct keys, and return them. Batch numbers must rise, but the last may be repeated."""
-        merged = self._changes.write(batch, rows)
-        snapshot, changes = self._live_batches(before=batch)
-        if len(changes) + 1 >= self._snapshot_every:
-            self._snapshots.write(batch, self._combine(snapshot, [*changes, batch]))
-        return merged
-
-    def effect_of(self, batch: int) -> DataFrame:
-        """The rows of the keys that a merge touched: with ``sign`` -1 as they were, and +1 as they became.
-
-        Adding these up, weighted by sign, keeps a total current without reading the rest of the table.
-        """
-        merged = self._changes.read([batch])
-        if self.is_new(before=batch):
-            return merged.withColumn("sign", F.lit(1))
-        earlier = materialize(self.lookup(merged.select(*self._keys), before=batch))
-        current = latest_per_key(earlier.unionByName(merged), self._keys, self._order)
-        return current.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
-
-    def is_new(self, before: int | None = None) -> bool:
-        """Whether nothing was merged yet, or nothing before the batch ``before``."""
-        return not any(self._live_batches(before))
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._combine(*self._live_batches())
-
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that match ``wanted``, which has some or all key columns, as they were before a batch.
-
-        A retry of that batch therefore sees the same rows as its first attempt.
-        """
-        if self.is_new(before):
-            return self._changes.read([])
-        return self._combine(*self._live_batches(before), wanted=materialize(wanted.distinct()))
-
-    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        changes = [batch for batch in self._changes.batches(before) if not snapshot or batch > snapshot[0]]
-        return snapshot, changes
-
-    def _combine(self, snapshot: list[int], changes: list[int], wanted: DataFrame | None = None) -> DataFrame:
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if wanted is not None:
-            rows = joins.lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
-        return latest_per_key(rows, self._keys, self._order) if len(snapshot) + len(changes) > 1 else rows

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from tallyline.functions.numbers import is_finite
 from tallyline.operators.frames import any_of, compute_once
 
+# The ASCII record, unit and group separators, and a line feed.
+_RECORD_END = "\x1e\x1f\x1d\n"
 _INTEGER = "-?[0-9]+"
 _FRACTIONAL = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -27,6 +29,23 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     )
 
 
+def write_numbered_records(records: DataFrame, path: str) -> None:
+    """Write CSV records as text files in which each follows its ``line_id`` and the name of its original file.
+
+    A record ends with a mark that is longer than a line feed, so it may hold any line breaks of its own.
+    """
+    numbered = F.concat_ws(":", "line_id", F.url_encode(F.coalesce("file_name", F.lit(""))), "line_text")
+    records.where("line_text IS NOT NULL").select(numbered).write.text(path, lineSep=_RECORD_END)
+
+
+def read_numbered_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_id``, ``file_name`` and ``line_text`` in the files of :func:`write_numbered_records`."""
+    parts = F.split("value", ":", 3)
+    return spark.read.text(path, lineSep=_RECORD_END, recursiveFileLookup=True).select(
+        parts[0].cast("bigint").alias("line_id"), F.url_decode(parts[1]).alias("file_name"), parts[2].alias("line_text")
+    )
+
+
 def parse_lines(lines: DataFrame, schema: str, separator: str) -> DataFrame:
     """Add ``problem`` and the columns of ``schema``, parsed from each ``line_text``.
 

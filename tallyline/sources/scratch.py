@@ -41,6 +41,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.TemporaryFolder(spark, shared_folder(spark), label).path
 
 
+def scratch_database(spark: SparkSession, label: str) -> str:
+    """The name of a new database in the session's catalog, whose tables lie in a :func:`scratch_folder`."""
+    name = f"{label}_{uuid.uuid4().hex}"
+    location = scratch_folder(spark, label).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    return name
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made in this block when it ends, so that a long-running job does not pile them up."""

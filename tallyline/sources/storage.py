@@ -1,12 +1,16 @@
-"""The few file-system questions that DataFrames cannot answer, asked through Hadoop's file API."""
+"""The few file-system steps that DataFrames cannot take, done through Hadoop's file API."""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from contextlib import closing
+from datetime import datetime, timedelta
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Options for a file stream. By default it would pass over subfolders, and over files a week older than the newest.
@@ -23,38 +27,122 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
 
+    name: str
+    is_folder: bool
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
 
+class Files:
+    """The file system that holds the path ``near``."""
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create or replace a small file."""
-    file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.write(content)
+    def __init__(self, spark: SparkSession, near: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system: JavaObject = self._path(near).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._system.exists(self._path(path))
 
-class TemporaryFolder:
-    """A new folder with a unique name inside ``parent``. It is removed when the application ends, if not before."""
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents unless they exist."""
+        self._system.mkdirs(self._path(path))
+
+    def entries(self, folder: str) -> list[Entry]:
+        """What a folder holds, by name."""
+        listed = self._system.listStatus(self._path(folder))
+        return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in listed)
+
+    def finished_subfolders(self, folder: str) -> list[str]:
+        """The names of the subfolders in which a Spark write has left its success marker."""
+        markers = self._system.globStatus(self._path(join(escape_glob(folder), "*", "_SUCCESS")))
+        return [marker.getPath().getParent().getName() for marker in markers or []]
+
+    def modified_at(self, path: str) -> datetime:
+        """When a file was last changed, in UTC."""
+        milliseconds = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder to a path that is not taken, in a folder that exists."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, path: str, content: bytes) -> None:
+        """Create or replace a small file."""
+        with closing(self._system.create(self._path(path))) as stream:
+            stream.write(content)
+
+
+class OwnFolder(Files):
+    """A folder that this run creates under a unique name inside ``parent``, and may therefore remove again."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = join(parent, f"tallyline-{label}-{uuid.uuid4().hex}")
-        self._file_system, self._location = _resolve(spark, self.path)
-        self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        super().__init__(spark, parent)
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
+        self.make_folder(self.path)
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._path(self.path), True)
+        self._system.cancelDeleteOnExit(self._path(self.path))
+
+
+class TemporaryFolder(OwnFolder):
+    """An :class:`OwnFolder` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, f"tallyline-{label}")
+        self._system.deleteOnExit(self._path(self.path))
+
+
+class Progress:
+    """A small record of how far a job has come, which spares it from listing its history.
+
+    Versions go to two files in turn, so a stop in the middle of a write leaves the previous one in force.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **initial: Any) -> None:
+        self._files = Files(spark, folder)
+        self._slots = [join(folder, f"_progress-{slot}.json") for slot in range(2)]
+        self._initial = initial
+
+    def read(self) -> dict[str, Any]:
+        """The fields as last written, or their initial values."""
+        return self._newest()["fields"]
+
+    def update(self, **changes: Any) -> None:
+        """Change some fields, all at once."""
+        newest = self._newest()
+        record = {"version": newest["version"] + 1, "fields": newest["fields"] | changes}
+        self._files.write(self._slots[record["version"] % 2], json.dumps(record).encode())
+
+    def _newest(self) -> dict[str, Any]:
+        records = [{"version": 0, "fields": self._initial}]
+        for slot in filter(self._files.exists, self._slots):
+            try:
+                records.append(json.loads(self._files.read(slot)))
+            except json.JSONDecodeError:
+                continue
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                    raise
+        return max(records, key=lambda record: record["version"])
 
 
 def is_stored_within(rows: DataFrame, max_bytes: int, max_files: int = 10_000) -> bool:
@@ -64,14 +152,3 @@ def is_stored_within(rows: DataFrame, max_bytes: int, max_files: int = 10_000) -
         return False
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size())) <= max_bytes
-
-
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders in which a Spark write has left its success marker."""
-    file_system, pattern = _resolve(spark, join(escape_glob(folder), "*", "_SUCCESS"))
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

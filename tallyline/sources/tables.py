@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,16 +38,27 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
 def replace_table(rows: DataFrame, location: str) -> DataFrame:
     """Create or replace a Parquet path or catalog table, and return what was written."""
     if "/" not in location:
-        rows.write.mode("overwrite").saveAsTable(location)
+        _save_as_table(rows, location)
         return rows.sparkSession.table(location)
     rows.write.mode("overwrite").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def _save_as_table(rows: DataFrame, name: str) -> None:
+    """A write that broke off can leave files that the catalog does not know. The table then goes beside them."""
+    try:
+        rows.write.mode("overwrite").saveAsTable(name)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        taken = error.getMessageParameters()["location"].strip("'")
+        rows.write.saveAsTable(name, path=f"{taken}-{uuid.uuid4().hex}")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of constants that lives in the plan, so that reading it starts no Python worker."""
     fields = T.StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows], default=datetime.isoformat)
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(fields))))
 
 
@@ -73,7 +87,7 @@ class Layer:
 
     def names(self) -> list[str]:
         """The tables that have been written."""
-        return sorted(storage.finished_subfolders(self.spark, self.folder))
+        return sorted(storage.Files(self.spark, self.folder).finished_subfolders(self.folder))
 
     def read(self, name: str) -> DataFrame:
         """Read one table."""

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.feeds.inbox import Delivery, Inbox
 from tallyline.operators.frames import total, union_all
 from tallyline.operators.latest import latest_per_key
 from tallyline.payments.feed import LINE_ORDER, PAYMENT_FIELDS, PAYMENT_SCHEMA, money_total
+from tallyline.payments.files import read_files
 from tallyline.payments.store import VERSION_SCHEMA, PaymentsTable, PaymentStore
 from tallyline.sources import storage
-from tallyline.sources.batches import BatchTable, UpsertTable
-from tallyline.sources.inbox import split_deliveries, watch_inbox
+from tallyline.sources.batches import BatchTable
+from tallyline.sources.upserts import UpsertTable
 from tallyline.streaming.runner import POLL_INTERVAL, start_batches, stream_table
 
 
 def start_staging(inbox: str, store: PaymentStore, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
     """Stage every new delivery into the store, on any day."""
 
-    def stage(records: DataFrame, batch: int) -> None:
-        store.stage(batch, *split_deliveries(records))
+    def stage(deliveries: Sequence[Delivery], batch: int) -> None:
+        store.stage(batch, *read_files(store.spark, deliveries, store.file_name))
 
-    return start_batches(watch_inbox(store.spark, inbox), stage, store.folder, interval)
+    return Inbox(store.spark, inbox, store.folder, store.file_name).watch(stage, interval)
 
 
 def start_gated_load(
@@ -30,11 +34,11 @@ def start_gated_load(
 ) -> StreamingQuery:
     """Stage every new delivery, and load the backlog whenever an accepted one arrives on a load day."""
 
-    def stage_and_load(records: DataFrame, batch: int) -> None:
-        store.stage(batch, *split_deliveries(records))
+    def stage_and_load(deliveries: Sequence[Delivery], batch: int) -> None:
+        store.stage(batch, *read_files(store.spark, deliveries, store.file_name))
         store.load_on_arrival(payments)
 
-    return start_batches(watch_inbox(store.spark, inbox), stage_and_load, store.folder, interval)
+    return Inbox(store.spark, inbox, store.folder, store.file_name).watch(stage_and_load, interval)
 
 
 def stream_backlog(store: PaymentStore) -> DataFrame:
@@ -42,7 +46,7 @@ def stream_backlog(store: PaymentStore) -> DataFrame:
 
     A staging batch that is done again replaces its files, so a line may come twice but is never missed.
     """
-    storage.make_folder(store.spark, store.backlog.folder)
+    storage.Files(store.spark, store.folder).make_folder(store.backlog.folder)
     return stream_table(store.spark, store.backlog.folder, store.backlog.schema, ignoreMissingFiles="true")
 
 

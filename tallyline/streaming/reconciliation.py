@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.operators import keys
 from tallyline.operators.reconcile import Sides
 from tallyline.sources import storage
-from tallyline.sources.batches import UpsertTable
+from tallyline.sources.upserts import UpsertTable
 from tallyline.streaming.runner import POLL_INTERVAL, start_batches
 
 

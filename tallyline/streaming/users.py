@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.session import run_together
 from tallyline.sources import storage
-from tallyline.sources.batches import BatchTable, UpsertTable
+from tallyline.sources.batches import BatchTable
 from tallyline.sources.scratch import materialize
 from tallyline.sources.tables import Layer
+from tallyline.sources.upserts import UpsertTable
 from tallyline.streaming.runner import POLL_INTERVAL, start_batches
 from tallyline.users import indicators, records
 from tallyline.users.records import TRUSTED_TABLES, VIOLATION_SCHEMA

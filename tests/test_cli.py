@@ -6,7 +6,7 @@ import pytest
 
 from tallyline.cli import main
 from tallyline.payments.feed import FILE_NAME
-from tallyline.sources.inbox import FIELDS
+from tallyline.payments.files import FIELDS
 from tests.awkward_tables import ABSENT, AWKWARD, body, user
 
 
@@ -22,7 +22,7 @@ def run(spark, capsys):
 
 @pytest.fixture
 def count(spark):
-    return lambda path: spark.read.parquet(str(path)).count()
+    return lambda path: spark.read.parquet(str(path), recursiveFileLookup=True).count()
 
 
 def test_users_commands(run, count, tmp_path):
@@ -61,7 +61,7 @@ def test_application_commands(run, count, awkward_dir, tmp_path):
     assert "filled" in run("applications-repair", **copies, output=tmp_path / "repaired")
     run("applications-follow", "--once", **copies, output=tmp_path / "live")
     repaired = tmp_path / "repaired" / "application_record_repaired"
-    assert count(tmp_path / "live" / "status" / "changes") == count(repaired)
+    assert count(tmp_path / "live" / "status") == count(repaired)
 
 
 def test_catalog_tables_are_compared_by_qualified_name(spark, run):
@@ -73,11 +73,33 @@ def test_catalog_tables_are_compared_by_qualified_name(spark, run):
     assert "Contagem total: 3 vs 4" in printed
 
 
+def test_a_reconciliation_is_published_and_verified_by_qualified_name(spark, run, awkward_dir):
+    spark.sql("CREATE DATABASE published")
+    copies = {side: f"published.{side}" for side in ("gcp", "local")}
+    for side, name in copies.items():
+        spark.catalog.createTable(name, str(awkward_dir / f"application_record_{side}.parquet"))
+    tables = {"validation": "spark_catalog.published.rows", "errors": "published.errors"}
+    spark.range(3).write.saveAsTable(tables["errors"])
+    printed = run("applications-publish", **copies, **tables)
+    assert "Without Occupation" in printed and run("applications-verify", **tables) == printed
+    assert [len(spark.table(name).columns) for name in tables.values()] == [56, 56]
+
+
+def test_feed_commands(run, tmp_path):
+    feed = {"inbox": tmp_path / "in", "store": tmp_path / "store", "file_name": "a.csv", "columns": "k int, v string"}
+    feed["inbox"].mkdir()
+    (feed["inbox"] / "a.csv").write_text("k,v\n1,earlier\n1,later\n")
+    run("feed-load", "--once", "--weekdays", *"1234567", keys="k", **feed)
+    printed = run("feed-export", keys="k", **feed)
+    assert "later" in printed and "earlier" not in printed
+
+
 def test_payment_commands(run, count, awkward_dir, tmp_path):
     inbox, store = tmp_path / "inbox", tmp_path / "store"
     on_saturday = inbox / "delivery=20250111T120000.000000_1" / FILE_NAME
     on_saturday.parent.mkdir(parents=True)
-    on_saturday.write_text(",".join(FIELDS) + "\n1,7,1,2.5,\n2,7,1,2.50,\n")
+    content = ",".join(FIELDS) + "\n1,7,1,2.5,\n2,7,1,2.50,\n"
+    on_saturday.write_text(content)
 
     run("payments-stage", "--once", inbox=inbox, store=store)
     assert "pending" in run("payments-ledger", store=store)
@@ -86,8 +108,9 @@ def test_payment_commands(run, count, awkward_dir, tmp_path):
     assert count(store / "payments") == 2
 
     booked = awkward_dir / "booked_payments.parquet"
+    on_saturday.write_text(content)
     run("payments-load", "--once", "--upsert", inbox=inbox, store=tmp_path / "a", booked=booked, weekdays=6)
-    assert count(tmp_path / "a" / "merged_payments" / "changes") == count(booked) + 1
+    assert count(tmp_path / "a" / "merged_payments") == count(booked) + 1
     run("payments-export", "--upsert", store=tmp_path / "a", output=tmp_path / "exported")
     assert count(tmp_path / "exported") == count(booked) + 1
     run("payments-follow", "--once", table="distinct", store=store, output=tmp_path / "b")

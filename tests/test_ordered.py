@@ -55,6 +55,16 @@ def test_scan_groups(spark, keys):
     assert_rows(scanned, expected)
 
 
+def test_the_latest_value_is_carried_over_pieces_that_have_none(spark):
+    rows = [(key, position, position if position % 199 == 0 else None) for key, position, _ in skewed_rows(0)]
+    expected = []
+    for group in groups(rows, ["key"]):
+        latest = accumulate((row[2] for row in group), lambda known, value: known if value is None else value)
+        expected += [(*row, value) for row, value in zip(group, latest)]
+    scanned = ordered.scan_groups(frame(spark, SCHEMA, rows), ["key"], "position", latest={"last": F.col("value")})
+    assert_rows(scanned, expected)
+
+
 def test_no_piece_of_a_hot_group_is_larger_than_a_task_should_be(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id * id AS position")
     pieces = ordered.with_pieces(rows, ["key"], "position")

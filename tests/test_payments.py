@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import gzip
 import os
-from datetime import datetime, time
+from datetime import datetime, time, timezone
 from decimal import Decimal
 from pathlib import Path
+from time import monotonic
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyline.feeds import inbox
+from tallyline.feeds.gate import Gate
 from tallyline.payments.feed import FILE_NAME, PAYMENT_SCHEMA
-from tallyline.payments.gate import Gate
+from tallyline.payments.files import FIELDS
 from tallyline.payments.store import InsertedPayments, MergedPayments, PaymentsTable, PaymentStore
+from tallyline.sources import storage
 from tallyline.sources.batches import BatchTable
-from tallyline.sources.inbox import FIELDS
+from tallyline.sources.upserts import UpsertTable
 from tallyline.streaming.payments import start_gated_load
 from tests.awkward_tables import at
 from tests.helpers import assert_rows, frame, tuples
@@ -36,8 +41,14 @@ class Site:
             f"{file_id * 100 + no},{payment_id},1,{amount},2025-01-10 09:00:00"
             for no, (payment_id, amount) in enumerate(payments)
         ]
-        file.write_text("\n".join([",".join(FIELDS), *lines]))
-        return file
+        draft = file.with_name(".draft")
+        draft.write_text("\n".join([",".join(FIELDS), *lines]))
+        return draft.rename(file)
+
+    def drop_at_fixed_path(self, arrived_at: datetime, content: str) -> None:
+        self.inbox.mkdir(exist_ok=True)
+        (self.inbox / FILE_NAME).write_text(content)
+        os.utime(self.inbox / FILE_NAME, (0, arrived_at.replace(tzinfo=timezone.utc).timestamp()))
 
     def run(self, payments: PaymentsTable) -> None:
         start_gated_load(str(self.inbox), self.store, payments, interval=None).awaitTermination()
@@ -102,6 +113,36 @@ def test_a_delivery_that_was_written_long_before_it_was_moved_in_is_not_missed(s
     assert site.statuses() == [(1, "archived"), (2, "archived")]
 
 
+def test_deliveries_at_one_path_each_load_once_without_a_look_at_the_history(site, inserted, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(storage.Files, "finished_subfolders")
+        for arrived_at, content in {SATURDAY: "1,1,1,,", SUNDAY: "2,1,1,,", MONDAY: "", TUESDAY: "3,1,1,,"}.items():
+            site.drop_at_fixed_path(arrived_at, content)
+            site.run(inserted)
+        assert site.store.pending_files().inputFiles() == []
+    assert_rows(inserted.read().select("line_id", "loaded_at"), [(1, MONDAY), (2, MONDAY), (3, TUESDAY)])
+    assert [status for _, status in site.statuses()] == ["archived"] * 4
+
+
+def test_unreadable_files_stop_nothing(site, inserted, caplog):
+    site.drop(1, MONDAY, (1, "1.00"))
+    parts = site.inbox / f"delivery=20250113T120000.000000_2_{FILE_NAME}"
+    parts.mkdir()
+    (parts / "part-0").write_text("9,9,9,,")
+    for damaged in (site.inbox / "old.csv.gz", parts / "part-1.gz"):
+        damaged.write_bytes(gzip.compress(b"9,9,9,,\n" * 999)[:30])
+    site.run(inserted)
+    assert site.statuses() == [(1, "archived"), (2, "quarantined")] and "cannot be read" in caplog.text
+    assert tuples(inserted.read().select("line_id")) == [(100,)]
+
+
+def test_every_quarantined_file_raises_its_alert(site, inserted, caplog):
+    for file_id in range(120):
+        site.drop(file_id, MONDAY, (1, "one"))
+    site.run(inserted)
+    assert caplog.text.count("Quarantined file") == 120
+
+
 def test_a_stray_file_in_the_folder_of_a_delivery_is_not_loaded_with_it(site, inserted):
     delivered = site.drop(1, MONDAY, (1, "1.00"))
     delivered.with_suffix(".tmp").write_text(delivered.read_text().replace("1.00", "9.00"))
@@ -136,7 +177,9 @@ def test_a_stop_during_a_merge_leaves_the_table_readable(spark, site, monkeypatc
     merged = MergedPayments(spark, site.store.folder)
     merged.start_from(booked)
     site.drop(1, MONDAY, (1, "1.00"), (1, ""), ("", "5.00"), (3, "3.00"))
-    run_until_stop(site, merged, monkeypatch, "changes")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(UpsertTable, "_compacted", lambda *_: 1 / 0)
+        site.run(merged)
     assert_rows(merged.read().drop("file_id"), booked)
 
     merged.start_from(booked)
@@ -157,13 +200,16 @@ def test_a_flush_needs_a_local_load_day_but_no_arrival(site, inserted):
     assert_rows(inserted.read().select("file_id", "loaded_at"), [(1, MONDAY), (2, MONDAY), (3, at("01-20 09:00"))])
 
 
-def test_a_running_stream_picks_up_new_files(site, inserted):
+def test_a_running_stream_picks_up_new_files(site, inserted, monkeypatch):
+    monkeypatch.setattr(inbox, "CLAIM_SECONDS", 0.1)
     site.drop(1, MONDAY, (1, "1.00"))
     stream = start_gated_load(str(site.inbox), site.store, inserted, interval="100 milliseconds")
     try:
         stream.processAllAvailable()
         site.drop(2, TUESDAY, (2, "2.00"))
-        stream.processAllAvailable()
+        deadline = monotonic() + 120
+        while not site.store.archive.has(1) and monotonic() < deadline:
+            stream.processAllAvailable()
     finally:
         stream.stop()
     assert_rows(inserted.read().select("line_id"), [(100,), (200,)])

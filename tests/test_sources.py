@@ -15,18 +15,17 @@ from urllib.parse import urlparse
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tallyline.feeds.inbox import Inbox
+from tallyline.payments.files import FIELDS, read_files
 from tallyline.session import run_together
-from tallyline.sources import inbox, scratch
-from tallyline.sources.batches import BatchTable, UpsertTable
+from tallyline.sources import scratch
+from tallyline.sources.batches import BatchTable
 from tallyline.sources.delimited import parse_lines, read_lines
 from tallyline.sources.responses import RESPONSE_SCHEMA, read_bodies, read_responses, write_responses
 from tallyline.sources.tables import open_table, replace_table
-from tallyline.streaming.runner import start_batches
 from tests.awkward_tables import AWKWARD, body, user
 from tests.helpers import assert_rows, frame, settings, tuples
 
-VERSIONS = "key string, version int"
-
 
 @pytest.mark.parametrize("separator", [",", ";", "\t", "|"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -77,6 +76,13 @@ def test_catalog_tables_are_replaced_and_opened_by_qualified_name(spark):
     assert_rows(open_table(spark, "spark_catalog.zone.numbers"), [(0,), (1,)])
 
 
+def test_a_catalog_table_is_written_despite_the_leftovers_of_a_stop(spark):
+    leftover = Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path, "broke_off", "part-0")
+    leftover.parent.mkdir()
+    leftover.touch()
+    assert tuples(replace_table(spark.range(1), "default.broke_off")) == [(0,)] and leftover.exists()
+
+
 def test_a_batch_counts_only_when_finished_and_can_be_rewritten(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     assert table.read().collect() == [] and table.next_batch() == 0
@@ -89,29 +95,14 @@ def test_a_batch_counts_only_when_finished_and_can_be_rewritten(spark, tmp_path)
     assert tuples(table.read_last()) == [(20,)] and tuples(table.read_last(before=1)) == [(0,)]
 
 
-def test_upserts_and_their_effects_survive_retries_and_snapshots(spark, tmp_path):
-    chance = random.Random(5)
-    table = UpsertTable(spark, str(tmp_path), VERSIONS, ["key"], ["version"], snapshot_every=3)
-    newest, running_total = {}, 0
-    for batch in range(8):
-        rows = {key: chance.randrange(100) for key in chance.sample([None, "a", "b", "c", "d"], 3)}
-        for _ in range(chance.choice([1, 2])):
-            table.merge(batch, frame(spark, VERSIONS, rows.items()))
-        newest |= {key: max(version, newest.get(key, 0)) for key, version in rows.items()}
-        running_total += sum(row.sign * row.version for row in table.effect_of(batch).collect())
-        assert_rows(table.read(), newest.items())
-        assert running_total == sum(newest.values())
-    assert not any("changes/batch=5" in file for file in table.read().inputFiles())
-
-
 def test_inbox_tells_deliveries_apart_and_keeps_unreadable_lines(spark, tmp_path):
-    header = ",".join(inbox.FIELDS)
+    header = ",".join(FIELDS)
     # Made-up deliveries; the last has a word for an id and a line with too few fields.
     contents = {
-        "delivery=20250106T114322.000005_7/a.csv": f"{header.upper()}\n",
+        "delivery=20250106T114322.000005_7/a b.csv": f"{header.upper()}\n",
         "delivery=20250107T000000.000000_8_a b.csv/part-0": f'{header}\n1,2,3,"",\n',
         "delivery=20250107T000000.000000_8_a b.csv/part-1": "2,,, 5,x\n",
-        "monday/a.csv": f"{header}\n3,two,3,4,5\n4,2\n",
+        "monday/a b.csv": f"{header}\n3,two,3,4,5\n4,2\n",
     }
     for name, content in contents.items():
         file = tmp_path / "inbox" / name
@@ -121,18 +112,18 @@ def test_inbox_tells_deliveries_apart_and_keeps_unreadable_lines(spark, tmp_path
 
     seen = []
 
-    def keep(records, _):
-        seen.extend(rows.collect() for rows in inbox.split_deliveries(records))
+    def keep(deliveries, _):
+        seen.extend(rows.collect() for rows in read_files(spark, deliveries, "a b.csv"))
 
-    start_batches(inbox.watch_inbox(spark, str(tmp_path / "inbox")), keep, str(tmp_path), None).awaitTermination()
+    Inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "work"), "a b.csv").watch(keep, None).awaitTermination()
     files, lines = seen
     (hashed,) = {file.file_id for file in files} - {7, 8}
     assert_rows(
-        files,
+        [file[:3] for file in files if not file.is_unreadable],
         [
-            (7, "a.csv", datetime(2025, 1, 6, 11, 43, 22, 5)),
+            (7, "a b.csv", datetime(2025, 1, 6, 11, 43, 22, 5)),
             (8, "a b.csv", datetime(2025, 1, 7)),
-            (hashed, "a.csv", datetime(1970, 1, 2)),
+            (hashed, "a b.csv", datetime(1970, 1, 2)),
         ],
     )
     assert_rows(

@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.applications.copies import ATTRIBUTES, KEY, SIDES, Copies
+from tallyline.payments.files import deliver
 from tallyline.payments.store import InsertedPayments, MergedPayments, PaymentStore
 from tallyline.plans.applications import sql as applications_sql
 from tallyline.plans.inputs import GCP_TABLE, LOCAL_TABLE, load_feed
 from tallyline.plans.payments import sql as payments_sql
 from tallyline.plans.users import sql as users_sql
-from tallyline.sources.inbox import deliver
 from tallyline.sources.tables import load_table
 from tallyline.streaming import payments as streams
 from tallyline.streaming.reconciliation import LiveReconciliation
@@ -102,18 +102,21 @@ def test_reconciliation(spark, tables, tmp_path):
     assert_matches_sql(job().read(), tables, applications_sql.STREAM_RECONCILE)
 
 
+@pytest.mark.parametrize("in_order", [True, False])
 @pytest.mark.parametrize("upsert", [False, True])
-def test_gated_load(spark, tables, tmp_path, upsert):
+def test_gated_load(spark, tables, tmp_path, upsert, in_order):
     inbox, store = str(tmp_path / "inbox"), PaymentStore(spark, str(tmp_path / "store"))
     payments = (MergedPayments if upsert else InsertedPayments)(spark, store.folder)
     if upsert:
         payments.start_from(load_table(spark, str(tables), "booked_payments"))
-    send = file_sender(spark, tables, inbox, in_order=True)
+    send = file_sender(spark, tables, inbox, in_order)
     run_in_waves(tmp_path, send, lambda: streams.start_gated_load(inbox, store, payments, None))
     sql = payments_sql.PAYMENTS_GATED_UPSERT if upsert else payments_sql.PAYMENTS_GATED_LOAD
     assert_matches_sql(payments.read(), tables, sql)
     ledger = store.ledger().select("file_id", "iso_weekday", "file_status", "loaded_at", "n_lines", "total_amount")
-    assert_matches_sql(ledger, tables, payments_sql.PAYMENT_FILE_LEDGER)
+    # The inbox never opens a file that has another name.
+    unopened = "if(file_status = 'ignored', 0, n_lines) AS n_lines"
+    assert_matches_sql(ledger, tables, f"SELECT * REPLACE ({unopened}) FROM ({payments_sql.PAYMENT_FILE_LEDGER})")
 
 
 @pytest.mark.parametrize(
