@@ -215,7 +215,7 @@ def _describe(docs: pa.RecordBatch, frequencies: Broadcast, threshold: Fraction,
         "member": places.append_column("line", pa.array(by_document.positions[takes_part])).to_struct_array(),
         "size": sets.sizes,
         "prefix": prefixes.holding(prefixes.values.astype(np.int32)).to_arrow(),
-        "bitmap": parity_bitmaps(sets).to_binary(),
+        "bitmap": parity_bitmaps(sets, threshold).to_binary(),
     }
     return pa.table(columns | fingerprints(sets))
 

@@ -22,13 +22,14 @@ def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return sizes + (-sizes * threshold.numerator // threshold.denominator) + 1
 
 
-def parity_bitmaps(sets: Ragged) -> Ragged:
+def parity_bitmaps(sets: Ragged, threshold: Fraction) -> Ragged:
     """For each set of hashes, a bitmap in which every element flips one bit.
 
     Two sets differ in at least as many elements as their bitmaps do in bits. A bitmap is wide enough for that bound
-    to tell a set from an unrelated one of its size.
+    to tell a set from an unrelated one of its size, with which it differs in about half the bits.
     """
-    widths = _WIDTHS.take(np.searchsorted(64 * _WIDTHS, 0.6 * sets.sizes + 40), mode="clip")
+    allowed_differences = sets.sizes * float(2 * (1 - threshold) / (1 + threshold))
+    widths = _WIDTHS.take(np.searchsorted(64 * _WIDTHS, 2.7 * allowed_differences + 40), mode="clip")
     offsets = offsets_of(widths)
     bits = (sets.values >> 32).view(np.int64) & np.repeat(64 * widths - 1, sets.sizes)
     flips = np.bincount(bits + np.repeat(64 * offsets[:-1], sets.sizes), minlength=64 * offsets[-1])

@@ -19,7 +19,7 @@ _BLOCK_BYTES = 2 << 20
 
 def text_share(block_size: int) -> Column:
     """The share of a block that a text of ``n_bytes`` takes: it holds ``block_size`` texts, or fewer long ones."""
-    return F.greatest(F.col("n_bytes") / _BLOCK_BYTES, F.lit(1 / block_size))
+    return F.greatest(F.least(F.col("n_bytes") / _BLOCK_BYTES, F.lit(1)), F.lit(1 / block_size))
 
 
 def crowded_groups(members: DataFrame, share: Column) -> DataFrame:

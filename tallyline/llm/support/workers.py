@@ -94,8 +94,9 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = storage.join(storage.TemporaryFolder(spark, shared_folder(spark), "code").path, "tallyline-code.zip")
-        storage.write_bytes(spark, path, content.getvalue())
+        folder = storage.TemporaryFolder(spark, shared_folder(spark), "code")
+        path = storage.join(folder.path, "tallyline-code.zip")
+        folder.write(path, content.getvalue())
         context.addPyFile(path)
     _supplied.add(context)
 
