@@ -2,7 +2,8 @@
 
 A line is the set of its words, which are split at white space with A-Z lower-cased. Lines with equal sets go on as
 one. The words of the others are ordered from rare to frequent, and lines meet under the words of their prefixes,
-where the length, positional and bitmap filters leave few candidates. Those are verified on their full sets.
+or under pairs of them where words are frequent. There the length, positional and bitmap filters leave few
+candidates, which are verified on their full sets.
 
 A line needs just one earlier match, so pairs are never listed. A first search within blocks removes nearly all of
 a crowd of similar lines in linear time. A second compares each line that is left with all its candidates.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.support import tiles
 from tallyline.llm.support.overlap import exact_threshold, least_connected, similar_pairs
-from tallyline.llm.support.prefix_filter import candidate_pairs, parity_bitmaps, prefix_lengths
+from tallyline.llm.support.prefix_filter import candidate_pairs, parity_bitmaps, prefix_keys, prefix_lengths
 from tallyline.llm.support.ragged import Ragged
 from tallyline.llm.support.tables import indexes, let, store, unwrap, whole_text, wrap
 from tallyline.llm.support.words import FINGERPRINT, Words, fingerprints
@@ -37,12 +38,17 @@ BLOCK_SIZE = 1024
 # Where a line stands; lesser is earlier. The version, a checksum of the text, tells rows with one id apart.
 _PLACE = "struct<doc_id: bigint, version: int, line: int>"
 _DOCUMENT = ["doc_id", "version"]
-_LINES = f"member {_PLACE}, set_high bigint, set_low bigint, size int, prefix array<int>, bitmap binary"
+_LINES = (
+    f"member {_PLACE}, set_high bigint, set_low bigint, size int, bitmap binary,"
+    " keys array<bigint>, skips array<int>, n_rare int"
+)
+# Keys that collide only add candidates, and shorter ones are cheaper to shuffle.
+_KEY_BITS = 40
 _WORD_COUNTS = "segment int, counters array<int>, counts array<bigint>"
 _COUNTER_BITS = 22
 _COUNTER_SEGMENTS = 64
 _SEGMENT_SIZE = (1 << _COUNTER_BITS) // _COUNTER_SEGMENTS
-# An entry under a prefix word is far smaller than a line, so a block holds this many times more of them.
+# An entry under a key is far smaller than a line, so a block holds this many times more of them.
 _ENTRIES_PER_LINE = 4
 _FILTERED_TOGETHER = 50_000
 _VERIFIED_TOGETHER = 256
@@ -99,18 +105,20 @@ class _Join:
     def later_matches(self) -> DataFrame:
         """Each ``member`` that has an earlier match, at least once."""
         frequencies = self.texts.sparkSession.sparkContext.broadcast(_word_frequencies(self.texts))
-        describe = partial(_describe, frequencies=frequencies, threshold=self.threshold, min_words=self.min_words)
+        entries_per_block = _ENTRIES_PER_LINE * self.block_size
+        describe = _Describer(frequencies, self.threshold, self.min_words, rare_below=entries_per_block)
         lines = store(map_texts(self.texts, describe, _LINES))
         frequencies.destroy()
 
         equal_sets = lines.groupBy(*FINGERPRINT).agg(F.min("member").alias("first"), F.count("*").alias("count"))
         marked = lookup(lines, store(equal_sets.where("count > 1").drop("count")), FINGERPRINT, "left")
         is_copy = F.coalesce(F.col("first") < F.col("member"), F.lit(False))
-        prefix = F.posexplode("prefix").alias("position", "group")
-        entries = marked.where(~is_copy).select("member", "size", "bitmap", prefix)
+        by_key = marked.where(~is_copy).select("*", F.posexplode("keys").alias("index", "group"))
+        of_key = ["group", "skips[index] AS skipped", "index < n_rare AS rare"]
+        entries = by_key.selectExpr("member", "size", "bitmap", *of_key)
 
-        entry_share = F.lit(1 / (_ENTRIES_PER_LINE * self.block_size))
-        crowded = tiles.crowded_groups(entries, entry_share)
+        entry_share = F.lit(1 / entries_per_block)
+        crowded = tiles.crowded_groups(entries.where("NOT rare"), entry_share)
         circles = store(self._circles(tiles.within_blocks(entries, crowded)))
         homes = store(circles.groupBy("member").agg(F.min("group").alias("group")))
         settled = self._match_at_home(homes)
@@ -119,15 +127,16 @@ class _Join:
             flagged = lookup(members, settled.withColumn("open", F.lit(False)), ["member"], "left")
             return flagged.fillna({"open": True})
 
-        in_crowds = with_open(store(lookup(entries, crowded, ["group"], "left_semi")))
-        circles = circles.unionByName(self._circles(tiles.across_blocks(in_crowds, entry_share)))
-        rest = self._match_open(with_open(store(circles)), homes)
+        if not crowded.isEmpty():
+            in_crowds = store(with_open(lookup(entries, crowded, ["group"], "left_semi")))
+            circles = store(circles.unionByName(self._circles(tiles.across_blocks(in_crowds, entry_share))))
+        rest = self._match_open(with_open(circles), homes)
         return union_all([marked.where(is_copy).select("member"), settled, rest])
 
     def _circles(self, tiled: DataFrame) -> DataFrame:
         """The lines that candidate pairs connect within a tile, each with the earliest of them as its ``group``."""
         connect = partial(_connect_candidates, threshold=self.threshold)
-        slim = tiled.select("tile", "member.*", "size", "position", "bitmap", *{"open"} & set(tiled.columns))
+        slim = tiled.select("tile", "member.*", "size", "skipped", "bitmap", *{"open"} & set(tiled.columns))
         return map_groups(slim, "tile", connect, f"group {_PLACE}, member {_PLACE}", _FILTERED_TOGETHER).distinct()
 
     def _match_at_home(self, homes: DataFrame) -> DataFrame:
@@ -178,6 +187,10 @@ def _counter_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _COUNTER_BITS)).view(np.int64)
 
 
+def _level_of(counts: np.ndarray | int) -> np.ndarray:
+    return (4 * np.log2(1 + counts)).astype(np.uint8)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     counts = np.zeros(1 << _COUNTER_BITS, np.int64)
     for docs in portions(batches):
@@ -196,33 +209,51 @@ def _add_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -
     counts = np.zeros(_SEGMENT_SIZE, np.int64)
     for batch in batches:
         np.add.at(counts, Ragged.from_arrow(batch["counters"]).values, Ragged.from_arrow(batch["counts"]).values)
-    yield pa.record_batch({"segment": pa.array(key), "levels": [(4 * np.log2(1 + counts)).astype(np.uint8).tobytes()]})
+    yield pa.record_batch({"segment": pa.array(key), "levels": [_level_of(counts).tobytes()]})
 
 
-def _describe(docs: pa.RecordBatch, frequencies: Broadcast, threshold: Fraction, min_words: int) -> pa.Table:
-    """What the filters need to know of each line."""
-    lines, line_counts = Words.split(docs["text"]).by_line()
-    vocabulary, codes = np.unique(lines.values, return_inverse=True)
-    rarest_first = np.argsort(frequencies.value[_counter_of(vocabulary)], kind="stable")
-    ranks = lines.holding(np.argsort(rarest_first)[codes]).distinct_codes()
+@dataclass(frozen=True)
+class _Describer:
+    """Works out what the filters need to know of each line.
 
-    takes_part = ranks.sizes >= min_words
-    sets = ranks.holding(vocabulary[rarest_first][ranks.values]).take(takes_part)
-    prefixes = sets.heads(prefix_lengths(sets.sizes, threshold))
-    by_document = Ragged.from_sizes(takes_part, line_counts)
-    places = docs.select(_DOCUMENT).take(by_document.owners[takes_part])
-    columns = {
-        "member": places.append_column("line", pa.array(by_document.positions[takes_part])).to_struct_array(),
-        "size": sets.sizes,
-        "prefix": prefixes.holding(prefixes.values.astype(np.int32)).to_arrow(),
-        "bitmap": parity_bitmaps(sets, threshold).to_binary(),
-    }
-    return pa.table(columns | fingerprints(sets))
+    ``n_rare`` counts the leading words of its prefix that occur less than ``rare_below`` times in all.
+    """
+
+    frequencies: Broadcast[np.ndarray]
+    threshold: Fraction
+    min_words: int
+    rare_below: int
+
+    def __call__(self, docs: pa.RecordBatch) -> pa.Table:
+        lines, line_counts = Words.split(docs["text"]).by_line()
+        vocabulary, codes = np.unique(lines.values, return_inverse=True)
+        rarest_first = np.argsort(self._levels(vocabulary), kind="stable")
+        ranks = lines.holding(np.argsort(rarest_first)[codes]).distinct_codes()
+
+        takes_part = ranks.sizes >= self.min_words
+        sets = ranks.holding(vocabulary[rarest_first][ranks.values]).take(takes_part)
+        prefixes = sets.heads(prefix_lengths(sets.sizes, self.threshold))
+        n_rare = prefixes.holding(self._levels(prefixes.values) < _level_of(self.rare_below)).sums()
+        keys, skips = prefix_keys(sets, n_rare, self.threshold)
+        by_document = Ragged.from_sizes(takes_part, line_counts)
+        places = docs.select(_DOCUMENT).take(by_document.owners[takes_part])
+        columns = {
+            "member": places.append_column("line", pa.array(by_document.positions[takes_part])).to_struct_array(),
+            "size": sets.sizes,
+            "keys": keys.holding(keys.values >> (64 - _KEY_BITS)).to_arrow(),
+            "skips": keys.holding(skips).to_arrow(),
+            "n_rare": n_rare,
+            "bitmap": parity_bitmaps(sets, self.threshold).to_binary(),
+        }
+        return pa.table(columns | fingerprints(sets))
+
+    def _levels(self, words: np.ndarray) -> np.ndarray:
+        return self.frequencies.value[_counter_of(words)]
 
 
 def _connect_candidates(entries: pa.RecordBatch, threshold: Fraction) -> pa.Table:
-    tile, size, position = (entries[name].to_numpy() for name in ("tile", "size", "position"))
-    candidates = candidate_pairs(tile, size, position, Ragged.from_binary(entries["bitmap"], np.uint64), threshold)
+    tile, size, skipped = (entries[name].to_numpy() for name in ("tile", "size", "skipped"))
+    candidates = candidate_pairs(tile, size, skipped, Ragged.from_binary(entries["bitmap"], np.uint64), threshold)
     if "open" in entries.column_names:
         is_open = entries["open"].to_numpy(zero_copy_only=False)
         candidates = (np.stack(pair)[:, is_open[pair[0]] | is_open[pair[1]]] for pair in candidates)

@@ -1,7 +1,8 @@
 """Filters that rule out dissimilar sets without ever ruling out a similar pair.
 
 The prefix, length and positional filters are those of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
-duplicate detection", 2008. The bitmap filter is that of Sandes, Teodoro and Melo, 2020.
+duplicate detection", 2008. Pairing frequent elements within classes follows Wang and others, "Local similarity
+search for unstructured text", 2016. The bitmap filter is that of Sandes, Teodoro and Melo, 2020.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from fractions import Fraction
 
 import numpy as np
 
-from tallyline.llm.support.ragged import Ragged, offsets_of, pairs
+from tallyline.llm.support.ragged import Ragged, offsets_of, pairs, ranges, run_offsets
+from tallyline.llm.support.words import mix
 
 # The possible widths of a bitmap, in 64-bit words.
 _WIDTHS = 2 ** np.arange(8)
+_CLASS_COUNTS = 4 ** np.arange(15)
 
 
 def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -22,6 +25,37 @@ def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return sizes + (-sizes * threshold.numerator // threshold.denominator) + 1
 
 
+def prefix_keys(sets: Ragged, n_rare: np.ndarray, threshold: Fraction) -> tuple[Ragged, np.ndarray]:
+    """For each set, keys of which it shares one with any similar set; and how many elements each key has skipped.
+
+    Sets are ordered from rare to frequent, and start with ``n_rare`` elements that few sets have. Those of the prefix
+    are keys by themselves, and come first. A frequent element would bring together a fixed share of all sets, so
+    frequent ones are keys only in pairs. If elements are dealt into m classes, two of the first m + 1 shared ones
+    fall into the same class, so it is enough to pair the elements of one class within a prefix that is m longer.
+    """
+    lengths = prefix_lengths(sets.sizes, threshold)
+    least_overlap = sets.sizes - lengths + 1
+    singles = sets.heads(np.where(least_overlap > 1, np.minimum(n_rare, lengths), lengths))
+    parts = [(singles.owners, singles.values, singles.positions)]
+
+    # Two sets use the classes of the smaller one.
+    fewest, most = _class_count(least_overlap, threshold), _class_count(sets.sizes, threshold)
+    for n_classes in _CLASS_COUNTS[_CLASS_COUNTS <= most.max(initial=0)].tolist():
+        chosen = np.flatnonzero((n_rare < lengths) & (fewest <= n_classes) & (n_classes <= most))
+        counts = (np.minimum(lengths + n_classes, sets.sizes) - n_rare)[chosen]
+        owner, position = np.repeat(chosen, counts), ranges(n_rare[chosen], counts)
+        element, skipped = sets.values[sets.offsets[owner] + position], np.maximum(position - n_classes, n_rare[owner])
+        cells = owner * n_classes + (element % n_classes).view(np.int64)
+        by_class = Ragged(np.argsort(cells, kind="stable"), run_offsets(np.sort(cells)))
+        for pair in pairs(by_class.offsets[by_class.owners], by_class.positions):
+            later, earlier = by_class.values[np.stack(pair)]
+            parts.append((owner[later], mix(element[earlier] + n_classes) ^ element[later], skipped[later]))
+
+    owners, keys, skipped = map(np.concatenate, zip(*parts))
+    order = np.argsort(owners, kind="stable")
+    return Ragged.from_sizes(keys[order], np.bincount(owners, minlength=len(sets))), skipped[order]
+
+
 def parity_bitmaps(sets: Ragged, threshold: Fraction) -> Ragged:
     """For each set of hashes, a bitmap in which every element flips one bit.
 
@@ -37,21 +71,21 @@ def parity_bitmaps(sets: Ragged, threshold: Fraction) -> Ragged:
 
 
 def candidate_pairs(
-    groups: np.ndarray, sizes: np.ndarray, positions: np.ndarray, bitmaps: Ragged, threshold: Fraction
+    groups: np.ndarray, sizes: np.ndarray, skipped: np.ndarray, bitmaps: Ragged, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Portions of the pairs of entries that lie in one group and pass every filter.
 
-    An entry stands for a set that has its group's element at this position. The entries of a group must be adjacent.
-    A pair is only sure to pass in the group of the first element that its sets share.
+    An entry stands for a set that has its group's key, and the entries of a group must be adjacent. A similar pair is
+    sure to pass in one of its groups: the one where neither set has skipped an element of the other.
     """
     part, whole = threshold.numerator, threshold.denominator
     keys = np.cumsum(np.diff(groups, prepend=groups[:1]) != 0) << 32 | sizes
     order = np.argsort(keys)
-    keys, sizes, positions, bitmaps = keys[order], sizes[order].astype(np.int64), positions[order], bitmaps.take(order)
+    keys, sizes, skipped, bitmaps = keys[order], sizes[order].astype(np.int64), skipped[order], bitmaps.take(order)
 
-    # The elements from an entry's position on must suffice for the overlap that the two sizes call for. Solved for
-    # the other size, this is the positional filter, and at position 0 the length filter.
-    largest_partner = (sizes - positions) * (part + whole) // part - sizes
+    # The elements that are not skipped must suffice for the overlap that the two sizes call for. Solved for the other
+    # size, this is the positional filter, and with nothing skipped the length filter.
+    largest_partner = (sizes - skipped) * (part + whole) // part - sizes
     following = np.arange(1, len(keys) + 1)
     reach = np.searchsorted(keys, keys - sizes + np.clip(largest_partner, 0, 2**31), "right")
 
@@ -69,6 +103,12 @@ def candidate_pairs(
             yield order[left[slack >= 0]], order[right[slack >= 0]]
 
 
+def _class_count(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Nearly as many classes as the prefix is long give the fewest pairs, but the overlap must exceed their number."""
+    lengths = prefix_lengths(sizes, threshold)
+    return _CLASS_COUNTS[np.searchsorted(_CLASS_COUNTS[1:], np.minimum(lengths, sizes - lengths), "right")]
+
+
 def _folded(bitmaps: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The bitmaps of at least this width, narrowed to it, as the columns of a matrix; and each bitmap's column."""
     is_wide = bitmaps.sizes >= width

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyline.operators import joins
 from tests.helpers import assert_rows, frame, tuples
 from tests.llm.corpus import altered, documents, prose
 from tests.llm.test_packing import plain_pieces
@@ -19,7 +21,9 @@ def write_folder(spark, folder, docs: list[tuple], items: list[tuple]) -> str:
     return str(folder)
 
 
-def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(1)
     first, second, third, fourth, item = (prose(chance, 200, 10**6) for _ in range(5))
     clean = [(1, first), (2, second), (None, fourth), (20, prose(chance, 5000, 10**6))]

@@ -81,20 +81,37 @@ def test_similar_pairs_are_those_of_a_nested_loop(count):
     assert set(zip(*similar_pairs(hashed(sets), tile, Fraction(4, 5)))) == expected
 
 
-@pytest.mark.parametrize(("size", "percent"), [(2, 50), (5, 80), (10, 80), (42, 80), (42, 100), (160, 70), (900, 80)])
-def test_the_filters_keep_every_similar_pair(size, percent):
+@pytest.mark.parametrize("rare_share", [0, 0.05, 1])
+@pytest.mark.parametrize(
+    ("size", "percent"), [(2, 50), (5, 80), (17, 80), (30, 20), (42, 100), (80, 80), (160, 70), (1400, 80)]
+)
+def test_the_filters_keep_every_similar_pair(size, percent, rare_share):
     sets, threshold = related_sets(random.Random(size), 100, size), Fraction(percent, 100)
-    elements = hashed(sets)
-    prefixes = elements.heads(prefix_filter.prefix_lengths(elements.sizes, threshold))
-    order = np.argsort(prefixes.values)
-    owner, bitmaps = prefixes.owners[order], prefix_filter.parity_bitmaps(elements, threshold)
+    # The hardest partners of a set lack as many of its first elements as they may.
+    sets[:30] = [frozenset(sorted(whole)[len(whole) * (100 - percent) // 100 :]) for whole in sets[30:60]]
+    elements, n_rare = hashed(sets), np.array([sum(each < 8 * size * rare_share for each in own) for own in sets])
+    keys, skipped = prefix_filter.prefix_keys(elements, n_rare, threshold)
+    order = np.argsort(keys.values)
+    owner, bitmaps = keys.owners[order], prefix_filter.parity_bitmaps(elements, threshold)
     found = prefix_filter.candidate_pairs(
-        prefixes.values[order], elements.sizes[owner], prefixes.positions[order], bitmaps.take(owner), threshold
+        keys.values[order], elements.sizes[owner], skipped[order], bitmaps.take(owner), threshold
     )
     candidates = {frozenset(pair) for left, right in found for pair in zip(owner[left], owner[right])}
     similar = {frozenset((a, b)) for a, b in combinations(range(100), 2) if is_similar(sets[a], sets[b], percent)}
     assert candidates >= similar
-    assert all(is_similar(sets[a], sets[b], percent // 2) for a, b in candidates)
+    assert percent < 50 or all(is_similar(sets[a], sets[b], percent // 2) for a, b in candidates)
+
+
+def test_frequent_elements_form_no_large_groups():
+    chance = random.Random(6)
+    elements = hashed([frozenset(chance.sample(range(2000), 40)) for _ in range(20_000)])
+
+    def largest_group(n_rare: int) -> int:
+        keys, _ = prefix_filter.prefix_keys(elements, np.full(len(elements), n_rare), Fraction(4, 5))
+        assert keys.sizes.mean() < 25
+        return np.unique(keys.values, return_counts=True)[1].max()
+
+    assert largest_group(n_rare=0) < 30 and largest_group(n_rare=40) > 400
 
 
 def test_connections_follow_long_chains():
