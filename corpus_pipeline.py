@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import decontamination, line_dedup, near_duplicates, quality
 from tallyline.llm.queries import pack_for_training
-from tallyline.llm.support.tables import store
+from tallyline.sources import storage
+from tallyline.sources.scratch import scratch_folder, scratch_scope
 from tallyline.sources.tables import load_table, spread_if_small
 
 
@@ -52,7 +53,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the data folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    docs, results = load_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        path = storage.join(results, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
