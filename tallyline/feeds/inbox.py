@@ -8,8 +8,8 @@ read the deliveries that those name. A delivery is one of these, in the inbox or
 * ``delivery=<UTC time>_<id>/<file name>``: the sender states both, the time as ``20250106T114322.000000``;
 * ``delivery=<UTC time>_<id>_<file name>/<any parts>``: likewise, for a delivery that is written in parts.
 
-Write a delivery elsewhere or under another name, and then move it into place. Other files are never opened, and
-stay where they are unless they lie in a ``delivery=`` folder.
+Write a delivery elsewhere or under a name that starts with a dot, and then move it into place. Other files are never
+opened, and stay where they are unless they lie in a ``delivery=`` folder.
 """
 
 from __future__ import annotations
@@ -116,26 +116,27 @@ class Inbox:
                 yield from self._arrivals(storage.join(folder, name))
 
     def _entries(self, source: str, number: int, arrived_at: datetime | None) -> list[dict]:
-        """The lines of a ticket for one arrival: where each of its deliveries lies, and what it will be."""
+        """The lines of a ticket for one arrival: each of its deliveries, with the move that claims it."""
         if stated := _stated(source.rpartition("/")[2]):
             arrived_at, stated_id, name = stated
         else:
             arrived_at, stated_id, name = arrived_at or self._files.modified_at(source), None, self._file_name
-        found = {source: name}
+        # The ending of the expected name tells the reader how a file is compressed.
+        target = storage.join(self._claimed, f"delivery-{number}-{'stated' if stated else name}")
+        paths = {name: target}
         if name is None:
-            found = {storage.join(source, name): name for name, _ in self._files.entries(source) if _is_visible(name)}
-        entries = []
-        for number, (source, name) in enumerate(found.items(), number):
-            # The ending of the expected name tells the reader how the file is compressed.
-            path = storage.join(self._claimed, f"delivery-{number}-{name if name == self._file_name else 'stray'}")
-            delivery = Delivery(number, path, name, arrived_at, stated_id)
-            entries.append(delivery._asdict() | {"arrived_at": arrived_at.isoformat(), "source": source})
-        return entries
+            paths = {name: storage.join(target, name) for name, _ in self._files.entries(source) if _is_visible(name)}
+        expected_first = sorted(paths, key=lambda name: name != self._file_name)
+        move = {"arrived_at": arrived_at.isoformat(), "source": source, "target": target}
+        return [
+            Delivery(number + index, paths[name], name, arrived_at, stated_id)._asdict() | move
+            for index, name in enumerate(expected_first)
+        ]
 
     def _carry_out(self, entries: Sequence[dict]) -> None:
         for entry in entries:
-            if not self._files.exists(entry["path"]) and self._files.exists(entry["source"]):
-                self._files.move(entry["source"], entry["path"])
+            if not self._files.exists(entry["target"]) and self._files.exists(entry["source"]):
+                self._files.move(entry["source"], entry["target"])
         self._files.move(self._open, storage.join(self._tickets, f"{entries[0]['number']}.json"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,10 +21,8 @@ from tallyline.sources.scratch import materialize
 # Brings the values of columns of any type to one type.
 Render = Callable[[Column, T.DataType], Column]
 
-# A column with more distinct values than this is *varied*. Each such column doubles the rows that are joined to
-# count patterns, so beyond a few of them it is cheaper to compare the rest pair by pair.
-_VARIED_ABOVE = 32
-_VARIED_JOINED = 6
+# Condensing and joining one row takes about as long as comparing this many pairs.
+_PAIRS_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -140,12 +138,25 @@ class Crowds:
         return totals.where("n_pairs > 0")
 
     def _varied_positions(self) -> list[int]:
-        per_side = [
-            rows.agg(F.count("*"), *map(F.approx_count_distinct, self._fields(side, self.columns).values())).first()[1:]
-            for side, rows in self.rows.items()
-        ]
-        varied = {position: max(both) for position, both in enumerate(zip(*per_side)) if max(both) > _VARIED_ABOVE}
-        return sorted(varied, key=varied.get, reverse=True)[:_VARIED_JOINED]
+        """The columns with the most values. Each doubles the rows to join, so it is taken only while that pays."""
+        positions = range(len(self.columns))
+        _, *n_values = self._estimates([[position] for position in positions])
+        by_variety = sorted(positions, key=lambda position: -max(n_values[position]))
+        n_rows, *n_combinations = self._estimates([["key", *by_variety[taken:]] for taken in range(len(positions) + 1)])
+        n_keys = max(n_combinations[-1])
+        for taken, (left, right) in enumerate(n_combinations):
+            if left * right / n_keys <= _PAIRS_PER_ROW * sum(n_rows) * 2 ** (taken + 1):
+                break
+        return by_variety[:taken]
+
+    def _estimates(self, field_sets: Sequence[Sequence[int | str]]) -> list[tuple[int, int]]:
+        """Both sides' numbers of rows, and then of the distinct combinations in each set of fields."""
+
+        def of_side(side: str) -> Row:
+            hashes = (F.xxhash64(*[f"{side}_{field}" for field in fields]) for fields in field_sets)
+            return self.rows[side].agg(F.count("*"), *[F.approx_count_distinct(each, 0.2) for each in hashes]).first()
+
+        return list(zip(*map(of_side, SIDES)))
 
     def _fields(self, side: str, columns: Collection[str]) -> dict[str, str]:
         return {column: f"{side}_{position}" for position, column in enumerate(self.columns) if column in columns}

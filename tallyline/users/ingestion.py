@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.json_values import as_written, is_one_value, json_integer, json_texts, unwrap, wrap_and_parse
@@ -92,10 +92,14 @@ class RawLog:
         Their ids lie above all earlier ones, and rise with ``response_id`` and then ``element_no``.
         """
         batch = self._appended.next_batch()
-        steps = {"unwrap": partial(materialize, unwrap_responses(responses)), "last id": self._last_id}
+        bounds, answer = Observation(), F.when(F.col("outcome") == "ok", F.col("response_id"))
+        watched = unwrap_responses(responses).observe(
+            bounds, F.min(answer).alias("first"), F.max(answer).alias("last"), (F.max("element_no") + 1).alias("block")
+        )
+        steps = {"unwrap": partial(materialize, watched), "last id": self._last_id}
         unwrapped, last_id = run_together(self._spark, steps).values()
         self.unusable_responses.write(batch, unwrapped.where("outcome <> 'ok'"))
-        records = _numbered(unwrapped.where("outcome = 'ok'"), after=last_id)
+        records = _numbered(unwrapped.where("outcome = 'ok'"), after=last_id, **bounds.get)
         return self._appended.write(batch, records.withColumnRenamed("fetched_at", "ingestion_timestamp"))
 
     def _last_id(self) -> int:
@@ -122,13 +126,12 @@ def _open(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("elements", unwrap(F.col("_wrapper"))["users"]).withColumn("outcome", outcome)
 
 
-def _numbered(records: DataFrame, after: int) -> DataFrame:
-    """Add ``raw_id``, giving each answer a block of ids that is large enough for any of them.
+def _numbered(records: DataFrame, after: int, first: int | None, last: int | None, block: int | None) -> DataFrame:
+    """Add ``raw_id``, giving each answer from ``first`` to ``last`` a ``block`` of ids that is large enough for any.
 
     The block follows from the answer's id without a shuffle. Only answer ids that lie so far apart that
     their blocks would waste the id range are ranked first.
     """
-    first, last, block = records.agg(F.min("response_id"), F.max("response_id"), F.max("element_no") + 1).first()
 
     def raw_id(block_no: Column) -> Column:
         return block_no * (block or 0) + F.col("element_no") + F.lit(after + 1)

@@ -108,6 +108,7 @@ def test_payment_commands(run, count, awkward_dir, tmp_path):
     assert count(store / "payments") == 2
 
     booked = awkward_dir / "booked_payments.parquet"
+    on_saturday.parent.mkdir()
     on_saturday.write_text(content)
     run("payments-load", "--once", "--upsert", inbox=inbox, store=tmp_path / "a", booked=booked, weekdays=6)
     assert count(tmp_path / "a" / "merged_payments") == count(booked) + 1
