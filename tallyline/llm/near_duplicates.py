@@ -32,6 +32,7 @@ BLOCK_SIZE = 1024
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, set_high bigint, set_low bigint, buckets array<bigint>"
 _LINKS = "a bigint, b bigint"
+_SHINGLES = "row_no bigint, group bigint, component bigint, size bigint, shingles array<bigint>"
 _COMPARED_TOGETHER = 64
 
 
@@ -167,15 +168,42 @@ class _Search:
         # The members of a group's largest component need not be compared with each other.
         sizes = members.groupBy("group", "component").count()
         largest = store(sizes.groupBy("group").agg(F.max_by("component", "count").alias("largest")))
-        sides = lookup(members, largest, ["group"]).selectExpr("group", "member", "component <> largest AS open")
+        sides = lookup(members, largest, ["group"]).withColumn("open", F.expr("component <> largest"))
         texts = sides.join(self.candidates.drop("group"), "member")
-        return self._links(tiles.across_blocks(texts, tiles.text_share(self.block_size)))
+        texts = store(texts.withColumn("row_no", F.monotonically_increasing_id()))
+        return self._links(tiles.across_blocks(self._hopeful(texts), tiles.text_share(self.block_size)))
+
+    def _hopeful(self, texts: DataFrame) -> DataFrame:
+        """Leave out of large groups the texts with too many shingles that no other component of the group has.
+
+        Those can have no further link. This thins out a crowd that merely shares a passage, in linear time.
+        """
+        crowded = tiles.crowded_groups(texts.where("open"), tiles.text_share(self.block_size))
+        if crowded.isEmpty():
+            return texts
+        in_crowds = lookup(texts, crowded, ["group"], "left_semi")
+        sets = map_texts(in_crowds, partial(_list_shingles, hashing=self.hashing), _SHINGLES)
+        holders = sets.select("row_no", "size", "group", "component", F.explode("shingles").alias("shingle"))
+        by_shingle = holders.groupBy("group", "shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
+        crossing = store(by_shingle.where("crosses").drop("crosses"))
+        shared = lookup(holders, crossing, ["group", "shingle"], "left_semi").groupBy("row_no", "size").count()
+
+        threshold = exact_threshold(self.hashing.threshold)
+        enough = shared.where(F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator)
+        elsewhere = lookup(texts, crowded, ["group"], "left_anti")
+        return elsewhere.unionByName(lookup(texts, store(enough.select("row_no")), ["row_no"], "left_semi"))
 
     def _links(self, tiled: DataFrame) -> DataFrame:
         link = partial(_link, hashing=self.hashing)
         return map_groups(tiled.select("tile", "member", "text"), "tile", link, _LINKS, _COMPARED_TOGETHER)
 
 
+def _list_shingles(texts: pa.RecordBatch, hashing: MinMaxHash) -> pa.Table:
+    sets = hashing.shingles(texts["text"])
+    sized = pa.table(texts).append_column("size", pa.array(sets.sizes))
+    return sized.append_column("shingles", sets.holding(sets.values.view(np.int64)).to_arrow())
+
+
 def _link(tiled: pa.RecordBatch, hashing: MinMaxHash) -> pa.Table:
     sets, members = hashing.shingles(tiled["text"]), tiled["member"].to_numpy()
     similar = similar_pairs(sets, tiled["tile"].to_numpy(), exact_threshold(hashing.threshold))

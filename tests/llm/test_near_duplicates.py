@@ -57,18 +57,19 @@ def test_one_document_of_each_group_stays_and_a_tie_with_the_threshold_links(spa
     assert_rows(drop_near_duplicates(table), documents(spark, staying))
 
 
-def test_a_crowd_of_near_copies_is_compared_in_linear_work(spark, monkeypatch):
+def test_crowds_of_near_copies_and_of_texts_with_one_passage_are_compared_in_linear_work(spark, monkeypatch):
     chance, compared, links = random.Random(3), [], near_duplicates._Search._links
-    original = prose(chance, 150)
-    docs = numbered(altered(chance, original, 1) for _ in range(2000))
+    original, passage = prose(chance, 150), prose(chance, 150)
+    unrelated = [f"{passage} {prose(chance, 45, 10**6)}" for _ in range(1500)]
+    docs = numbered([*(altered(chance, original, 1) for _ in range(2000)), *unrelated])
 
     def counting(search, tiled):
         compared.extend(row["count"] for row in tiled.groupBy("tile").count().collect())
         return links(search, tiled)
 
     monkeypatch.setattr(near_duplicates._Search, "_links", counting)
-    assert find_near_duplicates(documents(spark, docs), block_size=50).where("kept").count() == 1
-    assert sum(compared) < 4 * len(docs) and max(compared) < 150
+    assert find_near_duplicates(documents(spark, docs), block_size=50).where("kept").count() == 1 + len(unrelated)
+    assert sum(compared) < 3 * len(docs) and max(compared) < 150
 
 
 def test_minima_and_maxima_both_estimate_the_similarity():
