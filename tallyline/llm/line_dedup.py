@@ -161,7 +161,7 @@ class _Join:
     def _with_text(self, members: DataFrame) -> DataFrame:
         wanted = lookup(self.texts, store(members.select("member.*").drop("line").distinct()), _DOCUMENT, "left_semi")
         lines = wanted.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        placed = lines.select(F.struct(*_DOCUMENT, "line").alias("member"), "text").repartition("member").distinct()
+        placed = lines.select(F.struct(*_DOCUMENT, "line").alias("member"), "text").dropDuplicates(["member"])
         return store(members.join(placed, "member").withColumn("n_bytes", F.octet_length("text")))
 
     def _verify(self, tiled: DataFrame) -> DataFrame:

@@ -26,14 +26,15 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
 
     The shards' row counts are at most one apart. The order depends on the rows, the seed and ``bucket_bytes``, and
     not on the cluster or on how the input is partitioned. Ids and texts may be null. Copies of a text are scattered
-    like any other rows; rows that repeat both id and text all stay, in random slots of one bucket.
+    like any other rows. Rows that repeat both id and text all stay; they share a bucket, unless they would overfill it
+    and are therefore told apart by where they were read.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    records = wrap(docs, key=F.xxhash64(F.lit(seed), "doc_id", "text"), size=F.octet_length(whole_text()))
-    keys = store(records.select("key", "size"))
+    key, size = F.xxhash64(F.lit(seed), "doc_id", "text"), F.octet_length(whole_text()) + _RECORD_BYTES
+    records, keys = _with_light_keys(wrap(docs, key=key, size=size), bucket_bytes)
     n_rows, n_bytes = keys.agg(F.count("*"), total("size")).first()
-    n_buckets = max(math.ceil((n_bytes + n_rows * _RECORD_BYTES) / bucket_bytes), 1)
+    n_buckets = max(math.ceil(n_bytes / bucket_bytes), 1)
     bucket = F.pmod("key", F.lit(n_buckets)).cast("int").alias("bucket")
     starts = store(running_starts(keys.groupBy(bucket).count(), "bucket", "count"))
 
@@ -91,6 +92,20 @@ def fisher_yates(draws: Column) -> Column:
     return let(draws, replay)
 
 
+def _with_light_keys(records: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The records, with new keys for repeats that would overfill a bucket, and a stored table of all keys and sizes."""
+    keys = store(records.select("key", "size"))
+    per_key = keys.groupBy("key").agg(((F.count("*") > 1) & (F.sum("size") > bucket_bytes)).alias("is_heavy"))
+    heavy = store(per_key.where("is_heavy").select("key"))
+    if heavy.isEmpty():
+        return records, keys
+    # The new keys are stored before they are used, so a recomputed task cannot change them.
+    repeats = lookup(records, heavy, ["key"], "left_semi")
+    salted = store(repeats.withColumn("key", F.xxhash64("key", F.monotonically_increasing_id())))
+    records = lookup(records, heavy, ["key"], "left_anti").unionByName(salted)
+    return records, store(records.select("key", "size"))
+
+
 def _shuffled(records: Column, seed: int) -> Column:
     """A bucket's documents, shuffled from the order of their keys so that the order of their arrival plays no part."""
     places = indexes(F.size(records))

@@ -36,7 +36,7 @@ def within_blocks(members: DataFrame, crowded: DataFrame, deals: int = 1) -> Dat
     dealt = sized.withColumn("deal", F.lit(0))
     if deals > 1:
         dealt = sized.withColumn("deal", F.explode(indexes(F.nvl2("blocks", F.lit(deals), F.lit(1)))))
-    block = F.pmod(F.xxhash64("member", "deal"), "blocks")
+    block = F.pmod(F.xxhash64(_draw(members), "deal"), "blocks")
     return dealt.withColumn("tile", F.xxhash64("group", "deal", block)).drop("blocks", "deal")
 
 
@@ -52,9 +52,14 @@ def across_blocks(members: DataFrame, share: Column) -> DataFrame:
     )
     sized = lookup(members, store(blocks.where("open_blocks > 1 OR settled_blocks > 1")), ["group"], "left")
 
-    n_open, n_settled, draw = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("member")
+    n_open, n_settled, draw = F.col("open_blocks"), F.col("settled_blocks"), _draw(members)
     own = F.when(n_open.isNull(), 0).when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_settled))
     partners = F.when(n_open.isNull(), 1).when(is_open, n_open + n_settled).otherwise(n_open)
     paired = sized.withColumn("other", F.explode(indexes(partners)))
     tile = F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))
     return paired.withColumn("tile", tile).drop("open_blocks", "settled_blocks", "other")
+
+
+def _draw(members: DataFrame) -> Column:
+    """What deals a row to its block. A member with many texts is spread like so many members."""
+    return F.xxhash64("member", "text") if "text" in members.columns else F.xxhash64("member")

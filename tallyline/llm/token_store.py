@@ -54,7 +54,9 @@ class TokenStore:
         kept, in an order that their texts decide. Other columns are ignored.
         """
         keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-        ranged = keyed.repartitionByRange(n_files or task_count(self.spark), "doc_id", "tie")
+        # Where a row was read lets a range end in the middle of very many equal rows.
+        keyed = keyed.withColumn("origin", F.spark_partition_id())
+        ranged = keyed.repartitionByRange(n_files or task_count(self.spark), "doc_id", "tie", "origin")
         encode = partial(_encode_part, encoder=tokenization.encoder(self.spark))
         options = {
             "compression": "zstd",

@@ -64,6 +64,14 @@ def test_the_order_follows_from_the_seed_alone_and_is_well_mixed(spark):
     assert np.abs(correlations - np.eye(4)).max() < 0.06
 
 
+def test_very_many_equal_rows_are_spread_over_the_buckets(spark):
+    docs = spark.range(3000).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id", "'a copy' AS text")
+    placed = sharding.shuffle_into_shards(docs, 4, bucket_bytes=80_000).withColumn("task", F.spark_partition_id())
+    rows = placed.collect()
+    assert_even_and_gapless([(row.shard, row.slot) for row in rows], 4)
+    assert len(rows) == 3000 and max(Counter(row.task for row in rows).values()) < 400
+
+
 def test_an_empty_table(spark, tmp_path):
     assert sharding.write_shards(documents(spark, []), str(tmp_path / "shards"), 3).collect() == []
 
