@@ -79,11 +79,11 @@ def full_size_copies(spark, tmp_path_factory) -> Copies:
 def test_full_size_reconciliation(spark, full_size_copies, tmp_path):
     output = Layer(spark, str(tmp_path))
     validation = jobs.write_reconciliation(full_size_copies, output)
-    errors, summary = output.read(jobs.VALIDATION_ERRORS), jobs.summarize_reconciliation(output)
+    errors, summary = output.read(jobs.VALIDATION_ERRORS), jobs.ValidationTables.in_layer(output).reports()
     phone, occupation = "verifica_flag_work_phone: Null no GCP", "verifica_occupation_type: Null no LCL"
 
     assert len(validation.columns) == 56 and errors.columns == validation.columns
-    assert tuples(keys.result_size(*full_size_copies, KEY)) == tuples(summary["rows_and_ids"]) == [(441_510, 438_510)]
+    assert tuples(keys.result_size(*full_size_copies, KEY)) == tuples(summary["totals"]) == [(441_510, 438_510)]
     assert tuples(summary["verdicts"]) == [(CONSISTENT, 86_978), (INCONSISTENT, 354_532)]
     assert [row[1:] for row in tuples(summary["scenarios"])] == [
         (phone, 217_363),
@@ -91,11 +91,11 @@ def test_full_size_reconciliation(spark, full_size_copies, tmp_path):
         (occupation, 39_043),
         ("verifica_id: Ausente no GCP", 4_051),
     ]
-    assert tuples(summary["lost_work_phones"]) == [
+    assert tuples(summary["work_phone"]) == [
         ("Null no GCP", None, False, 270_513),
         ("Null no GCP", None, True, 40_925),
     ]
-    assert tuples(summary["missing_occupations"]) == [("Null no LCL", NO_OCCUPATION, None, 133_118)]
+    assert tuples(summary["occupation"]) == [("Null no LCL", NO_OCCUPATION, None, 133_118)]
 
 
 def test_full_size_divergence(full_size_copies):
