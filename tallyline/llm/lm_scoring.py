@@ -38,8 +38,11 @@ BLOCK_BYTES = 4 << 20
 SHARD_NGRAMS = 500_000
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<int>, vocabulary array<bigint>, codes array<int>, n_words bigint"
-_EXPLODED = "shard bigint, block bigint, scored boolean, ngrams array<bigint>, counts array<int>"
-_JOINED = "block bigint, shard bigint, totals array<bigint>"
+# Nearly all counts are small, so each takes one byte, and those that would not fit follow in full.
+_COUNTS = "struct<bytes: binary, large: array<bigint>>"
+_LARGE = 255
+_EXPLODED = f"shard bigint, block bigint, scored boolean, ngrams array<bigint>, counts {_COUNTS}"
+_JOINED = f"block bigint, shard bigint, totals {_COUNTS}"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, matches array<bigint>"
 # Rows of these tables hold megabytes, so the writer must look at its buffers after each one.
 _LARGE_ROWS = {"compression": "zstd", "parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
@@ -47,14 +50,14 @@ _LARGE_ROWS = {"compression": "zstd", "parquet.block.size": str(4 << 20), "parqu
 
 def score_documents(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = ORDER,
     backoff: float = BACKOFF,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_words``, ``log10_score``, ``perplexity`` and ``matches``.
 
-    The counts come from all texts of ``reference``. Without one they come from all *other* rows of ``docs``, since a
+    The counts come from all texts of ``training``. Without it they come from all *other* rows of ``docs``, since a
     document would find every n-gram of its own. A word scores the relative frequency of the longest counted n-gram
     that ends in it, times ``backoff`` for each word of context given up; an unknown word counts as one occurrence
     more. ``matches[n]`` tells for how many words that n-gram had length ``n``, with 0 for unknown ones. Perplexity
@@ -65,9 +68,9 @@ def score_documents(
     """
     if order < 1:
         raise ValueError("The order of the model must be at least 1.")
-    parts = [_blocks(docs, block_bytes, counted=reference is None, scored=True)]
-    if reference is not None:
-        texts = reference.select(F.lit(None).alias("doc_id"), "text")
+    parts = [_blocks(docs, block_bytes, counted=training is None, scored=True)]
+    if training is not None:
+        texts = training.select(F.lit(None).alias("doc_id"), "text")
         parts.append(_blocks(texts, block_bytes, counted=True, scored=False))
     blocks = store(union_all(parts).withColumn("block", F.monotonically_increasing_id()), **_LARGE_ROWS)
     all_words, counted_words = blocks.agg(total("n_words"), total(F.when(F.col("counted"), F.col("n_words")))).first()
@@ -121,7 +124,7 @@ def _explode(batches: Iterator[pa.RecordBatch], length: int, n_shards: int) -> I
         columns = {
             "shard": shards[runs.offsets[:-1]],
             "ngrams": runs.to_arrow(),
-            "counts": runs.holding(counts * block["counted"][0].as_py()).to_arrow(),
+            "counts": _write_counts(runs.holding(counts * block["counted"][0].as_py())),
         }
         yield pa.table(columns | {name: pa.repeat(block[name][0], len(runs)) for name in ("block", "scored")})
 
@@ -130,9 +133,23 @@ def _count_and_join(shard: pa.Table) -> pa.Table:
     exploded = Ragged.from_arrow(shard["ngrams"])
     distinct, entry = np.unique(exploded.values, return_inverse=True)
     count_table = np.zeros(len(distinct), np.int64)
-    np.add.at(count_table, entry, Ragged.from_arrow(shard["counts"]).values.astype(np.int64))
-    joined = shard.select(["block", "shard"]).append_column("totals", exploded.holding(count_table[entry]).to_arrow())
-    return joined.filter(shard["scored"])
+    np.add.at(count_table, entry, _read_counts(shard["counts"]))
+    totals = _write_counts(exploded.holding(count_table[entry]))
+    return shard.select(["block", "shard"]).append_column("totals", totals).filter(shard["scored"])
+
+
+def _write_counts(counts: Ragged) -> pa.Array:
+    is_large = counts.values >= _LARGE
+    small = counts.holding(np.minimum(counts.values, _LARGE).astype(np.uint8))
+    large = Ragged.from_sizes(counts.values[is_large], counts.holding(is_large).sums())
+    return pa.StructArray.from_arrays([small.to_binary(), large.to_arrow()], ["bytes", "large"])
+
+
+def _read_counts(column: pa.ChunkedArray) -> np.ndarray:
+    small, large = column.flatten()
+    counts = Ragged.from_binary(small.combine_chunks(), np.uint8).values.astype(np.int64)
+    counts[counts == _LARGE] = Ragged.from_arrow(large).values
+    return counts
 
 
 @dataclass(frozen=True)
@@ -149,7 +166,7 @@ class _Backoff:
         contexts = self.corpus_words - is_counted * words.sizes[words.owners]
         frequency, matched = 1 / (contexts + 1), np.zeros(len(words.values), np.int64)
         for length in range(1, self.order + 1):
-            corpus = Ragged.from_arrow(totals.filter(pc.equal(totals["length"], length))["totals"]).values
+            corpus = _read_counts(totals.filter(pc.equal(totals["length"], length))["totals"])
             counts = _counts_elsewhere(words, length, corpus, is_counted)
             np.divide(counts, contexts, out=frequency, where=counts > 0)
             matched[counts > 0] = length
