@@ -93,12 +93,12 @@ class FileLedger:
         A file may be seen only after one that arrived later. Such a latecomer is judged together with the archive,
         so that nothing depends on the order. Archived files that it would have released sooner are redated.
         """
-        last_release = self._loading.read()["last_release"]
-        if all(batch["first_arrival"] > last_release for batch in self._open_batches()):
+        state = self._loading.read()
+        if all(batch["first_arrival"] > state["last_release"] for batch in self._open_batches()):
             return self.load(self._gate.release_on_arrival, write)
 
         def with_history(pending: DataFrame) -> DataFrame:
-            archive = self.archive.read()
+            archive = self.archive.read(range(state["loads"]))
             archived = archive.groupBy(archive.drop("loaded_at").columns).agg(F.min("loaded_at").alias("so_far"))
             released = self._gate.release_on_arrival(pending.unionByName(archived, allowMissingColumns=True))
             changed = released.where("so_far IS NULL OR loaded_at < so_far")
