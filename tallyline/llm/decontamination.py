@@ -51,6 +51,24 @@ def find_contamination(
     No more than about ``index_bytes`` of item text is broadcast at once. A larger benchmark takes one pass over the
     documents per slice of that size, with the same result.
     """
+    found = _with_findings(docs, benchmark, window, index_bytes)
+    return unwrap(found, *found.columns[1:], contaminated=F.col("n_hit") > 0)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows that hold no window of the benchmark, unchanged."""
+    return unwrap(_with_findings(docs, benchmark, window).where("n_hit = 0"))
+
+
+def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """All rows, with each run of hit words cut out of the ``text``. Other texts and columns are unchanged."""
+    found = _with_findings(docs, benchmark, window).withColumn("text", F.col("doc.text"))
+    gaps = F.transform("hit_spans", lambda span: span.withField("replacement", F.lit("")))
+    return unwrap(replace_spans(found, gaps), "text")
+
+
+def _with_findings(docs: DataFrame, benchmark: DataFrame, window: int, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """Each row as ``doc``, followed by what all slices of the benchmark found in it."""
     spark = docs.sparkSession
     rows = wrap(docs, findings=F.lit(None).cast(_FINDINGS))
     index = None
@@ -61,21 +79,7 @@ def find_contamination(
         index = spark.sparkContext.broadcast(_Index.of(items.collect(), window))
         scan = text_function(spark, partial(_scan, index=index), _FINDINGS)
         rows = rows.withColumn("findings", scan("doc.text", "findings"))
-    found = rows.select("doc", "findings.*")
-    return unwrap(found, *found.columns[1:], contaminated=F.col("n_hit") > 0)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows that hold no window of the benchmark, unchanged."""
-    found = find_contamination(docs.select(F.struct("*").alias("original"), "text"), benchmark, window)
-    return found.where(~F.col("contaminated")).select("original.*")
-
-
-def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """All rows, with each run of hit words cut out of the ``text``. Other texts and columns are unchanged."""
-    found = find_contamination(docs.select(F.struct("*").alias("original"), "text"), benchmark, window)
-    cut = replace_spans(found, F.transform("hit_spans", lambda span: span.withField("replacement", F.lit(""))))
-    return unwrap(cut.select(F.col("original").alias("doc"), "text"), "text")
+    return rows.select("doc", "findings.*")
 
 
 def _slices(benchmark: DataFrame, index_bytes: int) -> list[DataFrame]:

@@ -18,6 +18,7 @@ from tallyline.operators.frames import compute_once
 from tallyline.operators.joins import lookup
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+VERDICTS = ("failed_rules", "base_failed", "host_failure_rate", "host_rejected", "kept")
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -70,28 +71,17 @@ def judge_quality(
     rules: QualityRules = QualityRules(),
     carry: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Each row's ``carry`` columns, its ``MEASURES``, and the verdicts on it and on its ``host``.
+    """Each row's ``carry`` columns, its ``MEASURES``, and the ``VERDICTS`` on it and on its ``host``.
 
-    The verdicts are ``failed_rules``, ``base_failed``, ``host_failure_rate``, ``host_rejected`` and ``kept``. A
-    null or empty text has no words and so fails. Rows without a host are judged by the base rules alone. A
+    A null or empty text has no words and so fails. Rows without a host are judged by the base rules alone. A
     repeated row counts each time, and a host whose rate equals the limit is not rejected.
     """
-    rows = docs.select(F.struct(*carry), whole_text(), host).toDF("doc", "text", "host")
-    failed = F.array_compact(F.array(*[F.when(fails, name) for name, fails in rules.failures().items()]))
-    verdicts = {"failed_rules": failed, "base_failed": F.greatest(*rules.base_failures().values())}
-    judged = store(_measure(rows, rules.repeat_window).drop("text")).withColumns(verdicts)
-
-    hosts = host_verdicts(judged.select("host", (F.size("failed_rules") > 0).alias("failed")), rules)
-    joined = lookup(judged, hosts.select("host", "host_failure_rate", "host_rejected"), ["host"], "left")
-    rejected = F.coalesce("host_rejected", F.lit(False))
-    kept = ~F.col("base_failed") & ~rejected
-    return unwrap(joined, *MEASURES, *verdicts, "host_failure_rate", host_rejected=rejected, kept=kept)
+    return unwrap(_judged(docs, host, rules, carry), *MEASURES, *VERDICTS)
 
 
 def keep_quality(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, unchanged."""
-    rows = docs.select(F.struct("*"), "text", host).toDF("original", "text", "host")
-    return judge_quality(rows, "host", rules, carry=["original"]).where("kept").select("original.*")
+    return unwrap(_judged(docs, host, rules, carry=["*"]).where("kept"))
 
 
 def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -103,6 +93,19 @@ def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) ->
     return counts.withColumns({"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate})
 
 
+def _judged(docs: DataFrame, host: Column | str, rules: QualityRules, carry: Sequence[str]) -> DataFrame:
+    """The ``carry`` columns as ``doc``, with measures and verdicts. They are stored, so texts are measured once."""
+    rows = docs.select(F.struct(*carry), whole_text(), host).toDF("doc", "text", "host")
+    failed = F.array_compact(F.array(*[F.when(fails, name) for name, fails in rules.failures().items()]))
+    own_verdicts = {"failed_rules": failed, "base_failed": F.greatest(*rules.base_failures().values())}
+    measured = store(_measure(rows, rules.repeat_window).drop("text")).withColumns(own_verdicts)
+
+    hosts = host_verdicts(measured.select("host", (F.size("failed_rules") > 0).alias("failed")), rules)
+    rejected = F.coalesce("host_rejected", F.lit(False))
+    joined = lookup(measured, hosts, ["host"], "left")
+    return joined.withColumns({"host_rejected": rejected, "kept": ~F.col("base_failed") & ~rejected})
+
+
 def _fit_prior(counts: DataFrame) -> tuple[float, float]:
     """The mean and the weight (alpha + beta) of the hosts' true rates, by the method of moments.
 
