@@ -102,14 +102,10 @@ def find_near_duplicates(
     mates = _bucket_mates(marked.where(~is_copy))
     search = _Search(_candidate_texts(texts, mates), hashing, block_size)
     components = linked_components(copies.unionByName(search.near_least_mate()))
-    further = store(search.across_components(mates, components))
-    if not further.isEmpty():
-        components = linked_components(components.toDF("a", "b").unionByName(further))
-
-    labelled = lookup(signed.select("doc_id", "n_shingles"), components.toDF("doc_id", "least"), ["doc_id"], "left")
-    component = F.coalesce("least", "doc_id")
-    kept = F.equal_null(component, "doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    labelled = _labelled(signed.selectExpr("doc_id", "n_shingles", "doc_id AS component"), components)
+    if not (further := store(search.across_components(mates, components))).isEmpty():
+        labelled = _labelled(labelled, linked_components(further))
+    return labelled.selectExpr("doc_id", "n_shingles", "component AS component_id", "component <=> doc_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> DataFrame:
@@ -124,6 +120,12 @@ def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) ->
     return unwrap(single.unionByName(one_each.select("doc")))
 
 
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each row's ``component`` with the one that it is a node of, if any."""
+    joined = lookup(rows, components.toDF("component", "least"), ["component"], "left")
+    return joined.withColumn("component", F.coalesce("least", "component")).drop("least")
+
+
 def _sign(docs: pa.RecordBatch, hashing: MinMaxHash) -> pa.Table:
     sets = hashing.shingles(docs["text"])
     columns = {"n_shingles": sets.sizes, **fingerprints(sets), "buckets": hashing.buckets(sets).to_arrow()}
@@ -154,16 +156,19 @@ class _Search:
 
     def near_least_mate(self) -> DataFrame:
         crowded = tiles.crowded_groups(self.candidates, tiles.text_share(self.block_size))
-        return self._links(tiles.within_blocks(self.candidates, crowded, deals=2))
+        return self._links(tiles.within_blocks(self.candidates, crowded, deals=2), node="member")
 
     def across_components(self, mates: DataFrame, components: DataFrame) -> DataFrame:
-        """Mixed buckets whose pivots are connected form one group, so that a text travels once and not per band."""
-        labelled = mates
-        for node, label in (("pivot", "group"), ("member", "component")):
-            labelled = lookup(labelled, components.toDF(node, label), [node], "left", sample_from=mates)
-            labelled = labelled.withColumn(label, F.coalesce(label, node))
-        mixed = store(labelled.where("component <> group").select("bucket").distinct())
-        members = store(lookup(labelled, mixed, ["bucket"], "left_semi", sample_from=mates).drop("bucket").distinct())
+        """The links between components within the buckets that span several.
+
+        Such buckets form one group per least component, so that a text travels once and not once per band.
+        """
+        labelled = store(_labelled(mates.selectExpr("bucket", "member", "member AS component"), components))
+        spans = labelled.groupBy("bucket").agg(F.min("component").alias("group"), F.max("component").alias("last"))
+        mixed = store(spans.where("group < last").drop("last"))
+        if mixed.isEmpty():
+            return components.toDF("a", "b").limit(0)
+        members = store(lookup(labelled, mixed, ["bucket"]).drop("bucket").distinct())
 
         # The members of a group's largest component need not be compared with each other.
         sizes = members.groupBy("group", "component").count()
@@ -171,7 +176,8 @@ class _Search:
         sides = lookup(members, largest, ["group"]).withColumn("open", F.expr("component <> largest"))
         texts = sides.join(self.candidates.drop("group"), "member")
         texts = store(texts.withColumn("row_no", F.monotonically_increasing_id()))
-        return self._links(tiles.across_blocks(self._hopeful(texts), tiles.text_share(self.block_size)))
+        tiled = tiles.across_blocks(self._hopeful(texts), tiles.text_share(self.block_size))
+        return self._links(tiled, node="component")
 
     def _hopeful(self, texts: DataFrame) -> DataFrame:
         """Leave out of large groups the texts with too many shingles that no other component of the group has.
@@ -193,9 +199,9 @@ class _Search:
         elsewhere = lookup(texts, crowded, ["group"], "left_anti")
         return elsewhere.unionByName(lookup(texts, store(enough.select("row_no")), ["row_no"], "left_semi"))
 
-    def _links(self, tiled: DataFrame) -> DataFrame:
-        link = partial(_link, hashing=self.hashing)
-        return map_groups(tiled.select("tile", "member", "text"), "tile", link, _LINKS, _COMPARED_TOGETHER)
+    def _links(self, tiled: DataFrame, node: str) -> DataFrame:
+        nodes = tiled.select("tile", F.col(node).alias("node"), "text")
+        return map_groups(nodes, "tile", partial(_link, hashing=self.hashing), _LINKS, _COMPARED_TOGETHER)
 
 
 def _list_shingles(texts: pa.RecordBatch, hashing: MinMaxHash) -> pa.Table:
@@ -205,7 +211,7 @@ def _list_shingles(texts: pa.RecordBatch, hashing: MinMaxHash) -> pa.Table:
 
 
 def _link(tiled: pa.RecordBatch, hashing: MinMaxHash) -> pa.Table:
-    sets, members = hashing.shingles(tiled["text"]), tiled["member"].to_numpy()
+    sets, nodes = hashing.shingles(tiled["text"]), tiled["node"].to_numpy()
     similar = similar_pairs(sets, tiled["tile"].to_numpy(), exact_threshold(hashing.threshold))
-    roots = members[least_connected(len(members), [similar])]
-    return pa.table({"a": roots, "b": members}).filter(roots != members)
+    roots = nodes[least_connected(len(nodes), [similar])]
+    return pa.table({"a": roots, "b": nodes}).filter(roots != nodes)

@@ -63,9 +63,9 @@ def test_crowds_of_near_copies_and_of_texts_with_one_passage_are_compared_in_lin
     unrelated = [f"{passage} {prose(chance, 45, 10**6)}" for _ in range(1500)]
     docs = numbered([*(altered(chance, original, 1) for _ in range(2000)), *unrelated])
 
-    def counting(search, tiled):
+    def counting(search, tiled, node):
         compared.extend(row["count"] for row in tiled.groupBy("tile").count().collect())
-        return links(search, tiled)
+        return links(search, tiled, node)
 
     monkeypatch.setattr(near_duplicates._Search, "_links", counting)
     assert find_near_duplicates(documents(spark, docs), block_size=50).where("kept").count() == 1 + len(unrelated)
