@@ -3,7 +3,7 @@
 A line is the set of its words, which are split at white space with A-Z lower-cased. Lines with equal sets go on as
 one. The words of the others are ordered from rare to frequent, and lines meet under the words of their prefixes,
 or under pairs of them where words are frequent. There the length, positional and bitmap filters leave few
-candidates, which are verified on their full sets.
+candidates, which are verified on their full sets. Words are identified by 64-bit hashes.
 
 A line needs just one earlier match, so pairs are never listed. A first search within blocks removes nearly all of
 a crowd of similar lines in linear time. A second compares each line that is left with all its candidates.
@@ -11,7 +11,6 @@ a crowd of similar lines in linear time. A second compares each line that is lef
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -23,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.support import tiles
+from tallyline.llm.support.frequencies import WordFrequencies, level_of
 from tallyline.llm.support.overlap import exact_threshold, least_connected, similar_pairs
 from tallyline.llm.support.prefix_filter import candidate_pairs, parity_bitmaps, prefix_keys, prefix_lengths
 from tallyline.llm.support.ragged import Ragged
-from tallyline.llm.support.tables import indexes, let, store, unwrap, whole_text, wrap
+from tallyline.llm.support.tables import indexes, let, store, unwrap, wrap
 from tallyline.llm.support.words import FINGERPRINT, Words, fingerprints
-from tallyline.llm.support.workers import map_groups, map_partitions, map_texts, portions
+from tallyline.llm.support.workers import map_groups, map_texts
 from tallyline.operators.frames import union_all
 from tallyline.operators.joins import lookup
 
@@ -44,10 +44,6 @@ _LINES = (
 )
 # Keys that collide only add candidates, and shorter ones are cheaper to shuffle.
 _KEY_BITS = 40
-_WORD_COUNTS = "segment int, counters array<int>, counts array<bigint>"
-_COUNTER_BITS = 22
-_COUNTER_SEGMENTS = 64
-_SEGMENT_SIZE = (1 << _COUNTER_BITS) // _COUNTER_SEGMENTS
 # An entry under a key is far smaller than a line, so a block holds this many times more of them.
 _ENTRIES_PER_LINE = 4
 _FILTERED_TOGETHER = 50_000
@@ -66,31 +62,35 @@ def remove_similar_lines(
     A null text stays null and has no lines. A row without an id has no place in the order and is left alone. Rows
     that share an id are ordered by a hash of their texts; if these are equal too, they all get the same result.
     """
-    rows = wrap(docs, doc_id=F.col("doc_id").cast("long"), version=F.hash("text"), text=F.col("text"))
-    texts = rows.drop("doc").where("doc_id IS NOT NULL")
-    removed = _Join(texts, exact_threshold(threshold), max(min_words, 1), block_size).later_matches()
-    numbers = F.sort_array(F.collect_set("line")).alias("removed_lines")
-    marked = lookup(rows, store(removed.select("member.*").groupBy(*_DOCUMENT).agg(numbers)), _DOCUMENT, "left")
-
-    def remaining(lines: Column) -> Column:
-        return F.transform(F.array_except(indexes(F.size(lines)), "removed_lines"), lambda number: lines[number])
-
-    is_whole = F.col("removed_lines").isNull()
-    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    text = F.col("doc.text")
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
     return unwrap(
-        marked,
-        text=F.when(is_whole, F.col("text")).otherwise(F.array_join(let(F.split("text", "\n"), remaining), "\n")),
-        n_lines=F.when(whole_text() == "", 0).otherwise(line_feeds + 1).cast("long"),
-        n_removed=F.when(is_whole, 0).otherwise(F.size("removed_lines")).cast("long"),
-        removed_lines=F.coalesce("removed_lines", F.array()),
+        _cleaned(docs, threshold, min_words, block_size),
+        "text",
+        n_lines=F.when(text != "", line_feeds + 1).otherwise(0).cast("long"),
+        n_removed=F.zeroifnull(F.array_size("removed")).cast("long"),
+        removed_lines=F.coalesce("removed", F.array()),
     )
 
 
 def keep_new_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = 1) -> DataFrame:
     """The rows with their own columns after :func:`remove_similar_lines`, less those that it leaves without a word."""
-    cleaned = remove_similar_lines(docs.select(F.struct("*").alias("original"), "doc_id", "text"), threshold, min_words)
-    remaining = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return unwrap(remaining.select(F.col("original").alias("doc"), "text"), "text")
+    cleaned = _cleaned(docs, threshold, min_words, BLOCK_SIZE)
+    return unwrap(cleaned.where(F.isnull("removed") | F.col("text").rlike(r"[^\x20\x09-\x0D]")), "text")
+
+
+def _cleaned(docs: DataFrame, threshold: float, min_words: int, block_size: int) -> DataFrame:
+    """Each row as ``doc``, with its new ``text`` and the numbers of its ``removed`` lines, or null if it has none."""
+    rows = wrap(docs, doc_id=F.col("doc_id").cast("long"), version=F.hash("text"))
+    texts = rows.select(*_DOCUMENT, "doc.text").where("doc_id IS NOT NULL")
+    places = _Join(texts, exact_threshold(threshold), max(min_words, 1), block_size).later_matches().select("member.*")
+    removed = store(places.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("removed")))
+
+    def remaining(lines: Column) -> Column:
+        return F.transform(F.array_except(indexes(F.size(lines)), "removed"), lambda number: lines[number])
+
+    shortened = F.array_join(let(F.split("doc.text", "\n"), remaining), "\n")
+    return lookup(rows, removed, _DOCUMENT, "left").withColumn("text", F.nvl2("removed", shortened, "doc.text"))
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class _Join:
 
     def later_matches(self) -> DataFrame:
         """Each ``member`` that has an earlier match, at least once."""
-        frequencies = self.texts.sparkSession.sparkContext.broadcast(_word_frequencies(self.texts))
+        frequencies = self.texts.sparkSession.sparkContext.broadcast(WordFrequencies.of(self.texts))
         entries_per_block = _ENTRIES_PER_LINE * self.block_size
         describe = _Describer(frequencies, self.threshold, self.min_words, rare_below=entries_per_block)
         lines = store(map_texts(self.texts, describe, _LINES))
@@ -121,7 +121,8 @@ class _Join:
         crowded = tiles.crowded_groups(entries.where("NOT rare"), entry_share)
         circles = store(self._circles(tiles.within_blocks(entries, crowded)))
         homes = store(circles.groupBy("member").agg(F.min("group").alias("group")))
-        settled = self._match_at_home(homes)
+        candidates = self._with_text(homes)
+        settled = self._match_at_home(candidates)
 
         def with_open(members: DataFrame) -> DataFrame:
             flagged = lookup(members, settled.withColumn("open", F.lit(False)), ["member"], "left")
@@ -130,7 +131,9 @@ class _Join:
         if not crowded.isEmpty():
             in_crowds = store(with_open(lookup(entries, crowded, ["group"], "left_semi")))
             circles = store(circles.unionByName(self._circles(tiles.across_blocks(in_crowds, entry_share))))
-        rest = self._match_open(with_open(circles), homes)
+            if not (further := store(circles.select("member").subtract(homes.select("member")))).isEmpty():
+                candidates = candidates.unionByName(self._with_text(further), allowMissingColumns=True)
+        rest = self._match_open(with_open(circles), homes, candidates.drop("group"))
         return union_all([marked.where(is_copy).select("member"), settled, rest])
 
     def _circles(self, tiled: DataFrame) -> DataFrame:
@@ -139,24 +142,24 @@ class _Join:
         slim = tiled.select("tile", "member.*", "size", "skipped", "bitmap", *{"open"} & set(tiled.columns))
         return map_groups(slim, "tile", connect, f"group {_PLACE}, member {_PLACE}", _FILTERED_TOGETHER).distinct()
 
-    def _match_at_home(self, homes: DataFrame) -> DataFrame:
+    def _match_at_home(self, lines: DataFrame) -> DataFrame:
         """A stored table of the lines with a match in their own block of their earliest circle."""
-        lines = self._with_text(homes)
         crowded = tiles.crowded_groups(lines, tiles.text_share(self.block_size))
         return store(self._verify(tiles.within_blocks(lines, crowded)))
 
-    def _match_open(self, circles: DataFrame, homes: DataFrame) -> DataFrame:
+    def _match_open(self, circles: DataFrame, homes: DataFrame, candidates: DataFrame) -> DataFrame:
         """Compare each open line with all earlier lines of its circles.
 
         Circles whose earliest lines have the same home are merged, so that a line travels once and not per word.
         """
         waiting = circles.where("open AND member > group").groupBy("group").agg(F.max("member").alias("last_open"))
         unfinished = store(waiting.join(homes.toDF("group", "home"), "group", "left"))
+        if unfinished.isEmpty():
+            return homes.select("member").limit(0)
         needed = lookup(circles, unfinished, ["group"]).where("member <= last_open")
-        merged = store(needed.selectExpr("coalesce(home, group) AS group", "member", "open").distinct())
-        if merged.isEmpty():
-            return merged.select("member")
-        return self._verify(tiles.across_blocks(self._with_text(merged), tiles.text_share(self.block_size)))
+        merged = needed.selectExpr("coalesce(home, group) AS group", "member", "open").distinct()
+        lines = store(merged.join(candidates, "member"))
+        return self._verify(tiles.across_blocks(lines, tiles.text_share(self.block_size)))
 
     def _with_text(self, members: DataFrame) -> DataFrame:
         wanted = lookup(self.texts, store(members.select("member.*").drop("line").distinct()), _DOCUMENT, "left_semi")
@@ -169,71 +172,30 @@ class _Join:
         return map_groups(lines, "tile", verify, f"member {_PLACE}", _VERIFIED_TOGETHER)
 
 
-def _word_frequencies(texts: DataFrame) -> np.ndarray:
-    """How often words occur in all texts, on a logarithmic scale, in a table of fixed size that their hashes index.
-
-    Words that share a counter seem more frequent than they are. That can add candidates but loses no match, since
-    the filters only need every line to order its words in the same way.
-    """
-    per_task = map_partitions(texts.select("text"), _count_words, _WORD_COUNTS)
-    levels = per_task.groupBy("segment").applyInArrow(_add_counts, "segment int, levels binary")
-    table = np.zeros((_COUNTER_SEGMENTS, _SEGMENT_SIZE), np.uint8)
-    for row in store(levels).collect():
-        table[row.segment] = np.frombuffer(row.levels, np.uint8)
-    return table.ravel()
-
-
-def _counter_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _COUNTER_BITS)).view(np.int64)
-
-
-def _level_of(counts: np.ndarray | int) -> np.ndarray:
-    return (4 * np.log2(1 + counts)).astype(np.uint8)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
-    for docs in portions(batches):
-        np.add.at(counts, _counter_of(Words.split(docs["text"]).by_text.values), 1)
-    used = np.flatnonzero(counts)
-    by_segment = Ragged(used, np.searchsorted(used, np.arange(_COUNTER_SEGMENTS + 1) * _SEGMENT_SIZE))
-    columns = {
-        "segment": np.arange(_COUNTER_SEGMENTS),
-        "counters": by_segment.holding(used % _SEGMENT_SIZE).to_arrow(),
-        "counts": by_segment.holding(counts[used]).to_arrow(),
-    }
-    yield pa.table(columns).filter(by_segment.sizes > 0)
-
-
-def _add_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_SEGMENT_SIZE, np.int64)
-    for batch in batches:
-        np.add.at(counts, Ragged.from_arrow(batch["counters"]).values, Ragged.from_arrow(batch["counts"]).values)
-    yield pa.record_batch({"segment": pa.array(key), "levels": [_level_of(counts).tobytes()]})
-
-
 @dataclass(frozen=True)
 class _Describer:
     """Works out what the filters need to know of each line.
 
+    Frequencies need not be exact for that, as long as every line orders its words in the same way.
     ``n_rare`` counts the leading words of its prefix that occur less than ``rare_below`` times in all.
     """
 
-    frequencies: Broadcast[np.ndarray]
+    frequencies: Broadcast[WordFrequencies]
     threshold: Fraction
     min_words: int
     rare_below: int
 
     def __call__(self, docs: pa.RecordBatch) -> pa.Table:
+        levels = self.frequencies.value.levels
         lines, line_counts = Words.split(docs["text"]).by_line()
         vocabulary, codes = np.unique(lines.values, return_inverse=True)
-        rarest_first = np.argsort(self._levels(vocabulary), kind="stable")
+        rarest_first = np.argsort(levels(vocabulary), kind="stable")
         ranks = lines.holding(np.argsort(rarest_first)[codes]).distinct_codes()
 
         takes_part = ranks.sizes >= self.min_words
         sets = ranks.holding(vocabulary[rarest_first][ranks.values]).take(takes_part)
         prefixes = sets.heads(prefix_lengths(sets.sizes, self.threshold))
-        n_rare = prefixes.holding(self._levels(prefixes.values) < _level_of(self.rare_below)).sums()
+        n_rare = prefixes.holding(levels(prefixes.values) < level_of(self.rare_below)).sums()
         keys, skips = prefix_keys(sets, n_rare, self.threshold)
         by_document = Ragged.from_sizes(takes_part, line_counts)
         places = docs.select(_DOCUMENT).take(by_document.owners[takes_part])
@@ -247,9 +209,6 @@ class _Describer:
         }
         return pa.table(columns | fingerprints(sets))
 
-    def _levels(self, words: np.ndarray) -> np.ndarray:
-        return self.frequencies.value[_counter_of(words)]
-
 
 def _connect_candidates(entries: pa.RecordBatch, threshold: Fraction) -> pa.Table:
     tile, size, skipped = (entries[name].to_numpy() for name in ("tile", "size", "skipped"))
