@@ -47,6 +47,7 @@ def find_contamination(
     ids of those windows' items as sorted strings; ``hit_spans``, the runs of hit words with their ``start`` and
     ``end`` in code points; and ``contaminated``. A null text has no words, and a null item id reads as the empty
     string. Each row is scanned whole and on its own, whatever its id.
+    Input columns with the names of the added ones are replaced, and an empty table stays empty.
 
     No more than about ``index_bytes`` of item text is broadcast at once. A larger benchmark takes one pass over the
     documents per slice of that size, with the same result.

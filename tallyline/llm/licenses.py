@@ -59,7 +59,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     ``catalogue`` has a ``license_id``, one of the ``CATEGORIES`` as ``category``, and a ``text``; by default it is
     that of :func:`known_licenses`. The added columns are ``license_ids``, sorted; ``license_category``, the most
     restrictive of their categories, or null without any; and ``is_license_text``, true if the entire text is a match.
-    A null or empty text matches nothing. A row's result depends on its text alone, whatever its id.
+    A null or empty text matches nothing. A row's result depends on its whole text alone, whatever its id.
+    Input columns with the names of the added ones are replaced, and an empty table stays empty.
     """
     known = _digests(known_licenses(docs.sparkSession) if catalogue is None else catalogue)
     rows = wrap(docs, text=whole_text(), text_key=F.unhex(F.md5(whole_text())))

@@ -38,6 +38,7 @@ BLOCK_SIZE = 1024
 # Where a line stands; lesser is earlier. The version, a checksum of the text, tells rows with one id apart.
 _PLACE = "struct<doc_id: bigint, version: int, line: int>"
 _DOCUMENT = ["doc_id", "version"]
+_WORD = r"[^\x20\x09-\x0D]"
 _LINES = (
     f"member {_PLACE}, set_high bigint, set_low bigint, size int, bitmap binary,"
     " keys array<bigint>, skips array<int>, n_rare int"
@@ -60,7 +61,8 @@ def remove_similar_lines(
     ``n_lines``, ``n_removed`` and ``removed_lines``, the numbers of those lines from 0.
 
     A null text stays null and has no lines. A row without an id has no place in the order and is left alone. Rows
-    that share an id are ordered by a hash of their texts; if these are equal too, they all get the same result.
+    that share an id are ordered by a hash of their texts; if these are equal too, they all get the same result. Input
+    columns with the names of the added ones are replaced, and an empty table stays empty.
     """
     text = F.col("doc.text")
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
@@ -74,9 +76,16 @@ def remove_similar_lines(
 
 
 def keep_new_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = 1) -> DataFrame:
-    """The rows with their own columns after :func:`remove_similar_lines`, less those that it leaves without a word."""
-    cleaned = _cleaned(docs, threshold, min_words, BLOCK_SIZE)
-    return unwrap(cleaned.where(F.isnull("removed") | F.col("text").rlike(r"[^\x20\x09-\x0D]")), "text")
+    """The rows with their own columns after :func:`remove_similar_lines`, less those that it leaves without a word.
+
+    If there is a column ``n_chars``, a text that was shortened gets its new length there.
+    """
+    is_whole = F.isnull("removed")
+    cleaned = _cleaned(docs, threshold, min_words, BLOCK_SIZE).where(is_whole | F.col("text").rlike(_WORD))
+    if "n_chars" not in docs.columns:
+        return unwrap(cleaned, "text")
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return unwrap(cleaned, "text", n_chars=F.when(is_whole, F.col("doc.n_chars")).otherwise(length))
 
 
 def _cleaned(docs: DataFrame, threshold: float, min_words: int, block_size: int) -> DataFrame:

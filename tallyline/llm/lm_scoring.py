@@ -64,7 +64,8 @@ def score_documents(
     is ten to the minus mean score, so lower is more typical.
 
     A null or empty text scores 0 and has no perplexity. Ids may be null or repeated: every row is a document, and
-    copies vouch for each other. Other columns are ignored.
+    copies vouch for each other. A text above ``block_bytes`` is a block of its own. Other columns are ignored,
+    and an empty table gives no scores.
     """
     if order < 1:
         raise ValueError("The order of the model must be at least 1.")

@@ -88,7 +88,8 @@ def find_near_duplicates(
 
     ``kept`` says that the row has that least id. A text without words is linked with nothing. So is a row without an
     id, which has no component and is kept. Rows that share an id are one document, which has the links of all their
-    texts. Other columns are ignored.
+    texts. Texts are compared whole, and a similarity equal to the threshold is a link. Other columns are ignored,
+    and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = store(map_texts(texts, lambda batch: _sign(batch, hashing), _SIGNATURES))

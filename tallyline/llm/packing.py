@@ -42,7 +42,8 @@ def pack_documents(
     A piece holds the ``length`` ids from ``start`` on of the ``doc_tokens`` ids of the document ``doc_id``, in ``ids``
     as little-endian unsigned 32-bit integers. Sequence ids are unique but have gaps. Every row is packed, also if its
     id is null or repeated, and a null or empty text is the end id alone. Pieces of equal length are taken in input
-    order, so the same files in the same splits give the same sequences. Other columns are ignored.
+    order, so the same files in the same splits give the same sequences. Other columns are ignored, and an empty
+    table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")

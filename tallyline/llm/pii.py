@@ -199,7 +199,7 @@ def find_personal_data(
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start and then as the
     recognizers are; those of different kinds may overlap. A null or empty text has none. Each row is scanned whole
-    and on its own, whatever its id.
+    and on its own, whatever its id. An input column of that name is replaced, and an empty table stays empty.
     """
     scan = text_function(docs.sparkSession, partial(_scan, recognizers=recognizers, min_score=min_score), _SPANS)
     return docs.withColumn("pii_spans", scan("text"))

@@ -74,7 +74,8 @@ def judge_quality(
     """Each row's ``carry`` columns, its ``MEASURES``, and the ``VERDICTS`` on it and on its ``host``.
 
     A null or empty text has no words and so fails. Rows without a host are judged by the base rules alone. A
-    repeated row counts each time, and a host whose rate equals the limit is not rejected.
+    repeated row counts each time, and a host whose rate equals the limit is not rejected. Texts are measured whole.
+    Input columns with the names of the added ones are replaced, and an empty table stays empty.
     """
     return unwrap(_judged(docs, host, rules, carry), *MEASURES, *VERDICTS)
 

@@ -27,7 +27,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
     The shards' row counts are at most one apart. The order depends on the rows, the seed and ``bucket_bytes``, and
     not on the cluster or on how the input is partitioned. Ids and texts may be null. Copies of a text are scattered
     like any other rows. Rows that repeat both id and text all stay; they share a bucket, unless they would overfill it
-    and are therefore told apart by where they were read.
+    and are therefore told apart by where they were read. A text above ``bucket_bytes`` just makes its bucket larger.
+    Input columns with the names of the added ones are replaced, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

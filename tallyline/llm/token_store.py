@@ -51,7 +51,7 @@ class TokenStore:
         """Tokenize every whole text into this store, which must not exist yet.
 
         A null or empty text is the end id alone. Rows without an id come first, and rows that share one are all
-        kept, in an order that their texts decide. Other columns are ignored.
+        kept, in an order that their texts decide. Other columns are ignored, and no rows give an empty store.
         """
         keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
         # Where a row was read lets a range end in the middle of very many equal rows.
