@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All but the last return
-the columns that they were given. What the stages do with null, empty and repeated rows is stated by their operators.
+the columns that they were given, whatever their names. All read whole texts, and pass an empty table on as empty.
+
+Null and empty texts go in the first stage; any later one would let them through, and pack them as the end id alone.
+A row without a source is judged by itself, and one without an id is never taken for a duplicate. Of rows that repeat
+both id and text, the third stage keeps one. A similarity of exactly 0.8 is a match, and the lesser id wins.
 """
 
 from __future__ import annotations
@@ -23,8 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that resemble an earlier line, drop documents that this empties, and update ``n_chars``."""
-    cleaned = line_dedup.keep_new_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    return line_dedup.keep_new_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
