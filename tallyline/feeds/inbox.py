@@ -154,7 +154,8 @@ def read_deliveries(
         try:
             with configured(spark, _LIST_DIRECTLY):
                 records = reader.csv([storage.escape_glob(each.path) for each in readable], recursiveFileLookup=True)
-            number = F.regexp_extract("_metadata.file_path", "/delivery-([0-9]{16,})-", 1).cast("bigint")
+            from_number = F.substring_index("_metadata.file_path", "/claimed/delivery-", -1)
+            number = F.substring_index(from_number, "-", 1).cast("bigint")
             row_no = F.monotonically_increasing_id().alias("row_no")
             place = F.struct("_metadata.file_name", "_metadata.file_block_start", row_no)
             return use(records.select("*", number.alias("_number"), place.alias("_place"))), unreadable

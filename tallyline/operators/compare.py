@@ -83,7 +83,8 @@ def schema_drift(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def column_parity(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per column, each table's nulls, distinct values and non-null count; null where it lacks the column."""
-    counts = value_counts({"src": source, "tgt": target})
+    tables = {"src": source, "tgt": target}
+    counts = value_counts({side: rows.toDF(*_fields(rows)) for side, rows in tables.items()})
     is_value, n = has_value(counts).cast("bigint"), F.col("n")
     metrics = {"nulls": (1 - is_value) * n, "distinct": is_value, "count": is_value * n}
     side_by_side = {
@@ -91,7 +92,7 @@ def column_parity(source: DataFrame, target: DataFrame) -> DataFrame:
         for metric, amount in metrics.items()
         for side in ("src", "tgt")
     }
-    return counts.groupBy(F.lower("column_name").alias("column_name")).agg(*named(side_by_side))
+    return counts.groupBy("column_name").agg(*named(side_by_side))
 
 
 def key_divergence(source: KeyedTable, target: KeyedTable, tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyline.sources.tables import literal_table
 
 FIELDS = {"line_id": "bigint", "payment_id": "bigint", "customer_id": "bigint", "amount": "string", "paid_at": "string"}
 
+_HEADER = rf"(?i)\A{','.join(FIELDS)}\z"
 _PORTABLE_NAME = r"\A\p{Print}{0,64}\z"
 _SPELLED_OUT = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
 _LISTED = "_number bigint, file_id bigint, file_name string, arrived_at timestamp_ntz, is_unreadable boolean"
@@ -47,7 +48,7 @@ def read_files(spark: SparkSession, deliveries: Sequence[Delivery], file_name: s
         file_id = delivery.stated_id if uses[delivery.stated_id] == 1 else delivery.number
         listed.append((delivery.number, file_id, delivery.file_name, delivery.arrived_at, delivery in unreadable))
     one_per_file = literal_table(spark, listed, _LISTED)
-    is_header = F.lower(F.replace("unreadable_text", F.lit('"'))).eqNullSafe(",".join(FIELDS))
+    is_header = F.replace("unreadable_text", F.lit('"')).rlike(_HEADER).eqNullSafe(True)
     lines = records.where(~is_header).join(F.broadcast(one_per_file), "_number").select("file_id", *columns)
     return one_per_file.drop("_number"), lines
 

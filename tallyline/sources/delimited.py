@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame, schema: str, separator: str) -> DataFrame:
     fields = T.StructType.fromDDL(schema)
     split = lines.where("line_text <> ''").withColumn("_split", _split(F.col("line_text"), separator))
     records = compute_once(split, "_texts", F.col("_split")).where(
-        ~F.lower(F.get("_texts", 0)).eqNullSafe(fields[0].name.lower())
+        ~F.get("_texts", 0).rlike(rf"(?i)\A\Q{fields[0].name}\E\z").eqNullSafe(True)
     )
 
     texts = [F.get("_texts", position) for position in range(len(fields))]
