@@ -20,6 +20,8 @@ from tallyline.llm.support.ragged import Ragged
 from tallyline.llm.support.words import hash_stretches
 
 _MEMORY_BYTES = 48 << 20
+# The letters of Latin-1, none of which combines with its neighbour.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PROBE = "It's  a probe,\n\n with 12 345 café words.\t \nAnd an end. "
 
 
@@ -102,6 +104,7 @@ class _LoadedTokenizer:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._memory = _WordMemory()
+        self._spellings = _spellings(tokenizer)
 
     def whole(self, texts: pa.Array) -> Ragged:
         return Ragged.from_binary(self._encode(texts), np.uint32)
@@ -110,9 +113,22 @@ class _LoadedTokenizer:
         data = Ragged.from_binary(texts, np.uint8)
         cuts = _word_ends(data)
         words = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        ids = Ragged.from_binary(self._memory.recall(words.dictionary, self._encode).take(words.indices), np.uint32)
+        encodings = self._memory.recall(words.dictionary, self._encode_words)
+        ids = Ragged.from_binary(encodings.take(words.indices), np.uint32)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A plain word needs no splitting, so it is spelled letter by letter and goes straight to the model."""
+        if not self._spellings:
+            return self._encode(words)
+        words, tokenize = words.cast(pa.string()), self._tokenizer.model.tokenize
+        is_plain = pc.match_substring_regex(words, f"^ [{_LETTERS}]+$")
+        plain = words.filter(is_plain).to_numpy(zero_copy_only=False)
+        tokenized = (tokenize(word.translate(self._spellings)) for word in plain)
+        ids = [array("I", [token.id for token in tokens]).tobytes() for tokens in tokenized]
+        both = pa.concat_arrays([self._encode(words.filter(pc.invert(is_plain))), pa.array(ids, pa.binary())])
+        return both.take(np.argsort(pc.sort_indices(is_plain).to_numpy()))
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
@@ -133,6 +149,22 @@ def _load(definition: str, tokenization: Tokenization) -> _LoadedTokenizer:
     return tokenizer
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for a leading space and for each of the ``_LETTERS``; empty if that is not so simple."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(token.content.strip().isalpha() for token in added):
+        return {}
+    spellings = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    spellings[ord(" ")] = "".join(pieces(" a")).removesuffix(spellings[ord("a")])
+    word = f" {_LETTERS}{_LETTERS[::-1]}"
+    return spellings if pieces(word) == [word.translate(spellings)] else {}
+
+
 def _word_ends(texts: Ragged) -> np.ndarray:
     """The bounds of the texts, and the places where a word surely ends. Where that is unsure, a piece runs on.
 

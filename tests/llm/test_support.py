@@ -22,7 +22,7 @@ from tallyline.llm.support.words import Words, mix, shingle_sets
 from tests.helpers import tuples
 from tests.llm.corpus import is_similar, lowered, words_of
 
-PIECES = [*"abAZ1 \n\t.,'é\x00́ \u0085 Σ😀", "'s", "  ", "abcdefgh", "<|endoftext|>"]
+PIECES = [*"abAZ1 \n\t.,'é\x00́ \u0085 Σ😀", "'s", "  ", "abcdefgh", " Ñßÿ", " word", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=6)
 QUICKLY = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
@@ -55,6 +55,7 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 2000)
     plain = Tokenizer.from_file(tokens.tokenizer_file(name))
     tokenizer = tokens._LoadedTokenizer(plain)
+    assert tokens._spellings(plain)
 
     @settings(QUICKLY, max_examples=400)
     @given(TEXTS)
