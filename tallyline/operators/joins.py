@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyline.operators.frames import skew_sample, total
 from tallyline.sources import storage
@@ -14,8 +15,9 @@ from tallyline.sources import storage
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_MEMORY = 96 * 1024 * 1024
 _ROW_OVERHEAD = 48
-# A tenth of what Spark broadcasts unasked; measuring such a table would cost more than sending it.
+# Distinct rows of a fixed width hardly compress, so a table of them needs no measuring up to this size.
 _UNMEASURED_BYTES = 1024 * 1024
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 # A key that fills this many places of the skew sample has about half of one task's fair share of the rows.
 _HOT_FROM = 8
 
@@ -57,7 +59,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small both on disk and, since compression can hide a lot, when written out as text."""
     if not storage.is_stored_within(table, BROADCAST_BYTES):
         return False
-    if storage.is_stored_within(table, _UNMEASURED_BYTES):
+    if _has_fixed_width(table.schema) and storage.is_stored_within(table, _UNMEASURED_BYTES):
         return True
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD
     return table.select(total(row_bytes)).first()[0] <= BROADCAST_MEMORY
@@ -68,3 +70,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _has_fixed_width(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_has_fixed_width(field.dataType) for field in data_type)
+    return isinstance(data_type, _FIXED_WIDTH)

@@ -152,3 +152,8 @@ def is_stored_within(rows: DataFrame, max_bytes: int, max_files: int = 10_000) -
         return False
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size())) <= max_bytes
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files just as they are, so that reading them again gives the same rows."""
+    return rows._jdf.queryExecution().analyzed().children().isEmpty() and len(rows._jdf.inputFiles()) > 0

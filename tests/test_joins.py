@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import components, joins
+from tallyline.sources import storage
 from tallyline.sources.scratch import materialize
 from tests.helpers import assert_rows, final_plan, frame, settings
 
@@ -52,6 +53,11 @@ def test_a_small_table_is_broadcast_without_shuffling_the_rows(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
+    table = materialize(spark.range(0, 1100, 1, 4).selectExpr("id", "repeat('x', 100000) AS note"))
+    assert storage.is_stored_within(table, 1 << 20) and not joins.fits_broadcast(table)
+
+
 def test_components_of_a_long_chain_a_large_star_and_a_random_graph(spark, monkeypatch):
     chance = random.Random(4)
     chain = chance.sample(range(1000), 1000)
