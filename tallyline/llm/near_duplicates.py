@@ -212,7 +212,13 @@ def _list_shingles(texts: pa.RecordBatch, hashing: MinMaxHash) -> pa.Table:
 
 
 def _link(tiled: pa.RecordBatch, hashing: MinMaxHash) -> pa.Table:
+    """Link each node to the least one that its tile connects it with.
+
+    A task that is run again gets its rows in another order. It must give the very same links, because the next
+    stage may read some from each attempt, and parts of two different forests need not connect the same nodes.
+    """
     sets, nodes = hashing.shingles(tiled["text"]), tiled["node"].to_numpy()
     similar = similar_pairs(sets, tiled["tile"].to_numpy(), exact_threshold(hashing.threshold))
-    roots = nodes[least_connected(len(nodes), [similar])]
-    return pa.table({"a": roots, "b": nodes}).filter(roots != nodes)
+    tree, least = least_connected(len(nodes), [similar]), nodes.copy()
+    np.minimum.at(least, tree, nodes)
+    return pa.table({"a": least[tree], "b": nodes}).filter(least[tree] != nodes)

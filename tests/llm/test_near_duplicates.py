@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,15 @@ def test_crowds_of_near_copies_and_of_texts_with_one_passage_are_compared_in_lin
     assert sum(compared) < 3 * len(docs) and max(compared) < 150
 
 
+def test_a_task_that_is_run_again_on_reordered_rows_gives_the_same_links():
+    chance = random.Random(4)
+    original = prose(chance, 200)
+    rows = [{"tile": 1, "node": node, "text": altered(chance, original, 1)} for node in (5, 3, 9)]
+    for order in permutations([*rows, {"tile": 1, "node": 2, "text": prose(chance, 200)}]):
+        links = near_duplicates._link(pa.RecordBatch.from_pylist(list(order)), MinMaxHash())
+        assert links.sort_by("b").to_pydict() == {"a": [3, 3], "b": [5, 9]}
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     hashing = MinMaxHash(shingle_words=1, bands=2000)
     texts = [" ".join(map(str, range(start, start + 90))) for start in (0, 10)]
