@@ -2,23 +2,29 @@
 
 It is a two-pass external shuffle. Records are scattered by a seeded hash into buckets that fit in memory, and each
 bucket is then shuffled by the Fisher-Yates method and written. The buckets, laid end to end, are a uniform
-permutation. Everything is a Spark expression, and each record crosses the network once.
+permutation. A task takes a run of consecutive buckets, so their size decides neither the number of tasks nor that
+of files. Everything is a Spark expression, and each record crosses the network once.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.support.tables import indexes, let, running_starts, store, unwrap, whole_text, wrap
 from tallyline.operators.frames import total
 from tallyline.operators.joins import lookup
+from tallyline.session import task_count
 
 BUCKET_BYTES = 8 << 20
 # What a record is taken to need in memory besides its text.
 _RECORD_BYTES = 256
+# Buckets share a task once there are more than a few per shuffle partition, and only up to this size in all.
+_TASKS_PER_PARTITION = 4
+_TASK_BYTES = 512 << 20
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -37,14 +43,17 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
     n_rows, n_bytes = keys.agg(F.count("*"), total("size")).first()
     n_buckets = max(math.ceil(n_bytes / bucket_bytes), 1)
     bucket = F.pmod("key", F.lit(n_buckets)).cast("int").alias("bucket")
-    starts = store(running_starts(keys.groupBy(bucket).count(), "bucket", "count"))
+    counts = keys.groupBy(bucket).count()
+    buckets = store(running_starts(counts, "bucket", "count").join(counts, "bucket"))
 
-    scattered = records.select(bucket, "key", "doc").repartitionById(n_buckets, "bucket")
-    buckets = scattered.groupBy("bucket").agg(F.collect_list(F.struct("key", "doc")).alias("records"))
-    placed = lookup(buckets, starts, ["bucket"], sample_from=starts)
-    shuffled = placed.select("start", F.posexplode(_shuffled(F.col("records"), seed)).alias("index", "doc"))
+    most_tasks = max(_TASKS_PER_PARTITION * task_count(docs.sparkSession), math.ceil(n_bytes / _TASK_BYTES))
+    scatter = partial(_scatter, n_buckets=n_buckets, most_tasks=most_tasks)
+    # A bucket is shuffled from the order of its keys, so the order in which its records arrive plays no part.
+    rank = F.row_number().over(Window.partitionBy("task", "bucket").orderBy("key")) - 1
+    ranked = scatter(records.select(bucket, "key", "doc")).withColumn("rank", rank)
+    places = _shuffled_places(scatter(buckets), seed)
+    positioned = ranked.join(places.hint("shuffle_hash"), ["task", "bucket", "rank"])
 
-    positioned = shuffled.select("doc", (F.col("start") + F.col("index")).alias("position"))
     sharded = positioned.withColumn("shard", F.expr(f"position * {n_shards} div {max(n_rows, 1)}"))
     slot = F.expr(f"position - (shard * {n_rows} + {n_shards - 1}) div {n_shards}")
     return unwrap(sharded, shard=F.col("shard").cast("int"), slot=slot)
@@ -107,12 +116,20 @@ def _with_light_keys(records: DataFrame, bucket_bytes: int) -> tuple[DataFrame,
     return records, store(records.select("key", "size"))
 
 
-def _shuffled(records: Column, seed: int) -> Column:
-    """A bucket's documents, shuffled from the order of their keys so that the order of their arrival plays no part."""
-    places = indexes(F.size(records))
+def _scatter(rows: DataFrame, n_buckets: int, most_tasks: int) -> DataFrame:
+    """Send each row to the ``task`` of its ``bucket``. Tables scattered alike are joined where they lie."""
+    # Spark may choose to shuffle a join of single partitions once more.
+    n_tasks = max(min(n_buckets, most_tasks), 2)
+    task = F.expr(f"int(bigint(bucket) * {n_tasks} div {n_buckets})")
+    return rows.withColumn("task", task).repartitionById(n_tasks, "task")
+
+
+def _shuffled_places(buckets: DataFrame, seed: int) -> DataFrame:
+    """For each ``rank`` in a bucket of ``count`` records, the ``position`` from ``start`` on that the swaps give it."""
+    places = indexes(F.col("count").cast("int"))
     draws = F.transform(places, lambda place: F.pmod(F.xxhash64(F.lit(seed), "bucket", place), place + 1).cast("int"))
-    by_key = _sorted_by(records["key"], places)
-    return let(by_key, lambda ranked: F.transform(fisher_yates(draws), lambda rank: records[ranked[rank]]["doc"]))
+    shuffled = buckets.select("*", F.posexplode(fisher_yates(draws)).alias("index", "rank"))
+    return shuffled.selectExpr("task", "bucket", "rank", "start + index AS position")
 
 
 def _sorted_by(keys: Column, values: Column) -> Column:

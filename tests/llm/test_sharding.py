@@ -10,10 +10,12 @@ from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm import queries, sharding
-from tests.helpers import assert_rows, frame, physical_plan, tuples
+from tallyline.operators import joins
+from tests.helpers import assert_rows, frame, physical_plan, settings, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, stored_documents
 
 
@@ -30,6 +32,12 @@ def assert_even_and_gapless(places: list[tuple], n_shards: int) -> None:
     assert max(counts.values()) - min(counts[shard] for shard in range(n_shards)) <= 1
 
 
+def shuffled_columns(rows) -> list[set[str]]:
+    """For each exchange of the plan, the columns that it sends over the network."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", sent)) for sent in re.findall(r"Exchange\nInput (.*)", plan)]
+
+
 def test_replayed_swaps_equal_swaps_in_place(spark):
     chance = random.Random(1)
     draws = [list(each) for size in range(6) for each in product(*(range(place + 1) for place in range(size)))]
@@ -39,10 +47,17 @@ def test_replayed_swaps_equal_swaps_in_place(spark):
     assert_rows(found, [(each, swapped(each)) for each in draws])
 
 
-def test_the_files_hold_every_row_in_the_order_of_its_slot(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_the_files_hold_every_row_in_the_order_of_its_slot(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    planning = {
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     docs = [*numbered([*ODD_TEXTS, *["a copy"] * 200]), (None, None), (None, None), (5, "twice"), (5, "twice")]
     table = documents(spark, docs).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
-    written = sharding.write_shards(table, str(tmp_path / "shards"), 7, bucket_bytes=8000)
+    with settings(spark, planning):
+        written = sharding.write_shards(table, str(tmp_path / "shards"), 7, bucket_bytes=8000)
     assert_rows(written.drop("shard", "slot"), table.drop("shard"))
     assert_even_and_gapless(tuples(written.select("shard", "slot")), 7)
     for folder in (tmp_path / "shards").glob("shard=*"):
@@ -55,7 +70,7 @@ def test_the_order_follows_from_the_seed_alone_and_is_well_mixed(spark):
         docs = spark.range(0, 4000, 1, partitions).selectExpr("id AS doc_id", "'a copy' AS text")
         shuffled = sharding.shuffle_into_shards(docs, 5, seed, bucket_bytes=200_000)
         assert not re.search("Python|Arrow|Pandas", physical_plan(shuffled))
-        assert len(re.findall(r"\bExchange", physical_plan(shuffled))) == 1
+        assert shuffled_columns(shuffled) == [{"task", "bucket", "key", "doc"}, {"task", "bucket", "start", "count"}]
         return [row[-1] for row in sorted(tuples(shuffled.select("shard", "slot", "doc_id")))]
 
     first, other = order(1, seed=1), order(1, seed=2)
@@ -64,6 +79,20 @@ def test_the_order_follows_from_the_seed_alone_and_is_well_mixed(spark):
     assert np.abs(correlations - np.eye(4)).max() < 0.06
 
 
+def test_many_buckets_share_few_tasks_and_keep_their_order(spark):
+    def placed(partitions: int) -> list[tuple]:
+        docs = spark.range(2000).selectExpr("id AS doc_id", "'a copy' AS text")
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            shuffled = sharding.shuffle_into_shards(docs, 3, bucket_bytes=1000)
+            return sorted(tuples(shuffled.select("shard", "slot", "doc_id", F.spark_partition_id())))
+
+    few, more = placed(4), placed(7)
+    tasks = [row[-1] for row in few]
+    assert tasks == sorted(tasks) and len(set(tasks)) == 16
+    assert [row[:3] for row in few] == [row[:3] for row in more]
+    assert sorted(row[2] for row in few) == list(range(2000))
+
+
 def test_very_many_equal_rows_are_spread_over_the_buckets(spark):
     docs = spark.range(3000).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id", "'a copy' AS text")
     placed = sharding.shuffle_into_shards(docs, 4, bucket_bytes=80_000).withColumn("task", F.spark_partition_id())
