@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.support.ragged import Ragged, offsets_of, ranges
+from tallyline.llm.support.tables import store
 from tallyline.llm.support.tokens import Encoder, Tokenization
 from tallyline.llm.support.workers import map_partitions, portions
+from tallyline.sources import storage
 
 POOL_TOKENS = 4 << 20
 
@@ -52,7 +54,12 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``capacity``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence: its ``ids`` padded to ``capacity``, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    Pieces that are not a written table yet are stored first. A packing task that is run again may get its documents
+    in another order and place them differently, and no sequence may mix two such attempts.
+    """
+    pieces = pieces if storage.is_plain_scan(pieces) else store(pieces)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), (capacity - F.col("n_tokens")).cast("int")))

@@ -71,6 +71,14 @@ def test_sequences_hold_every_id_once(spark):
     assert dict(packing.assemble_sequences(packed, 64, pad_id=263).select("sequence_id", "ids").collect()) == padded
 
 
+def test_sequences_are_assembled_from_written_pieces_so_that_no_task_packs_twice(spark, tmp_path):
+    packed = queries.pack_for_training(documents(spark, numbered(["one", "two words"])).repartition(1))
+    assert "MapInArrow" not in physical_plan(packing.assemble_sequences(packed))
+    packed.write.parquet(str(tmp_path / "pieces"))
+    written = spark.read.parquet(str(tmp_path / "pieces"))
+    assert packing.assemble_sequences(written).inputFiles() == written.inputFiles()
+
+
 def test_an_empty_table_and_one_of_only_full_pieces(spark):
     assert queries.pack_for_training(documents(spark, [])).collect() == []
     assert padding_share(queries.pack_for_training(documents(spark, [(1, " a" * 4095)])).collect(), 2048) == 0
