@@ -10,14 +10,21 @@ both id and text, the third stage keeps one. A similarity of exactly 0.8 is a ma
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import decontamination, line_dedup, near_duplicates, quality
-from tallyline.llm.queries import pack_for_training
+from tallyline.llm.packing import assemble_sequences
+from tallyline.llm.queries import SEQUENCE_LENGTH, pack_for_training
+from tallyline.session import build_session
 from tallyline.sources import storage
 from tallyline.sources.scratch import scratch_folder, scratch_scope
-from tallyline.sources.tables import load_table, spread_if_small
+from tallyline.sources.tables import Layer, load_table, spread_if_small, table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +61,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the data folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs, results = load_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, results: str | None = None) -> DataFrame:
+    """Apply the stages to the data folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    The results last as long as the application, unless ``results`` names a folder to keep them in. A run that broke
+    off then goes on after its last finished stage. Take a new folder once the data or a stage has changed.
+    """
+    results = results or scratch_folder(spark, "corpus")
+    source = table_path(sf_dir, "documents")
     for name, stage in STAGES:
-        path = storage.join(results, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+        # A result is filed under the path of its input, so it is never taken for that of another input.
+        attempts = Layer(spark, storage.join(results, name, hashlib.sha256(source.encode()).hexdigest()[:16]))
+        finished = attempts.names()
+        target = attempts.path(finished[0] if finished else uuid.uuid4().hex)
+        if not finished:
+            with scratch_scope(spark):
+                stage(spark, spark.read.parquet(source), sf_dir).write.parquet(target)
+        source = target
+    return spark.read.parquet(source)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages on a data folder, and write the padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--results", help="folder that keeps each stage's result, so that a stopped run can go on")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("tallyline corpus pipeline")
+    assemble_sequences(run(spark, args.data, args.results), SEQUENCE_LENGTH).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,5 +53,33 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, monkeypatch,
     assert_rows([piece[:5] for piece in pieces.collect()], plain_pieces([*clean, (9, third)], 2048))
 
 
+def test_a_run_that_broke_off_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, results = write_folder(spark, tmp_path / "a", [(1, "one"), (2, "two")], []), str(tmp_path / "results")
+    started = []
+
+    def stages(**conditions: str) -> None:
+        def stage(name):
+            return name, lambda spark, docs, data_dir: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in conditions])
+
+    stages(first="doc_id > 1", second="assert_true(doc_id < 0, 'broke off') IS NULL")
+    with pytest.raises(PySparkException, match="broke off"):
+        corpus_pipeline.run(spark, folder, results)
+    stages(first="doc_id > 1", second="true")
+    assert tuples(corpus_pipeline.run(spark, folder, results).select("doc_id")) == [(2,)]
+    assert started == ["first", "second", "second"]
+
+    other = write_folder(spark, tmp_path / "b", [(3, "three")], [])
+    assert tuples(corpus_pipeline.run(spark, other, results).select("doc_id")) == [(3,)]
+
+
+def test_the_command_writes_padded_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main(["--data", write_folder(spark, tmp_path, [(1, "a b c")], []), "--output", output])
+    assert tuples(spark.read.parquet(output).select("doc_ids", "n_tokens", F.length("ids"))) == [([1], 4, 4 * 2048)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
