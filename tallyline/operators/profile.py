@@ -7,14 +7,15 @@ before the shuffle, and one shuffle serves any number of columns and tables.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyline.functions.text import column_text, comparable, quoted
-from tallyline.operators.frames import any_of, total, union_all, unpivot_cells
+from tallyline.operators.frames import any_of, named, total, union_all
 
 _VALUE_PREFIX = "value_"
 
@@ -23,17 +24,16 @@ def typed_cells(rows: DataFrame, columns: Mapping[int, str], keep: Sequence[str]
     """One row per cell of the numbered ``columns``: ``keep``, ``column_no``, and a value column per type.
 
     Only one value column is in use in a row. Such cells are much cheaper to group than names and texts.
+    The table is read once, however many types it has.
     """
-    by_type: dict[str, dict[int, Column]] = defaultdict(dict)
-    for column_no, column in columns.items():
-        data_type = rows.schema[column].dataType
-        slot = _VALUE_PREFIX + hashlib.sha256(data_type.simpleString().encode()).hexdigest()[:12]
-        by_type[slot][column_no] = comparable(F.expr(quoted(column)), data_type)
-    parts = [
-        unpivot_cells(rows, keep, cells, label="column_no").withColumnRenamed("value", slot)
-        for slot, cells in by_type.items()
-    ]
-    return union_all(parts, fill_missing=True)
+    types = {column: rows.schema[column].dataType for column in columns.values()}
+    unused = {_value_column(data_type): F.lit(None) for data_type in types.values()}
+
+    def cell(column_no: int, column: str) -> Column:
+        used = {_value_column(types[column]): comparable(F.expr(quoted(column)), types[column])}
+        return F.struct(F.lit(column_no).alias("column_no"), *named(unused | used))
+
+    return rows.select(*keep, F.inline(F.array(*starmap(cell, columns.items()))))
 
 
 def value_columns(cells: DataFrame) -> list[str]:
@@ -91,3 +91,7 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.zeroifnull(F.max(F.when(text.isNotNull(), n))).alias("top_count"),
         )
     )
+
+
+def _value_column(data_type: T.DataType) -> str:
+    return _VALUE_PREFIX + hashlib.sha256(data_type.simpleString().encode()).hexdigest()[:12]

@@ -7,8 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from tallyline.operators.compare import KeyedTable, compare, key_divergence
+from tallyline.operators.compare import KeyedTable, column_parity, compare, key_divergence
 from tallyline.operators.distributions import totals_and_ranges
+from tallyline.sources.scratch import materialize
 from tests.awkward_tables import NAN
 from tests.helpers import final_plan, frame, tuples
 
@@ -95,3 +96,12 @@ def test_totals_keep_the_ninth_decimal_and_do_not_overflow_on_the_way(spark):
         ("cancels", tiny, -2 * tiny, 3 * tiny, -huge, -2 * tiny, huge, -2 * tiny),
         ("overflows", None, 0, None, huge, None, huge, None),
     ]
+
+
+def test_column_parity_reads_each_table_once_whatever_its_types(spark):
+    columns = ["id", "string(id % 2) AS label", "double(nullif(id, 0)) AS amount", "map(1, id % 3) AS entries"]
+    source, target = (materialize(spark.range(size).selectExpr(*columns)) for size in (4, 5))
+    parity = column_parity(source, target)
+    assert final_plan(parity).count("FileScan") == 2
+    counts = {row.column_name: (row.src_nulls, row.src_distinct, row.tgt_distinct) for row in parity.collect()}
+    assert counts == {"id": (0, 4, 5), "label": (0, 2, 2), "amount": (1, 3, 4), "entries": (0, 3, 3)}
