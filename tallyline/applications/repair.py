@@ -39,7 +39,7 @@ def dropped_rows(copies: Copies) -> DataFrame:
     keyed = rows.where(F.isnotnull(KEY))
     per_key = add_up_sides(stack_sides(*copies.normalized(), [KEY]), KEY)
     repeated_keys = materialize(per_key.where("n_left > 1 OR n_right > 1").select(KEY))
-    variants = materialize(lookup(keyed, repeated_keys, [KEY], "left_semi").groupBy(*rows.columns).count())
+    variants = materialize(lookup(keyed, repeated_keys, [KEY], "left_semi", sparse=True).groupBy(*rows.columns).count())
     chosen = variants.groupBy("side", KEY).agg(F.min_by(F.struct(*rows.columns), _preference()).alias("row"))
     left_over = (
         variants.unionByName(chosen.selectExpr("row.*", "-1L AS count"))

@@ -80,6 +80,11 @@ def comparable(value: Column, data_type: T.DataType) -> Column:
     return F.to_json(value)
 
 
+def is_collated(data_type: T.DataType) -> bool:
+    """Whether the type holds texts that can be equal without hashing alike."""
+    return " collate " in data_type.simpleString()
+
+
 def is_comparable(data_type: T.DataType) -> bool:
     """Whether Spark can test values of this type for equality."""
     if isinstance(data_type, T.ArrayType):

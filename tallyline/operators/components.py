@@ -24,7 +24,7 @@ def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> D
     """
     per_value = rows.groupBy(*value).agg(F.min(node).alias("a"), F.max(node).alias("last"))
     shared = materialize(per_value.where("a < last").drop("last"))
-    return lookup(rows, shared, value).select("a", F.col(node).alias("b")).where("a <> b")
+    return lookup(rows, shared, value, sparse=True).select("a", F.col(node).alias("b")).where("a <> b")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

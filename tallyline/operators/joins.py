@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyline.functions.text import is_collated
 from tallyline.operators.frames import skew_sample, total
+from tallyline.operators.key_filter import KeyFilter
 from tallyline.sources import storage
 
 # The most that a broadcast table may take in its files, and once it is decoded.
@@ -29,6 +31,7 @@ def lookup(
     how: str = "inner",
     nulls_match: bool = False,
     sample_from: DataFrame | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, in which a key may be hot, with one row per key.
 
@@ -36,6 +39,9 @@ def lookup(
     :func:`fits_broadcast`. Otherwise only its rows for the keys that are hot in a sample of ``rows`` are, which
     the sample's size bounds. Rows with those keys stay where they are, and the rest take a shuffled join.
     If ``rows`` are costly to compute, ``sample_from`` may name a cheaper table with about the same keys.
+
+    ``sparse`` says that most rows will find no match. Nearly all of those then stay where they are too, provided
+    that a :class:`KeyFilter` of the table fits in ``BROADCAST_MEMORY``. The result is the same either way.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -45,14 +51,20 @@ def lookup(
     if fits_broadcast(table):
         return join(rows, F.broadcast(table))
 
-    key_hash = F.xxhash64(*keys)
-    hashes = (rows if sample_from is None else sample_from).select(key_hash.alias("key_hash"))
-    counts = skew_sample(hashes).groupBy("key_hash").count()
-    hot = [row.key_hash for row in counts.where(F.col("count") >= _HOT_FROM).collect()]
-    if not hot:
+    # Rows are routed by hash. Equal numbers hash alike only within one type, and collated texts not at all.
+    key_types = rows.select(*keys).union(table.select(*keys)).schema
+    if is_collated(key_types):
         return join(rows, table)
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in key_types])
+    hot = _hot_hashes(rows if sample_from is None else sample_from, key_hash)
     is_hot = key_hash.isin(hot)
-    return join(rows.where(~is_hot), table).unionByName(join(rows.where(is_hot), F.broadcast(table.where(is_hot))))
+    if sparse and (key_filter := KeyFilter.of(table, key_hash, BROADCAST_MEMORY)):
+        moving, staying = key_filter.split(rows, among=~is_hot)
+    elif hot:
+        moving, staying = rows.where(~is_hot), rows.where(is_hot)
+    else:
+        return join(rows, table)
+    return join(moving, table).unionByName(join(staying, F.broadcast(table.where(is_hot))))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -72,6 +84,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    counts = skew_sample(rows.select(key_hash.alias("key_hash"))).groupBy("key_hash").count()
+    return [row.key_hash for row in counts.where(F.col("count") >= _HOT_FROM).collect()]
+
+
 def _has_fixed_width(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.StructType):
         return all(_has_fixed_width(field.dataType) for field in data_type)

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tallyline.functions.text import is_collated
 from tallyline.session import task_count
 from tallyline.sources.scratch import checkpoint
 
@@ -45,7 +45,7 @@ class Tiling:
         """Find the hot keys. This reads only the key columns: once if there are no suspects, else thrice."""
         keys = left.selectExpr("left_key AS key", "true AS is_left").union(right.selectExpr("right_key", "false"))
         n_tasks = task_count(left.sparkSession)
-        if _is_collated(keys.schema["key"].dataType) or (suspects := _suspects(keys, tile_rows, n_tasks)) is None:
+        if is_collated(keys.schema["key"].dataType) or (suspects := _suspects(keys, tile_rows, n_tasks)) is None:
             return cls()
 
         n_results = F.expr("if(is_matched, double(n_left) * n_right, n_left + n_right)")
@@ -107,11 +107,6 @@ def with_keys(rows: DataFrame, side: str, hot_keys: DataFrame, how: str) -> Data
     return rows.join(F.broadcast(hot_keys), F.expr(f"{side}_key = hot_key"), how)
 
 
-def _is_collated(key_type: T.DataType) -> bool:
-    """Whether texts can be equal without hashing alike, which would send partners to different tiles."""
-    return " collate " in key_type.simpleString()
-
-
 def _suspects(keys: DataFrame, tile_rows: int, n_tasks: int) -> DataFrame | None:
     """The ``key_hash`` of every key that, by a sample, has its fraction of a task's work; None if no key is frequent.
 

@@ -22,5 +22,6 @@ def upsert(standing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
         .otherwise("updated")
     )
     replaced = incoming.join(before, key, "left").select(*incoming.columns, change_type.alias("change_type"))
-    kept = lookup(standing, incoming.select(key), [key], "left_anti").withColumn("change_type", F.lit("kept"))
+    untouched = lookup(standing, incoming.select(key), [key], "left_anti", sparse=True)
+    kept = untouched.withColumn("change_type", F.lit("kept"))
     return replaced.unionByName(kept)

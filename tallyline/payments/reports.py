@@ -73,7 +73,7 @@ def revisions(feed: Feed, booked: DataFrame, gate: Gate = Gate()) -> DataFrame:
     key, *fields = PAYMENT_FIELDS
     versions = _versions(feed, booked, gate)
     repeated = materialize(versions.groupBy(key).count().where("count > 1").select(key))
-    ordered = lookup(versions, repeated, [key], "left_semi").withColumn("place", F.struct(*LINE_ORDER))
+    ordered = lookup(versions, repeated, [key], "left_semi", sparse=True).withColumn("place", F.struct(*LINE_ORDER))
     paired = scan_groups(materialize(ordered), [key], "place", previous={"before": F.struct("file_id", *fields)})
     changed = [F.when(~F.equal_null(field, f"before.{field}"), field) for field in fields]
     return paired.where("before IS NOT NULL").select(

@@ -22,9 +22,10 @@ def nothing_is_small(spark, monkeypatch):
         yield
 
 
+@pytest.mark.parametrize("sparse", [False, True])
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_in_a_large_table_equals_a_plain_join(spark, nothing_is_small, how, nulls_match):
+def test_a_lookup_in_a_large_table_equals_a_plain_join(spark, nothing_is_small, how, nulls_match, sparse):
     chance = random.Random(2)
     rows = [(no, chance.choice(["hot", "hot but absent", None, f"cold {no % 50}"])) for no in range(600)]
     labels = {"hot": "x", None: "y", "cold 1": "z", "unused": "w"}
@@ -37,7 +38,39 @@ def test_a_lookup_in_a_large_table_equals_a_plain_join(spark, nothing_is_small,
         "left_semi": [row[:2] for row in labelled if row[2]],
         "left_anti": [row[:2] for row in labelled if not row[2]],
     }
-    assert_rows(joins.lookup(frame(spark, "no int, key string", rows), table, ["key"], how, nulls_match), expected[how])
+    found = joins.lookup(frame(spark, "no int, key string", rows), table, ["key"], how, nulls_match, sparse=sparse)
+    assert_rows(found, expected[how])
+
+
+@pytest.mark.parametrize("options", [{}, {"sparse": True}], ids=["dense", "sparse"])
+@pytest.mark.parametrize(
+    ("row_key", "table_key"),
+    [
+        ("int(id % 2)", "id"),
+        ("double(id % 2) * -1", "double(-id)"),
+        ("concat('a', id % 2) COLLATE UTF8_LCASE", "concat('A', id) COLLATE UTF8_LCASE"),
+    ],
+)
+def test_equal_keys_that_are_stored_differently_match(spark, nothing_is_small, row_key, table_key, options):
+    table = materialize(spark.range(5).selectExpr(f"{table_key} AS key"))
+    assert joins.lookup(spark.range(200).selectExpr(f"{row_key} AS key"), table, ["key"], **options).count() == 200
+
+
+def test_a_sparse_lookup_leaves_nearly_all_unmatched_rows_where_they_are(spark, nothing_is_small):
+    rows = spark.range(0, 100_000, 1, 1)
+    table = materialize(rows.where("id % 10 = 0").selectExpr("id", "1 AS n"))
+    by_task = joins.lookup(rows, table, ["id"], "left", sparse=True).groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count("*").alias("rows"), F.count("n").alias("matches")).collect()
+    assert sum(task.rows for task in tasks) == 100_000 and sum(task.matches for task in tasks) == 10_000
+    assert sum(task.rows for task in tasks if task.matches == 0) > 0.95 * 90_000
+
+
+def test_a_sparse_lookup_with_no_keys_or_too_many_for_a_filter(spark, nothing_is_small, monkeypatch):
+    rows = spark.range(1000)
+    assert joins.lookup(rows, materialize(spark.range(0)), ["id"], "left_anti", sparse=True).count() == 1000
+    monkeypatch.setattr(joins, "BROADCAST_MEMORY", 200)
+    joined = joins.lookup(rows, materialize(spark.range(300)), ["id"], "left_anti", sparse=True)
+    assert joined.count() == 700 and "Broadcast" not in final_plan(joined)
 
 
 def test_a_hot_key_stays_spread_over_the_tasks(spark, nothing_is_small):
