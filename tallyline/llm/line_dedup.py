@@ -99,7 +99,8 @@ def _cleaned(docs: DataFrame, threshold: float, min_words: int, block_size: int)
         return F.transform(F.array_except(indexes(F.size(lines)), "removed"), lambda number: lines[number])
 
     shortened = F.array_join(let(F.split("doc.text", "\n"), remaining), "\n")
-    return lookup(rows, removed, _DOCUMENT, "left").withColumn("text", F.nvl2("removed", shortened, "doc.text"))
+    marked = lookup(rows, removed, _DOCUMENT, "left", sparse=True)
+    return marked.withColumn("text", F.nvl2("removed", shortened, "doc.text"))
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ class _Join:
         frequencies.destroy()
 
         equal_sets = lines.groupBy(*FINGERPRINT).agg(F.min("member").alias("first"), F.count("*").alias("count"))
-        marked = lookup(lines, store(equal_sets.where("count > 1").drop("count")), FINGERPRINT, "left")
+        marked = lookup(lines, store(equal_sets.where("count > 1").drop("count")), FINGERPRINT, "left", sparse=True)
         is_copy = F.coalesce(F.col("first") < F.col("member"), F.lit(False))
         by_key = marked.where(~is_copy).select("*", F.posexplode("keys").alias("index", "group"))
         of_key = ["group", "skips[index] AS skipped", "index < n_rare AS rare"]
@@ -171,7 +172,8 @@ class _Join:
         return self._verify(tiles.across_blocks(lines, tiles.text_share(self.block_size)))
 
     def _with_text(self, members: DataFrame) -> DataFrame:
-        wanted = lookup(self.texts, store(members.select("member.*").drop("line").distinct()), _DOCUMENT, "left_semi")
+        documents = store(members.select("member.*").drop("line").distinct())
+        wanted = lookup(self.texts, documents, _DOCUMENT, "left_semi", sparse=True)
         lines = wanted.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
         placed = lines.select(F.struct(*_DOCUMENT, "line").alias("member"), "text").dropDuplicates(["member"])
         return store(members.join(placed, "member").withColumn("n_bytes", F.octet_length("text")))
