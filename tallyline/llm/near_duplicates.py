@@ -96,7 +96,7 @@ def find_near_duplicates(
 
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     equal_sets = linkable.groupBy(*FINGERPRINT).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    marked = lookup(linkable, store(equal_sets.where("first < last").drop("last")), FINGERPRINT, "left")
+    marked = lookup(linkable, store(equal_sets.where("first < last").drop("last")), FINGERPRINT, "left", sparse=True)
     is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
     copies = marked.where(is_copy).selectExpr("first AS a", "doc_id AS b")
 
@@ -113,7 +113,7 @@ def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) ->
     """The rows that :func:`find_near_duplicates` keeps, unchanged. Of rows that repeat both id and text, one stays."""
     by_id = find_near_duplicates(docs, hashing).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = store(by_id.where("NOT kept OR count > 1").drop("count"))
-    rows = lookup(wrap(docs, doc_id=F.col("doc_id").cast("long")), affected, ["doc_id"], "left")
+    rows = lookup(wrap(docs, doc_id=F.col("doc_id").cast("long")), affected, ["doc_id"], "left", sparse=True)
     single = rows.where("kept IS NULL").select("doc")
     if affected.where("kept").isEmpty():
         return unwrap(single)
@@ -137,13 +137,13 @@ def _bucket_mates(signed: DataFrame) -> DataFrame:
     """A stored table of each ``member`` of a shared ``bucket``, with that bucket's least member as ``pivot``."""
     entries = signed.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("member"))
     ends = entries.groupBy("bucket").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
-    return store(lookup(entries, store(ends.where("pivot < last").drop("last")), ["bucket"]))
+    return store(lookup(entries, store(ends.where("pivot < last").drop("last")), ["bucket"], sparse=True))
 
 
 def _candidate_texts(texts: DataFrame, mates: DataFrame) -> DataFrame:
     """A stored table of the ``text`` of each ``member`` of a shared bucket, with its least mate as ``group``."""
     least_mates = store(mates.groupBy("member").agg(F.min("pivot").alias("group")))
-    candidates = lookup(texts.selectExpr("doc_id AS member", "text"), least_mates, ["member"]).distinct()
+    candidates = lookup(texts.selectExpr("doc_id AS member", "text"), least_mates, ["member"], sparse=True).distinct()
     return store(candidates.withColumn("n_bytes", F.octet_length("text")))
 
 
