@@ -78,7 +78,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         (F.min("index") == 0).alias("is_license_text"),
     )
     return unwrap(
-        lookup(rows.drop("text"), store(found), ["text_key"], "left"),
+        lookup(rows.drop("text"), store(found), ["text_key"], "left", sparse=True),
         license_ids=F.coalesce("license_ids", F.array()),
         license_category=F.col("license_category"),
         is_license_text=F.coalesce("is_license_text", F.lit(False)),
