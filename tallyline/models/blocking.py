@@ -1,6 +1,7 @@
-"""Find the records that are worth comparing, at a cost that is linear however many of them are alike.
+"""Find the records that are worth comparing: those of one block, which have a trait in common.
 
-This is dynamic blocking, after McNeill, Kardes and Borthwick, "Dynamic record blocking", 2012.
+:func:`block_pairs` gives all such pairs. :func:`candidate_links` gives the few that stand out from their block, by
+dynamic blocking, after McNeill, Kardes and Borthwick, "Dynamic record blocking", 2012.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.frames import union_all
 from tallyline.operators.joins import lookup
+from tallyline.session import task_count
 from tallyline.sources.scratch import materialize
 from tallyline.sources.tables import spread_if_small
 
 BLOCK_SIZE = 10
+TILE_SIZE = 512
 
 
 def equal(value: Column) -> Column:
@@ -39,6 +42,50 @@ def nearby(number: Column, distance: int) -> Column:
     return _trait(number, F.array(F.xxhash64(step.cast("string")), F.xxhash64((step + 1).cast("string"))), F.col("id"))
 
 
+def block_pairs(records: DataFrame, traits: Sequence[Column], tile_size: int = TILE_SIZE) -> DataFrame:
+    """Every pair of records that share one of the ``traits``, exactly once, however large their block is.
+
+    Records that differ only in their ids go as one. A row has the fields of two records as ``a`` and ``b``, the
+    ``ids_a`` and ``ids_b`` that have those fields, the ``n_pairs`` that these make, and the ``block_size`` of the
+    smallest block that they share. A block is cut into tiles of about ``tile_size`` by ``tile_size`` records, which
+    are spread over all tasks. The rows are not stored, since a large block has very many: reduce or filter them.
+    """
+    members = spread_if_small(_copies(records, traits, tile_size))
+    entries = members.select("*", F.posexplode("blocks").alias("place", "block"))
+    smaller = F.slice("blocks.key", 1, F.col("place")).alias("smaller")
+    strips = F.ceil(F.col("block.size") / tile_size)
+    strip = F.pmod(F.xxhash64("least"), strips)
+    tile = ["block", "strip_a", "strip_b"]
+
+    def side(end: str, other: str, partners: Column) -> DataFrame:
+        member = F.struct("least", "ids", "fields", smaller).alias(end)
+        dealt = entries.select("block", member, strip.alias(f"strip_{end}"), F.explode(partners).alias(other))
+        return dealt.repartition(task_count(records.sparkSession), *tile)
+
+    left = side("a", "strip_b", F.sequence(strip, strips - 1))
+    right = side("b", "strip_a", F.sequence(F.lit(0), strip))
+    met = left.join(right.hint("merge"), tile)
+    once = met.where("(strip_a < strip_b OR a.least <= b.least) AND NOT arrays_overlap(a.smaller, b.smaller)")
+    n_a, n_b = F.size("a.ids").cast("long"), F.size("b.ids")
+    n_pairs = F.when(F.col("a.least") == F.col("b.least"), F.floor(n_a * (n_a - 1) / 2)).otherwise(n_a * n_b)
+    return once.select(
+        F.col("a.fields").alias("a"),
+        F.col("b.fields").alias("b"),
+        F.col("a.ids").alias("ids_a"),
+        F.col("b.ids").alias("ids_b"),
+        n_pairs.alias("n_pairs"),
+        F.col("block.size").alias("block_size"),
+    ).where("n_pairs > 0")
+
+
+def id_pairs(pairs: DataFrame, *keep: str) -> DataFrame:
+    """Each ``id_a`` below ``id_b`` that rows of :func:`block_pairs` stand for, with the columns to ``keep``."""
+    ids = pairs.select(*keep, F.expr("ids_a[0] = ids_b[0] AS is_mirrored"), "ids_b", F.explode("ids_a").alias("one"))
+    ids = ids.select(*keep, "is_mirrored", "one", F.explode("ids_b").alias("other"))
+    once = ids.where("one < other OR NOT is_mirrored")
+    return once.select(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), *keep)
+
+
 def candidate_links(
     records: DataFrame, traits: Sequence[Column], context: Sequence[Column], block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -79,6 +126,22 @@ def _shared_keys(records: DataFrame, traits: Sequence[Column]) -> DataFrame:
     return materialize(shared.groupBy("id").agg(F.collect_list(F.struct("trait", "key")).alias("keys")))
 
 
+def _copies(records: DataFrame, traits: Sequence[Column], lot_size: int) -> DataFrame:
+    """A stored table of distinct ``fields`` with their ``blocks``, smallest first, their ``ids`` and the ``least``.
+
+    Fields that very many records have take several rows, of about ``lot_size`` ids each.
+    """
+    keys = _shared_keys(records, traits).select("id", F.explode("keys.key").alias("key"))
+    sized = lookup(keys, materialize(keys.groupBy("key").agg(F.count("*").alias("size"))), ["key"])
+    blocks = sized.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("size", "key"))).alias("blocks"))
+    fields = F.struct(*records.drop("id").columns)
+    described = records.select("id", fields.alias("fields"), F.xxhash64(fields).alias("digest"))
+    lots = described.groupBy("digest").agg(F.ceil(F.count("*") / lot_size).alias("lots")).where("lots > 1")
+    members = lookup(described, materialize(lots), ["digest"], "left").join(blocks, "id")
+    copies = members.groupBy("fields", "blocks", F.pmod(F.xxhash64("id", "digest"), "lots").alias("lot"))
+    return materialize(copies.agg(F.collect_list("id").alias("ids"), F.min("id").alias("least")).drop("lot"))
+
+
 def _divided(members: DataFrame, n_traits: int) -> DataFrame:
     """Put each member into a smaller block per key of the first traits, where only keys of later traits are left."""
     by_key = members.withColumn("next", F.explode("keys")).where(F.col("next.trait") < n_traits)

@@ -4,18 +4,24 @@ Each field of a pair of records is *different*, *close* or the *same*. How likel
 strangers is measured on the data. How likely they are for two records of one entity, and how many such pairs
 there are, is learned by expectation maximization. Spark counts the candidate pairs per pattern of levels, and
 the fit needs only those counts, of which there are 4 ^ fields at most.
+
+The pairs of a crowd, which is a large block, grow with the square of its records. In one fit with the rest, an entity
+with many records would teach that all matches look like its own. So crowds of about one size get a second model,
+learned from all of their pairs, and the higher of a pair's two probabilities stands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyline.models.blocking import BLOCK_SIZE, id_pairs
+from tallyline.operators.frames import compute_once
 from tallyline.operators.joins import lookup
 from tallyline.operators.profile import has_value, value_counts
 from tallyline.session import run_together
@@ -27,6 +33,8 @@ MAX_FIELDS = 10
 # What is believed of a field in a true match before seeing data, and how many pairs that belief is worth.
 _PRIOR_LEVELS = np.array([0.2, 0.1, 0.7])
 _PRIOR_PAIRS = 10.0
+# In crowds the belief is also worth this share of the pairs, or a fit could drift to taking all namesakes for matches.
+_CROWD_PRIOR_SHARE = 0.1
 _FIT_STEPS = 100
 
 # Per field, the test whether two unequal values are close; None if they never are.
@@ -46,11 +54,12 @@ class LinkageModel:
         return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior))))
 
 
-def score_links(records: DataFrame, fields: Closeness, links: DataFrame) -> DataFrame:
-    """Learn a model from the distinct candidate ``links``, with the ids ``a`` and ``b``, and score them.
+def score_links(records: DataFrame, fields: Closeness, candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Learn to score the ``candidates``, as ``block_pairs`` gives them, and return every match among them.
 
+    The ``links`` are the ``candidate_links`` of the same traits, and are returned even if they do not match.
     ``records`` is a stored table with a unique ``id`` and the ``fields``. Returns ``id_a``, ``id_b``, their
-    ``match_probability``, and the ``same_fields`` and ``close_fields``.
+    ``match_probability``, the ``same_fields`` and ``close_fields``, and ``is_match`` if that is more likely than not.
     """
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"At most {MAX_FIELDS} fields can be compared.")
@@ -59,34 +68,55 @@ def score_links(records: DataFrame, fields: Closeness, links: DataFrame) -> Data
         described = records.select(F.col("id").alias(f"id_{end}"), F.struct(*fields).alias(end))
         pairs = lookup(pairs, described, [f"id_{end}"], sample_from=ends)
 
+    crowds = candidates.where(F.col("block_size") > BLOCK_SIZE).withColumn("scale", F.floor(F.log2("block_size")))
+    crowds = compute_once(crowds, "levels", _levels(fields))
+
     n_records = records.count()
     jobs = {
         "compared": partial(materialize, pairs.select("id_a", "id_b", _levels(fields))),
+        "crowds": crowds.groupBy("scale", "levels").agg(F.sum("n_pairs").alias("count")).collect,
         "same": partial(_same_by_chance, records, fields),
         "close": partial(_close_by_chance, records, fields, n_records),
     }
-    compared, same, close = run_together(records.sparkSession, jobs).values()
-    patterns = compared.groupBy("levels").count().collect()
-    model = fit(
-        patterns=np.array([levels for levels, _ in patterns], dtype=int).reshape(-1, len(fields)),
-        counts=np.array([count for _, count in patterns], dtype=float),
-        by_chance=np.column_stack([np.maximum(1 - close - same, 0.01), close, same]),
-        n_pairs=n_records * (n_records - 1) / 2,
-    )
+    compared, crowd_patterns, same, close = run_together(records.sparkSession, jobs).values()
+
+    def learned(patterns: Sequence[Row], prior_share: float = 0.0) -> Column:
+        counts = np.array([pattern["count"] for pattern in patterns], dtype=float)
+        model = fit(
+            patterns=np.array([pattern.levels for pattern in patterns], dtype=int).reshape(-1, len(fields)),
+            counts=counts,
+            by_chance=np.column_stack([np.maximum(1 - close - same, 0.01), close, same]),
+            n_pairs=n_records * (n_records - 1) / 2,
+            prior_pairs=max(_PRIOR_PAIRS, prior_share * counts.sum()),
+        )
+        return model.probability(F.col("levels"))
+
+    probability = in_crowd = learned(compared.groupBy("levels").count().collect())
+    for scale in sorted({pattern.scale for pattern in crowd_patterns}):
+        at_scale = learned([pattern for pattern in crowd_patterns if pattern.scale == scale], _CROWD_PRIOR_SHARE)
+        in_crowd = F.greatest(in_crowd, F.when(F.col("scale") == scale, at_scale))
+
+    is_match = F.col("match_probability") > 0.5
+    matching = crowds.withColumn("match_probability", in_crowd).where(is_match)
+    matches = materialize(id_pairs(matching, "levels", "match_probability"))
+    others = compared.join(matches, ["id_a", "id_b"], "left_anti").withColumn("match_probability", probability)
 
     def fields_at(level: int) -> Column:
         return F.concat_ws(",", *[F.when(F.col("levels")[no] == level, name) for no, name in enumerate(fields)])
 
-    return compared.select(
+    return matches.unionByName(others).select(
         "id_a",
         "id_b",
-        model.probability(F.col("levels")).alias("match_probability"),
+        "match_probability",
         fields_at(SAME).alias("same_fields"),
         fields_at(CLOSE).alias("close_fields"),
+        is_match.alias("is_match"),
     )
 
 
-def fit(patterns: np.ndarray, counts: np.ndarray, by_chance: np.ndarray, n_pairs: float) -> LinkageModel:
+def fit(
+    patterns: np.ndarray, counts: np.ndarray, by_chance: np.ndarray, n_pairs: float, prior_pairs: float = _PRIOR_PAIRS
+) -> LinkageModel:
     """Fit the model to the candidates' pattern counts. All other pairs of the ``n_pairs`` count as strangers."""
     has_level = patterns[:, :, None] == np.arange(UNKNOWN)
     in_matches = np.tile(_PRIOR_LEVELS, (len(by_chance), 1))
@@ -95,7 +125,7 @@ def fit(patterns: np.ndarray, counts: np.ndarray, by_chance: np.ndarray, n_pairs
         prior = np.log((matches.sum() + 1) / (n_pairs - matches.sum() + 1))
         weights = np.log(in_matches / by_chance)
         matches = counts / (1 + np.exp(-prior - np.tensordot(has_level, weights)))
-        seen = np.tensordot(matches, has_level, axes=1) + _PRIOR_PAIRS * _PRIOR_LEVELS
+        seen = np.tensordot(matches, has_level, axes=1) + prior_pairs * _PRIOR_LEVELS
         in_matches = seen / seen.sum(axis=1, keepdims=True)
     return LinkageModel(float(prior), np.pad(weights, ((0, 0), (0, 1))))
 

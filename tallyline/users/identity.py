@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import ascii_lower, digits_only, plain_words
-from tallyline.models.blocking import candidate_links, equal, nearby, nearly_spelled
+from tallyline.models.blocking import block_pairs, candidate_links, equal, nearby, nearly_spelled
 from tallyline.models.linkage import score_links
 from tallyline.operators.components import connected_components, links_by_shared_value
 from tallyline.operators.frames import named, union_all, unpivot_cells
 from tallyline.operators.joins import lookup
+from tallyline.session import run_together
 from tallyline.sources.scratch import materialize
 
 _CLOSE_YEARS = 2
@@ -36,15 +39,18 @@ def likely_same_person(users: DataFrame, address: DataFrame, bank: DataFrame) ->
     """Pairs of accounts that resemble each other, with the learned probability that they are one person's.
 
     Accounts are compared if they share a mailbox or a card, or if their names, phones or homes are one edit apart.
-    ``is_match`` marks the pairs that are more likely a match than not.
+    ``is_match`` marks the pairs that are more likely a match than not, and all of those are returned. So are the
+    others, unless all that they share is common to a crowd, as a placeholder phone is.
     """
     profiles = materialize(_profiles(users, address, bank))
     spelled = [F.concat("first_name", F.lit(" "), "last_name"), F.col("home"), F.col("phone")]
-    links = candidate_links(
-        profiles,
-        traits=[equal(F.col("card")), equal(_mailbox(F.col("email"))), *map(nearly_spelled, spelled)],
-        context=[equal(F.col("city")), nearby(F.col("age"), _CLOSE_YEARS)],
-    )
+    traits = [equal(F.col("card")), equal(_mailbox(F.col("email"))), *map(nearly_spelled, spelled)]
+    context = [equal(F.col("city")), nearby(F.col("age"), _CLOSE_YEARS)]
+    jobs = {
+        "candidates": partial(block_pairs, profiles, traits),
+        "links": partial(candidate_links, profiles, traits, context),
+    }
+    candidates, links = run_together(users.sparkSession, jobs).values()
     closeness = {
         "last_name": _is_misspelling,
         "first_name": _is_misspelling,
@@ -56,7 +62,7 @@ def likely_same_person(users: DataFrame, address: DataFrame, bank: DataFrame) ->
         "phone": _is_misspelling,
         "card": None,
     }
-    return score_links(profiles, closeness, links).withColumn("is_match", F.col("match_probability") > 0.5)
+    return score_links(profiles, closeness, candidates, links)
 
 
 def _is_misspelling(a: Column, b: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.applications import estimates
 from tallyline.models import learners
-from tallyline.models.blocking import candidate_links, equal, nearly_spelled
+from tallyline.models.blocking import block_pairs, candidate_links, equal, id_pairs, nearly_spelled
 from tallyline.models.rule_mining import learn_rules
 from tallyline.models.rules import Rule, check_rules
 from tallyline.plans.applications import diagnosis
@@ -179,6 +179,47 @@ def test_a_pair_that_is_only_close_is_found_beside_namesakes_with_lower_ids(spar
     assert (50, 600) in {(pair.id_a, pair.id_b) for pair in scored_pairs(spark, people) if pair.is_match}
 
 
+@pytest.mark.parametrize("cities", [range(11), [0, 1] * 6], ids=["eleven cities", "two cities"])
+def test_all_accounts_of_one_person_match_across_cities(spark, cities):
+    # All people, with their cards and contact details, are made up for the test.
+    chance = random.Random(11)
+    person = made_up_person(chance)
+    accounts = [person | {"city": f"city {no}", "address": None} for no in cities]
+    residents = [made_up_person(chance) | {"city": f"city {no}"} for no in range(11)]
+    matches = [(pair.id_a, pair.id_b) for pair in scored_pairs(spark, accounts + residents) if pair.is_match]
+    assert sorted(matches) == list(combinations(range(len(accounts)), 2))
+
+
+def test_a_person_with_many_accounts_does_not_hide_other_duplicates(spark):
+    # All people, with their cards and contact details, are made up for the test.
+    chance = random.Random(12)
+    person = made_up_person(chance)
+    people = [person | {"city": f"city {no % 40}"} for no in range(150)]
+    people += [made_up_person(chance) for _ in range(1500)]
+    planted = set(combinations(range(150), 2))
+    for original in range(150, 250):
+        fresh = made_up_person(chance)
+        planted.add((original, len(people)))
+        people.append(people[original] | {key: fresh[key] for key in ("email", "phone", "address", "card_number")})
+    assert {(pair.id_a, pair.id_b) for pair in scored_pairs(spark, people) if pair.is_match} == planted
+
+
+@pytest.mark.parametrize("tile_size", [4, 512])
+def test_records_that_share_a_trait_are_paired_exactly_once(spark, tile_size):
+    chance = random.Random(13)
+    rows = [(no, int(30 ** chance.random()), chance.choice([None, 0, 0, no]), chance.randrange(2)) for no in range(200)]
+    records = materialize(frame(spark, "id bigint, name int, phone int, city int", rows))
+    pairs = block_pairs(records, [equal(F.col("name")), equal(F.col("phone"))], tile_size)
+
+    expected = []
+    for a, b in combinations(rows, 2):
+        if shared := [field for field in (1, 2) if a[field] is not None and a[field] == b[field]]:
+            expected.append((a[0], b[0], min(sum(row[field] == a[field] for row in rows) for field in shared)))
+    assert_rows(id_pairs(pairs, "block_size"), expected)
+    n_rows, n_pairs = pairs.agg(F.count("*"), F.sum("n_pairs")).first()
+    assert n_rows < n_pairs == len(expected)
+
+
 def test_two_records_are_linked_unless_a_crowd_has_all_that_they_share(spark):
     chance = random.Random(8)
     phones = [None, 0, 0, 0, *range(40)]
