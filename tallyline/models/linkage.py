@@ -12,12 +12,13 @@ learned from all of their pairs, and the higher of a pair's two probabilities st
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.models.blocking import BLOCK_SIZE, id_pairs
@@ -39,6 +40,8 @@ _FIT_STEPS = 100
 
 # Per field, the test whether two unequal values are close; None if they never are.
 Closeness = Mapping[str, Callable[[Column, Column], Column] | None]
+# The number of pairs per pattern of levels.
+Counts = Mapping[tuple[int, ...], int]
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,10 @@ class LinkageModel:
         evidence = (F.get(F.lit(weights.tolist()), levels[field]) for field, weights in enumerate(self.weights))
         return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior))))
 
+    def is_match(self, levels: tuple[int, ...]) -> bool:
+        """Whether a pair with this one pattern of levels is more likely a match than not."""
+        return self.prior + sum(weights[level] for weights, level in zip(self.weights, levels)) > 0
+
 
 def score_links(records: DataFrame, fields: Closeness, candidates: DataFrame, links: DataFrame) -> DataFrame:
     """Learn to score the ``candidates``, as ``block_pairs`` gives them, and return every match among them.
@@ -68,36 +75,44 @@ def score_links(records: DataFrame, fields: Closeness, candidates: DataFrame, li
         described = records.select(F.col("id").alias(f"id_{end}"), F.struct(*fields).alias(end))
         pairs = lookup(pairs, described, [f"id_{end}"], sample_from=ends)
 
-    crowds = candidates.where(F.col("block_size") > BLOCK_SIZE).withColumn("scale", F.floor(F.log2("block_size")))
-    crowds = compute_once(crowds, "levels", _levels(fields))
+    is_crowd = F.col("block_size") > BLOCK_SIZE
+    scaled = candidates.withColumn("scale", F.when(is_crowd, F.floor(F.log2("block_size"))))
+    levelled = compute_once(scaled, "levels", _levels(fields))
 
     n_records = records.count()
     jobs = {
         "compared": partial(materialize, pairs.select("id_a", "id_b", _levels(fields))),
-        "crowds": crowds.groupBy("scale", "levels").agg(F.sum("n_pairs").alias("count")).collect,
+        "counted": levelled.groupBy("scale", "levels").agg(F.sum("n_pairs")).collect,
         "same": partial(_same_by_chance, records, fields),
         "close": partial(_close_by_chance, records, fields, n_records),
     }
-    compared, crowd_patterns, same, close = run_together(records.sparkSession, jobs).values()
+    compared, counted, same, close = run_together(records.sparkSession, jobs).values()
 
-    def learned(patterns: Sequence[Row], prior_share: float = 0.0) -> Column:
-        counts = np.array([pattern["count"] for pattern in patterns], dtype=float)
-        model = fit(
-            patterns=np.array([pattern.levels for pattern in patterns], dtype=int).reshape(-1, len(fields)),
-            counts=counts,
+    def learned(patterns: Counts, prior_share: float = 0.0) -> LinkageModel:
+        return fit(
+            patterns=np.array(list(patterns), dtype=int).reshape(-1, len(fields)),
+            counts=np.array(list(patterns.values()), dtype=float),
             by_chance=np.column_stack([np.maximum(1 - close - same, 0.01), close, same]),
             n_pairs=n_records * (n_records - 1) / 2,
-            prior_pairs=max(_PRIOR_PAIRS, prior_share * counts.sum()),
+            prior_pairs=max(_PRIOR_PAIRS, prior_share * sum(patterns.values())),
         )
-        return model.probability(F.col("levels"))
 
-    probability = in_crowd = learned(compared.groupBy("levels").count().collect())
-    for scale in sorted({pattern.scale for pattern in crowd_patterns}):
-        at_scale = learned([pattern for pattern in crowd_patterns if pattern.scale == scale], _CROWD_PRIOR_SHARE)
-        in_crowd = F.greatest(in_crowd, F.when(F.col("scale") == scale, at_scale))
+    by_scale = defaultdict(dict)
+    for scale, levels, count in counted:
+        by_scale[scale][tuple(levels)] = count
+    uncrowded = by_scale.pop(None, {})
+    crowd_models = {scale: learned(patterns, _CROWD_PRIOR_SHARE) for scale, patterns in by_scale.items()}
+    # The general model learns from the links, less those in crowds that a crowd's own model explains.
+    examples = {tuple(levels): count for levels, count in compared.groupBy("levels").count().collect()}
+    for scale, model in crowd_models.items():
+        examples |= {levels: uncrowded.get(levels, 0) for levels in by_scale[scale] if model.is_match(levels)}
+
+    probability = in_crowd = learned(examples).probability(F.col("levels"))
+    for scale, model in crowd_models.items():
+        in_crowd = F.greatest(in_crowd, F.when(F.col("scale") == scale, model.probability(F.col("levels"))))
 
     is_match = F.col("match_probability") > 0.5
-    matching = crowds.withColumn("match_probability", in_crowd).where(is_match)
+    matching = levelled.where(is_crowd).withColumn("match_probability", in_crowd).where(is_match)
     matches = materialize(id_pairs(matching, "levels", "match_probability"))
     others = compared.join(matches, ["id_a", "id_b"], "left_anti").withColumn("match_probability", probability)
 

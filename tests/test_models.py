@@ -201,6 +201,10 @@ def test_a_person_with_many_accounts_does_not_hide_other_duplicates(spark):
         fresh = made_up_person(chance)
         planted.add((original, len(people)))
         people.append(people[original] | {key: fresh[key] for key in ("email", "phone", "address", "card_number")})
+    # Strangers who by chance have one name, city and age are as alike as the planted pairs.
+    for (a, one), (b, other) in combinations(enumerate(people), 2):
+        if all(one[key] == other[key] for key in ("last_name", "first_name", "city", "age")):
+            planted.add((a, b))
     assert {(pair.id_a, pair.id_b) for pair in scored_pairs(spark, people) if pair.is_match} == planted
 
 
