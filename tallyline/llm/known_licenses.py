@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
 You should have received a copy of the {name} along with this program. If not, see <https://www.gnu.org/licenses/>.
 """
 
-# Short licences in full, and the standard headers of long ones.
+# Short licences in full, and the standard headers of long ones. Further entire texts are in license_texts/.
 TEXTS = {
     "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
     "AGPL-3.0": _GNU_HEADER.format(name="GNU Affero General Public License", version=3),
@@ -96,6 +97,14 @@ software.
 """,
 }
 
+# What follows a licence's terms, such as advice on applying it, starts with one of these and is often left out.
+_AFTERWORDS = (
+    "END OF TERMS AND CONDITIONS",
+    "APPENDIX: How to apply",
+    "How to Apply These Terms",
+    "For more information, please refer to",
+)
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 # The kinds of licence, from the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
@@ -134,15 +143,27 @@ _NOTICE_PARTS = (
 def known_licenses(spark: SparkSession) -> DataFrame:
     """A catalogue with a ``license_id``, a ``category`` and a ``text`` for each known way to state a licence."""
     openings = F.lit(["SPDX-License-Identifier:", *map(" ".join, product(*_NOTICE_PARTS))])
-    rows = [(RESERVED, "proprietary", [], ["All rights reserved."])]
+    rows = [(RESERVED, "proprietary", [], [""], ["All rights reserved."])]
     for stem, category, versions, titles in _FAMILIES:
         for version in versions:
             identifier, names = f"{stem}-{version}".rstrip("-"), _names([stem, *titles], version)
-            headings = ["", *titles, *[f"The {title}" for title in titles]] if identifier in TEXTS else []
-            rows.append((identifier, category, names, [f"{heading}\n{TEXTS[identifier]}" for heading in headings]))
-    table = literal_table(spark, rows, "license_id string, category string, names array<string>, texts array<string>")
+            headings = ["", *titles, *[f"The {title}" for title in titles or [stem]]]
+            rows.append((identifier, category, names, headings, _wordings(identifier)))
+    schema = "license_id string, category string, names array<string>, headings array<string>, texts array<string>"
+    table = literal_table(spark, rows, schema)
+    texts = F.transform("texts", lambda text: F.transform("headings", lambda heading: F.concat_ws("\n", heading, text)))
     notices = F.transform("names", lambda name: F.transform(openings, lambda start: F.concat_ws(" ", start, name)))
-    return table.select("license_id", "category", F.explode(F.concat("texts", F.flatten(notices))).alias("text"))
+    return table.select("license_id", "category", F.explode(F.flatten(F.concat(texts, notices))).alias("text"))
+
+
+def _wordings(identifier: str) -> list[str]:
+    """A licence's short text or header, and its entire text with and without what follows the terms."""
+    wordings = [TEXTS[identifier]] if identifier in TEXTS else []
+    file = files(__package__) / "license_texts" / f"{identifier}.txt"
+    if file.is_file():
+        text = file.read_text(encoding="utf-8")
+        wordings += [text, *[text.partition(start)[0] for start in _AFTERWORDS if start in text]]
+    return wordings
 
 
 def _names(titles: list[str], version: str) -> list[str]:

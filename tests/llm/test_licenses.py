@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import textwrap
+from importlib.resources import files
 
 from tallyline.llm import queries
 from tallyline.llm.known_licenses import RESERVED, TEXTS
@@ -29,6 +30,27 @@ def test_every_known_text_is_recognized_in_other_layouts(spark):
     assert_rows(found, [(doc_id, [name], True) for (doc_id, _), (name, _) in zip(docs, cases)])
 
 
+def test_entire_long_licenses_are_recognized_unless_their_terms_are_altered(spark):
+    kinds = {
+        "public_domain": ["CC0-1.0", "Unlicense"],
+        "permissive": ["Apache-2.0", "CC-BY-3.0"],
+        "copyleft": ["CC-BY-SA-3.0", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"],
+    }
+    cases = {}
+    for category, names in kinds.items():
+        for name in names:
+            text = (files("tallyline.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+            terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+            signed = text.replace("[yyyy] [name of copyright owner]", "2031 Imaginary Widgets")
+            commented = "\r\n".join(f" # {line}" for line in text.replace("icense", "icence").upper().split("\n"))
+            cases |= dict.fromkeys([text, terms, signed, commented], ([name], category, True))
+            # The altered terms are made up for the test. The MPL still has its own notice as an entire paragraph.
+            cases[text.replace(" any ", " no ")] = ([name], category, False) if name == "MPL-2.0" else ([], None, False)
+    docs = numbered(cases)
+    found = scan_licenses(documents(spark, docs))
+    assert_rows(found.select(*RESULT), [(doc_id, *cases[text]) for doc_id, text in docs])
+
+
 def test_passages_match_only_in_their_entirety(spark):
     filler = prose(random.Random(1), 30_000)
     cases = {
