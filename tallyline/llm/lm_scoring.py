@@ -8,12 +8,15 @@ The model is never held in one place. It is one count table per n-gram length, p
 3. Each shard adds up its part of the count table and joins it to the exploded n-grams.
 4. The counts return to their blocks, where the words' scores are summed per document.
 
-The n-grams that go from one block to one shard travel as the arrays of a single row, which spares each of them
-the cost of a row of its own. N-grams are identified by 64-bit hashes.
+The n-grams that go from one block to one shard travel as the bytes of a single row, which spares each of them the
+cost of a row of its own. Blocks and shards both grow with the corpus, so a row for every pair of them would grow with
+its square. A block therefore sends at most ``FAN_OUT`` rows. Where there are more shards, the rows go to relays: each
+adds up one range of hashes for some of the blocks, and splits it further. N-grams are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,30 +25,46 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyline.llm.support.ragged import Ragged, run_offsets
+from tallyline.llm.support.ragged import CACHED_VALUES, Ragged, occurrences, run_offsets, slices
 from tallyline.llm.support.tables import store
 from tallyline.llm.support.words import Words, ngrams
-from tallyline.llm.support.workers import map_partitions, map_texts
+from tallyline.llm.support.workers import filled_portions, map_partitions, portions, reuse_memory
 from tallyline.operators.frames import total, union_all
 from tallyline.session import task_count
 
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
-SHARD_NGRAMS = 500_000
-
-_BLOCKS = "doc_ids array<bigint>, lengths array<int>, vocabulary array<bigint>, codes array<int>, n_words bigint"
+SHARD_NGRAMS = 1_000_000
+# With more rows than this from a block, their overhead outweighs the further shuffles that relays take.
+FAN_OUT = 8192
+
+_SHARDS_PER_TASK = 8
+# Spark converts an array element by element, but copies bytes at once. The high parts of small codes and of sorted
+# hashes repeat, so they are kept apart, where compression finds them.
+_NUMBERS = "struct<low: binary, middle: binary, high: binary>"
+_CODE = np.dtype([("low", "<u2"), ("middle", "u1"), ("high", "u1")])
+_HASH = np.dtype([("low", "<u4"), ("middle", "<u2"), ("high", "<u2")])
+_BLOCKS = (
+    f"doc_ids array<bigint>, lengths array<int>, vocabulary {_NUMBERS}, codes {_NUMBERS},"
+    " n_words bigint, n_distinct bigint"
+)
 # Nearly all counts are small, so each takes one byte, and those that would not fit follow in full.
 _COUNTS = "struct<bytes: binary, large: array<bigint>>"
 _LARGE = 255
-_EXPLODED = f"shard bigint, block bigint, scored boolean, ngrams array<bigint>, counts {_COUNTS}"
-_JOINED = f"block bigint, shard bigint, totals {_COUNTS}"
+_EXPLODED = f"shard bigint, sender bigint, scored boolean, ngrams {_NUMBERS}, counts {_COUNTS}"
+_JOINED = f"sender bigint, shard bigint, totals {_COUNTS}"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, matches array<bigint>"
 # Rows of these tables hold megabytes, so the writer must look at its buffers after each one.
-_LARGE_ROWS = {"compression": "zstd", "parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
+_LARGE_ROWS = {
+    "compression": "zstd",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def score_documents(
@@ -74,75 +93,147 @@ def score_documents(
         texts = training.select(F.lit(None).alias("doc_id"), "text")
         parts.append(_blocks(texts, block_bytes, counted=True, scored=False))
     blocks = store(union_all(parts).withColumn("block", F.monotonically_increasing_id()), **_LARGE_ROWS)
-    all_words, counted_words = blocks.agg(total("n_words"), total(F.when(F.col("counted"), F.col("n_words")))).first()
-    n_shards = max(math.ceil(all_words / SHARD_NGRAMS), task_count(docs.sparkSession))
+    sizes = blocks.agg(total("n_words"), total("n_distinct"), total(F.when(F.col("counted"), F.col("n_words"))))
+    all_words, all_unigrams, counted_words = sizes.first()
 
-    counts = union_all(_corpus_counts(blocks, length, n_shards) for length in range(1, order + 1))
+    counts = union_all(_corpus_counts(blocks, n, all_words if n > 1 else all_unigrams) for n in range(1, order + 1))
     model = _Backoff(order, backoff, counted_words)
-    by_block = blocks.where("scored").groupBy("block").cogroup(counts.groupBy("block"))
+    by_block = _grouped(blocks.where("scored"), "block", all_words).cogroup(_grouped(counts, "sender", all_words))
     scores = by_block.applyInArrow(lambda block, totals: model.score(block, totals), _SCORES)
     perplexity = F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words"))
     return scores.select("doc_id", "n_words", "log10_score", perplexity.alias("perplexity"), "matches")
 
 
 def _blocks(docs: DataFrame, block_bytes: int, counted: bool, scored: bool) -> DataFrame:
-    blocks = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), _encode_block, _BLOCKS, block_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    blocks = map_partitions(texts, lambda batches: map(_encode_block, filled_portions(batches, block_bytes)), _BLOCKS)
     return blocks.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
 
 
-def _corpus_counts(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
-    """For each block and shard, the count in the whole corpus of each of their n-grams, in the order of the hashes."""
-    explode = partial(_explode, length=length, n_shards=n_shards)
-    exploded = map_partitions(blocks.drop("doc_ids"), explode, _EXPLODED)
-    joined = exploded.groupBy("shard").applyInArrow(_count_and_join, _JOINED)
-    return store(joined, **_LARGE_ROWS).withColumn("length", F.lit(length))
+def _grouped(rows: DataFrame, key: str, n_ngrams: int) -> GroupedData:
+    """Group rows that hold so many n-grams, in more tasks than the session's where those would have to spill."""
+    n_tasks = math.ceil(n_ngrams / (SHARD_NGRAMS * _SHARDS_PER_TASK))
+    return (rows.repartition(n_tasks, key) if n_tasks > task_count(rows.sparkSession) else rows).groupBy(key)
+
+
+def _corpus_counts(blocks: DataFrame, length: int, n_ngrams: int) -> DataFrame:
+    """For each block, as ``sender``, the count in the whole corpus of each of its n-grams, in the order of the hashes.
+
+    The blocks together send at most ``n_ngrams``.
+    """
+    n_shards = max(math.ceil(n_ngrams / SHARD_NGRAMS), min(task_count(blocks.sparkSession), FAN_OUT))
+    n_steps = next(steps for steps in itertools.count(1) if FAN_OUT**steps >= n_shards)
+    fan_out = next(width for width in itertools.count(1) if width**n_steps >= n_shards)
+    exploded = map_partitions(blocks.drop("doc_ids"), partial(_explode, length=length, n_shards=fan_out), _EXPLODED)
+    shards_by_step = [fan_out**step for step in range(1, n_steps + 1)]
+    return _totals(exploded, shards_by_step, n_ngrams).withColumn("length", F.lit(length))
+
+
+def _totals(exploded: DataFrame, shards_by_step: list[int], n_ngrams: int) -> DataFrame:
+    """A stored table that answers each scored row with the counts of its n-grams in all rows.
+
+    Before the last step, a shard is too large for one group, and its senders are dealt out to several relays.
+    """
+    n_shards, *finer = shards_by_step
+    if not finer:
+        return store(_grouped(exploded, "shard", n_ngrams).applyInArrow(_count_and_join, _JOINED), **_LARGE_ROWS)
+    per_shard = finer[-1] // n_shards
+    relay = F.col("shard") * per_shard + F.pmod(F.xxhash64("sender"), F.lit(per_shard))
+    relays = _grouped(exploded.withColumn("relay", relay), "relay", n_ngrams)
+    totals = _totals(relays.applyInArrow(lambda rows: _pass_on(rows, finer[0]), _EXPLODED), finer, n_ngrams)
+    return store(relays.cogroup(_grouped(totals, "sender", n_ngrams)).applyInArrow(_pass_back, _JOINED), **_LARGE_ROWS)
 
 
 def _encode_block(docs: pa.RecordBatch) -> pa.Table:
-    words = Words.split(docs["text"]).by_text
-    encoded = pa.array(words.values.view(np.int64)).dictionary_encode()
-    cells = {
-        "doc_ids": docs["doc_id"],
-        "lengths": pa.array(words.sizes),
-        "vocabulary": encoded.dictionary,
-        "codes": encoded.indices,
-    }
-    row = {name: pa.ListArray.from_arrays([0, len(cell)], cell) for name, cell in cells.items()}
-    return pa.table({**row, "n_words": [len(words.values)]})
+    reuse_memory()
+    words = Ragged.concatenate([Words.split(portion["text"]).by_text for portion in portions([docs])])
+    encoded = pa.array(words.values).dictionary_encode()
+    lists = {"doc_ids": docs["doc_id"], "lengths": pa.array(words.sizes)}
+    row = {name: pa.ListArray.from_arrays([0, len(cell)], cell) for name, cell in lists.items()}
+    for name, cell, layout in (("vocabulary", encoded.dictionary, _HASH), ("codes", encoded.indices, _CODE)):
+        row[name] = _write_numbers(Ragged.from_sizes(cell.to_numpy(), [len(cell)]), layout)
+    return pa.table({**row, "n_words": [len(encoded)], "n_distinct": [len(encoded.dictionary)]})
+
+
+def _decode_block(block: pa.Table) -> Ragged:
+    vocabulary, codes = _read_numbers(block["vocabulary"], _HASH), _read_numbers(block["codes"], _CODE)
+    return Ragged.from_sizes(vocabulary.values.take(codes.values), block["lengths"][0].values.to_numpy())
 
 
-def _decode_block(block: pa.Table | pa.RecordBatch) -> Ragged:
-    vocabulary, codes, lengths = (block[name][0].values.to_numpy() for name in ("vocabulary", "codes", "lengths"))
-    return Ragged.from_sizes(vocabulary.view(np.uint64)[codes], lengths)
+def _block_ngrams(words: Ragged, length: int) -> Ragged:
+    if length == 1:
+        return words
+    return Ragged.concatenate([ngrams(words.section(part), length) for part in slices(words.sizes, CACHED_VALUES)])
 
 
 def _explode(batches: Iterator[pa.RecordBatch], length: int, n_shards: int) -> Iterator[pa.Table]:
-    """A shard owns a range of hashes, so a block's sorted n-grams fall into one run per shard."""
-    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        hashes, counts = np.unique(ngrams(_decode_block(block), length).values, return_counts=True)
-        shards = ((hashes >> 32) * n_shards >> 32).view(np.int64)
-        runs = Ragged(hashes.view(np.int64), run_offsets(shards))
-        columns = {
-            "shard": shards[runs.offsets[:-1]],
-            "ngrams": runs.to_arrow(),
-            "counts": _write_counts(runs.holding(counts * block["counted"][0].as_py())),
-        }
-        yield pa.table(columns | {name: pa.repeat(block[name][0], len(runs)) for name in ("block", "scored")})
+    reuse_memory()
+    for block in (pa.table(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
+        sender, scored, counted = (block[name][0].as_py() for name in ("block", "scored", "counted"))
+        hashes = np.sort(_block_ngrams(_decode_block(block), length).values)
+        runs = run_offsets(hashes)
+        yield _to_shards(hashes[runs[:-1]], np.diff(runs) * counted, n_shards, sender, scored)
+
+
+def _to_shards(hashes: np.ndarray, counts: np.ndarray, n_shards: int, sender: int, scored: bool) -> pa.Table:
+    """A shard owns a range of hashes, so sorted n-grams fall into one run per shard."""
+    shards = ((hashes >> 32) * n_shards >> 32).view(np.int64)
+    runs = Ragged(hashes, run_offsets(shards))
+    columns = {
+        "shard": shards[runs.offsets[:-1]],
+        "sender": pa.repeat(sender, len(runs)),
+        "scored": pa.repeat(scored, len(runs)),
+        "ngrams": _write_numbers(runs, _HASH),
+        "counts": _write_counts(runs.holding(counts)),
+    }
+    return pa.table(columns)
 
 
 def _count_and_join(shard: pa.Table) -> pa.Table:
-    exploded = Ragged.from_arrow(shard["ngrams"])
-    distinct, entry = np.unique(exploded.values, return_inverse=True)
-    count_table = np.zeros(len(distinct), np.int64)
-    np.add.at(count_table, entry, _read_counts(shard["counts"]))
-    totals = _write_counts(exploded.holding(count_table[entry]))
-    return shard.select(["block", "shard"]).append_column("totals", totals).filter(shard["scored"])
+    reuse_memory()
+    grams, counts = _read_numbers(shard["ngrams"], _HASH), _read_counts(shard["counts"])
+    for places in occurrences(grams.values):
+        counts[places.values] = np.repeat(places.holding(counts[places.values]).sums(), places.sizes)
+    return _answers(shard, grams.holding(counts))
+
+
+def _pass_on(relay: pa.Table, n_shards: int) -> pa.Table:
+    grams, counts = _read_numbers(relay["ngrams"], _HASH), _read_counts(relay["counts"])
+    places = Ragged.concatenate(list(occurrences(grams.values)))
+    hashes, sums = grams.values[places.values[places.offsets[:-1]]], places.holding(counts[places.values]).sums()
+    return _to_shards(hashes, sums, n_shards, relay["relay"][0].as_py(), pc.any(relay["scored"]).as_py())
+
+
+def _pass_back(relay: pa.Table, totals: pa.Table) -> pa.Table:
+    """A relay of training texts alone gets no totals, and owes none."""
+    if not len(totals):
+        return totals
+    corpus = _read_counts(totals.sort_by("shard")["totals"])
+    return _answers(relay, _counts_elsewhere(_read_numbers(relay["ngrams"], _HASH), corpus, is_counted=False))
+
+
+def _answers(exploded: pa.Table, totals: Ragged) -> pa.Table:
+    answers = exploded.select(["sender", "shard"]).append_column("totals", _write_counts(totals))
+    return answers.filter(exploded["scored"])
+
+
+def _write_numbers(numbers: Ragged, layout: np.dtype) -> pa.Array:
+    parts = numbers.values.view(layout)
+    cells = [numbers.holding(parts[name].copy()).to_binary() for name in layout.names]
+    return pa.StructArray.from_arrays(cells, layout.names)
+
+
+def _read_numbers(column: pa.ChunkedArray, layout: np.dtype) -> Ragged:
+    cells = zip(layout.names, column.flatten(), strict=True)
+    parts = [Ragged.from_binary(part.combine_chunks(), layout[name]) for name, part in cells]
+    numbers = np.rec.fromarrays([part.values for part in parts], layout)
+    return parts[0].holding(numbers.view(f"<u{layout.itemsize}", np.ndarray))
 
 
 def _write_counts(counts: Ragged) -> pa.Array:
-    is_large = counts.values >= _LARGE
+    at = np.flatnonzero(counts.values >= _LARGE)
     small = counts.holding(np.minimum(counts.values, _LARGE).astype(np.uint8))
-    large = Ragged.from_sizes(counts.values[is_large], counts.holding(is_large).sums())
+    large = Ragged(counts.values[at], np.searchsorted(at, counts.offsets))
     return pa.StructArray.from_arrays([small.to_binary(), large.to_arrow()], ["bytes", "large"])
 
 
@@ -162,13 +253,25 @@ class _Backoff:
     corpus_words: int
 
     def score(self, block: pa.Table, totals: pa.Table) -> pa.Table:
+        reuse_memory()
         words, is_counted = _decode_block(block), block["counted"][0].as_py()
         totals = totals.sort_by("shard")
-        contexts = self.corpus_words - is_counted * words.sizes[words.owners]
-        frequency, matched = 1 / (contexts + 1), np.zeros(len(words.values), np.int64)
+        by_length = []
         for length in range(1, self.order + 1):
             corpus = _read_counts(totals.filter(pc.equal(totals["length"], length))["totals"])
-            counts = _counts_elsewhere(words, length, corpus, is_counted)
+            by_length.append(_counts_elsewhere(_block_ngrams(words, length), corpus, is_counted))
+        scores = pa.concat_tables(
+            self._score_words(words.section(part), [found.section(part) for found in by_length], is_counted)
+            for part in slices(words.sizes, CACHED_VALUES)
+        )
+        return scores.add_column(0, "doc_id", block["doc_ids"][0].values)
+
+    def _score_words(self, words: Ragged, by_length: list[Ragged], is_counted: bool) -> pa.Table:
+        contexts = self.corpus_words - is_counted * words.sizes[words.owners]
+        frequency, matched = 1 / (contexts + 1), np.zeros(len(words.values), np.int64)
+        for length, found in enumerate(by_length, 1):
+            counts = np.zeros(len(words.values), np.int64)
+            counts[words.positions >= length - 1] = found.values
             np.divide(counts, contexts, out=frequency, where=counts > 0)
             matched[counts > 0] = length
             contexts = np.roll(counts, 1)
@@ -178,7 +281,6 @@ class _Backoff:
         width = self.order + 1
         matches = np.bincount(words.owners * width + matched, minlength=len(words) * width)
         columns = {
-            "doc_id": block["doc_ids"][0].values,
             "n_words": words.sizes,
             "log10_score": np.bincount(words.owners, scores, len(words)).astype(float),
             "matches": Ragged(matches, np.arange(len(words) + 1) * width).to_arrow(),
@@ -186,14 +288,14 @@ class _Backoff:
         return pa.table(columns)
 
 
-def _counts_elsewhere(words: Ragged, length: int, corpus: np.ndarray, is_counted: bool) -> np.ndarray:
-    """For each word, how often the n-gram that ends in it occurs in other documents; 0 if it would start too early."""
-    grams = ngrams(words, length)
-    _, entry = np.unique(grams.values, return_inverse=True)
-    found = corpus[entry]
-    if is_counted:
-        _, in_document, repeats = np.unique(grams.owners << 32 | entry, return_inverse=True, return_counts=True)
-        found -= repeats[in_document]
-    counts = np.zeros(len(words.values), np.int64)
-    counts[words.positions >= length - 1] = found
-    return counts
+def _counts_elsewhere(grams: Ragged, corpus: np.ndarray, is_counted: bool) -> Ragged:
+    """How often each n-gram occurs in other documents, from the ``corpus`` counts in the order of the hashes."""
+    found = np.empty(len(grams.values), np.int64)
+    documents = np.repeat(np.arange(len(grams), dtype=np.int32), grams.sizes)
+    for places in occurrences(grams.values):
+        counts, corpus = corpus[places.owners], corpus[len(places) :]
+        if is_counted:
+            repeats = np.diff(run_offsets(places.owners << 32 | documents[places.values]))
+            counts -= np.repeat(repeats, repeats)
+        found[places.values] = counts
+    return grams.holding(found)

@@ -10,6 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Arrays of so many values stay in the processor's caches.
+CACHED_VALUES = 1 << 15
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -37,6 +40,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def concatenate(cls, parts: list[Ragged]) -> Ragged:
+        """The lists of one or more parts, end to end."""
+        values = np.concatenate([part.values for part in parts])
+        return cls.from_sizes(values, np.concatenate([part.sizes for part in parts]))
+
     def to_arrow(self) -> pa.Array:
         """One Arrow list per list."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
@@ -76,6 +85,11 @@ class Ragged:
         sizes = self.sizes[lists]
         return Ragged.from_sizes(self.values[ranges(self.offsets[:-1][lists], sizes)], sizes)
 
+    def section(self, lists: slice) -> Ragged:
+        """The lists from ``lists.start`` up to ``lists.stop``, without copying their values."""
+        offsets = self.offsets[lists.start : lists.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def heads(self, sizes: np.ndarray) -> Ragged:
         """The first ``sizes[i]`` values of each list."""
         return Ragged.from_sizes(self.values[ranges(self.offsets[:-1], sizes)], sizes)
@@ -116,6 +130,29 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def occurrences(hashes: np.ndarray, together: int = CACHED_VALUES) -> Iterator[Ragged]:
+    """For each distinct unsigned 64-bit hash from the least up, its indexes in ascending order; some at a time.
+
+    Sorting numbers is several times faster than sorting indexes, so each index takes the place of the lowest bits.
+    """
+    index_bits = len(hashes).bit_length()
+    index_mask = np.uint64((1 << index_bits) - 1)
+    keys = hashes - hashes.min(initial=2**64 - 1)
+    keys >>= max(int(keys.max(initial=0)).bit_length() + index_bits - 64, 0)
+    keys <<= index_bits
+    keys |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    keys.sort()
+    while len(keys):
+        end = np.searchsorted(keys, keys[:together][-1] | index_mask, "right")
+        order, keys = (keys[:end] & index_mask).view(np.int64), keys[end:]
+        ordered = hashes[order]
+        # Only hashes that differ in nothing but the replaced bits can still be out of order.
+        if (ordered[1:] < ordered[:-1]).any():
+            mended = np.argsort(ordered, kind="stable")
+            order, ordered = order[mended], ordered[mended]
+        yield Ragged(order, run_offsets(ordered))
+
+
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most ``limit``, or else hold a single element."""
     offsets = offsets_of(weights)

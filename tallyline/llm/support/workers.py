@@ -82,6 +82,32 @@ def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> I
         yield from (batch[part] for part in _slices(batch["text"], limit))
 
 
+def filled_portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """As :func:`portions`, but consecutive small batches, as short texts give them, share a portion."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > limit:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        if batch.nbytes > limit:
+            yield from portions([batch], limit)
+        elif len(batch):
+            waiting.append(batch)
+            size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def reuse_memory() -> None:
+    """Let a worker keep up to 60 MB of freed arrays, rather than have the system clear new pages for every call.
+
+    The GNU allocator keeps twice the size of the largest allocation, up to 32 MB, that was freed. This one is never
+    written to, so it takes no memory itself.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the Python workers, once per application, so that it need not be installed there."""
     context = spark.sparkContext

@@ -8,8 +8,10 @@ from collections import Counter
 
 import pytest
 
-from tallyline.llm import queries
+from tallyline.llm import lm_scoring, queries
 from tallyline.llm.lm_scoring import score_documents
+from tallyline.llm.support.tables import store
+from tallyline.session import configured
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, numbered, prose, stored_documents, words_of
 
@@ -63,6 +65,50 @@ def test_tables_with_nothing_to_learn_from(spark, docs):
     assert_rows(score_documents(documents(spark, docs), order=2), leave_one_out(docs, 2))
 
 
+@pytest.fixture
+def stored(monkeypatch) -> list:
+    """The intermediate tables that scoring writes, of which the blocks are the first."""
+    tables = []
+
+    def record(rows, **options):
+        tables.append(store(rows, **options))
+        return tables[-1]
+
+    monkeypatch.setattr(lm_scoring, "store", record)
+    return tables
+
+
+@pytest.fixture
+def fan_out(monkeypatch) -> int:
+    """Give a few thousand words more shards than a block may send rows to, as a large corpus has."""
+    monkeypatch.setattr(lm_scoring, "SHARD_NGRAMS", 100)
+    monkeypatch.setattr(lm_scoring, "FAN_OUT", 4, raising=False)
+    return 4
+
+
+def test_exchanged_rows_grow_with_the_blocks_and_not_with_blocks_times_shards(spark, stored, fan_out):
+    chance = random.Random(7)
+    docs = numbered([prose(chance, 100, 200) + " again" * 15 for _ in range(22)])
+    assert_rows(score_documents(documents(spark, docs), order=2, block_bytes=500), leave_one_out(docs, 2))
+    n_blocks, *exchanged = (table.count() for table in stored)
+    assert max(exchanged) <= fan_out * n_blocks
+
+
+def test_relays_count_training_texts_and_answer_only_scored_ones(spark, fan_out):
+    chance = random.Random(8)
+    training = [prose(chance, 100, 20) for _ in range(12)]
+    docs, corpus = [(1, prose(chance, 100, 25)), (2, None)], ngram_counts(training, 2)
+    scores = score_documents(documents(spark, docs), documents(spark, numbered(training)), order=2, block_bytes=500)
+    assert_rows(scores, [(doc_id, *plain_score(text, corpus, Counter(), 2)) for doc_id, text in docs])
+
+
+def test_short_texts_share_a_block_across_batches(spark, stored):
+    docs = numbered([f"w{no} w{no % 7}" for no in range(200)])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert_rows(score_documents(documents(spark, docs).coalesce(1), order=1), leave_one_out(docs, 1))
+    assert stored[0].count() == 1
+
+
 def test_the_named_query(spark, small_dir):
     expected = [(*row[:-1], *row[-1]) for row in leave_one_out(stored_documents(small_dir), 3)]
     assert_rows(queries.backoff_scores(spark, str(small_dir)), expected)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyline.llm.support import prefix_filter, tiles, tokens, workers
 from tallyline.llm.support.overlap import least_connected, similar_pairs
-from tallyline.llm.support.ragged import Ragged
+from tallyline.llm.support.ragged import Ragged, occurrences
 from tallyline.llm.support.tables import running_starts
 from tallyline.llm.support.words import Words, mix, shingle_sets
 from tests.helpers import tuples
@@ -141,3 +141,20 @@ def test_running_starts_carry_over_between_ranges_of_keys(spark):
     amounts = spark.range(0, 20_000, 1000).selectExpr("id", "id + 1 AS amount")
     expected = [(key, sum(range(1, key, 1000))) for key in range(0, 20_000, 1000)]
     assert sorted(tuples(running_starts(amounts, "id", "amount"))) == expected
+
+
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1), max_size=60))
+@settings(deadline=None)
+def test_occurrences_tell_apart_hashes_that_differ_in_their_lowest_bits(hashes):
+    parts = occurrences(np.array(hashes, np.uint64), together=7)
+    expected = [[at for at, other in enumerate(hashes) if other == value] for value in sorted(set(hashes))]
+    assert [part[no].tolist() for part in parts for no in range(len(part))] == expected
+
+
+@given(st.lists(st.lists(st.none() | st.text("ab", max_size=50), max_size=4), max_size=8))
+@settings(deadline=None)
+def test_filled_portions_keep_every_row_and_the_limit(batches):
+    rows = (pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in batches)
+    filled = [portion["text"].to_pylist() for portion in workers.filled_portions(rows, 40)]
+    assert [text for texts in filled for text in texts] == [text for texts in batches for text in texts]
+    assert all(filled) and all(len(texts) == 1 or sum(len(text or "") for text in texts) <= 40 for texts in filled)
