@@ -10,7 +10,7 @@ import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.frames import compute_once, union_all
 from tallyline.session import run_together
-from tallyline.sources.scratch import checkpoint, materialize
+from tallyline.sources import storage
+from tallyline.sources.scratch import checkpoint, materialize, scratch_folder
 from tallyline.sources.tables import spread_if_small
 
 Predictor = Callable[[DataFrame], DataFrame]
@@ -103,7 +104,7 @@ def learn_class(training: DataFrame, prior_rows: float = 50.0) -> Predictor:
     rare = _likeliest_label(numbered.where(F.col("class_no") == len(frequent))) if None in classes else None
 
     regression = LogisticRegression(labelCol="class_no", family="multinomial", maxIter=10)
-    model = regression.setRegParam(prior_rows / n_rows).fit(numbered) if len(classes) > 1 else None
+    model = _fit_without_summary(regression.setRegParam(prior_rows / n_rows), numbered) if len(classes) > 1 else None
     chances = vector_to_array(F.col("probability")) if model else F.array(F.lit((n_rows + 1) / (n_rows + 2)))
 
     def predict(rows: DataFrame) -> DataFrame:
@@ -129,6 +130,17 @@ def learn_typical_value(training: DataFrame, outlier_distance: float) -> Predict
     return rough if inliers.isEmpty() else _least_squares(inliers)
 
 
+def _fit_without_summary(regression: LogisticRegression, training: DataFrame) -> LogisticRegressionModel:
+    """A fitted model's summary holds the session, which cannot be sent to tasks once it has observed any metrics.
+
+    Saving the model and loading it again leaves the summary behind.
+    """
+    spark = training.sparkSession
+    path = storage.join(scratch_folder(spark, "model"), "classes")
+    regression.fit(training).write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
+
+
 def _shared_feature(category: Column) -> Column:
     return F.concat(F.lit("#"), F.pmod(F.xxhash64(category), F.lit(_SHARED_FEATURES)))
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyline.applications import estimates
@@ -87,6 +88,12 @@ def test_the_rarest_of_many_labels_can_be_predicted(spark):
     assert found.where("predicted = label AND confidence BETWEEN 0.5 AND 1").count() == len(known)
 
 
+def test_classes_are_predicted_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = learners.with_features(frame(spark, "label string, x int", [("a", 0), ("b", 1)] * 50), ["x"], [])
+    assert learners.learn_class(rows)(rows).where("predicted = label").count() == 100
+
+
 def test_the_rarest_of_many_categories_affects_a_prediction(spark):
     known = [(float(no % 2), no) for no in range(1100) for _ in range(2 if no < 1000 else 1)] + [(0.0, -1)] * 3000
     rows = learners.with_features(frame(spark, "label double, x int", known).withColumn("no", F.col("x")), ["x"], [])
